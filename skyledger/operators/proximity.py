@@ -1,0 +1,261 @@
+"""Exact nearest neighbours and distance chains, without comparing all pairs in any area.
+
+Both work on nested cubes (see :mod:`skyledger.functions.geo`). A cube lists a bounded number of
+its locations, those with the smallest ids. One that holds more is *crowded*; it is opened into
+smaller cubes only while the locations it does not list could still change the answer. So a town
+with a third of all locations costs a few more steps, and no task more rows.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.geo import (
+    AXES,
+    EARTH_RADIUS_METRES,
+    NANOS_PER_METRE,
+    cube_of,
+    distance,
+    least_distance,
+    point_at,
+)
+from skyledger.operators.components import (
+    COORDINATE_BITS,
+    component_roots,
+    grid_node,
+    replace_by_root,
+)
+from skyledger.operators.frames import with_costly_columns
+from skyledger.sources.workspace import materialize
+
+_SPLIT = 4
+_WORLD_EDGE = 2**54
+_SMALLEST_HOME_EDGE = 2**34
+_SEARCH_CAPACITY = 256
+_LINK_CAPACITY = 32
+
+
+def nearest_neighbours(places: DataFrame, count: int, max_metres: int | None = None) -> DataFrame:
+    """Each place's nearest others: ``location_id``, ``ranking``, ``neighbour_id``, ``distance_m``.
+
+    ``places`` has ``location_id``, ``lat`` and ``lon``. Equal distances go to the smaller id.
+    """
+    located = _located(places)
+    limit = math.ceil(math.pi * EARTH_RADIUS_METRES) if max_metres is None else max_metres
+    # Locations at one point share one search, which finds one more to make up for themselves.
+    answers = _NearestSearch(located, count + 1, limit).run()
+    others = F.filter("best", lambda found: found["neighbour_id"] != F.col("location_id"))
+    return (
+        located.join(answers, "point")
+        .select("location_id", F.posexplode(F.slice(others, 1, count)).alias("index", "found"))
+        .withColumn("ranking", F.col("index") + 1)
+        .select("location_id", "ranking", "found.neighbour_id", "found.distance_m")
+    )
+
+
+class _NearestSearch:
+    """Finds ``best``, the ``wanted`` nearest locations, for each distinct ``point``.
+
+    A point starts in its *home*, the smallest cube around it that holds enough locations. These
+    bound the distance, and so the cubes next to the home that are worth a visit.
+    """
+
+    def __init__(self, located: DataFrame, wanted: int, limit: int):
+        self.located, self.wanted, self.limit = located, wanted, limit
+        self.capacity = max(_SEARCH_CAPACITY, wanted)
+        self.candidates = _smallest_ids(located, "point", wanted)
+        self.edges = [_SMALLEST_HOME_EDGE]
+        while self.edges[-1] < min(limit * NANOS_PER_METRE, _WORLD_EDGE):
+            self.edges.append(self.edges[-1] * _SPLIT)
+        self.cubes = materialize(_cubes(self.candidates, self.edges, self.capacity))
+
+    def run(self) -> DataFrame:
+        at_home = self._homes().join(self.cubes, "cube").withColumn("best", self._closest_members())
+        nearby = _with_cubes_near(
+            at_home.select("point", "best", "cube.edge"),
+            F.col("point"),
+            self._farthest_needed() + 1,
+            F.col("edge"),
+        )
+        steps = [self._visit(nearby)]
+        smallest = _SMALLEST_HOME_EDGE
+        while edge := steps[-1].select(F.min(F.array_min("unfinished.edge"))).first()[0]:
+            if edge == smallest:
+                smallest //= _SPLIT
+                finer = materialize(_cubes(self.candidates, [smallest], self.capacity))
+                self.cubes = self.cubes.unionByName(finer)
+            opened = steps[-1].select("point", "best", F.explode("unfinished").alias("cube"))
+            steps.append(self._visit(_split_cubes(opened)))
+        if len(steps) == 1:
+            return steps[0].select("point", "best")
+        found = reduce(DataFrame.unionByName, steps).groupBy("point")
+        return materialize(found.agg(self._merged("best").alias("best")))
+
+    def _homes(self) -> DataFrame:
+        too_small = self.cubes.where(F.size("members") < self.wanted).select(
+            F.explode("members.point").alias("point"), (F.col("cube.edge") * _SPLIT).alias("edge")
+        )
+        edge = F.least(F.max("edge"), F.lit(self.edges[-1]))
+        return (
+            self.located.select("point", F.lit(self.edges[0]).alias("edge"))
+            .unionByName(too_small)
+            .groupBy("point")
+            .agg(cube_of(F.col("point"), edge).alias("cube"))
+        )
+
+    def _visit(self, probes: DataFrame) -> DataFrame:
+        """Improve each point's ``best`` from the given cubes, and note which are ``unfinished``."""
+        at_least = least_distance(cube_of(F.col("point"), F.lit(1)), F.col("cube"))
+        # What a crowded cube leaves out is no nearer than the cube, and has greater ids.
+        unlisted = _candidate(F.col("at_least"), F.array_max("members.location_id"))
+        last = F.get("best", self.wanted - 1)
+        promising = F.filter("crowded", lambda cube: last.isNull() | (cube["unlisted"] < last))
+        return materialize(
+            probes.withColumn("at_least", at_least)
+            .where(F.col("at_least") <= self._farthest_needed())
+            .join(self.cubes, "cube")
+            .select(
+                "point",
+                F.concat("best", self._closest_members()).alias("best"),
+                F.when(F.col("crowded"), F.struct("cube", unlisted.alias("unlisted"))).alias("rest"),
+            )
+            .groupBy("point")
+            .agg(self._merged("best").alias("best"), F.collect_list("rest").alias("crowded"))
+            .select("point", "best", promising["cube"].alias("unfinished"))
+        )
+
+    def _closest_members(self) -> Column:
+        found = F.transform(
+            "members",
+            lambda other: _candidate(distance(F.col("point"), other["point"]), other["location_id"]),
+        )
+        in_range = F.filter(found, lambda candidate: candidate["distance_m"] <= self.limit)
+        return F.slice(F.sort_array(in_range), 1, self.wanted)
+
+    def _merged(self, name: str) -> Column:
+        found = F.array_distinct(F.flatten(F.collect_list(name)))
+        return F.slice(F.sort_array(found), 1, self.wanted)
+
+    def _farthest_needed(self) -> Column:
+        return F.coalesce(F.get("best", self.wanted - 1)["distance_m"], F.lit(self.limit))
+
+
+def chained_groups(places: DataFrame, max_metres: int) -> DataFrame:
+    """``location_id`` and a ``group`` shared by places that steps of ``max_metres`` connect.
+
+    The cubes are so small that all places in one are linked. Only links between cubes are sought,
+    one for each pair, and crowded cubes are opened only if no chain joins them already.
+    """
+    edge = 2 ** int(math.log2(max(max_metres, 1) * NANOS_PER_METRE / math.sqrt(3)))
+    if _WORLD_EDGE // edge > 2**COORDINATE_BITS:
+        raise ValueError(f"{max_metres} metres is too short a step to number the cubes for")
+    node = grid_node(*[F.shiftright(f"point.{axis}", edge.bit_length() - 1) for axis in AXES])
+    located = _located(places)
+    sites = located.groupBy("point").agg(F.min("location_id").alias("location_id"))
+    cubes = _cubes(sites, [edge], _LINK_CAPACITY).withColumn("point", F.col("members")[0]["point"])
+    cubes = materialize(cubes.withColumn("node", node))
+
+    block_edge = F.lit(8 * edge)
+    near = cubes.select(F.col("node").alias("a"), _side().alias("left"), "point")
+    far = cubes.select(
+        F.col("node").alias("b"),
+        _side().alias("right"),
+        cube_of(F.col("cube"), block_edge).alias("cube"),
+    )
+    pairs = _with_cubes_near(near, F.col("point"), F.lit(2 * max_metres + 1), block_edge)
+    tested = _test_pairs(pairs.join(far, "cube").where("a < b"), max_metres)
+    links = tested.where("linked")
+    roots = component_roots(links)
+
+    undecided = tested.where("not linked").withColumns({"root_a": F.col("a"), "root_b": F.col("b")})
+    apart = replace_by_root(undecided, roots, "root_a", "root_b").where("root_a != root_b")
+    if hidden := _hidden_links(apart, sites, edge, max_metres):
+        roots = component_roots(reduce(DataFrame.unionByName, hidden, links))
+    return replace_by_root(located.select("location_id", node.alias("group")), roots, "group")
+
+
+def _hidden_links(pairs: DataFrame, sites: DataFrame, edge: int, limit: int) -> list[DataFrame]:
+    """Open both cubes of each pair until they show a link, or are too far apart to hold one."""
+    links = []
+    while not pairs.isEmpty():
+        parent_edge, edge = edge, max(edge // _SPLIT, 1)
+        parts = _cubes(sites, [edge], _LINK_CAPACITY)
+        parent = cube_of(F.col("cube"), F.lit(parent_edge)).alias("parent")
+        for side in ("left", "right"):
+            whole = pairs.withColumn("parent", F.col(f"{side}.cube")).drop(side)
+            pairs = whole.join(parts.select(parent, _side().alias(side)), "parent")
+        tested = _test_pairs(pairs, limit)
+        found = tested.where("linked")
+        if not found.isEmpty():
+            links.append(found)
+        pairs = tested.join(found.select("a", "b"), ["a", "b"], "left_anti")
+    return links
+
+
+def _test_pairs(pairs: DataFrame, limit: int) -> DataFrame:
+    """The pairs of cubes that their listed members have ``linked``, or that unlisted ones might."""
+
+    def reaches_right(member: Column) -> Column:
+        return F.exists("right.members", lambda other: distance(member, other["point"]) <= limit)
+
+    return materialize(
+        pairs.where(least_distance(F.col("left.cube"), F.col("right.cube")) <= limit)
+        .select("a", "b", "left", "right")
+        .transform(with_costly_columns, {"linked": F.exists("left.members.point", reaches_right)})
+        .where(F.col("linked") | F.col("left.crowded") | F.col("right.crowded"))
+    )
+
+
+def _side() -> Column:
+    return F.struct("cube", "members", "crowded")
+
+
+def _candidate(metres: Column, location_id: Column) -> Column:
+    return F.struct(metres.alias("distance_m"), location_id.alias("neighbour_id"))
+
+
+def _located(places: DataFrame) -> DataFrame:
+    return places.select("location_id", point_at(F.col("lat"), F.col("lon")).alias("point"))
+
+
+def _smallest_ids(located: DataFrame, group: str, count: int) -> DataFrame:
+    """Spark applies such a limit in every task before it shuffles, so no group arrives whole."""
+    number = F.row_number().over(Window.partitionBy(group).orderBy("location_id"))
+    return located.withColumn("number", number).where(F.col("number") <= count).drop("number")
+
+
+def _cubes(located: DataFrame, edges: list[int], capacity: int) -> DataFrame:
+    """``cube``, ``members`` and ``crowded`` for every occupied cube of the given edges."""
+    placed = located.withColumn("edge", F.explode(F.lit(edges))).select(
+        "location_id", "point", cube_of(F.col("point"), F.col("edge")).alias("cube")
+    )
+    return (
+        _smallest_ids(placed, "cube", capacity + 1)
+        .groupBy("cube")
+        .agg(F.collect_list(F.struct("location_id", "point")).alias("members"))
+        .withColumn("crowded", F.size("members") > capacity)
+    )
+
+
+def _with_cubes_near(rows: DataFrame, point: Column, metres: Column, edge: Column) -> DataFrame:
+    """Repeat each row for every ``cube`` that comes within ``metres`` of a point on all axes."""
+    reach = metres.cast("long") * NANOS_PER_METRE
+    spans = {axis: ((point[axis] - reach).bitwiseAND(-edge), point[axis] + reach) for axis in AXES}
+    return _with_cubes_in(rows, spans, edge)
+
+
+def _split_cubes(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every part of its ``cube``."""
+    cube = F.col("cube")
+    spans = {axis: (cube[axis], cube[axis] + cube["edge"] - 1) for axis in AXES}
+    return _with_cubes_in(rows, spans, (cube["edge"] / _SPLIT).cast("long"))
+
+
+def _with_cubes_in(
+    rows: DataFrame, spans: dict[str, tuple[Column, Column]], edge: Column
+) -> DataFrame:
+    for axis, (start, stop) in spans.items():
+        rows = rows.withColumn(axis, F.explode(F.sequence(start, stop, edge)))
+    return rows.withColumn("cube", F.struct(*AXES, edge.alias("edge"))).drop(*AXES)
