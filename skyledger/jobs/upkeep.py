@@ -1,19 +1,33 @@
-"""Upkeep of the archive: compacting its small files and filling its gaps from the topic."""
+"""Upkeep of the archive: exporting it, compacting its small files and filling its gaps."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import minute_date, wall_minute
 from skyledger.functions.measures import if_plausible
 from skyledger.operators.frames import repeat_rows
 from skyledger.operators.messages import decode_observations
-from skyledger.sources.csv_archive import committed_lines, parse_lines
+from skyledger.schemas import LOCATED_RECORD, TABLES
+from skyledger.sources import csv_archive
 from skyledger.sources.stored_tables import KeyedTable, PartitionedTable
+from skyledger.sources.tables import table_path
 
 # What the CSV writer strips from both ends of a text: all characters up to the space.
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
 
+def export_tables(spark: SparkSession, archive_path: str, data_dir: str) -> None:
+    """Write a CSV archive's records, files and commit log as new tables of a data folder."""
+    records = csv_archive.read_archive(spark, archive_path, LOCATED_RECORD)
+    tables = {
+        "observations": records.withColumnRenamed("timestamp", "ingest_ts"),
+        "archive_files": csv_archive.list_files(spark, archive_path),
+        "archive_commits": csv_archive.list_commits(spark, archive_path),
+    }
+    for name, rows in tables.items():
+        rows.select(TABLES[name].names).write.parquet(table_path(data_dir, name))
+
+
 def compact(files: DataFrame, commits: DataFrame, path: str) -> DataFrame:
     """Rewrite all committed records as a table partitioned by ``obs_date``, and return it.
 
@@ -21,8 +35,9 @@ def compact(files: DataFrame, commits: DataFrame, path: str) -> DataFrame:
     earlier one at ``path``, but only once it is known to hold as many rows as there were lines.
     """
     reading = Observation()
-    lines = committed_lines(files, commits).observe(reading, F.count("*").alias("lines"))
-    records = parse_lines(lines).withColumn("obs_date", minute_date(wall_minute(F.col("raw_time"))))
+    lines = csv_archive.committed_lines(files, commits)
+    records = csv_archive.parse_lines(lines.observe(reading, F.count("*").alias("lines")))
+    records = records.withColumn("obs_date", minute_date(wall_minute(F.col("raw_time"))))
     table = PartitionedTable(files.sparkSession, path, records.schema, "obs_date")
 
     def check(staged: DataFrame) -> None:

@@ -20,3 +20,8 @@ def expand(text: str) -> str:
         return text.strip()
     steps = [f"{name} AS MATERIALIZED (\n{statement(name)}\n)" for name in used[1].split(", ")]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{text.replace(used[0], '').strip()}\n)"
+
+
+def has_statement(name: str) -> bool:
+    """Estimates, models and connected components have none."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.schemas import TABLES
 from skyledger.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,19 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, sample_data, odd_data) -> Path:
+    """The smallest sample tables, and then the odd ones."""
+    return sample_data / "sf0.001" if request.param == "sample" else odd_data
