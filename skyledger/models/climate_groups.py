@@ -11,8 +11,8 @@ from skyledger.operators.frames import cached
 FEATURES = ("mean_temperature", "stddev_temperature", "frost_share")
 MIN_READINGS = 30
 
-# A feature that varies by less than this differs only by floating-point error.
-_LEAST_DEVIATION = 1e-9
+# Features that agree to this many decimals differ only by floating-point error.
+_DECIMALS = 9
 _SEEDS = range(10)
 
 
@@ -64,7 +64,9 @@ def assign_groups(features: DataFrame, model_dir: str) -> DataFrame:
 
 def _standardised(scaling: dict[str, dict[str, float]]) -> Column:
     def scaled(name: str, mean: float, deviation: float) -> Column:
-        return (F.col(name) - mean) / deviation if deviation > _LEAST_DEVIATION else F.lit(0.0)
+        if deviation < 10**-_DECIMALS:
+            return F.lit(0.0)
+        return F.round((F.col(name) - mean) / deviation, _DECIMALS)
 
     return F.array(*[scaled(name, **scaling[name]) for name in FEATURES])
 

@@ -54,7 +54,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     roots = passes.pop()
     for earlier in reversed(passes):
-        roots = replace_by_root(earlier, roots, "root").unionByName(roots)
+        roots = roots.unionByName(replace_by_root(earlier, roots, "root"))
         if earlier is not passes[0]:
             roots = materialize(roots)
     return roots
