@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROS_PER_SECOND, utc_date, utc_hour, utc_minute
-from skyledger.functions.json_values import member_types
-from skyledger.operators.frames import Measure
+from skyledger.functions.json_values import json_type, let, member_names
+from skyledger.operators.frames import Measure, with_fields
 from skyledger.operators.ranks import with_rank_range
-from skyledger.operators.replies import classify, is_accepted, once_each, weather_number
+from skyledger.operators.replies import (
+    classify,
+    is_accepted,
+    is_success,
+    once_each,
+    weather_members,
+)
 from skyledger.operators.sequences import collapse_runs, latest_offer
+from skyledger.sources.workspace import materialize
 
 MIN_OUTAGE_FAILURES = 3
 MAX_FALLBACK_SECONDS = 24 * 3600
@@ -19,18 +26,23 @@ def payload_drift(responses: DataFrame) -> DataFrame:
 
     Replies are counted per layout first. There are few layouts, so little is left to explode.
     """
-    layouts = (
-        once_each(
-            classify(responses).where(F.col("weather").isNotNull()),
-            "fetched_at",
-            member_types(F.col("weather")).alias("layout"),
-        )
-        .groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"), "layout")
+
+    def layout(members: Column) -> Column:
+        types = F.transform(F.map_values(members), json_type)
+        return F.struct(member_names(members).alias("names"), types.alias("types"))
+
+    successes = responses.where(is_success(F.col("status_code")))
+    described = with_fields(successes, let(weather_members(F.col("body")), layout))
+    layouts = materialize(
+        once_each(described.where(F.col("names").isNotNull()), "fetched_at", "names", "types")
+        .groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"), "names", "types")
         .agg(F.count("*").alias("replies"), F.min("fetched_at").alias("first_seen_at"))
     )
     totals = layouts.groupBy("fetch_date").agg(F.sum("replies").alias("total"))
+    last_mention = -F.array_position(F.reverse("names"), F.col("field_name")).cast("int")
     return (
-        layouts.select("*", F.inline("layout"))
+        layouts.withColumn("field_name", F.explode(F.array_distinct("names")))
+        .withColumn("json_type", F.element_at("types", last_mention))
         .groupBy("fetch_date", "field_name", "json_type")
         .agg(F.sum("replies").alias("replies"), F.min("first_seen_at").alias("first_seen_at"))
         .join(totals, "fetch_date")
@@ -49,7 +61,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         "location_id",
         "attempt",
         (F.unix_micros("fetched_at") - F.unix_micros("run_at")).alias("micros"),
-    )
+    ).transform(materialize)
     tallies = attempts.groupBy(group).agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("attempt") > 1).alias("retries"),
@@ -96,15 +108,9 @@ def outages(responses: DataFrame) -> DataFrame:
 
 def fallbacks(responses: DataFrame) -> DataFrame:
     """For each failed fetch, the location's last good reply of the 24 hours before, if any."""
-    attempts = once_each(
-        classify(responses),
-        "location_id",
-        "fetched_at",
-        is_accepted().alias("accepted"),
-        weather_number("temperature").alias("temperature"),
-    )
+    columns = ("location_id", "fetched_at", "temperature", is_accepted().alias("accepted"))
     failures = latest_offer(
-        attempts,
+        materialize(once_each(classify(responses), *columns)),
         position=F.col("fetched_at"),
         slab=utc_minute(F.col("fetched_at")),
         offer=F.when(F.col("accepted"), F.struct("fetched_at", "response_id", "temperature")),

@@ -1,49 +1,98 @@
 """Strict, typed access to JSON text, built on ``from_json``.
 
-Parsing straight into a typed struct loses distinctions that validation needs: an absent key looks
-like a null, ``"NaN"`` looks like ``NaN``, and a syntax error inside one field keeps the others.
-Parsing into ``map<string,string>`` is strict and keeps every key, but cannot tell ``"3"`` from
-``3``. So a space is first put behind every quote mark. Outside a string that space is harmless;
-inside, it makes string values, and only those, begin with a space.
-
-A *token* is a value of such a map. Read one with :func:`json_type` and the ``as_*`` functions.
+Parsing straight into a typed struct is fast, and right for clean text. It blurs the odd cases,
+though: an absent key looks like a null, ``"NaN"`` like ``NaN``, and a syntax error inside one field
+leaves the others standing. So there are two ways in:
+
+* ``parse_typed*`` does the typed parse, and ``if_clean*`` passes it on only if it is beyond doubt.
+* ``*_object`` gives an object's *members* as a map, for the few rows that need a closer look. A map
+  parse is strict and keeps every key, but cannot tell ``"3"`` from ``3``. So a space is first put
+  behind every quote mark: harmless outside a string, it makes strings, and only those, begin with
+  a space. The map's values are *tokens*, read with :func:`json_type` and :func:`as_type`.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType
-
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from skyledger.functions.measures import is_finite
 from skyledger.functions.text import json_escape
 
-_OBJECT = "map<string,string>"
-_OPTIONS = {"allowSingleQuotes": "false", "maxNumLen": str(2**31 - 1)}
+_MEMBERS = "map<string,string>"
+_STRICT = {"allowSingleQuotes": "false", "maxNumLen": str(2**31 - 1)}
+_STUMBLED = "_stumbled"
 _TAG = " "
 _EMPTY_TOKENS = ("false", "0", "-0", "0.0", "-0.0", _TAG, "[]", "{}")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value evaluated once however often it is mentioned.
+
+    Spark generates no code for what is inside, so this suits rows that are rare.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_typed(text: Column, schema: StructType) -> Column:
+    """The typed parse of the object that ``text`` begins with, for :func:`if_clean`."""
+    flagged = StructType([*schema, StructField(_STUMBLED, StringType())])
+    return F.from_json(text, flagged, {**_STRICT, "columnNameOfCorruptRecord": _STUMBLED})
+
+
+def if_clean(parsed: Column, schema: StructType) -> Column:
+    """The parsed fields as a struct, or null if they are in doubt."""
+    return F.when(parsed[_STUMBLED].isNull(), _if_certain(parsed, schema))
+
+
+def parse_typed_sole(text: Column, schema: StructType) -> Column:
+    """The typed parse of text that should be one object, for :func:`if_clean_and_sole`."""
+    items = ArrayType(StructType([*schema, StructField("seal", LongType())]))
+    wrapped = F.concat(F.lit('{"items":'), _sealed(text, _seal(text)), F.lit("}"))
+    return parse_typed(wrapped, StructType([StructField("items", items)]))
+
+
+def if_clean_and_sole(parsed: Column, text: Column, schema: StructType) -> Column:
+    """The parsed fields as a struct, or null if they are in doubt or anything follows them."""
+    items = parsed["items"]
+    is_sole = (F.size(items) == 2) & (F.get(items, 1)["seal"] == _seal(text))
+    return F.when(parsed[_STUMBLED].isNull() & is_sole, _if_certain(F.get(items, 0), schema))
+
+
 def leading_object(text: Column) -> Column:
     """Members of the object that ``text`` begins with, whatever follows it; else null."""
-    return F.from_json(_tagged(text), _OBJECT, _OPTIONS)
+    return F.from_json(_tagged(text), _MEMBERS, _STRICT)
 
 
 def sole_object(text: Column) -> Column:
     """Members of ``text`` if it is one object and nothing more; else null."""
-    return _if_sole_value(text, _OBJECT, lambda items: items[0], lambda seal: seal["seal"])
+
+    def checked(items: Column) -> Column:
+        is_sealed = F.get(items, 1)["seal"] == _seal(text).cast("string")
+        return F.when((F.size(items) == 2) & is_sealed, items[0])
+
+    sealed = _sealed(_tagged(text), _seal(text))
+    return let(F.from_json(sealed, f"array<{_MEMBERS}>", _STRICT), checked)
 
 
 def is_sole_value(text: Column) -> Column:
     """Whether ``text`` is one JSON value of any type and nothing more."""
-    found = _if_sole_value(
-        text, "string", lambda items: F.lit(True), lambda seal: F.get_json_object(seal, "$.seal")
-    )
-    return found.isNotNull()
+    items = F.from_json(_sealed(text, _seal(text)), "array<string>", _STRICT)
+    return F.slice(items, 2, 2).eqNullSafe(F.array(F.format_string('{"seal":%s}', _seal(text))))
 
 
 def nested_object(token: Column) -> Column:
     """Members of a token that is an object; else null."""
-    return F.from_json(F.when(token.startswith("{"), token), _OBJECT, _OPTIONS)
+    return F.from_json(F.when(token.startswith("{"), token), _MEMBERS, _STRICT)
 
 
 def has_member(members: Column, key: str) -> Column:
@@ -52,20 +101,19 @@ def has_member(members: Column, key: str) -> Column:
 
 
 def member(members: Column, key: str) -> Column:
-    """The token under a key. Of repeated keys the last counts; a map lookup would take the first."""
+    """The token under a key. Of repeated keys the last counts, where a lookup takes the first."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), _TAG + key)
     return F.get(F.map_values(members), (F.size(members) - from_end).cast("int"))
 
 
-def member_types(members: Column) -> Column:
-    """An array with one ``(field_name, json_type)`` struct for each distinct key."""
-    keys, tokens = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+def member_names(members: Column) -> Column:
+    """The keys in the order written, repeats included."""
+    return F.transform(F.map_keys(members), lambda key: _untagged(F.substr(key, F.lit(2))))
 
-    def describe(key: Column) -> Column:
-        token = F.element_at(tokens, F.array_position(keys, key).cast("int"))
-        return F.struct(as_text(key).alias("field_name"), json_type(token).alias("json_type"))
 
-    return F.transform(F.array_distinct(keys), describe)
+def read_fields(members: Column, schema: StructType) -> Column:
+    """A struct of the members that the schema names, each null if absent or mistyped."""
+    return F.struct(*[as_type(member(members, f.name), f.dataType).alias(f.name) for f in schema])
 
 
 def json_type(token: Column) -> Column:
@@ -91,29 +139,46 @@ def is_empty(token: Column) -> Column:
     return token.isNull() | token.isin(*_EMPTY_TOKENS)
 
 
-def as_double(token: Column) -> Column:
-    """Any JSON number, NaN and the infinities included; else null."""
-    return _unless_string(token).try_cast("double")
+def as_type(token: Column, kind: DataType) -> Column:
+    """The token's value, or null if it has another type.
 
+    Any number is a double, NaN included. ``3.0`` and a number that overflows are no integers. Any
+    value is a string, if need be as its compact JSON text.
+    """
+    if isinstance(kind, StructType):
+        return let(nested_object(token), lambda members: read_fields(members, kind))
+    # Spark hands NaN and the infinities back in quotes.
+    other = F.when(~is_string(token), F.btrim(token, F.lit('"')))
+    if isinstance(kind, StringType):
+        return _untagged(F.coalesce(other, F.substr(token, F.lit(2))))
+    return other.try_cast(kind.simpleString())
 
-def as_text(token: Column) -> Column:
-    """A string's own text, or the compact JSON text of any other value."""
-    text = F.coalesce(_unless_string(token), F.substr(token, F.lit(2)))
-    return _replaced(text, '"' + _TAG, '"')
 
+def _if_certain(value: Column, schema: StructType) -> Column:
+    fields = [value[name].alias(name) for name in schema.names]
+    return F.when(_is_certain(value, schema), F.struct(*fields))
 
-def as_type(token: Column, kind: DataType) -> Column:
-    """The token as a string, double or integer type. ``3.0`` and overflow are no integers."""
+
+def _is_certain(value: Column, kind: DataType) -> Column:
+    """A typed parse confuses NaN and the infinities with their names in quotes, in both ways."""
+    if isinstance(kind, StructType):
+        return F.least(F.lit(True), *[_is_certain(value[f.name], f.dataType) for f in kind])
     if isinstance(kind, StringType):
-        return as_text(token)
-    if isinstance(kind, DoubleType):
-        return as_double(token)
-    return F.when(~is_string(token), token).try_cast(kind.simpleString())
+        return ~value.startswith('"')
+    return is_finite(value) if isinstance(kind, DoubleType) else F.lit(True)
 
 
-def _unless_string(token: Column) -> Column:
-    # Spark hands NaN and the infinities back in quotes.
-    return F.when(~is_string(token), F.btrim(token, F.lit('"')))
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def _sealed(text: Column, seal: Column) -> Column:
+    """``[text, seal]``, which parses as two items only if the text is exactly one value.
+
+    ``from_json`` alone ignores whatever follows a value. The seal is a hash of the text, so the
+    text cannot close the array early with a seal of its own.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
 
 
 def _tagged(text: Column) -> Column:
@@ -123,25 +188,8 @@ def _tagged(text: Column) -> Column:
     return _replaced(F.when(text.contains(coded_quote), respelled).otherwise(text), '"', '"' + _TAG)
 
 
-def _if_sole_value(
-    text: Column,
-    item_type: str,
-    result: Callable[[Column], Column],
-    read_seal: Callable[[Column], Column],
-) -> Column:
-    """Parse ``[text, seal]``, since ``from_json`` alone ignores whatever follows a value.
-
-    The seal holds a hash of the text, so the text cannot close the array with a seal of its own.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), _tagged(text), F.lit(',{"seal":'), seal, F.lit("}]"))
-
-    def checked(items: Column) -> Column:
-        intact = (F.size(items) == 2) & (read_seal(F.get(items, 1)) == seal)
-        return F.when(intact, result(items))
-
-    # Passing the parsed array through a lambda evaluates it once, however often it is used.
-    return F.transform(F.array(F.from_json(sealed, f"array<{item_type}>", _OPTIONS)), checked)[0]
+def _untagged(text: Column) -> Column:
+    return _replaced(text, '"' + _TAG, '"')
 
 
 def _replaced(text: Column, old: str, new: str) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import require_columns
 from skyledger.operators.messages import encode
-from skyledger.operators.replies import classify, is_accepted, record_fields, settle_runs
-from skyledger.schemas import LOCATED_RECORD, TABLES
+from skyledger.operators.replies import classify, is_accepted, settle_runs
+from skyledger.schemas import LOCATED_RECORD, RECORD, TABLES
 from skyledger.sources.topics import Topic, open_topic
 from skyledger.sources.weather_service import FetchSettings, build_requests, fetch
 from skyledger.sources.workspace import store_once
@@ -72,18 +72,17 @@ def route_replies(replies: DataFrame, run_dir: str) -> RoutedReplies:
     the text is neither shuffled nor written.
     """
     require_columns(replies, "location_id", "status_code", "body", "fetched_at")
-    record = {name: F.when(is_accepted(), field) for name, field in record_fields().items()}
     routing = {
         "body": F.when(~is_accepted(), F.col("body")),
         "route": F.when(is_accepted(), "accepted").otherwise("rejected"),
     }
-    judged = classify(replies).withColumns({**record, **routing}).drop("weather")
+    judged = classify(replies).withColumns(routing)
     if "response_id" in judged.columns:
         judged = judged.dropDuplicates(["response_id"])
     stored = store_once(judged, f"{run_dir}/routed", "route")
     return RoutedReplies(
         accepted=stored.where(F.col("route") == "accepted").drop("route", "body"),
-        rejected=stored.where(F.col("route") == "rejected").drop("route", *record),
+        rejected=stored.where(F.col("route") == "rejected").drop("route", *RECORD.names),
     )
 
 

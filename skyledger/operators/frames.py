@@ -27,14 +27,15 @@ def require_columns(rows: DataFrame, *names: str) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)}")
 
 
-def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated once however it is used later.
+def with_fields(rows: DataFrame, struct: Column, **steps: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, evaluated once however they are used later.
 
     Catalyst pushes a filter through a projection by copying the expressions it mentions, so three
     conditions on parsed JSON would parse it four times. No filter is pushed through a generator.
+    ``steps`` are intermediate columns that only the struct sees.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    staged = rows.withColumns(steps).withColumn("_fields", struct)
+    return staged.select(*rows.columns, F.inline(F.array("_fields")))
 
 
 @contextmanager

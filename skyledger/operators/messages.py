@@ -2,17 +2,17 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions import json_values
 from skyledger.functions.measures import is_finite
 from skyledger.functions.text import json_text
-from skyledger.operators.frames import with_costly_columns
+from skyledger.operators.frames import with_fields
 from skyledger.schemas import LOCATED_RECORD, RECORD
 
 
@@ -28,20 +28,6 @@ def encode(records: DataFrame) -> DataFrame:
     return records.select(text.cast("binary").alias("msg_value"))
 
 
-def with_members(messages: DataFrame) -> DataFrame:
-    """Add ``members``: the JSON object that each message begins with, null if there is none."""
-    return messages.withColumn("members", json_values.leading_object(json_text(F.col("msg_value"))))
-
-
-def record_fields(names: Sequence[str]) -> dict[str, Column]:
-    """Expressions that read the named record fields from ``members``."""
-    members = F.col("members")
-    return {
-        name: json_values.as_type(json_values.member(members, name), LOCATED_RECORD[name].dataType)
-        for name in names
-    }
-
-
 def decode(
     messages: DataFrame, fields: Sequence[str] = LOCATED_RECORD.names, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,8 +36,8 @@ def decode(
     An absent or mistyped field is null, and an unreadable message is null throughout. Nothing is
     range-checked, trimmed or dropped.
     """
-    parsed = with_members(messages)
-    return with_costly_columns(parsed, record_fields(fields)).select(*keep, *fields)
+    parsed, record = _record_steps(*fields)
+    return with_fields(messages, record, _parsed=parsed).select(*keep, *fields)
 
 
 def decode_observations(messages: DataFrame) -> DataFrame:
@@ -61,30 +47,21 @@ def decode_observations(messages: DataFrame) -> DataFrame:
 
 def decode_with_keys(messages: DataFrame) -> DataFrame:
     """The decoded record and ``json_keys``, the message's own keys in order."""
-    keys = F.array_join(F.transform(F.map_keys("members"), json_values.as_text), ",")
-    columns = {**record_fields(LOCATED_RECORD.names), "json_keys": keys}
-    return with_members(messages).withColumns(columns).select(*columns)
+    # The built-in function is the faster one, but gives up on a message that holds NaN.
+    keys = F.coalesce(
+        F.json_object_keys(_text()), json_values.member_names(json_values.leading_object(_text()))
+    )
+    decoded = decode(messages, keep=["msg_value"])
+    return decoded.select(*LOCATED_RECORD.names, F.array_join(keys, ",").alias("json_keys"))
 
 
 def inspect(messages: DataFrame) -> DataFrame:
-    """Add the decoded record, and for a faulty message a ``reason`` and the ``field_name`` at fault.
+    """Add the record, and for a faulty message a ``reason`` and the ``field_name`` at fault.
 
     The reasons, in order of precedence, are ``empty``, ``unreadable``, ``missing_field`` and
     ``wrong_type``. A field that holds null is in order.
     """
-    members = F.col("members")
-    absent = F.coalesce(*[F.when(~json_values.has_member(members, n), n) for n in RECORD.names])
-    mistyped = F.coalesce(*[F.when(_is_mistyped(field), field.name) for field in RECORD])
-    reason = (
-        F.when(value_bytes() == 0, "empty")
-        .when(members.isNull(), "unreadable")
-        .when(F.col("absent").isNotNull(), "missing_field")
-        .when(F.col("mistyped").isNotNull(), "wrong_type")
-    )
-    decoded = with_members(messages).withColumns(record_fields(LOCATED_RECORD.names))
-    faults = decoded.withColumns({"absent": absent, "mistyped": mistyped})
-    verdict = {"reason": reason, "field_name": F.coalesce("absent", "mistyped")}
-    return with_costly_columns(faults, verdict).drop("members", "absent", "mistyped")
+    return with_fields(decode(messages, RECORD.names, keep=messages.columns), _fault())
 
 
 def value_bytes() -> Column:
@@ -92,8 +69,44 @@ def value_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
 
 
-def _is_mistyped(field: StructField) -> Column:
-    token = json_values.member(F.col("members"), field.name)
+@cache
+def _text() -> Column:
+    return json_text(F.col("msg_value"))
+
+
+@cache
+def _record_steps(*fields: str) -> tuple[Column, Column]:
+    """The typed parse, and the record: what that gave if it is clean, else a closer look."""
+    schema = StructType([LOCATED_RECORD[name] for name in fields])
+    closer_look = json_values.let(
+        json_values.leading_object(_text()), lambda found: json_values.read_fields(found, schema)
+    )
+    record = F.coalesce(json_values.if_clean(F.col("_parsed"), schema), closer_look)
+    return json_values.parse_typed(_text(), schema), record
+
+
+@cache
+def _fault() -> Column:
+    def fault(reason: str, field_name: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).alias("field_name"))
+
+    def first_fault(members: Column) -> Column:
+        found = F.when(value_bytes() == 0, fault("empty"))
+        found = found.when(members.isNull(), fault("unreadable"))
+        for name in RECORD.names:
+            found = found.when(~json_values.has_member(members, name), fault("missing_field", name))
+        for field in RECORD:
+            found = found.when(_is_mistyped(members, field), fault("wrong_type", field.name))
+        return found
+
+    # A full record needs no second look, if its time is text that no other JSON value turns into.
+    is_full = F.least(*[F.col(name).isNotNull() for name in RECORD.names])
+    is_sound = is_full & F.col("raw_time").rlike("^[0-9]{4}-")
+    return F.when(~is_sound, json_values.let(json_values.leading_object(_text()), first_fault))
+
+
+def _is_mistyped(members: Column, field: StructField) -> Column:
+    token = json_values.member(members, field.name)
     if isinstance(field.dataType, StringType):
         return ~json_values.is_string(token)
     return token.isNotNull() & F.col(field.name).isNull()

@@ -27,7 +27,7 @@ from skyledger.operators.components import (
     grid_node,
     replace_by_root,
 )
-from skyledger.operators.frames import with_costly_columns
+from skyledger.operators.frames import with_fields
 from skyledger.sources.workspace import materialize
 
 _SPLIT = 4
@@ -200,10 +200,11 @@ def _test_pairs(pairs: DataFrame, limit: int) -> DataFrame:
     def reaches_right(member: Column) -> Column:
         return F.exists("right.members", lambda other: distance(member, other["point"]) <= limit)
 
+    linked = F.exists("left.members.point", reaches_right)
     return materialize(
         pairs.where(least_distance(F.col("left.cube"), F.col("right.cube")) <= limit)
         .select("a", "b", "left", "right")
-        .transform(with_costly_columns, {"linked": F.exists("left.members.point", reaches_right)})
+        .transform(with_fields, F.struct(linked.alias("linked")))
         .where(F.col("linked") | F.col("left.crowded") | F.col("right.crowded"))
     )
 

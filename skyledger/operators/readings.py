@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import minute_date, minute_instant, wall_minute
 from skyledger.functions.measures import is_finite, is_plausible
-from skyledger.operators.frames import with_costly_columns
+from skyledger.operators.frames import with_fields
 
 READING_KEY = ("location_id", "minute")
 
 
 def with_minute(rows: DataFrame) -> DataFrame:
     """Add the wall-clock ``minute`` of ``raw_time``; null if that is no well-formed, real time."""
-    return with_costly_columns(rows, {"minute": wall_minute(F.col("raw_time"))})
+    return with_fields(rows, F.struct(wall_minute(F.col("raw_time")).alias("minute")))
 
 
 def timed(rows: DataFrame) -> DataFrame:

@@ -1,29 +1,27 @@
 """Judging the weather service's replies, and turning good ones into observation records."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from skyledger.functions import json_values
 from skyledger.functions.clock import epoch_seconds
-from skyledger.operators.frames import with_costly_columns
-from skyledger.schemas import RECORD
+from skyledger.functions.json_values import let
+from skyledger.operators.frames import with_fields
+from skyledger.schemas import CURRENT_WEATHER, RECORD, WIND
 
 OK = "ok"
 
 # Outcomes in which the service broke its own format, as opposed to having nothing to say.
 CRASHES = ("bad_shape", "missing_field")
 
-# Record fields, and the keys of current_weather that they come from. All four keys are required.
-_WEATHER_KEYS = {
-    "temperature": "temperature",
-    "weathercode": "weathercode",
-    "is_day": "is_day",
-    "raw_time": "time",
-}
+WIND_COLUMNS = ("windspeed", "winddirection", "gust_peak")
 
 
-def classify(replies: DataFrame) -> DataFrame:
-    """Add ``outcome``, and ``weather``: the members of ``current_weather`` if that is an object.
+def classify(replies: DataFrame, with_wind: bool = False) -> DataFrame:
+    """Add each reply's ``outcome`` and, if that is ``ok``, its record stamped with the fetch time.
 
     The outcome is the first of these that fits:
 
@@ -38,25 +36,13 @@ def classify(replies: DataFrame) -> DataFrame:
     ``ok``                  anything else, whatever the values
     ======================  ==========================================================
     """
-    status, body = F.col("status_code"), F.col("body")
-    document, current, weather = F.col("document"), F.col("current"), F.col("weather")
-    parsed = (
-        replies.withColumn("document", F.when(is_success(status), json_values.sole_object(body)))
-        .withColumn("current", json_values.member(document, "current_weather"))
-        .withColumn("weather", json_values.nested_object(current))
-    )
-    not_an_object = F.when(json_values.is_sole_value(body), "bad_shape").otherwise("invalid_json")
-    outcome = (
-        F.when(status.isNull(), "network_error")
-        .when(~is_success(status), "http_error")
-        .when(document.isNull(), not_an_object)
-        .when(json_values.is_empty(current), "no_current_weather")
-        .when(weather.isNull(), "bad_shape")
-        .when(~has_required_keys(weather), "missing_field")
-        .otherwise(OK)
-    )
-    judged = with_costly_columns(parsed, {"outcome": outcome, "weather": weather})
-    return judged.drop("document", "current")
+    parsed, verdict = _verdict_steps(with_wind)
+    judged = with_fields(replies, verdict, _parsed=parsed)
+    stamp = F.when(is_accepted(), epoch_seconds(F.col("fetched_at"))).alias("timestamp")
+    flat = judged.select(*replies.columns, "outcome", stamp, "weather.*")
+    if with_wind:
+        flat = flat.withColumn("gust_peak", F.col("gusts.peak")).drop("gusts")
+    return flat.withColumnRenamed("time", "raw_time")
 
 
 def is_success(status_code: Column) -> Column:
@@ -64,39 +50,22 @@ def is_success(status_code: Column) -> Column:
     return status_code == 200
 
 
-def has_required_keys(weather: Column) -> Column:
-    """Whether ``current_weather`` has all the keys that a record is made from."""
-    return F.least(*[json_values.has_member(weather, key) for key in _WEATHER_KEYS.values()])
-
-
 def is_accepted() -> Column:
     """Whether a classified reply yields a record."""
     return F.col("outcome") == OK
 
 
-def record_fields() -> dict[str, Column]:
-    """Expressions for the record of a classified reply, stamped with the time of the fetch."""
-    fields = {"timestamp": epoch_seconds(F.col("fetched_at"))}
-    for name, key in _WEATHER_KEYS.items():
-        token = json_values.member(F.col("weather"), key)
-        fields[name] = json_values.as_type(token, RECORD[name].dataType)
-    return fields
-
-
-def weather_number(key: str) -> Column:
-    """A member of ``current_weather`` of a classified reply; null unless it is a JSON number."""
-    return json_values.as_double(json_values.member(F.col("weather"), key))
+def has_required_keys(members: Column) -> Column:
+    """Whether ``current_weather`` has all the keys that a record is made from."""
+    return F.least(*[json_values.has_member(members, key) for key in CURRENT_WEATHER.names])
 
 
-def wind_fields() -> dict[str, Column]:
-    """Expressions for the wind figures that the record leaves out."""
-    gusts = json_values.nested_object(json_values.member(F.col("weather"), "gusts"))
-    peak = F.transform(F.array(gusts), lambda members: json_values.member(members, "peak"))[0]
-    return {
-        "windspeed": weather_number("windspeed"),
-        "winddirection": weather_number("winddirection"),
-        "gust_peak": json_values.as_double(peak),
-    }
+def weather_members(body: Column) -> Column:
+    """All members of a body's ``current_weather``, known or not; null unless it is an object."""
+    return let(
+        json_values.sole_object(body),
+        lambda document: json_values.nested_object(json_values.member(document, "current_weather")),
+    )
 
 
 def once_each(replies: DataFrame, *columns: Column | str) -> DataFrame:
@@ -114,15 +83,10 @@ def settle_runs(classified: DataFrame) -> DataFrame:
     Only a crash is retried, and only once. ``state`` is ``published`` for a good reply,
     ``failed`` for a crash and ``skipped`` otherwise. A run with no first attempt is ignored.
     """
-    record = record_fields()
-    reply = F.struct("response_id", "attempt", "outcome", *record)
-    runs = (
-        classified.withColumns(record)
-        .groupBy("location_id", "run_at")
-        .agg(
-            F.min(F.when(F.col("attempt") == 1, reply)).alias("first"),
-            F.min(F.when(F.col("attempt") == 2, reply)).alias("retry"),
-        )
+    reply = F.struct("response_id", "attempt", "outcome", *RECORD.names)
+    runs = classified.groupBy("location_id", "run_at").agg(
+        F.min(F.when(F.col("attempt") == 1, reply)).alias("first"),
+        F.min(F.when(F.col("attempt") == 2, reply)).alias("retry"),
     )
     deciding = F.coalesce(F.when(F.col("first.outcome").isin(*CRASHES), F.col("retry")), "first")
     state = (
@@ -136,3 +100,39 @@ def settle_runs(classified: DataFrame) -> DataFrame:
         .select("location_id", "run_at", "deciding.*")
         .withColumn("state", state)
     )
+
+
+@cache
+def _verdict_steps(with_wind: bool) -> tuple[Column, Column]:
+    """The typed parse, which settles most replies, and a struct of ``outcome`` and ``weather``."""
+    schema = StructType([*CURRENT_WEATHER, *(WIND if with_wind else [])])
+    status, body = F.col("status_code"), F.col("body")
+
+    def verdict(outcome: str, weather: Column | None = None) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), F.lit(weather).alias("weather"))
+
+    def judge_weather(members: Column) -> Column:
+        return (
+            F.when(members.isNull(), verdict("bad_shape"))
+            .when(~has_required_keys(members), verdict("missing_field"))
+            .otherwise(verdict(OK, json_values.read_fields(members, schema)))
+        )
+
+    def judge_document(document: Column) -> Column:
+        current = json_values.member(document, "current_weather")
+        return (
+            F.when(document.isNull() & json_values.is_sole_value(body), verdict("bad_shape"))
+            .when(document.isNull(), verdict("invalid_json"))
+            .when(json_values.is_empty(current), verdict("no_current_weather"))
+            .otherwise(let(json_values.nested_object(current), judge_weather))
+        )
+
+    layout = StructType([StructField("current_weather", schema)])
+    clean = json_values.if_clean_and_sole(F.col("_parsed"), body, layout)["current_weather"]
+    is_complete = F.least(*[clean[key].isNotNull() for key in CURRENT_WEATHER.names])
+    return F.when(is_success(status), json_values.parse_typed_sole(body, layout)), (
+        F.when(status.isNull(), verdict("network_error"))
+        .when(~is_success(status), verdict("http_error"))
+        .when(is_complete, verdict(OK, clean))
+        .otherwise(let(json_values.sole_object(body), judge_document))
+    )

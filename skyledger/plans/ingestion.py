@@ -61,12 +61,11 @@ def recover_wind_fields(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store the accepted replies' records again, widened by the wind fields that ingest drops."""
-    classified = replies.classify(read_table(spark, data_dir, "responses"))
-    record, wind = replies.record_fields(), replies.wind_fields()
-    widened = classified.where(replies.is_accepted()).withColumns({**record, **wind})
-    rows = replies.once_each(widened, "location_id", *record, *wind)
+    widened = replies.classify(read_table(spark, data_dir, "responses"), with_wind=True)
+    columns = ("location_id", *RECORD.names, *replies.WIND_COLUMNS)
+    rows = replies.once_each(widened.where(replies.is_accepted()), *columns)
     stored = store(rows, f"{work_folder(spark, work_dir)}/observations_with_wind")
-    return stored.select("response_id", "location_id", "temperature", *wind)
+    return stored.select("response_id", "location_id", "temperature", *replies.WIND_COLUMNS)
 
 
 def republish_observations(

@@ -29,6 +29,12 @@ RECORD = _struct(
 
 LOCATED_RECORD = StructType([*RECORD, StructField("location_id", LongType())])
 
+# The keys of a reply's current_weather that every record needs, and those that describe the wind.
+CURRENT_WEATHER = _struct(
+    temperature=DoubleType(), weathercode=IntegerType(), is_day=IntegerType(), time=StringType()
+)
+WIND = _struct(windspeed=DoubleType(), winddirection=DoubleType(), gusts=_struct(peak=DoubleType()))
+
 MESSAGES = _struct(
     msg_offset=LongType(),
     msg_partition=LongType(),

@@ -125,9 +125,10 @@ def test_inspection_names_the_first_fault(spark):
     assert_rows(found.select("msg_offset", "reason", "field_name"), expected)
 
 
-def test_a_message_is_parsed_once_without_shuffle_or_python(spark, odd_data):
+def test_filters_add_no_parsing_and_there_is_no_shuffle_or_python(spark, odd_data):
     decoded = decode(read_table(spark, str(odd_data), "messages"))
     plan = physical_plan(decoded.where("temperature > 0 and is_day = 1 and raw_time is not null"))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(") == physical_plan(decoded).count("from_json(")
+    assert plan.count("from_json(StructField") == 1
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<msg_value:binary>" in plan

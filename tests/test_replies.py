@@ -3,7 +3,7 @@
 import json
 import random
 
-from skyledger.operators.replies import classify, is_accepted, record_fields, settle_runs
+from skyledger.operators.replies import classify, is_accepted, settle_runs
 from skyledger.schemas import RECORD
 from tests import json_model
 from tests.support import assert_rows, at, frame, good_body, response
@@ -89,7 +89,7 @@ def test_outcomes_and_records_agree_with_pythons_parser(spark):
         for number, (_, weather) in judged
         if weather
     ]
-    accepted = classified.where(is_accepted()).withColumns(record_fields())
+    accepted = classified.where(is_accepted())
     assert_rows(accepted.select("response_id", *RECORD.names), records)
 
 
