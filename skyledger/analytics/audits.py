@@ -1,12 +1,14 @@
 """Reconciling the stages of the data's way: fetch log, topic and archive folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import nearest_micros
 from skyledger.operators.frames import Measure, with_group_totals
 from skyledger.operators.messages import decode, value_bytes
-from skyledger.operators.replies import classify, is_accepted, once_each
+from skyledger.operators.replies import accepted_once
 from skyledger.sources.workspace import materialize
 
 _PARTITION = ["topic", "msg_partition"]
@@ -95,25 +97,26 @@ def _offset_runs(messages: DataFrame) -> DataFrame:
 def _first_copies(messages: DataFrame) -> DataFrame:
     """How many distinct non-empty values of a topic reached each of its partitions first."""
     arrival = F.struct("appended_at", "msg_partition")
+    # The values all begin alike, so they sort several times faster behind their hash.
     return (
         messages.where(value_bytes() > 0)
-        .groupBy("topic", "msg_value")
+        .groupBy(F.xxhash64("msg_value"), "topic", "msg_value")
         .agg(F.min(arrival)["msg_partition"].alias("msg_partition"))
         .groupBy(*_PARTITION)
         .agg(F.count("*").alias("first_copies"))
     )
 
 
-def audit_publishes(responses: DataFrame, messages: DataFrame) -> DataFrame:
-    """For each accepted reply, its ``copies`` in the topic and a ``state``.
+def audit_publishes(
+    responses: DataFrame, messages: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """For each accepted reply, its ``copies`` in the topic, a ``state``, and the ``keep`` columns.
 
     A message matches on the time of the fetch and, if it names one, the location. A reply with no
     copy is ``pending`` while the topic holds nothing as recent, and ``missing`` after that.
     """
-    accepted = once_each(
-        classify(responses).where(is_accepted()),
-        "location_id",
-        F.unix_micros("fetched_at").alias("fetched_us"),
+    accepted = accepted_once(
+        responses, "location_id", F.unix_micros("fetched_at").alias("fetched_us"), *keep
     )
     fetched_us = nearest_micros(F.col("timestamp"))
     counts = materialize(
@@ -137,5 +140,5 @@ def audit_publishes(responses: DataFrame, messages: DataFrame) -> DataFrame:
         accepted.join(located, ["location_id", "fetched_us"], "left")
         .join(unlocated, "fetched_us", "left")
         .withColumn("copies", F.zeroifnull("located") + F.zeroifnull("unlocated"))
-        .select("response_id", "location_id", "copies", state.alias("state"))
+        .select("response_id", "location_id", "copies", state.alias("state"), *keep)
     )

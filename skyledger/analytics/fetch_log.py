@@ -1,10 +1,13 @@
 """What the log of fetch attempts says about the weather service and about each feed."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import MICROS_PER_SECOND, utc_date, utc_hour, utc_minute
+from skyledger.functions.clock import MICROS_PER_SECOND, utc_date, utc_hour, utc_minute, wall_minute
 from skyledger.functions.json_values import json_type, let, member_names
+from skyledger.functions.measures import is_plausible
 from skyledger.operators.frames import Measure, with_fields
 from skyledger.operators.ranks import with_rank_range
 from skyledger.operators.replies import (
@@ -21,6 +24,29 @@ MIN_OUTAGE_FAILURES = 3
 MAX_FALLBACK_SECONDS = 24 * 3600
 
 
+def ingest_funnel(responses: DataFrame) -> DataFrame:
+    """Per UTC day, how many fetches get past each of the ingest job's checks in turn."""
+    outcome = F.col("outcome")
+    stopped_at = {
+        "answered": ["network_error"],
+        "status_200": ["http_error"],
+        "valid_json": ["invalid_json"],
+        "with_weather": ["no_current_weather", "bad_shape"],
+        "with_all_keys": ["missing_field"],
+    }
+    survivors = [
+        F.count_if(~outcome.isin(stopped)).alias(check)
+        for check, stopped in zip(stopped_at, accumulate(stopped_at.values()))
+    ]
+    is_usable = is_plausible(F.col("temperature")) & wall_minute(F.col("raw_time")).isNotNull()
+    fetch_date = utc_date(F.col("fetched_at")).alias("fetch_date")
+    return (
+        once_each(classify(responses), fetch_date, outcome, is_usable.alias("is_usable"))
+        .groupBy("fetch_date")
+        .agg(F.count("*").alias("attempts"), *survivors, F.count_if("is_usable").alias("usable"))
+    )
+
+
 def payload_drift(responses: DataFrame) -> DataFrame:
     """How many replies of each day had each key of ``current_weather``, with each JSON type.
 

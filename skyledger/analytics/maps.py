@@ -1,20 +1,22 @@
-"""Weather by area: cell statistics, gridded maps, clusters of locations and rain systems."""
+"""Weather by area: cell statistics, gridded maps, wind, clusters of locations and rain systems."""
 
 import math
 from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, floor_div, minute_date, minute_text
 from skyledger.functions.geo import EARTH_RADIUS_METRES, distance, point_at
+from skyledger.functions.measures import is_finite
 from skyledger.operators.components import component_roots, grid_node, grid_step, replace_by_root
 from skyledger.operators.frames import Measure, with_group_totals
 from skyledger.operators.locations import CELL, cells, placed
 from skyledger.operators.proximity import chained_groups
-from skyledger.operators.readings import daily_temperatures, identified, with_date
+from skyledger.operators.readings import daily_temperatures, identified, latest_versions, with_date
+from skyledger.operators.replies import WIND_COLUMNS, classify
 from skyledger.sources.workspace import materialize
 
 NODES_PER_DEGREE = 4
@@ -25,6 +27,9 @@ FULL_WEIGHT_METRES = 1_000
 GAP_STEPS = 2
 _GAP_TOLERANCE = 1e-6
 
+COMPASS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+CALM_BELOW = 1.0
+
 CLUSTER_METRES = 5_000
 
 BOX_MINUTES = 3 * HOUR
@@ -153,6 +158,34 @@ def _fill_one_date(known: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def wind_roses(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per one-degree cell and compass sector: how often and how hard the wind blew from there.
+
+    Wind is only found in the fetch log. A reading counts once, in the version fetched last, so a
+    location that is polled all day does not outweigh its cell by its repeats.
+    """
+    speed, direction, gust = map(F.col, WIND_COLUMNS)
+    measured = (
+        classify(responses, with_wind=True)
+        .where(is_finite(speed) & (speed >= 0) & direction.between(0, 360))
+        .withColumnRenamed("timestamp", "ingest_ts")
+    )
+    nearest_point = F.floor(direction * len(COMPASS) / 360 + 0.5) % len(COMPASS)
+    sector = F.when(speed < CALM_BELOW, "calm").otherwise(F.lit(COMPASS)[nearest_point])
+    share = F.col("readings") / F.sum("readings").over(Window.partitionBy(*CELL))
+    return (
+        latest_versions(measured, *WIND_COLUMNS)
+        .join(cells(locations), "location_id")
+        .groupBy(*CELL, sector.alias("sector"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(speed).alias("mean_speed"),
+            F.max(F.when(is_finite(gust), gust)).alias("max_gust"),
+        )
+        .withColumn("share", share)
+    )
+
+
 def location_clusters(locations: DataFrame, max_metres: int = CLUSTER_METRES) -> DataFrame:
     """For each placed location, the smallest id and the size of the chain that it belongs to."""
     figures = {

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, HOUR, floor_div, minute_seconds, minute_text
+from skyledger.functions.clock import DAY, HOUR, clocks_agree, floor_div, minute_text
 from skyledger.functions.measures import is_plausible
 from skyledger.operators.locations import placed
 from skyledger.operators.proximity import nearest_neighbours
@@ -14,8 +14,6 @@ from skyledger.operators.readings import with_minute
 from skyledger.operators.sequences import collapse_runs, reading_slab, with_adjacent
 from skyledger.schemas import TABLES
 
-MAX_SECONDS_TO_INGEST = 3600
-
 MIN_STUCK_READINGS = 4
 MIN_STUCK_MINUTES = DAY
 
@@ -86,14 +84,13 @@ def row_faults(
         known_codes, "weathercode", "left"
     )
     has_time = F.col("minute").isNotNull()
-    lag = F.col("ingest_ts") - minute_seconds(F.col("minute"))
     passes = {
         "blank": F.greatest(*[F.col(name).isNotNull() for name in columns[1:]]),
         "bad_temperature": is_plausible(F.col("temperature")),
         "bad_code": F.col("known_code"),
         "bad_is_day": F.col("is_day").isin(0, 1),
         "bad_time": has_time,
-        "clock_mismatch": ~has_time | lag.between(0, MAX_SECONDS_TO_INGEST),
+        "clock_mismatch": ~has_time | clocks_agree(F.col("ingest_ts"), F.col("minute")),
     }
     faults = distinct.groupBy("location_id").agg(
         F.sum("count").alias("records"),

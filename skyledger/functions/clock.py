@@ -57,11 +57,21 @@ def minute_seconds(minute: Column) -> Column:
     return (minute - WALL_CLOCK_OFFSET_MINUTES) * 60
 
 
+def seconds_minute(seconds: Column) -> Column:
+    """The minute that the wall clock shows at some epoch seconds."""
+    return floor_div(seconds, 60) + WALL_CLOCK_OFFSET_MINUTES
+
+
 def minute_instant(minute: Column) -> Column:
     """The instant at which the wall clock shows a minute."""
     return F.timestamp_seconds(minute_seconds(minute))
 
 
+def clocks_agree(ingest_ts: Column, minute: Column) -> Column:
+    """Whether a poll came within the hour after the wall-clock minute that it reports."""
+    return (ingest_ts - minute_seconds(minute)).between(0, 3600)
+
+
 def epoch_seconds(instant: Column) -> Column:
     """An instant in fractional epoch seconds."""
     return F.unix_micros(instant) / MICROS_PER_SECOND

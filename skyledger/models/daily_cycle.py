@@ -21,7 +21,8 @@ def fit_daily_cycles(readings: DataFrame, origin_minute: int) -> DataFrame:
     """Fit ``base + trend * d + a cos(2 pi d) + b sin(2 pi d)``, with d in days from the origin.
 
     One aggregation gives each location's means and covariances, and the three normal equations
-    are then solved in closed form, so no location's readings ever have to meet in one task.
+    are then solved in closed form. Readings, at most 1,440 per location and day, are shuffled
+    before it: their partial sums would be as many, and ten times as wide.
     """
     minute = F.col("minute")
     phase = F.pmod(minute - origin_minute, F.lit(DAY)) * (2 * math.pi / DAY)
@@ -30,6 +31,7 @@ def fit_daily_cycles(readings: DataFrame, origin_minute: int) -> DataFrame:
     pairs = combinations_with_replacement(_VARIABLES, 2)
     moments = (
         readings.where(F.abs(F.col("ingest_ts") - minute_seconds(minute)) <= MAX_SECONDS_FROM_INGEST)
+        .repartition("location_id")
         .withColumns(terms)
         .groupBy("location_id")
         .agg(

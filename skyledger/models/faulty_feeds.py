@@ -18,14 +18,7 @@ No labels are needed: most days are healthy, so their quantiles tell what is nor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.quality import MAX_SECONDS_TO_INGEST
-from skyledger.functions.clock import (
-    HOUR,
-    WALL_CLOCK_OFFSET_MINUTES,
-    floor_div,
-    minute_date,
-    minute_seconds,
-)
+from skyledger.functions.clock import HOUR, clocks_agree, floor_div, minute_date, seconds_minute
 from skyledger.functions.measures import if_plausible, is_plausible
 from skyledger.models.documents import load_document, save_document
 from skyledger.operators.locations import CELL, cells
@@ -110,11 +103,9 @@ def rank_days(symptoms: DataFrame, model_dir: str) -> DataFrame:
 def _hours(observations: DataFrame) -> DataFrame:
     """One row per location and hour. A row with no usable time counts at the producer's clock."""
     minute, clock, temperature = F.col("minute"), F.col("ingest_ts"), F.col("temperature")
-    by_clock = F.when(
-        clock.between(1, _MAX_CLOCK_SECONDS), floor_div(clock, 60) + WALL_CLOCK_OFFSET_MINUTES
-    )
+    by_clock = F.when(clock.between(1, _MAX_CLOCK_SECONDS), seconds_minute(clock))
     is_clean = is_plausible(temperature) & minute.isNotNull() & F.col("is_day").isin(0, 1)
-    in_step = minute.isNull() | (clock - minute_seconds(minute)).between(0, MAX_SECONDS_TO_INGEST)
+    in_step = minute.isNull() | clocks_agree(clock, minute)
     return (
         with_minute(observations.where(F.col("location_id").isNotNull()))
         .withColumn("hour", floor_div(F.coalesce(minute, by_clock), HOUR))

@@ -12,7 +12,7 @@ _PLAIN_DECIMAL = r"^-?[0-9]++(?:\.[0-9]++)?\z"
 
 def placed(locations: DataFrame) -> DataFrame:
     """``location_id``, ``lat`` and ``lon`` of the locations with plain decimal degrees in range."""
-    return _with_degrees(locations).where(_is_in_range()).select("location_id", "lat", "lon")
+    return with_degrees(locations).where(is_in_range()).select("location_id", "lat", "lon")
 
 
 def cells(locations: DataFrame, per_degree: int = 1) -> DataFrame:
@@ -33,9 +33,9 @@ def validate(locations: DataFrame) -> DataFrame:
     fault = (
         F.when(is_blank[0] | is_blank[1], "missing")
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "malformed")
-        .when(~_is_in_range(), "out_of_range")
+        .when(~is_in_range(), "out_of_range")
     )
-    refused = _with_degrees(locations).select("location_id", fault.alias("status")).dropna()
+    refused = with_degrees(locations).select("location_id", fault.alias("status")).dropna()
 
     smallest = {"canonical_id": Measure(F.col("location_id"), F.min)}
     status = F.when(F.col("location_id") == F.col("canonical_id"), "ok").otherwise("duplicate")
@@ -45,12 +45,15 @@ def validate(locations: DataFrame) -> DataFrame:
     return passing.unionByName(refused, allowMissingColumns=True)
 
 
-def _with_degrees(locations: DataFrame) -> DataFrame:
+def with_degrees(locations: DataFrame) -> DataFrame:
+    """Add ``lat`` and ``lon``, each null unless it was typed as plain decimal degrees."""
+
     def degrees(name: str) -> Column:
         return F.when(F.col(name).rlike(_PLAIN_DECIMAL), F.col(name).try_cast("double"))
 
     return locations.withColumns({"lat": degrees("latitude"), "lon": degrees("longitude")})
 
 
-def _is_in_range() -> Column:
+def is_in_range() -> Column:
+    """Whether ``lat`` and ``lon`` name a point on Earth."""
     return F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)

@@ -77,6 +77,11 @@ def once_each(replies: DataFrame, *columns: Column | str) -> DataFrame:
     return replies.select("response_id", *columns).distinct()
 
 
+def accepted_once(replies: DataFrame, *columns: Column | str, with_wind: bool = False) -> DataFrame:
+    """The given columns of each accepted reply of a fetch log."""
+    return once_each(classify(replies, with_wind).where(is_accepted()), *columns)
+
+
 def settle_runs(classified: DataFrame) -> DataFrame:
     """One row per location and scheduled run: the attempt that decides it, with its record.
 

@@ -17,16 +17,18 @@ from skyledger.plans import (
     live,
     modelling,
     monitoring,
+    recovery,
     weather,
 )
 
+_MODULES = ingestion, archiving, derived, live, monitoring, recovery, weather, geography, modelling
+
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by name: the public functions of this package's modules."""
-    modules = (ingestion, archiving, derived, live, monitoring, weather, geography, modelling)
     return {
         name: plan
-        for module in modules
+        for module in _MODULES
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }

@@ -43,6 +43,11 @@ def grid_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.fill_gaps(inputs.readings(spark, data_dir), locations)
 
 
+def wind_roses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and how hard the wind blew from each direction in each one-degree cell."""
+    return maps.wind_roses(*inputs.tables(spark, data_dir, "responses", "locations"))
+
+
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow precipitation systems as connected areas in space and time."""
     names = ("observations", "locations", "weather_codes")

@@ -61,9 +61,8 @@ def recover_wind_fields(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store the accepted replies' records again, widened by the wind fields that ingest drops."""
-    widened = replies.classify(read_table(spark, data_dir, "responses"), with_wind=True)
     columns = ("location_id", *RECORD.names, *replies.WIND_COLUMNS)
-    rows = replies.once_each(widened.where(replies.is_accepted()), *columns)
+    rows = replies.accepted_once(read_table(spark, data_dir, "responses"), *columns, with_wind=True)
     stored = store(rows, f"{work_folder(spark, work_dir)}/observations_with_wind")
     return stored.select("response_id", "location_id", "temperature", *replies.WIND_COLUMNS)
 

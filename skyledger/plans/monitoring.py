@@ -28,6 +28,11 @@ def approx_heavy_pollers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_pollers(inputs.weather_topic(spark, data_dir).read())
 
 
+def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's fetches that get past each ingest check, to show where data is lost."""
+    return fetch_log.ingest_funnel(read_table(spark, data_dir, "responses"))
+
+
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the keys and value types in the service's replies by day, to catch format changes."""
     return fetch_log.payload_drift(read_table(spark, data_dir, "responses"))

@@ -26,7 +26,13 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, given: str | None = None) -> str:
     """The folder that the caller chose, or else an unused one under the shared root."""
-    return given or f"{shared_root(spark)}/skyledger-{uuid.uuid4().hex}"
+    return given or f"{shared_root(spark)}/skyledger/runs/{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused folder whose content is of no use once this Spark application has ended."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/skyledger/scratch/{application}/{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -50,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table gives later joins its true size and lets them prune columns.
     """
-    return store(rows, work_folder(rows.sparkSession))
+    return store(rows, scratch_folder(rows.sparkSession))
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:

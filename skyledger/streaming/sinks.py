@@ -10,7 +10,7 @@ from skyledger.sources.csv_archive import last_batch_id
 from skyledger.sources.files import StoragePath
 from skyledger.sources.stored_tables import KeyedTable
 from skyledger.sources.topics import Topic
-from skyledger.sources.workspace import work_folder
+from skyledger.sources.workspace import scratch_folder
 
 PREVIEW_ROWS = 20
 
@@ -52,7 +52,7 @@ def console_sink(rows: DataFrame, show: BatchHandler = print_batch) -> DataStrea
     Spark's own console sink gathers the whole batch in one process before it prints a few rows,
     which a large backlog does not survive.
     """
-    checkpoint = work_folder(rows.sparkSession)
+    checkpoint = scratch_folder(rows.sparkSession)
     return rows.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
 
 

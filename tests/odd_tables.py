@@ -5,7 +5,7 @@ All content is made up for the tests, and some of it is corrupted on purpose.
 
 import json
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
 from tests.support import add_rows, at, good_body, message, observation, response, wall
@@ -39,6 +39,9 @@ _COORDINATES = [
     (" 1", "2"),
     ("1\n", "2"),
     ("-34,6", "~é&x=*/+ %"),
+    ("34,5° S", "\N{MINUS SIGN}58.25"),
+    ("-3° S", "4° O"),
+    ("-3.5&longitude=+7", None),
     ("", "5"),
     (None, "5"),
     (None, None),
@@ -52,6 +55,8 @@ _BAD_TIMES = [
     " 2025-06-01T10:00 ",
     "2025-06-01T10:00:00",
     "2025-6-1T10:00",
+    "2025-06-01T10:00+99:99",
+    "31/02/2025, 10:00",
     'día "1", \\ a\r\nb',
     "1969-12-31T23:45",
     "1970-01-01T00:00",
@@ -122,6 +127,12 @@ def _damaged(chance: random.Random, row: dict) -> dict:
         "is_day": [None, 7],
         "raw_time": _BAD_TIMES,
     }
+    if 0 < clock < 2e9:
+        local = datetime.fromtimestamp(clock - 5, timezone(timedelta(hours=-3)))
+        spellings = ["%d/%m/%Y, %H:%M", "%Y-%m-%d\n%H:%M", '{"local":"%Y-%m-%dT%H:%M"}']
+        instants = [local.isoformat(), local.astimezone(UTC).isoformat(), f"{clock - 5:.0f}"]
+        faults["raw_time"] = [*_BAD_TIMES, *map(local.strftime, spellings), *instants]
+        faults["ingest_ts"].append(clock * 1000)
     return row | {name: chance.choice(bad) for name, bad in faults.items() if chance.random() < 0.05}
 
 
@@ -133,6 +144,9 @@ def _responses(chance: random.Random, ids: list[int]) -> list[dict]:
         {"time": " padded ", "gusts": {"peak": 31}, "winddirection": 270},
         {"time": {"local": [1, "é"]}, "gusts": [1], "weathercode": 2**31},
         {"time": None, "peak": 3, "windspeed": 10**25},
+        {"time": wall(hours=1), "windspeed": 0.9, "winddirection": 90},
+        {"time": wall(hours=2), "windspeed": 7, "winddirection": 360, "gusts": {"peak": NAN}},
+        {"time": wall(hours=3), "windspeed": 1, "winddirection": 22.5, "gusts": {"peak": 9.5}},
     ]
     rows = []
     for number in chance.sample(range(10_000), 500):
@@ -167,8 +181,8 @@ def _messages(chance: random.Random, observations: list[dict], responses: list[d
     for row in chance.sample(responses, 200):
         record = {
             "timestamp": row["fetched_at"].timestamp(),
-            "raw_time": wall(minutes=chance.randrange(90)),
-            "temperature": -1.0,
+            "raw_time": wall(minutes=chance.choice([0, 0, 0, 15, 90])),
+            "temperature": chance.choice([12.3, 12.3, -1.0]),
             "location_id": chance.choice([row["location_id"]] * 3 + [None]),
         }
         delay = timedelta(seconds=chance.choice([-61, -60, -10, 0.25, 10, 10.001, 600, 601]))
