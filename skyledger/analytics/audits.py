@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import nearest_micros
-from skyledger.operators.frames import Measure, with_group_totals
 from skyledger.operators.messages import decode, value_bytes
 from skyledger.operators.replies import accepted_once
+from skyledger.operators.skew import Measure, with_group_totals
 from skyledger.sources.workspace import materialize
 
 _PARTITION = ["topic", "msg_partition"]

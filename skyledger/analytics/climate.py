@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, floor_div, minute_hour, minute_text
-from skyledger.operators.frames import Measure
+from skyledger.functions.measures import exceeds
 from skyledger.operators.readings import daily_temperatures, with_date
 from skyledger.operators.sequences import collapse_runs, reading_slab, with_adjacent
+from skyledger.operators.skew import Measure
 
 MAX_BRIDGED_MINUTES = 12 * HOUR
 MAX_SPELL_GAP_MINUTES = 13 * HOUR
@@ -111,7 +112,7 @@ def trailing_anomalies(readings: DataFrame) -> DataFrame:
             "baseline_mean",
             ((F.col("temperature") - F.col("baseline_mean")) / spread).alias("score"),
         )
-        .where(F.round(F.abs("score"), 6) > ANOMALY_SCORE)
+        .where(exceeds(F.abs("score"), F.lit(ANOMALY_SCORE), decimals=6))
     )
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_date
 from skyledger.functions.measures import is_plausible
-from skyledger.operators.frames import lookup
+from skyledger.operators.codes import join_codes
 from skyledger.operators.locations import CELL, cells
 from skyledger.operators.messages import decode
 from skyledger.operators.readings import identified, with_date
+from skyledger.operators.skew import lookup
 
 # Percentiles of temperature, which are estimated to within one rank in this many.
 TEMPERATURE_PERCENTILES = (5, 50, 95)
@@ -45,7 +46,7 @@ def temperature_quantiles(observations: DataFrame, locations: DataFrame) -> Data
 
 def daily_reach(observations: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Per kind of weather and date: its rows, and sketches of its locations and its readings."""
-    rows = with_date(identified(observations.join(weather_codes, "weathercode")))
+    rows = with_date(identified(join_codes(observations, weather_codes)))
     return rows.groupBy("condition_group", "obs_date").agg(
         F.count("*").alias("records"),
         F.hll_sketch_agg("location_id", _REGISTER_BITS).alias("locations"),

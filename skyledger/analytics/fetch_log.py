@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import MICROS_PER_SECOND, utc_date, utc_hour, utc_minute, wall_minute
 from skyledger.functions.json_values import json_type, let, member_names
 from skyledger.functions.measures import is_plausible
-from skyledger.operators.frames import Measure, with_fields
+from skyledger.operators.frames import with_fields
 from skyledger.operators.ranks import with_rank_range
 from skyledger.operators.replies import (
     classify,
@@ -18,6 +18,7 @@ from skyledger.operators.replies import (
     weather_members,
 )
 from skyledger.operators.sequences import collapse_runs, latest_offer
+from skyledger.operators.skew import Measure
 from skyledger.sources.workspace import materialize
 
 MIN_OUTAGE_FAILURES = 3

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, floor_div, minute_date, minute_text
 from skyledger.functions.geo import EARTH_RADIUS_METRES, distance, point_at
 from skyledger.functions.measures import is_finite
+from skyledger.operators.codes import join_codes
 from skyledger.operators.components import component_roots, grid_node, grid_step, replace_by_root
-from skyledger.operators.frames import Measure, with_group_totals
 from skyledger.operators.locations import CELL, cells, placed
 from skyledger.operators.proximity import chained_groups
 from skyledger.operators.readings import daily_temperatures, identified, latest_versions, with_date
 from skyledger.operators.replies import WIND_COLUMNS, classify
+from skyledger.operators.skew import Measure, with_group_totals
 from skyledger.sources.workspace import materialize
 
 NODES_PER_DEGREE = 4
@@ -203,7 +204,7 @@ def rain_systems(
 
     Boxes touch across faces, edges and corners. A system is named after its smallest box.
     """
-    wet = identified(observations.join(weather_codes.where("is_wet"), "weathercode"))
+    wet = identified(join_codes(observations, weather_codes.where("is_wet")))
     # The offsets keep every coordinate positive, from the year 1 and with a step to spare.
     node = grid_node(F.col("block") + 2**23, F.col("cell_lat") + 2**10, F.col("cell_lon") + 2**10)
     marks = materialize(

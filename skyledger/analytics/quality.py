@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, clocks_agree, floor_div, minute_text
-from skyledger.functions.measures import is_plausible
+from skyledger.functions.measures import exceeds, is_plausible
+from skyledger.operators.codes import join_codes
+from skyledger.operators.frames import with_fields
 from skyledger.operators.locations import placed
 from skyledger.operators.proximity import nearest_neighbours
 from skyledger.operators.readings import with_minute
 from skyledger.operators.sequences import collapse_runs, reading_slab, with_adjacent
+from skyledger.operators.skew import spread_join
 from skyledger.schemas import TABLES
 
 MIN_STUCK_READINGS = 4
@@ -24,6 +27,7 @@ NEIGHBOURS = 8
 NEIGHBOUR_METRES = 25_000
 MIN_REPORTING_NEIGHBOURS = 3
 MAX_DEGREES_FROM_NEIGHBOURS = 8
+_SERVED_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -80,9 +84,7 @@ def row_faults(
     """Per location, null included: its archive rows, and how many have each kind of fault."""
     columns = TABLES["observations"].names
     known_codes = weather_codes.select("weathercode", F.lit(True).alias("known_code"))
-    distinct = with_minute(observations.groupBy(columns).count()).join(
-        known_codes, "weathercode", "left"
-    )
+    distinct = join_codes(with_minute(observations.groupBy(columns).count()), known_codes, "left")
     has_time = F.col("minute").isNotNull()
     passes = {
         "blank": F.greatest(*[F.col(name).isNotNull() for name in columns[1:]]),
@@ -127,9 +129,9 @@ def spikes(readings: DataFrame) -> DataFrame:
 
     def jump(side: str) -> Column:
         """1 for a jump up from that side, -1 for one down, and null for none."""
-        step = F.round(F.col("temperature") - F.col(f"{side}.temperature"), 2)
+        step = F.col("temperature") - F.col(f"{side}.temperature")
         hours = F.abs(F.col("minute") - F.col(f"{side}.minute")) / HOUR
-        return F.when(F.abs(step) > F.round(SPIKE_DEGREES + hours, 2), F.signum(step))
+        return F.when(exceeds(F.abs(step), SPIKE_DEGREES + hours, decimals=2), F.signum(step))
 
     return (
         with_adjacent(readings, SPIKE_REACH_MINUTES)
@@ -147,41 +149,40 @@ def spikes(readings: DataFrame) -> DataFrame:
 def neighbour_disagreements(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Readings over 8 degrees from the median of what nearby locations reported for that minute.
 
-    Readings travel to their neighbours as one map per day, not row by row. A map has at most
-    1,440 entries, and a location receives at most eight.
+    Readings travel to their neighbours as one map per week, not row by row. A map has at most an
+    entry per minute, and a location receives at most eight. Where many locations share a point,
+    they all have the same few neighbours, whose maps are then served from several tasks.
     """
     neighbours = nearest_neighbours(placed(locations), NEIGHBOURS, NEIGHBOUR_METRES)
-    days = readings.groupBy("location_id", floor_div(F.col("minute"), DAY).alias("day")).agg(
+    weeks = readings.groupBy("location_id", floor_div(F.col("minute"), 7 * DAY).alias("week")).agg(
         F.map_from_entries(F.collect_list(F.struct("minute", "temperature"))).alias("series")
     )
+    offered = weeks.withColumnRenamed("location_id", "neighbour_id")
     surroundings = (
-        neighbours.join(days.withColumnRenamed("location_id", "neighbour_id"), "neighbour_id")
-        .groupBy("location_id", "day")
+        spread_join(neighbours, offered, "neighbour_id", F.col("location_id"), _SERVED_PER_TASK)
+        .groupBy("location_id", "week")
         .agg(F.collect_list("series").alias("around"))
-        .where(F.size("around") >= MIN_REPORTING_NEIGHBOURS)
     )
 
-    def with_others(reading: Column) -> Column:
-        others = F.array_compact(F.transform("around", lambda series: series[reading["key"]]))
-        return reading.withField("others", F.sort_array(others))
-
-    compared = days.join(surroundings, ["location_id", "day"]).select(
-        "location_id",
-        F.inline(F.transform(F.map_entries("series"), with_others)).alias(
-            "minute", "temperature", "others"
-        ),
+    reported = [F.get("around", index)[F.col("minute")] for index in range(NEIGHBOURS)]
+    others = F.sort_array(F.array(*reported), asc=False).alias("others")
+    compared = weeks.join(surroundings, ["location_id", "week"]).select(
+        "location_id", "around", F.explode("series").alias("minute", "temperature")
     )
-    count = F.size("others")
-    middle = [F.get("others", F.shiftright(index, 1)) for index in (count - 1, count)]
+    # Neighbours without a reading are nulls, which sort to the end.
+    count = sum(F.col("others")[index].isNotNull().cast("int") for index in range(NEIGHBOURS))
+    middle = [F.get("others", F.shiftright(F.col("neighbours") - odd, 1)) for odd in (0, 1)]
     difference = F.abs(F.col("temperature") - F.col("neighbour_median"))
     return (
-        compared.where(count >= MIN_REPORTING_NEIGHBOURS)
+        with_fields(compared, F.struct(others))
+        .withColumn("neighbours", count)
+        .where(F.col("neighbours") >= MIN_REPORTING_NEIGHBOURS)
         .select(
             "location_id",
             minute_text(F.col("minute")).alias("raw_time"),
             "temperature",
-            count.alias("neighbours"),
+            "neighbours",
             ((middle[0] + middle[1]) / 2).alias("neighbour_median"),
         )
-        .where(F.round(difference, 2) > MAX_DEGREES_FROM_NEIGHBOURS)
+        .where(exceeds(difference, F.lit(MAX_DEGREES_FROM_NEIGHBOURS), decimals=2))
     )

@@ -21,3 +21,12 @@ def if_plausible(temperature: Column) -> Column:
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite, in a form that reaches the Parquet scan."""
     return (value > float("-inf")) & (value < float("inf"))
+
+
+def exceeds(value: Column, limit: Column, decimals: int) -> Column:
+    """Whether a value is over a limit when both are taken to so many decimals.
+
+    That keeps floating-point noise from deciding. The plain comparison in front changes nothing,
+    but spares most rows the slow decimal arithmetic.
+    """
+    return (value > limit) & (F.round(value, decimals) > F.round(limit, decimals))

@@ -1,16 +1,18 @@
 """Upkeep of the archive: exporting it, compacting its small files and filling its gaps."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import minute_date, wall_minute
+from skyledger.functions.clock import floor_div
 from skyledger.functions.measures import if_plausible
-from skyledger.operators.frames import repeat_rows
 from skyledger.operators.messages import decode_observations
+from skyledger.operators.readings import with_date, with_minute
+from skyledger.operators.skew import repeat_rows
 from skyledger.schemas import LOCATED_RECORD, TABLES
 from skyledger.sources import csv_archive
 from skyledger.sources.stored_tables import KeyedTable, PartitionedTable
 from skyledger.sources.tables import table_path
+from skyledger.sources.workspace import materialize
 
 # What the CSV writer strips from both ends of a text: all characters up to the space.
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
@@ -34,14 +36,12 @@ def compact(files: DataFrame, commits: DataFrame, path: str) -> DataFrame:
     Records without a usable time go to the null partition. The new table takes the place of any
     earlier one at ``path``, but only once it is known to hold as many rows as there were lines.
     """
-    reading = Observation()
     lines = csv_archive.committed_lines(files, commits)
-    records = csv_archive.parse_lines(lines.observe(reading, F.count("*").alias("lines")))
-    records = records.withColumn("obs_date", minute_date(wall_minute(F.col("raw_time"))))
+    records = with_date(with_minute(csv_archive.parse_lines(lines))).drop("minute")
     table = PartitionedTable(files.sparkSession, path, records.schema, "obs_date")
 
     def check(staged: DataFrame) -> None:
-        read, written = reading.get["lines"], staged.count()
+        read, written = lines.count(), staged.count()
         if read != written:
             raise RuntimeError(f"read {read} records but wrote {written}")
 
@@ -74,10 +74,16 @@ def missing_records(archived: DataFrame, messages: DataFrame) -> DataFrame:
     Unlike ``exceptAll``, this never builds all copies of a much-repeated record in one task.
     """
     stored_time = F.nullif(F.btrim("raw_time", F.lit(_PADDING)), F.lit(""))
-    published = decode_observations(messages).withColumn("raw_time", stored_time)
+    published = materialize(decode_observations(messages).withColumn("raw_time", stored_time))
+
+    # The archive reaches back much further than the topic, so only rows from hours that the topic
+    # has too are shuffled. Hours are counted modulo about a century, which bounds the broadcast.
+    hour = F.zeroifnull(floor_div(F.col("ingest_ts"), 3600).bitwiseAND(2**20 - 1))
+    hours = published.select(hour.alias("hour")).distinct()
+    overlap = archived.join(F.broadcast(hours), hour == F.col("hour"), "left_semi")
     balance = (
         published.withColumn("copies", F.lit(1))
-        .unionByName(archived.withColumn("copies", F.lit(-1)))
+        .unionByName(overlap.withColumn("copies", F.lit(-1)))
         .groupBy(archived.columns)
         .agg(F.sum("copies").alias("copies"))
     )

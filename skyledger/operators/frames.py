@@ -1,24 +1,11 @@
-"""General helpers for shaping plans: checks, fences, skew-proof lookups and row repetition."""
+"""General helpers for checking DataFrames and shaping their plans."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 1_000_000
-_LOOKUP_LANES = 64
-_TOTAL_LANES = 1024
-_COPIES_PER_CHUNK = 10_000
-
-
-class Measure(NamedTuple):
-    """A figure of a group: each row's value, and an aggregate that also merges partial results."""
-
-    value: Column
-    merge: Callable[[Column], Column]
-
 
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Fail before any work is done if a column is missing."""
@@ -45,46 +32,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Inner join to a table of a few fixed-width columns, when one key may dominate the facts.
-
-    The table is counted and broadcast if small. Otherwise each of its rows is copied to several
-    lanes, over which ``spread_by`` deals the facts of every key.
-    """
-    if dimension.count() <= BROADCAST_ROW_LIMIT:
-        return facts.join(F.broadcast(dimension), key)
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_LANES - 1)))
-    dealt = facts.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(_LOOKUP_LANES)))
-    copies = dimension.withColumn("_lane", lanes).hint("merge")
-    return dealt.join(copies, [key, "_lane"]).drop("_lane")
-
-
-def with_group_totals(
-    rows: DataFrame, key: Sequence[str], measures: Mapping[str, Measure], spread_by: str
-) -> DataFrame:
-    """Add to every row figures of its whole group, as a window over a non-null ``key`` would.
-
-    A window puts a group into one task. Here ``spread_by`` deals it over many lanes, and only the
-    subtotals of the lanes meet.
-    """
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(_TOTAL_LANES)))
-    subtotals = dealt.groupBy(*key, "_lane").agg(
-        *[merge(value).alias(name) for name, (value, merge) in measures.items()]
-    )
-    group = Window.partitionBy(*key)
-    totals = {name: measure.merge(F.col(name)).over(group) for name, measure in measures.items()}
-    return dealt.join(subtotals.withColumns(totals), [*key, "_lane"]).drop("_lane")
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its ``copies`` column says. A huge count is shared between tasks."""
-    names = [name for name in rows.columns if name != copies]
-    remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
-    chunks = rows.where(F.col(copies) > 0).withColumn("_remaining", F.explode(remaining))
-    chunk = F.sequence(F.lit(1), F.least("_remaining", F.lit(_COPIES_PER_CHUNK)))
-    # A fixed number of partitions: by their size in bytes the chunks would be merged again.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = chunks.repartition(tasks, *names, "_remaining")
-    return dealt.withColumn("_copy", F.explode(chunk)).select(names)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import Measure, with_group_totals
+from skyledger.operators.skew import Measure, with_group_totals
 
 CELL = ("cell_lat", "cell_lon")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import minute_date, minute_instant, wall_minute
 from skyledger.functions.measures import is_finite, is_plausible
+from skyledger.operators.codes import join_codes
 from skyledger.operators.frames import with_fields
 
 READING_KEY = ("location_id", "minute")
@@ -49,8 +50,8 @@ def temperature_readings(observations: DataFrame, *extra: str) -> DataFrame:
 
 def condition_readings(observations: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Readings with a known weather code, with what the code table says about it."""
-    known = observations.join(weather_codes, "weathercode", "left_semi")
-    return latest_versions(known, "weathercode").join(weather_codes, "weathercode")
+    known = join_codes(observations, weather_codes, "left_semi")
+    return join_codes(latest_versions(known, "weathercode"), weather_codes)
 
 
 def with_date(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables that a streaming aggregation keeps up to date.
+"""Tables of aggregates that are kept up to date from the topic.
 
 There is no watermark: a message counts however late it comes. Each batch is aggregated before it
 is shuffled, and only the groups that it changed are written.
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import minute_instant, minute_seconds, utc_date, utc_hour
 from skyledger.functions.measures import if_plausible, is_plausible
-from skyledger.operators.frames import lookup
+from skyledger.operators.codes import join_codes
+from skyledger.operators.frames import cached
 from skyledger.operators.locations import CELL, cells
 from skyledger.operators.messages import decode
 from skyledger.operators.readings import identified, timed
@@ -17,6 +18,9 @@ from skyledger.sources.stored_tables import KeyedTable
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.sinks import table_sink
 
+_WINDOW_LENGTH = "6 hours"
+_WINDOW_STEP = "2 hours"
+
 # Percentiles of a reading's age, which are estimated to within one rank in this many.
 AGE_PERCENTILES = (50, 95, 99)
 _AGE_ACCURACY = 5_000
@@ -47,7 +51,7 @@ def hourly_conditions(messages: DataFrame, weather_codes: DataFrame, work_dir: s
     records = timed(decode(messages, ("raw_time", "temperature", "weathercode")))
     temperature = if_plausible(F.col("temperature"))
     updates = (
-        records.join(weather_codes, "weathercode", "left")
+        join_codes(records, weather_codes, "left")
         .groupBy(
             utc_hour(minute_instant(F.col("minute"))).alias("window_start"),
             F.coalesce("condition_group", F.lit("unknown")).alias("condition_group"),
@@ -63,21 +67,43 @@ def hourly_conditions(messages: DataFrame, weather_codes: DataFrame, work_dir: s
 
 
 def sliding_cells(messages: DataFrame, locations: DataFrame, work_dir: str) -> StreamJob:
-    """Temperatures per one-degree cell over six hours, starting at every even UTC hour."""
-    decoded = decode(messages, ("location_id", "raw_time", "temperature"), keep=("msg_offset",))
+    """Temperatures per one-degree cell over six hours, starting at every even UTC hour.
+
+    The location list may be too large to broadcast, and one location may flood the topic. So a
+    batch is summed up per location before the join, and its sums are added to the stored ones.
+    """
+    decoded = decode(messages, ("location_id", "raw_time", "temperature"))
     records = identified(decoded.where(is_plausible(F.col("temperature"))))
-    updates = (
-        lookup(records, cells(locations), "location_id", spread_by=F.col("msg_offset"))
-        .groupBy(*CELL, F.window(minute_instant(F.col("minute")), "6 hours", "2 hours"))
-        .agg(
-            F.col("window.start").alias("window_start"),
-            F.count("*").alias("records"),
-            F.avg("temperature").alias("mean_temperature"),
-            F.min("temperature").alias("min_temperature"),
+    key, cell_of = (*CELL, "window_start"), cells(locations)
+    sums = [F.sum("records").alias("records"), F.sum("total").alias("total")]
+    figures = [*sums, F.min("lowest").alias("lowest")]
+
+    def per_window(batch: DataFrame) -> DataFrame:
+        step = F.window(minute_instant(F.col("minute")), _WINDOW_STEP)
+        return (
+            batch.withColumns({"records": F.lit(1), "total": F.col("temperature")})
+            .withColumnRenamed("temperature", "lowest")
+            .groupBy("location_id", step.alias("step"))
+            .agg(*figures)
+            .join(cell_of, "location_id")
+            .withColumn("window_start", F.window("step.start", _WINDOW_LENGTH, _WINDOW_STEP).start)
+            .groupBy(*key)
+            .agg(*figures)
         )
-        .drop("window")
-    )
-    return keep_table(updates, (*CELL, "window_start"), work_dir)
+
+    table = KeyedTable(messages.sparkSession, f"{work_dir}/table", per_window(records).schema, key)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(per_window(batch)) as new:
+            both = new.unionByName(table.read(matching=new.select(*key)))
+            table.write(both.groupBy(*key).agg(*figures), batch_id)
+
+    def read() -> DataFrame:
+        mean = (F.col("total") / F.col("records")).alias("mean_temperature")
+        return table.read().select(*key, "records", mean, F.col("lowest").alias("min_temperature"))
+
+    output = table_sink(records, table, f"{work_dir}/checkpoint", merge)
+    return StreamJob(messages.sparkSession, [output], read)
 
 
 def reading_ages(messages: DataFrame, work_dir: str) -> StreamJob:

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skyledger.operators import frames
-from skyledger.operators.frames import Measure, lookup, repeat_rows, with_group_totals
+from skyledger.operators import skew
 from skyledger.operators.ranks import with_rank_range
 from skyledger.operators.sequences import (
     READING_SLAB_MINUTES,
@@ -16,6 +15,7 @@ from skyledger.operators.sequences import (
     latest_offer,
     with_adjacent,
 )
+from skyledger.operators.skew import Measure, lookup, repeat_rows, with_group_totals
 from skyledger.plans import weather
 from tests.support import assert_rows, physical_plan
 
@@ -100,13 +100,16 @@ def test_rank_ranges_equal_a_window(spark):
     assert_rows(found, expected.collect())
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, join):
-    monkeypatch.setattr(frames, "BROADCAST_ROW_LIMIT", limit)
-    facts = spark.range(900).withColumn("key", F.least(F.col("id") - 3, F.lit(7)))
+@pytest.mark.parametrize(("limit", "is_dealt"), [(10, False), (9, True)])
+def test_a_lookup_beyond_the_broadcast_limit_deals_out_busy_keys(
+    spark, monkeypatch, limit, is_dealt
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROW_LIMIT", limit)
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 100)
+    facts = spark.range(900).withColumn("key", F.nullif(F.least(F.col("id") - 3, F.lit(7)), F.lit(0)))
     dimension = spark.range(10).selectExpr("id as key", "-id as value")
     found = lookup(facts, dimension, "key", spread_by=F.col("id"))
-    assert join in physical_plan(found)
+    assert ("_lane" in physical_plan(found)) == is_dealt
     assert_rows(found, facts.join(dimension, "key").collect())
 
 
