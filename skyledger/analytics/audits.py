@@ -15,7 +15,7 @@ _PARTITION = ["topic", "msg_partition"]
 
 
 def audit_files(files: DataFrame, commits: DataFrame) -> DataFrame:
-    """A ``status`` for each file in the folder or the log: uncommitted, missing, altered, empty, ok.
+    """Each listed or logged file's ``status``: uncommitted, missing, altered, empty or ok.
 
     ``copy_of`` names the first committed file with the same content as an uncommitted one, which
     is then safe to remove. Contents are compared by SHA-256, so no file's text is shuffled.

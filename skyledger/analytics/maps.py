@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, floor_div, minute_date, minute_text
 from skyledger.functions.geo import EARTH_RADIUS_METRES, distance, point_at
 from skyledger.functions.measures import is_finite
+from skyledger.operators.chains import chained_groups
 from skyledger.operators.codes import join_codes
 from skyledger.operators.components import component_roots, grid_node, grid_step, replace_by_root
 from skyledger.operators.locations import CELL, cells, placed
-from skyledger.operators.proximity import chained_groups
 from skyledger.operators.readings import daily_temperatures, identified, latest_versions, with_date
 from skyledger.operators.replies import WIND_COLUMNS, classify
 from skyledger.operators.skew import Measure, with_group_totals
@@ -52,7 +52,8 @@ def cell_month_totals(readings: DataFrame, locations: DataFrame) -> DataFrame:
         F.min("temperature").alias("lowest"),
         F.max("temperature").alias("highest"),
     )
-    count, total, lowest, highest = F.sum("count"), F.sum("total"), F.min("lowest"), F.max("highest")
+    count, total = F.sum("count"), F.sum("total")
+    lowest, highest = F.min("lowest"), F.max("highest")
     scatter = F.when(lowest < highest, F.abs(F.sum("squares") - total * total / count)).otherwise(0)
     grain = F.lit(["cell_month", "cell", "month", "all"])[
         2 * F.grouping("cell_lat") + F.grouping("obs_month")
@@ -102,12 +103,12 @@ def _node_weights(places: DataFrame) -> DataFrame:
         nodes = nodes.withColumn(name, F.explode(F.sequence(F.ceil(first), F.floor(last))))
         nodes = nodes.withColumn(name, F.col(name) / NODES_PER_DEGREE)
     metres = distance(point_at(lat, lon), point_at(F.col("node_lat"), F.col("node_lon")))
-    return nodes.where(metres <= SOURCE_METRES).select(
+    return nodes.where((metres <= SOURCE_METRES) & (F.abs("node_lat") <= MAX_NODE_LATITUDE)).select(
         "location_id",
         "node_lat",
         (F.pmod(F.col("node_lon") + 180, F.lit(360)) - 180).alias("node_lon"),
         F.pow(F.greatest(metres, F.lit(FULL_WEIGHT_METRES)), -2).alias("weight"),
-    ).where(F.abs("node_lat") <= MAX_NODE_LATITUDE)
+    )
 
 
 def fill_gaps(readings: DataFrame, locations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.functions.measures import exceeds, is_plausible
 from skyledger.operators.codes import join_codes
 from skyledger.operators.frames import with_fields
 from skyledger.operators.locations import placed
-from skyledger.operators.proximity import nearest_neighbours
+from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.readings import with_minute
 from skyledger.operators.sequences import collapse_runs, reading_slab, with_adjacent
 from skyledger.operators.skew import spread_join
@@ -86,6 +86,7 @@ def row_faults(
     known_codes = weather_codes.select("weathercode", F.lit(True).alias("known_code"))
     distinct = join_codes(with_minute(observations.groupBy(columns).count()), known_codes, "left")
     has_time = F.col("minute").isNotNull()
+    # Each fault, and what a row must satisfy not to have it. A null does not satisfy anything.
     passes = {
         "blank": F.greatest(*[F.col(name).isNotNull() for name in columns[1:]]),
         "bad_temperature": is_plausible(F.col("temperature")),
@@ -94,10 +95,11 @@ def row_faults(
         "bad_time": has_time,
         "clock_mismatch": ~has_time | clocks_agree(F.col("ingest_ts"), F.col("minute")),
     }
+    copies = F.col("count")
     faults = distinct.groupBy("location_id").agg(
-        F.sum("count").alias("records"),
-        F.sum(F.col("count") - 1).alias("repeats"),
-        *[F.sum(F.when(ok, 0).otherwise(F.col("count"))).alias(name) for name, ok in passes.items()],
+        F.sum(copies).alias("records"),
+        F.sum(copies - 1).alias("repeats"),
+        *[F.sum(F.when(ok, 0).otherwise(copies)).alias(name) for name, ok in passes.items()],
     )
     listed = locations.select("location_id", F.lit(True).alias("listed"))
     return faults.join(listed, "location_id", "left").select(

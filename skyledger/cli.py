@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -155,12 +156,11 @@ def _follow(options: argparse.Namespace) -> None:
     if tables and not options.data_dir:
         options.fail(f"{options.job} needs --data-dir for {' and '.join(tables)}")
     spark = build_session(f"skyledger-{options.job}")
-    broker_options = dict(options.source_option)
+    on_broker = partial(open_topic, spark, options.broker, options=dict(options.source_option))
     inputs = {name: _side_input(spark, options.data_dir, name) for name in tables}
     if "alert_topic" in wanted:
-        inputs["alert_topic"] = open_topic(spark, options.broker, options.alert_topic, broker_options)
-    messages = open_topic(spark, options.broker, options.topic, broker_options).stream()
-    job = build(messages, work_dir=options.work_dir, **inputs)
+        inputs["alert_topic"] = on_broker(options.alert_topic)
+    job = build(on_broker(options.topic).stream(), work_dir=options.work_dir, **inputs)
     if options.drain:
         job.drain()
     else:
@@ -185,7 +185,7 @@ def _export(options: argparse.Namespace) -> None:
 def _run_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("plan", choices=catalogue(), metavar="PLAN", help="see the list command")
     parser.add_argument("--data-dir", required=True, help="folder of the input tables")
-    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--output", help="new folder for the result, which is otherwise shown")
     _add_pairs(parser, "--set", "a parameter of the plan, such as work_dir")
 
 
@@ -212,7 +212,7 @@ def _add_stream_arguments(parser: argparse.ArgumentParser, time_limit: float) ->
     add = parser.add_argument
     add("--broker", "--kafka-broker", default="kafka:9092", help="host:port or a folder")
     add("--topic", default=DEFAULT_TOPIC, help="topic to read")
-    add("--interval", "--processing-time-interval", default=DEFAULT_INTERVAL, help="between batches")
+    add("--interval", "--processing-time-interval", default=DEFAULT_INTERVAL, help="per batch")
     add("--time-limit", type=float, default=time_limit, help="seconds to run for; 0 for no limit")
     add("--drain", action="store_true", help="stop once the topic is caught up with")
     _add_pairs(parser, "--source-option", "an option of Spark's source, such as minPartitions")

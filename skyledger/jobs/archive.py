@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,7 +42,7 @@ class ArchiveSettings:
             raise ValueError("both an output path and a checkpoint path are required")
 
     @classmethod
-    def under(cls, root: str, broker: str, topic: str = DEFAULT_TOPIC, **others) -> "ArchiveSettings":
+    def under(cls, root: str, broker: str, topic: str = DEFAULT_TOPIC, **others: Any) -> Self:
         """Settings whose paths lie in a folder under ``root`` that is this topic's alone."""
         # The hash keeps names apart that differ only in case or in characters unfit for a path.
         digest = hashlib.sha256(topic.encode()).hexdigest()[:12]

@@ -65,7 +65,8 @@ def locate_messages(messages: DataFrame, responses: DataFrame) -> DataFrame:
         .where(F.col("location_id").isNull() & F.col("timestamp").isNotNull())
         .select(*position, fingerprint)
         .join(senders, "fingerprint", "left")
-        .select(*position, F.when(is_unique, F.col("lowest")).alias("location_id"), state.alias("state"))
+        .withColumn("location_id", F.when(is_unique, F.col("lowest")))
+        .select(*position, "location_id", state.alias("state"))
     )
 
 
@@ -78,7 +79,7 @@ def repair_times(observations: DataFrame) -> DataFrame:
     clock, minute = F.col("ingest_ts"), F.col("minute")
     suspects = with_minute(observations).where(~clocks_agree(clock, minute).eqNullSafe(True))
     best_guess = F.struct(F.coalesce(minute, _respelled_minute(F.col("raw_time"))).alias("guess"))
-    agreeing = [F.when(clocks_agree(value, F.col("guess")), value) for value in (clock, clock / 1000)]
+    agreeing = [F.when(clocks_agree(each, F.col("guess")), each) for each in (clock, clock / 1000)]
     return (
         with_fields(suspects, best_guess)
         .withColumn("fixed_ingest_ts", F.coalesce(*agreeing))

@@ -43,7 +43,8 @@ def train_groups(features: DataFrame, model_dir: str, groups: int = 5) -> None:
         centres = [row.features for row in points.take(groups + 1)]
         if len(centres) > groups:
             centres = _k_means(points, groups)
-    save_document(features.sparkSession, model_dir, "model", {"scaling": scaling, "centres": centres})
+    model = {"scaling": scaling, "centres": centres}
+    save_document(features.sparkSession, model_dir, "model", model)
 
 
 def assign_groups(features: DataFrame, model_dir: str) -> DataFrame:

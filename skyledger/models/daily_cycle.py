@@ -29,8 +29,9 @@ def fit_daily_cycles(readings: DataFrame, origin_minute: int) -> DataFrame:
     terms = {"days": (minute - origin_minute) / DAY, "cos": F.cos(phase), "sin": F.sin(phase)}
     hours = F.bit_or(F.pow(2, minute_hour(minute)).cast("int"))
     pairs = combinations_with_replacement(_VARIABLES, 2)
+    staleness = F.abs(F.col("ingest_ts") - minute_seconds(minute))
     moments = (
-        readings.where(F.abs(F.col("ingest_ts") - minute_seconds(minute)) <= MAX_SECONDS_FROM_INGEST)
+        readings.where(staleness <= MAX_SECONDS_FROM_INGEST)
         .repartition("location_id")
         .withColumns(terms)
         .groupBy("location_id")

@@ -88,27 +88,33 @@ def _solve_across_tasks(located: DataFrame) -> DataFrame:
         )
         .withColumns({"offset_degrees": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     )
-    residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
     for _ in range(_MAX_STEPS):
-        if state.where(F.abs(residual) > TOLERANCE_DEGREES).isEmpty():
+        if state.where(F.abs("residual") > TOLERANCE_DEGREES).isEmpty():
             return state.select("location_id", "readings", "offset_degrees")
-        probed = materialize(_with_image(state, located.drop("temperature")))
-        curvature = F.nullif(F.sum(direction * image), F.lit(0.0))
-        step = F.sum(residual * direction) / curvature
-        overlap = F.sum(residual * image / diagonal) - step * F.sum(image * image / diagonal)
-        lengths = probed.groupBy("cell").agg(
-            F.zeroifnull(step).alias("step"), F.zeroifnull(overlap / curvature).alias("turn")
-        )
-        remaining = residual - F.col("step") * image
-        advanced = {
-            "offset_degrees": F.col("offset_degrees") + F.col("step") * direction,
-            "residual": remaining,
-            "direction": remaining / diagonal - F.col("turn") * direction,
-        }
-        state = probed.join(F.broadcast(lengths), "cell").withColumns(advanced).select(state.columns)
+        state = _advance(materialize(_with_image(state, located)))
     raise RuntimeError(f"the offsets did not settle within {_MAX_STEPS} steps")
 
 
+def _advance(state: DataFrame) -> DataFrame:
+    """Go along ``direction`` to each cell's least error, and turn to the next direction."""
+    residual, direction = F.col("residual"), F.col("direction")
+    image, diagonal = F.col("image"), F.col("diagonal")
+    curvature = F.nullif(F.sum(direction * image), F.lit(0.0))
+    step = F.sum(residual * direction) / curvature
+    overlap = F.sum(residual * image / diagonal) - step * F.sum(image * image / diagonal)
+    lengths = state.groupBy("cell").agg(
+        F.zeroifnull(step).alias("step"), F.zeroifnull(overlap / curvature).alias("turn")
+    )
+    remaining = residual - F.col("step") * image
+    advanced = {
+        "offset_degrees": F.col("offset_degrees") + F.col("step") * direction,
+        "residual": remaining,
+        "direction": remaining / diagonal - F.col("turn") * direction,
+    }
+    moved = state.join(F.broadcast(lengths), "cell").withColumns(advanced)
+    return moved.drop("image", "step", "turn")
+
+
 def _with_image(state: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``image``: the system's matrix applied to ``direction``."""
     moment = ["cell", "minute"]

@@ -34,17 +34,7 @@ def leading_patterns(
     An entry of X is a location's mean of that date less its mean of all dates, or 0 if it has
     none. With few dates one pass gives the whole Gram matrix; with many, subspace iteration runs.
     """
-    by_location = daily_temperatures(readings).groupBy("location_id")
-    entries = by_location.agg(
-        F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), "mean_temperature")).alias("e"),
-        F.avg("mean_temperature").alias("usual"),
-    )
-    rows = materialize(
-        entries.select(
-            F.col("e.day").alias("days"),
-            F.transform("e.mean_temperature", lambda mean: mean - F.col("usual")).alias("values"),
-        )
-    )
+    rows = materialize(_matrix_rows(readings))
     columns = (
         rows.select(F.inline(F.arrays_zip("days", "values")))
         .groupBy("days")
@@ -65,6 +55,20 @@ def leading_patterns(
     return readings.sparkSession.createDataFrame(pa.table(patterns))
 
 
+def _matrix_rows(readings: DataFrame) -> DataFrame:
+    """Each location's row of X, as arrays of ``days`` since the epoch and their ``values``."""
+    entry = F.struct(F.unix_date("obs_date").alias("day"), F.col("mean_temperature").alias("mean"))
+    return (
+        daily_temperatures(readings)
+        .groupBy("location_id")
+        .agg(F.collect_list(entry).alias("entries"), F.avg("mean_temperature").alias("usual"))
+        .select(
+            F.col("entries.day").alias("days"),
+            F.transform("entries.mean", lambda mean: mean - F.col("usual")).alias("values"),
+        )
+    )
+
+
 def _eigenpairs(
     rows: DataFrame, days: np.ndarray, width: int, count: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Connected components of a graph whose nodes lie on a three-dimensional grid.
 
 Edges join nearby nodes, so most lie within one tile of the grid, and a tile holds a bounded
-number of them. Each pass contracts what is connected within each tile to a single node, then
+number of them. Each pass merges what is connected within each tile into a single node, then
 repeats on the edges between tiles with larger tiles. The number of passes depends on the extent
 of the grid, not on the length of any chain.
 """
@@ -41,8 +41,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     while True:
         tiled = edges.withColumn("tile", _tile(F.col("a"), bits))
         is_inside = F.col("tile") == _tile(F.col("b"), bits)
-        contracted = tiled.where(is_inside).groupBy("tile")
-        passes.append(materialize(contracted.applyInArrow(_contract, "node long, root long")))
+        tiles = tiled.where(is_inside).groupBy("tile")
+        passes.append(materialize(tiles.applyInArrow(_roots_in_tile, "node long, root long")))
         if bits >= _WHOLE_GRID_BITS:
             break
         between = replace_by_root(tiled.where(~is_inside), passes[-1], "a", "b")
@@ -74,8 +74,8 @@ def _tile(node: Column, bits: int) -> Column:
     return node.bitwiseAND(~grid_step(2 ** min(bits, _WHOLE_GRID_BITS) - 1, low, low))
 
 
-def _contract(edges: pa.Table) -> pa.Table:
-    """Hook the larger end of every edge to the smaller and flatten the trees, until none is left."""
+def _roots_in_tile(edges: pa.Table) -> pa.Table:
+    """Hook each edge's larger end to its smaller and flatten the trees, until no edge is left."""
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))

@@ -25,14 +25,18 @@ class Measure(NamedTuple):
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Inner join to a table of a few fixed-width columns, which is broadcast if it counts few rows."""
+    """Inner join to a narrow table, which is counted first and broadcast only if it is small."""
     if dimension.count() <= BROADCAST_ROW_LIMIT:
         return facts.join(F.broadcast(dimension), key)
     return spread_join(facts, dimension, key, spread_by, ROWS_PER_LANE)
 
 
 def spread_join(
-    facts: DataFrame, other: DataFrame, key: str, spread_by: Column, rows_per_lane: int
+    facts: DataFrame,
+    other: DataFrame,
+    key: str,
+    spread_by: Column,
+    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """Inner join in which each busy key of the facts gets a lane per ``rows_per_lane`` rows.
 
@@ -69,13 +73,16 @@ def with_group_totals(
     return dealt.join(subtotals.withColumns(totals), [*key, "_lane"]).drop("_lane")
 
 
+def spread_work(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out small rows that each cause much work. Going by bytes, Spark would use few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its ``copies`` column says. A huge count is shared between tasks."""
     names = [name for name in rows.columns if name != copies]
     remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
     chunks = rows.where(F.col(copies) > 0).withColumn("_remaining", F.explode(remaining))
     chunk = F.sequence(F.lit(1), F.least("_remaining", F.lit(_COPIES_PER_CHUNK)))
-    # A fixed number of partitions: by their size in bytes the chunks would be merged again.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = chunks.repartition(tasks, *names, "_remaining")
+    dealt = spread_work(chunks, *names, "_remaining")
     return dealt.withColumn("_copy", F.explode(chunk)).select(names)

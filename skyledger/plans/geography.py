@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import estimates, maps
 from skyledger.operators.locations import placed
-from skyledger.operators.proximity import nearest_neighbours
+from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.plans import inputs
 from skyledger.sources.tables import read_table
 

@@ -58,7 +58,8 @@ def missed_runs(
 ) -> DataFrame:
     """Check the archive against the twice-daily schedule for every listed location."""
     schedule = quality.Schedule.twice_daily(first_day, last_day)
-    return quality.missed_runs(*inputs.tables(spark, data_dir, "locations", "observations"), schedule)
+    locations, observations = inputs.tables(spark, data_dir, "locations", "observations")
+    return quality.missed_runs(locations, observations, schedule)
 
 
 def observation_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def expand(text: str) -> str:
     if not used:
         return text.strip()
     steps = [f"{name} AS MATERIALIZED (\n{statement(name)}\n)" for name in used[1].split(", ")]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{text.replace(used[0], '').strip()}\n)"
+    body = text.replace(used[0], "").strip()
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{body}\n)"
 
 
 def has_statement(name: str) -> bool:

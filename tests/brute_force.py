@@ -33,7 +33,8 @@ def is_plausible(temperature: float | None) -> bool:
 
 def timed_rows(data_dir: Path) -> list[dict]:
     """Archive rows with a location and a real ``time``."""
-    rows = [row | {"time": wall_time(row["raw_time"])} for row in table_rows(data_dir, "observations")]
+    archived = table_rows(data_dir, "observations")
+    rows = [row | {"time": wall_time(row["raw_time"])} for row in archived]
     return [row for row in rows if row["time"] and row["location_id"] is not None]
 
 

@@ -114,7 +114,8 @@ def _observations(chance: random.Random, ids: list) -> list[dict]:
                 code = chance.choice([0, 3, 61, 65, 95])
             row = observation(location_id, temperature, code, minutes // 720 % 2, minutes=minutes)
             rows += [_damaged(chance, row) for _ in range(chance.choice([1, 1, 1, 2, 3]))]
-            minutes += chance.choice([15, 45, 60, 780, 781, *[720 - (minutes - 300) % 720] * 6, 180])
+            to_next_run = 720 - (minutes - 300) % 720
+            minutes += chance.choice([15, 45, 60, 780, 781, *[to_next_run] * 6, 180])
     return rows
 
 
@@ -133,7 +134,7 @@ def _damaged(chance: random.Random, row: dict) -> dict:
         instants = [local.isoformat(), local.astimezone(UTC).isoformat(), f"{clock - 5:.0f}"]
         faults["raw_time"] = [*_BAD_TIMES, *map(local.strftime, spellings), *instants]
         faults["ingest_ts"].append(clock * 1000)
-    return row | {name: chance.choice(bad) for name, bad in faults.items() if chance.random() < 0.05}
+    return row | {key: chance.choice(bad) for key, bad in faults.items() if chance.random() < 0.05}
 
 
 def _responses(chance: random.Random, ids: list[int]) -> list[dict]:
@@ -148,7 +149,7 @@ def _responses(chance: random.Random, ids: list[int]) -> list[dict]:
         {"time": wall(hours=2), "windspeed": 7, "winddirection": 360, "gusts": {"peak": NAN}},
         {"time": wall(hours=3), "windspeed": 1, "winddirection": 22.5, "gusts": {"peak": 9.5}},
     ]
-    rows = []
+    rows, durations = [], [-1, 2, 2, 2.000001, 60, 301.5]
     for number in chance.sample(range(10_000), 500):
         run_at = at(hours=12 * chance.randrange(40))
         good = chance.random() < 0.5
@@ -160,7 +161,7 @@ def _responses(chance: random.Random, ids: list[int]) -> list[dict]:
                 location_id=chance.choice(ids),
                 run_at=run_at,
                 attempt=chance.choice([1, 1, 2]),
-                fetched_at=run_at + timedelta(seconds=chance.choice([-1, 2, 2, 2.000001, 60, 301.5])),
+                fetched_at=run_at + timedelta(seconds=chance.choice(durations)),
             )
         )
     return rows + chance.sample(rows, 40)
@@ -211,5 +212,7 @@ def _archive_folder() -> tuple[list[dict], list[dict]]:
     files = [dict(file_name=name, modified_at=at(), csv_text=text) for name, text in texts.items()]
     sizes = {name: len(texts[name].encode()) for name in ("a.csv", "B.csv", "empty.csv")}
     sizes |= {"header.csv": 9, "cut.csv": 999, "gone.csv": 5}
-    commits = [dict(file_name=name, batch_id=size % 3, size_bytes=size) for name, size in sizes.items()]
+    commits = [
+        dict(file_name=name, batch_id=size % 3, size_bytes=size) for name, size in sizes.items()
+    ]
     return files, commits + commits[:2]

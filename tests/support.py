@@ -59,7 +59,7 @@ def good_body(**changes) -> str:
 
 def response(response_id: int, body, status_code=200, **others) -> dict:
     defaults = {"location_id": 1, "run_at": START, "attempt": 1, "fetched_at": at(seconds=2)}
-    return {"response_id": response_id, "status_code": status_code, "body": body, **defaults, **others}
+    return dict(response_id=response_id, status_code=status_code, body=body) | defaults | others
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

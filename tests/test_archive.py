@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from skyledger.jobs import upkeep
 from skyledger.jobs.archive import ArchiveSettings, catch_up, replay_fetch_log, run_archive
@@ -147,7 +146,7 @@ def test_compaction_writes_a_file_per_date_and_can_be_rerun(spark, odd_data, tmp
 
 def test_a_compaction_that_loses_rows_is_not_committed(spark, odd_data, tmp_path, monkeypatch):
     parse = csv_archive.parse_lines
-    monkeypatch.setattr(csv_archive, "parse_lines", lambda rows: parse(rows).where(F.expr("is_day=1")))
+    monkeypatch.setattr(csv_archive, "parse_lines", lambda rows: parse(rows).where("is_day = 1"))
     with pytest.raises(RuntimeError, match="but wrote"):
         archiving.compact_archive(spark, str(odd_data), str(tmp_path))
     assert not list(tmp_path.rglob("_commits"))

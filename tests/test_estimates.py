@@ -16,7 +16,8 @@ from tests.support import add_rows, at, frame, message, table_rows, wall
 
 def assert_near_rank(values: list, estimate, share: float, slack: float) -> None:
     values = sorted(values)
-    lowest, highest = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
+    lowest = bisect.bisect_left(values, estimate) + 1
+    highest = bisect.bisect_right(values, estimate)
     margin = slack * len(values) + 1
     assert lowest <= highest
     assert lowest - margin <= share * len(values) <= highest + margin

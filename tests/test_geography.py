@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from skyledger.analytics.maps import location_clusters
-from skyledger.operators import components, proximity
+from skyledger.operators import chains, components, neighbours
 from skyledger.operators.components import component_roots, grid_step
 from skyledger.operators.locations import placed
 from skyledger.plans import geography
@@ -65,21 +65,21 @@ def clusters(points: dict) -> list[tuple]:
     ("capacity", "count", "max_metres"), [(256, 3, None), (4, 3, None), (12, 8, 25_000)]
 )
 def test_nearest_neighbours_are_exact(spark, monkeypatch, capacity, count, max_metres):
-    monkeypatch.setattr(proximity, "_SEARCH_CAPACITY", capacity)
+    monkeypatch.setattr(neighbours, "_CUBE_CAPACITY", capacity)
     points = awkward_points()
-    found = proximity.nearest_neighbours(placed(locations_at(spark, points)), count, max_metres)
+    found = neighbours.nearest_neighbours(placed(locations_at(spark, points)), count, max_metres)
     assert_rows(found, nearest(points, count, max_metres))
 
 
 @pytest.mark.parametrize("points", [{1: (5, 5)}, {1: (0, 0), 2: (1, 179), 3: (90, 0)}])
 def test_with_few_locations_all_others_are_neighbours(spark, points):
-    found = proximity.nearest_neighbours(placed(locations_at(spark, points)), 3)
+    found = neighbours.nearest_neighbours(placed(locations_at(spark, points)), 3)
     assert_rows(found, nearest(points, 3, None))
 
 
 @pytest.mark.parametrize("capacity", [32, 1])
 def test_clusters_are_exact(spark, monkeypatch, capacity):
-    monkeypatch.setattr(proximity, "_LINK_CAPACITY", capacity)
+    monkeypatch.setattr(chains, "_CUBE_CAPACITY", capacity)
     points = awkward_points()
     assert_rows(location_clusters(locations_at(spark, points)), clusters(points))
 
@@ -101,10 +101,9 @@ def test_clusters_of_the_location_list(spark, data_dir):
 def test_a_chain_through_many_tiles_is_one_component(spark, monkeypatch):
     monkeypatch.setattr(components, "_EDGES_FOR_ONE_TASK", 0)
     nodes = [grid_step(abs(step - 2500), step, step // 2) for step in range(6000)]
-    chains = nodes[:4500], nodes[4500:]
-    edges = [edge for chain in chains for edge in itertools.pairwise(chain)]
-    roots = [min(chain) for chain in chains]
-    expected = [(node, root) for chain, root in zip(chains, roots) for node in chain if node != root]
+    paths = nodes[:4500], nodes[4500:]
+    edges = [edge for path in paths for edge in itertools.pairwise(path)]
+    expected = [(node, root) for root, *others in map(sorted, paths) for node in others]
     assert_rows(component_roots(spark.createDataFrame(edges, "a long, b long")), expected)
 
 

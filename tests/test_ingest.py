@@ -64,7 +64,7 @@ def places(spark, *latitudes):
 
 def test_addresses_are_encoded_like_the_standard_library_does(spark):
     latitudes = [None, "", "-34.6", " a+b~*%7E&c=/", "−34° S 雲 😀", "".join(map(chr, range(128)))]
-    fixed = {"longitude": "0", "current_weather": True, "timezone": "America/Argentina/Buenos_Aires"}
+    fixed = dict(longitude="0", current_weather=True, timezone="America/Argentina/Buenos_Aires")
     expected = [
         (number, f"{SERVICE}?{urlencode(fixed if lat is None else {'latitude': lat, **fixed})}")
         for number, lat in enumerate(latitudes)

@@ -98,7 +98,8 @@ RECORDS = st.tuples(
 @settings(max_examples=8, deadline=None, database=None)
 @given(records=st.lists(RECORDS, min_size=30, max_size=60))
 def test_decoding_undoes_encoding(spark, records):
-    assert_rows(decode(encode(spark.createDataFrame(records, LOCATED_RECORD))), records, tolerance=0)
+    messages = encode(spark.createDataFrame(records, LOCATED_RECORD))
+    assert_rows(decode(messages), records, tolerance=0)
 
 
 def test_messages_keep_null_keys_and_write_nan_as_a_number(spark):

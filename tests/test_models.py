@@ -40,7 +40,8 @@ def test_offsets_minimise_the_penalised_squares(spark, data_dir, readings_for_on
     expected = zip(ids, design.sum(axis=0).astype(int).tolist(), best.tolist())
 
     locations = read_table(spark, str(data_dir), "locations")
-    found = estimate_offsets(inputs.readings(spark, str(data_dir)), locations, readings_for_one_task)
+    readings = inputs.readings(spark, str(data_dir))
+    found = estimate_offsets(readings, locations, readings_for_one_task)
     assert_rows(found, expected, tolerance=TOLERANCE_DEGREES)
 
 
@@ -74,7 +75,7 @@ def test_daily_cycles_are_least_squares_fits(spark, data_dir):
 @pytest.mark.parametrize("dates_for_one_pass", [512, 10])
 def test_patterns_are_the_leading_singular_vectors(spark, data_dir, dates_for_one_pass):
     readings = brute_force.readings(data_dir)
-    days = brute_force.grouped(((key, time.date()), value) for (key, time), value in readings.items())
+    days = brute_force.grouped(((key, time.date()), t) for (key, time), t in readings.items())
     ids, dates = (sorted(set(part)) for part in zip(*days))
     matrix = np.array([[fmean(days.get((key, day), [math.nan])) for day in dates] for key in ids])
     matrix = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
@@ -177,7 +178,8 @@ def test_features_never_look_ahead(spark, odd_data, source, origins):
 
 
 def test_without_training_cases_the_forecast_is_no_change(spark, tmp_path):
-    add_rows(tmp_path, "observations", [observation(1, 4.0, days=40), observation(1, 9.0, days=40.5)])
+    rows = [observation(1, 4.0, days=40), observation(1, 9.0, days=40.5)]
+    add_rows(tmp_path, "observations", rows)
     found = modelling.forecast_temperature(spark, str(tmp_path))
     assert_rows(found.select("actual", "predicted"), [(9.0, 4.0)])
 

@@ -18,8 +18,8 @@ from tests.support import (
 def test_only_replies_within_the_topics_span_are_republished_and_only_once(spark, tmp_path):
     replies = [response(hour, good_body(), fetched_at=at(hours=hour)) for hour in (0, 2, 3, 9)]
     add_rows(tmp_path, "responses", replies)
-    delivered = {"timestamp": at(hours=2).timestamp()}
-    add_rows(tmp_path, "messages", [message(0, "", at(hours=1)), message(1, delivered, at(hours=4))])
+    delivered = message(1, {"timestamp": at(hours=2).timestamp()}, at(hours=4))
+    add_rows(tmp_path, "messages", [message(0, "", at(hours=1)), delivered])
     for _ in range(2):
         found = recovery.republish_lost_replies(spark, str(tmp_path), f"{tmp_path}/work")
         assert_rows(found, [(at(hours=3).timestamp(), 12.3, 3, 1, wall(), 1)])

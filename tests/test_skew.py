@@ -56,17 +56,18 @@ def test_runs_do_not_depend_on_the_slabs(spark, history, slab_size):
         max_gap=6,
         keep=F.col("length") >= 3,
     )
-    assert_rows(found.select("location_id", "label", "first", "last", "length", "next.first"), expected)
+    columns = ["location_id", "label", "first", "last", "length", "next.first"]
+    assert_rows(found.select(columns), expected)
 
 
 @pytest.mark.parametrize("slab_size", [1, 9, 10_000])
 def test_offers_are_carried_across_slabs(spark, history, slab_size):
     offers = [(place, step) for place, step, kind in history if kind == 0]
-    expected = [
-        (place, step, max((s for p, s in offers if p == place and s // 4 <= step // 4), default=None))
-        for place, step, kind in history
-        if kind != 0
-    ]
+
+    def latest(place, step):
+        return max((s for p, s in offers if p == place and s // 4 <= step // 4), default=None)
+
+    expected = [(place, step, latest(place, step)) for place, step, kind in history if kind != 0]
     position = F.floor(F.col("step") / 4)
     found = latest_offer(
         history_frame(spark, history),
@@ -79,7 +80,8 @@ def test_offers_are_carried_across_slabs(spark, history, slab_size):
 
 def test_adjacent_readings_are_found_across_slabs(spark):
     minutes = [READING_SLAB_MINUTES + step for step in (-121, -60, 0, 1)]
-    readings = spark.createDataFrame([(1, m, 0.0) for m in minutes], ["location_id", "minute", "temperature"])
+    columns = ["location_id", "minute", "temperature"]
+    readings = spark.createDataFrame([(1, minute, 0.0) for minute in minutes], columns)
     found = with_adjacent(readings, 60).select("previous.minute", "minute", "next.minute")
     a, b, c, d = minutes
     assert_rows(found.toDF(*"xyz"), [(None, a, None), (None, b, c), (b, c, d), (c, d, None)])
@@ -95,7 +97,8 @@ def test_group_totals_equal_a_window(spark):
 def test_rank_ranges_equal_a_window(spark):
     values = spark.range(3_000).selectExpr("id % 3 as key", "hash(id) % 400 as value")
     counts, group = values.groupBy("key", "value").count(), Window.partitionBy("key")
-    expected = counts.select("*", *[F.sum("count").over(w) for w in (group, group.orderBy("value"))])
+    total = F.sum("count")
+    expected = counts.select("*", total.over(group), total.over(group.orderBy("value")))
     found = with_rank_range(counts, ["key"], "value", F.shiftright("value", 4))
     assert_rows(found, expected.collect())
 
@@ -106,7 +109,7 @@ def test_a_lookup_beyond_the_broadcast_limit_deals_out_busy_keys(
 ):
     monkeypatch.setattr(skew, "BROADCAST_ROW_LIMIT", limit)
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 100)
-    facts = spark.range(900).withColumn("key", F.nullif(F.least(F.col("id") - 3, F.lit(7)), F.lit(0)))
+    facts = spark.range(900).selectExpr("id", "nullif(least(id - 3, 7), 0) as key")
     dimension = spark.range(10).selectExpr("id as key", "-id as value")
     found = lookup(facts, dimension, "key", spread_by=F.col("id"))
     assert ("_lane" in physical_plan(found)) == is_dealt

@@ -28,7 +28,7 @@ def test_a_write_replaces_all_rows_of_its_keys_also_across_folds(spark, tmp_path
         pairs = [(key, value) for key, values in rows.items() for value in values]
         table.write(spark.createDataFrame(pairs, PAIR), batch_id)
         assert table.last_batch_id() == batch_id
-    assert_rows(table.read(), [(key, value) for key, values in expected.items() for value in values])
+    assert_rows(table.read(), [(key, value) for key in expected for value in expected[key]])
     assert_rows(table.read(matching=spark.createDataFrame([(0,)], "key int")), [(0, 10)] * 2)
     assert len(json.loads((tmp_path / "_commits" / "11").read_text())["layers"]) == 4
 

@@ -1,4 +1,4 @@
-"""Streaming jobs give the same result whatever the order, the batches, the stops and the crashes."""
+"""Streaming jobs give the same result whatever the order, batches, stops and crashes."""
 
 import random
 
@@ -15,7 +15,7 @@ from skyledger.streaming.runner import run_streams
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import add_rows, assert_matches_sql, assert_rows, at, message, wall
 
-STATELESS_SINKS = [
+FILE_WRITERS = [
     "stream_fan_out",
     "quarantine_messages",
     "stream_late_routing",
@@ -55,7 +55,7 @@ def crash_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
     patch.setattr(owner, method, write_then_crash)
 
 
-@pytest.mark.parametrize("name", STATELESS_SINKS)
+@pytest.mark.parametrize("name", FILE_WRITERS)
 def test_job_resumes_after_each_stop(spark, tmp_path, name):
     data_dir = tmp_path / "data"
     for _ in waves(data_dir, 3):
@@ -118,7 +118,8 @@ def test_late_readings_split_and_join_frost_alerts(spark, tmp_path):
             for hour, value in temperatures.items()
         ]
         add_rows(tmp_path, "messages", records)
-        return live.stream_frost_alerts(spark, str(tmp_path), f"{tmp_path}/work").drop("location_id")
+        alerts = live.stream_frost_alerts(spark, str(tmp_path), f"{tmp_path}/work")
+        return alerts.drop("location_id")
 
     one, three, five, six = (wall(hours=hour) for hour in (1, 3, 5, 6))
     assert_rows(run({0: 1.0, 1: 0.0, 2: 1.9, 5: -4.0}), [(one, None, 3, -4.0)])
