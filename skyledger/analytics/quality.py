@@ -27,7 +27,6 @@ NEIGHBOURS = 8
 NEIGHBOUR_METRES = 25_000
 MIN_REPORTING_NEIGHBOURS = 3
 MAX_DEGREES_FROM_NEIGHBOURS = 8
-_SERVED_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -161,7 +160,7 @@ def neighbour_disagreements(readings: DataFrame, locations: DataFrame) -> DataFr
     )
     offered = weeks.withColumnRenamed("location_id", "neighbour_id")
     surroundings = (
-        spread_join(neighbours, offered, "neighbour_id", F.col("location_id"), _SERVED_PER_TASK)
+        spread_join(neighbours, offered, ["neighbour_id"], F.col("location_id"), fan_out=52)
         .groupBy("location_id", "week")
         .agg(F.collect_list("series").alias("around"))
     )

@@ -14,9 +14,10 @@ from skyledger.functions.clock import (
 from skyledger.jobs.ingest import publish_records
 from skyledger.operators.frames import with_fields
 from skyledger.operators.locations import is_in_range, with_degrees
-from skyledger.operators.messages import decode
+from skyledger.operators.messages import POSITION, decode
 from skyledger.operators.readings import with_minute
 from skyledger.operators.replies import classify, is_accepted
+from skyledger.operators.skew import spread_join
 from skyledger.schemas import RECORD
 from skyledger.sources.topics import Topic
 from skyledger.sources.workspace import materialize
@@ -51,22 +52,21 @@ def locate_messages(messages: DataFrame, responses: DataFrame) -> DataFrame:
     """
     fetched_us = nearest_micros(F.col("timestamp")).alias("fetched_us")
     fingerprint = F.struct(fetched_us, "temperature", "raw_time").alias("fingerprint")
-    senders = materialize(
+    senders = (
         classify(responses)
         .where(is_accepted())
         .groupBy(fingerprint)
         .agg(F.min("location_id").alias("lowest"), F.max("location_id").alias("highest"))
     )
-    position = ("msg_partition", "msg_offset")
+    unlocated = materialize(
+        decode(messages, ("location_id", "timestamp", "temperature", "raw_time"), keep=POSITION)
+        .where(F.col("location_id").isNull() & F.col("timestamp").isNotNull())
+        .select(*POSITION, fingerprint)
+    )
     is_unique = F.col("lowest") == F.col("highest")
     state = F.when(is_unique, "located").when(~is_unique, "ambiguous").otherwise("unmatched")
-    return (
-        decode(messages, ("location_id", "timestamp", "temperature", "raw_time"), keep=position)
-        .where(F.col("location_id").isNull() & F.col("timestamp").isNotNull())
-        .select(*position, fingerprint)
-        .join(senders, "fingerprint", "left")
-        .withColumn("location_id", F.when(is_unique, F.col("lowest")))
-        .select(*position, "location_id", state.alias("state"))
+    return spread_join(unlocated, senders, ["fingerprint"], F.col("msg_offset"), "left").select(
+        *POSITION, F.when(is_unique, F.col("lowest")).alias("location_id"), state.alias("state")
     )
 
 

@@ -95,7 +95,8 @@ def rank_days(symptoms: DataFrame, model_dir: str) -> DataFrame:
     )
     ranks = with_rank_range(scored.groupBy("score").count(), [], "score", F.floor("score"))
     ranking = (F.col("group_size") - F.col("last_rank") + 1).alias("ranking")
-    return scored.join(ranks.select("score", ranking), "score").select(
+    # Scores have three decimals and stay below a thousand, which bounds the table of ranks.
+    return scored.join(F.broadcast(ranks.select("score", ranking)), "score").select(
         "ranking", "location_id", "obs_date", "score", "main_symptom", "records", *model
     )
 

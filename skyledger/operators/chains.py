@@ -15,7 +15,7 @@ from skyledger.operators.components import (
     replace_by_root,
 )
 from skyledger.operators.frames import with_fields
-from skyledger.operators.skew import spread_work
+from skyledger.operators.skew import spread_join, spread_work
 from skyledger.sources.workspace import materialize
 
 _CUBE_CAPACITY = 32
@@ -43,8 +43,9 @@ def chained_groups(places: DataFrame, max_metres: int) -> DataFrame:
     apart = replace_by_root(undecided, roots, "root_a", "root_b").where("root_a != root_b")
     if hidden := _hidden_links(apart, sites, edge, max_metres):
         roots = component_roots(reduce(DataFrame.unionByName, hidden, links))
-    nodes = located.select("location_id", _node("point", edge).alias("group"))
-    return replace_by_root(nodes, roots, "group")
+    nodes = located.select("location_id", _node("point", edge).alias("node"))
+    rooted = spread_join(nodes, roots, ["node"], F.col("location_id"), "left")
+    return rooted.select("location_id", F.coalesce("root", "node").alias("group"))
 
 
 def _nearby_pairs(sites: DataFrame, edge: int, limit: int) -> DataFrame:

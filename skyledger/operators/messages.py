@@ -15,6 +15,9 @@ from skyledger.functions.text import json_text
 from skyledger.operators.frames import with_fields
 from skyledger.schemas import LOCATED_RECORD, RECORD
 
+# Where a message lies in its topic.
+POSITION = ("msg_partition", "msg_offset")
+
 
 def encode(records: DataFrame) -> DataFrame:
     """One ``msg_value`` per row: UTF-8 JSON of all columns in order, null ones included."""

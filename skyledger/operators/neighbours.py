@@ -33,7 +33,7 @@ def nearest_neighbours(places: DataFrame, count: int, max_metres: int | None = N
     answers = _Search(located, count + 1, limit).run()
     others = F.filter("best", lambda found: found["neighbour_id"] != F.col("location_id"))
     return (
-        spread_join(located, answers, "point", spread_by=F.col("location_id"))
+        spread_join(located, answers, ["point"], spread_by=F.col("location_id"))
         .select("location_id", F.posexplode(F.slice(others, 1, count)).alias("index", "found"))
         .withColumn("ranking", F.col("index") + 1)
         .select("location_id", "ranking", "found.neighbour_id", "found.distance_m")

@@ -4,16 +4,16 @@ Such a key is dealt over *lanes*, which go to different tasks. No row is dropped
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
-ROWS_PER_LANE = 1_000_000
+ROWS_PER_LANE = 100_000
 
 _BUSIEST_KEYS = 1_000
-_TOTAL_LANES = 1_024
+_MAX_LANES = 4_096
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -28,32 +28,33 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: Column)
     """Inner join to a narrow table, which is counted first and broadcast only if it is small."""
     if dimension.count() <= BROADCAST_ROW_LIMIT:
         return facts.join(F.broadcast(dimension), key)
-    return spread_join(facts, dimension, key, spread_by, ROWS_PER_LANE)
+    return spread_join(facts, dimension, [key], spread_by)
 
 
 def spread_join(
     facts: DataFrame,
     other: DataFrame,
-    key: str,
+    key: list[str],
     spread_by: Column,
-    rows_per_lane: int = ROWS_PER_LANE,
+    how: Literal["inner", "left"] = "inner",
+    fan_out: int = 1,
 ) -> DataFrame:
-    """Inner join in which each busy key of the facts gets a lane per ``rows_per_lane`` rows.
+    """A join in which each busy key of the facts gets as many lanes as its rows call for.
 
     A first pass finds the busy keys with a sketch of fixed size. Only their rows of ``other`` are
-    copied, once for each lane.
+    copied, once for each lane. ``fan_out`` is roughly how many partners a fact has.
     """
-    code = F.xxhash64(key)
+    code = F.xxhash64(*key)
     sketch = facts.select(code.alias("code")).selectExpr(f"approx_top_k(code, {_BUSIEST_KEYS})")
-    busy = {item: count // rows_per_lane for item, count in sketch.first()[0]}
-    busy = {item: lanes for item, lanes in busy.items() if lanes > 1}
+    busy = {item: count * fan_out // ROWS_PER_LANE for item, count in sketch.first()[0]}
+    busy = {item: min(lanes, _MAX_LANES) for item, lanes in busy.items() if lanes > 1}
     if not busy:
-        return facts.join(other, key)
+        return facts.join(other, key, how)
     lanes_of = F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values())))
     lanes = F.when(code.isin(*busy), lanes_of[code]).otherwise(1)
     dealt = facts.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
     copies = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copies, [key, "_lane"]).drop("_lane")
+    return dealt.join(copies, [*key, "_lane"], how).drop("_lane")
 
 
 def with_group_totals(
@@ -64,7 +65,7 @@ def with_group_totals(
     A window puts a group into one task. Here ``spread_by`` deals it over many lanes, and only the
     subtotals of the lanes meet.
     """
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(_TOTAL_LANES)))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(_MAX_LANES)))
     subtotals = dealt.groupBy(*key, "_lane").agg(
         *[merge(value).alias(name) for name, (value, merge) in measures.items()]
     )

@@ -1,17 +1,26 @@
 """Streaming jobs about delivery: dropping resent messages and confirming publishes."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROS_PER_SECOND, nearest_micros
-from skyledger.operators.messages import decode
+from skyledger.operators.frames import cached
+from skyledger.operators.messages import POSITION, decode
 from skyledger.operators.replies import is_success
+from skyledger.operators.skew import spread_join
 from skyledger.schemas import LOCATED_RECORD
+from skyledger.sources.stored_tables import KeyedTable
 from skyledger.sources.topics import ACKNOWLEDGEMENT_SECONDS
 from skyledger.streaming.runner import StreamJob
-from skyledger.streaming.sinks import parquet_sink, read_parquet_sink
+from skyledger.streaming.sinks import table_sink
 from skyledger.streaming.summaries import keep_table
 
+_FETCH = ["location_id", "fetched_us"]
+_CONFIRMATION = ("response_id", *POSITION, "location_id", "delay_us")
+
 
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first holds it. Needs update mode.
@@ -39,26 +48,64 @@ def drop_resends(messages: DataFrame, work_dir: str) -> StreamJob:
 def confirmations(messages: DataFrame, responses: DataFrame, work_dir: str) -> StreamJob:
     """Pair each successful fetch with the messages that delivered it in time.
 
-    A message carries the time of its fetch, so whether it was in time is settled before the join,
-    and late messages never enter its state. Either side may come first, by any margin.
+    Either side may come first, by any margin. A join of two streams would therefore hold both in
+    its state for good, and send all copies of a row to one task. Here the rows seen so far are a
+    stored table, of which a batch reads only the span of fetch times that it covers itself.
     """
-    fetches = (
-        responses.where(is_success(F.col("status_code")))
-        .select("response_id", "location_id", F.unix_micros("fetched_at").alias("fetched_us"))
-        .dropDuplicates(["response_id"])
-    )
-    position = ("msg_partition", "msg_offset")
+    spark = messages.sparkSession
+    events = _fetches(responses).unionByName(_deliveries(messages), allowMissingColumns=True)
+    seen = KeyedTable(spark, f"{work_dir}/seen", events.schema)
+    pairs = KeyedTable(spark, f"{work_dir}/table", events.select(*_CONFIRMATION).schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as new:
+            if batch_id > pairs.last_batch_id():
+                earlier = seen.read(matching=new.select(*_FETCH), within=_within_span_of(new))
+                pairs.write(_new_pairs(new, earlier), batch_id)
+            seen.write(new, batch_id)
+
+    return StreamJob(spark, [table_sink(events, seen, f"{work_dir}/checkpoint", merge)], pairs.read)
+
+
+def _fetches(responses: DataFrame) -> DataFrame:
+    successes = responses.where(is_success(F.col("status_code")))
+    fetched_us = F.unix_micros("fetched_at").alias("fetched_us")
+    return successes.select("location_id", fetched_us, "response_id")
+
+
+def _deliveries(messages: DataFrame) -> DataFrame:
+    """A message carries the time of its fetch, so it tells by itself whether it came in time."""
     limit = ACKNOWLEDGEMENT_SECONDS * MICROS_PER_SECOND
-    deliveries = (
-        decode(messages, ("location_id", "timestamp"), keep=(*position, "appended_at"))
+    return (
+        decode(messages, ("location_id", "timestamp"), keep=(*POSITION, "appended_at"))
         .withColumn("fetched_us", nearest_micros(F.col("timestamp")))
         .withColumn("delay_us", F.try_subtract(F.unix_micros("appended_at"), "fetched_us"))
-        .where(F.col("delay_us").between(-limit, limit))
-        .select("location_id", "fetched_us", *position, "delay_us")
+        .where(F.col("location_id").isNotNull() & F.col("delay_us").between(-limit, limit))
+        .select(*_FETCH, *POSITION, "delay_us")
     )
-    pairs = fetches.join(deliveries, ["location_id", "fetched_us"]).select(
-        "response_id", *position, "location_id", "delay_us"
+
+
+def _within_span_of(events: DataFrame) -> Column:
+    """A filter that lets Parquet skip files. Each side has its own span, since one may lag."""
+    sides = events.groupBy(_is_fetch()).agg(F.min("fetched_us"), F.max("fetched_us"))
+    spans = [F.col("fetched_us").between(first, last) for _, first, last in sides.collect()]
+    return reduce(or_, spans, F.lit(False))
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of which at least one half has not been seen before."""
+    events = new.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
     )
-    path = f"{work_dir}/confirmations"
-    output = parquet_sink(pairs, path, f"{work_dir}/checkpoint")
-    return StreamJob(messages.sparkSession, [output], lambda: read_parquet_sink(pairs, path))
+    fetches = (
+        events.where(_is_fetch())
+        .groupBy(*_FETCH, "response_id")
+        .agg(F.bool_and("is_new").alias("is_new_fetch"))
+    )
+    deliveries = events.where(~_is_fetch()).drop("response_id")
+    matched = spread_join(deliveries, fetches, _FETCH, spread_by=F.col("msg_offset"))
+    return matched.where("is_new or is_new_fetch")
+
+
+def _is_fetch() -> Column:
+    return F.col("response_id").isNotNull()

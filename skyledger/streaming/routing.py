@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import epoch_seconds
 from skyledger.functions.measures import is_finite
-from skyledger.operators.messages import decode, inspect, value_bytes
+from skyledger.operators.messages import POSITION, decode, inspect, value_bytes
 from skyledger.schemas import RECORD
 from skyledger.sources.csv_archive import read_archive
 from skyledger.sources.stored_tables import KeyedTable
 from skyledger.streaming import sinks
 from skyledger.streaming.runner import StreamJob
 
-POSITION = ("msg_partition", "msg_offset")
-
 MAX_SECONDS_EARLY = 60
 MAX_SECONDS_LATE = 600
 

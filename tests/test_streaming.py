@@ -15,13 +15,9 @@ from skyledger.streaming.runner import run_streams
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import add_rows, assert_matches_sql, assert_rows, at, message, wall
 
-FILE_WRITERS = [
-    "stream_fan_out",
-    "quarantine_messages",
-    "stream_late_routing",
-    "stream_delivery_confirmations",
-]
+FILE_WRITERS = ["stream_fan_out", "quarantine_messages", "stream_late_routing"]
 BATCH_WRITERS = [
+    "stream_delivery_confirmations",
     "stream_drop_resends",
     "stream_current_conditions",
     "stream_hourly_conditions",
