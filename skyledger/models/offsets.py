@@ -86,8 +86,9 @@ def _solve_across_tasks(located: DataFrame) -> DataFrame:
             (1 + F.sum(1 - 1 / F.col("crowd"))).alias("diagonal"),
             F.sum(F.col("temperature") - F.col("level")).alias("residual"),
         )
-        .withColumns({"offset_degrees": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     )
+    at_rest = dict.fromkeys(["offset_degrees", "direction", "image"], F.lit(0.0))
+    state = _advance(state.withColumns(at_rest))
     for _ in range(_MAX_STEPS):
         if state.where(F.abs("residual") > TOLERANCE_DEGREES).isEmpty():
             return state.select("location_id", "readings", "offset_degrees")
@@ -96,23 +97,28 @@ def _solve_across_tasks(located: DataFrame) -> DataFrame:
 
 
 def _advance(state: DataFrame) -> DataFrame:
-    """Go along ``direction`` to each cell's least error, and turn to the next direction."""
+    """Go along ``direction`` to each cell's least error, and turn to the next direction.
+
+    A cell's offsets add up to zero. Keeping every direction so saves about half of the steps.
+    """
     residual, direction = F.col("residual"), F.col("direction")
     image, diagonal = F.col("image"), F.col("diagonal")
     curvature = F.nullif(F.sum(direction * image), F.lit(0.0))
-    step = F.sum(residual * direction) / curvature
+    step = F.zeroifnull(F.sum(residual * direction) / curvature)
     overlap = F.sum(residual * image / diagonal) - step * F.sum(image * image / diagonal)
     lengths = state.groupBy("cell").agg(
-        F.zeroifnull(step).alias("step"), F.zeroifnull(overlap / curvature).alias("turn")
+        step.alias("step"),
+        F.zeroifnull(overlap / curvature).alias("turn"),
+        (F.avg(residual / diagonal) - step * F.avg(image / diagonal)).alias("drift"),
     )
     remaining = residual - F.col("step") * image
     advanced = {
         "offset_degrees": F.col("offset_degrees") + F.col("step") * direction,
         "residual": remaining,
-        "direction": remaining / diagonal - F.col("turn") * direction,
+        "direction": remaining / diagonal - F.col("drift") - F.col("turn") * direction,
     }
     moved = state.join(F.broadcast(lengths), "cell").withColumns(advanced)
-    return moved.drop("image", "step", "turn")
+    return moved.drop("image", "step", "turn", "drift")
 
 
 def _with_image(state: DataFrame, reports: DataFrame) -> DataFrame:

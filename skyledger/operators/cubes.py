@@ -28,14 +28,14 @@ def smallest_ids(located: DataFrame, group: str, count: int) -> DataFrame:
 
 
 def list_cubes(located: DataFrame, edges: list[int], capacity: int) -> DataFrame:
-    """``cube``, ``members`` and ``crowded`` for every occupied cube of the given edges."""
+    """``cube``, ``members`` by id, and ``crowded`` for every occupied cube of the given edges."""
     in_cubes = located.withColumn("edge", F.explode(F.lit(edges))).select(
         "location_id", "point", cube_of(F.col("point"), F.col("edge")).alias("cube")
     )
     return (
         smallest_ids(in_cubes, "cube", capacity + 1)
         .groupBy("cube")
-        .agg(F.collect_list(F.struct("location_id", "point")).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("location_id", "point"))).alias("members"))
         .withColumn("crowded", F.size("members") > capacity)
     )
 

@@ -14,12 +14,14 @@ from skyledger.functions.geo import (
     least_distance,
 )
 from skyledger.operators import cubes
+from skyledger.operators.frames import with_fields
 from skyledger.operators.skew import spread_join, spread_work
 from skyledger.sources.workspace import materialize
 
 # About 17 metres: distances are whole metres, so a search must look further than one metre.
 _SMALLEST_HOME_EDGE = 2**34
-_CUBE_CAPACITY = 256
+# Spark cuts groups ahead of the shuffle only for limits up to a thousand.
+_CUBE_CAPACITY = 990
 
 
 def nearest_neighbours(places: DataFrame, count: int, max_metres: int | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ class _Search:
     def run(self) -> DataFrame:
         index, finest = self._index(self.home_edges), _SMALLEST_HOME_EDGE
         at_home = self._homes(index).join(index, "cube")
-        bounded = at_home.select("point", self._closest_members.alias("best"), "cube.edge")
+        bounded = at_home.select("point", self._best_at_home().alias("best"), "cube.edge")
         nearby = cubes.with_cubes_near(bounded, self._farthest_needed + 1, F.col("edge"))
         steps = [self._visit(nearby, index)]
         while edge := steps[-1].select(F.min(F.array_min("unfinished.edge"))).first()[0]:
@@ -66,7 +68,9 @@ class _Search:
                 index = index.unionByName(self._index([finest]))
             unfinished = steps[-1].select("point", "best", F.explode("unfinished").alias("cube"))
             steps.append(self._visit(cubes.open_cubes(unfinished), index))
-        return reduce(DataFrame.unionByName, steps).groupBy("point").agg(self._merged_best)
+        numbered = [step.withColumn("step", F.lit(number)) for number, step in enumerate(steps)]
+        latest = F.max_by("best", "step").alias("best")
+        return reduce(DataFrame.unionByName, numbered).groupBy("point").agg(latest)
 
     def _index(self, edges: list[int]) -> DataFrame:
         """Of many locations at one point, only the first few can be anyone's nearest."""
@@ -85,47 +89,57 @@ class _Search:
             .groupBy("point")
             .agg(cube_of(F.col("point"), edge).alias("cube"))
         )
-        return spread_work(homes, "point")
+        return spread_work(homes, "cube", "point")
 
     def _visit(self, probes: DataFrame, index: DataFrame) -> DataFrame:
         """Improve each point's ``best`` from the given cubes, and note which are ``unfinished``."""
         # What a crowded cube leaves out is no nearer than the cube, and has greater ids.
-        unlisted = _candidate(F.col("at_least"), F.array_max("members.location_id"))
-        rest = F.when(F.col("crowded"), F.struct("cube", unlisted.alias("unlisted")))
+        unlisted = _candidate(F.col("at_least"), F.col("member.location_id")).alias("unlisted")
+        ends_list = F.col("crowded") & (F.col("place") == F.size("members") - 1)
+        sighting = F.struct(
+            F.when(self._found["distance_m"] <= self._farthest_needed, self._found).alias("found"),
+            F.when(ends_list, F.struct("cube", unlisted)).alias("rest"),
+        )
         last = F.get("best", self.wanted - 1)
         promising = F.filter("rests", lambda rest: last.isNull() | (rest["unlisted"] < last))
         return materialize(
             probes.withColumn("at_least", self._distance_to_cube)
             .where(F.col("at_least") <= self._farthest_needed)
             .join(index, "cube")
-            .withColumn("best", F.concat("best", self._closest_members))
-            .groupBy("point")
-            .agg(self._merged_best, F.collect_list(rest).alias("rests"))
+            .select("*", F.posexplode("members").alias("place", "member"))
+            .transform(with_fields, sighting)
+            .where("found is not null or rest is not null")
+            .groupBy("point", "best")
+            .agg(F.collect_list("found").alias("found"), F.collect_list("rest").alias("rests"))
+            .withColumn("best", self._best_of(F.concat("best", "found")))
             .select("point", "best", promising["cube"].alias("unfinished"))
         )
 
-    @cached_property
-    def _distance_to_cube(self) -> Column:
-        return least_distance(cube_of(F.col("point"), F.lit(1)), F.col("cube"))
+    def _best_at_home(self) -> Column:
+        found = F.transform("members", _measured)
+        return F.filter(self._best_of(found), lambda each: each["distance_m"] <= self.limit)
 
-    @cached_property
-    def _closest_members(self) -> Column:
-        def measured(member: Column) -> Column:
-            return _candidate(distance(F.col("point"), member["point"]), member["location_id"])
+    def _best_of(self, candidates: Column) -> Column:
+        # No location is among the candidates more than twice.
+        leaders = F.slice(F.sort_array(candidates), 1, 2 * self.wanted)
+        return F.slice(F.array_distinct(leaders), 1, self.wanted)
 
-        found = F.transform("members", measured)
-        in_range = F.filter(found, lambda candidate: candidate["distance_m"] <= self.limit)
-        return F.slice(F.sort_array(in_range), 1, self.wanted)
+    @cached_property
+    def _found(self) -> Column:
+        return _measured(F.col("member"))
 
     @cached_property
-    def _merged_best(self) -> Column:
-        found = F.array_distinct(F.flatten(F.collect_list("best")))
-        return F.slice(F.sort_array(found), 1, self.wanted).alias("best")
+    def _distance_to_cube(self) -> Column:
+        return least_distance(cube_of(F.col("point"), F.lit(1)), F.col("cube"))
 
     @cached_property
     def _farthest_needed(self) -> Column:
         return F.coalesce(F.get("best", self.wanted - 1)["distance_m"], F.lit(self.limit))
 
 
+def _measured(member: Column) -> Column:
+    return _candidate(distance(F.col("point"), member["point"]), member["location_id"])
+
+
 def _candidate(metres: Column, location_id: Column) -> Column:
     return F.struct(metres.alias("distance_m"), location_id.alias("neighbour_id"))

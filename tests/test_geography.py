@@ -62,7 +62,8 @@ def clusters(points: dict) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("capacity", "count", "max_metres"), [(256, 3, None), (4, 3, None), (12, 8, 25_000)]
+    ("capacity", "count", "max_metres"),
+    [(990, 3, None), (256, 3, None), (4, 3, None), (12, 8, 25_000)],
 )
 def test_nearest_neighbours_are_exact(spark, monkeypatch, capacity, count, max_metres):
     monkeypatch.setattr(neighbours, "_CUBE_CAPACITY", capacity)
