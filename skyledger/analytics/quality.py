@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, clocks_agree, floor_div, minute_text
+from skyledger.functions.logic import any_of
 from skyledger.functions.measures import exceeds, is_plausible
 from skyledger.operators.codes import join_codes
 from skyledger.operators.frames import with_fields
@@ -27,6 +28,7 @@ NEIGHBOURS = 8
 NEIGHBOUR_METRES = 25_000
 MIN_REPORTING_NEIGHBOURS = 3
 MAX_DEGREES_FROM_NEIGHBOURS = 8
+_TYPICAL_WEEKS = 50
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def row_faults(
     has_time = F.col("minute").isNotNull()
     # Each fault, and what a row must satisfy not to have it. A null does not satisfy anything.
     passes = {
-        "blank": F.greatest(*[F.col(name).isNotNull() for name in columns[1:]]),
+        "blank": any_of(F.col(name).isNotNull() for name in columns if name != "location_id"),
         "bad_temperature": is_plausible(F.col("temperature")),
         "bad_code": F.col("known_code"),
         "bad_is_day": F.col("is_day").isin(0, 1),
@@ -159,11 +161,10 @@ def neighbour_disagreements(readings: DataFrame, locations: DataFrame) -> DataFr
         F.map_from_entries(F.collect_list(F.struct("minute", "temperature"))).alias("series")
     )
     offered = weeks.withColumnRenamed("location_id", "neighbour_id")
-    surroundings = (
-        spread_join(neighbours, offered, ["neighbour_id"], F.col("location_id"), fan_out=52)
-        .groupBy("location_id", "week")
-        .agg(F.collect_list("series").alias("around"))
+    sent = spread_join(
+        neighbours, offered, ["neighbour_id"], F.col("location_id"), fan_out=_TYPICAL_WEEKS
     )
+    surroundings = sent.groupBy("location_id", "week").agg(F.collect_list("series").alias("around"))
 
     reported = [F.get("around", index)[F.col("minute")] for index in range(NEIGHBOURS)]
     others = F.sort_array(F.array(*reported), asc=False).alias("others")

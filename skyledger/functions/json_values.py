@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from skyledger.functions.logic import all_of, is_not_true
 from skyledger.functions.measures import is_finite
 from skyledger.functions.text import json_escape
 
@@ -162,10 +163,10 @@ def _if_certain(value: Column, schema: StructType) -> Column:
 def _is_certain(value: Column, kind: DataType) -> Column:
     """A typed parse confuses NaN and the infinities with their names in quotes, in both ways."""
     if isinstance(kind, StructType):
-        return F.least(F.lit(True), *[_is_certain(value[f.name], f.dataType) for f in kind])
+        return all_of(_is_certain(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, StringType):
-        return ~value.startswith('"')
-    return is_finite(value) if isinstance(kind, DoubleType) else F.lit(True)
+        return is_not_true(value.startswith('"'))
+    return value.isNull() | is_finite(value) if isinstance(kind, DoubleType) else F.lit(True)
 
 
 def _seal(text: Column) -> Column:

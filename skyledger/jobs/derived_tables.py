@@ -46,7 +46,7 @@ def load_daily_summary(observations: DataFrame, path: str) -> PartitionedTable:
     readings behind it, in a column that other readers never load.
     """
     rows = _summarise(with_date(temperature_readings(observations)))
-    table = PartitionedTable(observations.sparkSession, path, rows.schema, "obs_date")
+    table = PartitionedTable(observations.sparkSession, path, rows.schema, partition_by="obs_date")
     if not table.exists():
         table.replace_partitions(rows)
     return table

@@ -11,6 +11,7 @@ from skyledger.functions.clock import (
     seconds_minute,
     wall_minute,
 )
+from skyledger.functions.logic import is_not_true
 from skyledger.jobs.ingest import publish_records
 from skyledger.operators.frames import with_fields
 from skyledger.operators.locations import is_in_range, with_degrees
@@ -77,7 +78,7 @@ def repair_times(observations: DataFrame) -> DataFrame:
     counts only if the two clocks then agree, so a wrong guess, such as day for month, is not made.
     """
     clock, minute = F.col("ingest_ts"), F.col("minute")
-    suspects = with_minute(observations).where(~clocks_agree(clock, minute).eqNullSafe(True))
+    suspects = with_minute(observations).where(is_not_true(clocks_agree(clock, minute)))
     best_guess = F.struct(F.coalesce(minute, _respelled_minute(F.col("raw_time"))).alias("guess"))
     agreeing = [F.when(clocks_agree(each, F.col("guess")), each) for each in (clock, clock / 1000)]
     return (
@@ -99,7 +100,7 @@ def repair_coordinates(locations: DataFrame) -> DataFrame:
     latitude = F.when(F.col("longitude").isNull(), pasted[0]).otherwise(F.col("latitude"))
     longitude = F.coalesce("longitude", F.get(pasted, 1))
     meant = {"lat": _degrees(latitude, "N", "S"), "lon": _degrees(longitude, "E", "WO")}
-    unplaced = with_degrees(locations).where(~is_in_range().eqNullSafe(True))
+    unplaced = with_degrees(locations).where(is_not_true(is_in_range()))
     return unplaced.withColumns(meant).where(is_in_range())
 
 

@@ -38,7 +38,7 @@ def compact(files: DataFrame, commits: DataFrame, path: str) -> DataFrame:
     """
     lines = csv_archive.committed_lines(files, commits)
     records = with_date(with_minute(csv_archive.parse_lines(lines))).drop("minute")
-    table = PartitionedTable(files.sparkSession, path, records.schema, "obs_date")
+    table = PartitionedTable(files.sparkSession, path, records.schema, partition_by="obs_date")
 
     def check(staged: DataFrame) -> None:
         read, written = lines.count(), staged.count()

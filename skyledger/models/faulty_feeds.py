@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, clocks_agree, floor_div, minute_date, seconds_minute
+from skyledger.functions.logic import is_not_true
 from skyledger.functions.measures import if_plausible, is_plausible
 from skyledger.models.documents import load_document, save_document
 from skyledger.operators.locations import CELL, cells
@@ -115,7 +116,7 @@ def _hours(observations: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("records"),
             F.avg(if_plausible(temperature)).alias("mean"),
-            F.count_if(~is_clean.eqNullSafe(True)).alias("garbage"),
-            F.count_if(~in_step.eqNullSafe(True)).alias("clock"),
+            F.count_if(is_not_true(is_clean)).alias("garbage"),
+            F.count_if(is_not_true(in_step)).alias("clock"),
         )
     )

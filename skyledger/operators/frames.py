@@ -1,11 +1,16 @@
 """General helpers for checking DataFrames and shaping their plans."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
+from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Fail before any work is done if a column is missing."""
@@ -14,6 +19,20 @@ def require_columns(rows: DataFrame, *names: str) -> None:
         raise ValueError(f"missing columns: {', '.join(missing)}")
 
 
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse a large column expression, which takes a noticeable time to put together.
+
+    Expressions live in the JVM, so they are remembered per Spark application.
+    """
+    remembered = cache(lambda application, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: Hashable) -> Built:
+        return remembered(SparkContext.getOrCreate().applicationId, *arguments)
+
+    return reuse
+
+
 def with_fields(rows: DataFrame, struct: Column, **steps: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, evaluated once however they are used later.
 

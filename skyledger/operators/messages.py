@@ -2,17 +2,16 @@
 
 import re
 from collections.abc import Sequence
-from functools import cache, reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions import json_values
+from skyledger.functions.logic import all_of, any_of
 from skyledger.functions.measures import is_finite
 from skyledger.functions.text import json_text
-from skyledger.operators.frames import with_fields
+from skyledger.operators.frames import built_once, with_fields
 from skyledger.schemas import LOCATED_RECORD, RECORD
 
 # Where a message lies in its topic.
@@ -25,8 +24,9 @@ def encode(records: DataFrame) -> DataFrame:
     doubles = [name for name, kind in records.dtypes if kind == "double"]
     if doubles:
         # Spark writes NaN and the infinities in quotes, which would make them strings.
-        quoted = rf'([{{,]"(?:{"|".join(map(re.escape, doubles))})":)"(NaN|-?Infinity)"'
-        is_special = reduce(or_, [~is_finite(F.col(name)) for name in doubles])
+        names = "|".join(map(re.escape, doubles))
+        quoted = rf'([{{,]"(?:{names})":)"(NaN|-?Infinity)"'
+        is_special = any_of(~is_finite(F.col(name)) for name in doubles)
         text = F.when(is_special, F.regexp_replace(text, quoted, "$1$2")).otherwise(text)
     return records.select(text.cast("binary").alias("msg_value"))
 
@@ -72,12 +72,12 @@ def value_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
 
 
-@cache
+@built_once
 def _text() -> Column:
     return json_text(F.col("msg_value"))
 
 
-@cache
+@built_once
 def _record_steps(*fields: str) -> tuple[Column, Column]:
     """The typed parse, and the record: what that gave if it is clean, else a closer look."""
     schema = StructType([LOCATED_RECORD[name] for name in fields])
@@ -88,7 +88,7 @@ def _record_steps(*fields: str) -> tuple[Column, Column]:
     return json_values.parse_typed(_text(), schema), record
 
 
-@cache
+@built_once
 def _fault() -> Column:
     def fault(reason: str, field_name: str | None = None) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).alias("field_name"))
@@ -103,7 +103,7 @@ def _fault() -> Column:
         return found
 
     # A full record needs no second look, if its time is text that no other JSON value turns into.
-    is_full = F.least(*[F.col(name).isNotNull() for name in RECORD.names])
+    is_full = all_of(F.col(name).isNotNull() for name in RECORD.names)
     is_sound = is_full & F.col("raw_time").rlike("^[0-9]{4}-")
     return F.when(~is_sound, json_values.let(json_values.leading_object(_text()), first_fault))
 

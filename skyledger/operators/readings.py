@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import minute_date, minute_instant, wall_minute
+from skyledger.functions.logic import is_not_true
 from skyledger.functions.measures import is_finite, is_plausible
 from skyledger.operators.codes import join_codes
 from skyledger.operators.frames import with_fields
@@ -105,7 +106,7 @@ def unusable_rows(observations: DataFrame) -> DataFrame:
     """The archive rows that belong to no reading, each with a ``reason``."""
     reason = (
         F.when(F.col("location_id").isNull(), "no_location")
-        .when(~is_finite(F.col("ingest_ts")).eqNullSafe(True), "bad_clock")
+        .when(is_not_true(is_finite(F.col("ingest_ts"))), "bad_clock")
         .when(wall_minute(F.col("raw_time")).isNull(), "bad_time")
     )
     return observations.withColumn("reason", reason).where(F.col("reason").isNotNull())

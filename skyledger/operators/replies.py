@@ -1,7 +1,5 @@
 """Judging the weather service's replies, and turning good ones into observation records."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -9,7 +7,8 @@ from pyspark.sql.types import StructField, StructType
 from skyledger.functions import json_values
 from skyledger.functions.clock import epoch_seconds
 from skyledger.functions.json_values import let
-from skyledger.operators.frames import with_fields
+from skyledger.functions.logic import all_of
+from skyledger.operators.frames import built_once, with_fields
 from skyledger.schemas import CURRENT_WEATHER, RECORD, WIND
 
 OK = "ok"
@@ -57,7 +56,7 @@ def is_accepted() -> Column:
 
 def has_required_keys(members: Column) -> Column:
     """Whether ``current_weather`` has all the keys that a record is made from."""
-    return F.least(*[json_values.has_member(members, key) for key in CURRENT_WEATHER.names])
+    return all_of(json_values.has_member(members, key) for key in CURRENT_WEATHER.names)
 
 
 def weather_members(body: Column) -> Column:
@@ -107,7 +106,7 @@ def settle_runs(classified: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _verdict_steps(with_wind: bool) -> tuple[Column, Column]:
     """The typed parse, which settles most replies, and a struct of ``outcome`` and ``weather``."""
     schema = StructType([*CURRENT_WEATHER, *(WIND if with_wind else [])])
@@ -134,10 +133,11 @@ def _verdict_steps(with_wind: bool) -> tuple[Column, Column]:
 
     layout = StructType([StructField("current_weather", schema)])
     clean = json_values.if_clean_and_sole(F.col("_parsed"), body, layout)["current_weather"]
-    is_complete = F.least(*[clean[key].isNotNull() for key in CURRENT_WEATHER.names])
-    return F.when(is_success(status), json_values.parse_typed_sole(body, layout)), (
+    is_complete = all_of(clean[key].isNotNull() for key in CURRENT_WEATHER.names)
+    judged = (
         F.when(status.isNull(), verdict("network_error"))
         .when(~is_success(status), verdict("http_error"))
         .when(is_complete, verdict(OK, clean))
         .otherwise(let(json_values.sole_object(body), judge_document))
     )
+    return F.when(is_success(status), json_values.parse_typed_sole(body, layout)), judged

@@ -1,12 +1,10 @@
 """Streaming jobs about delivery: dropping resent messages and confirming publishes."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROS_PER_SECOND, nearest_micros
+from skyledger.functions.logic import any_of
 from skyledger.operators.frames import cached
 from skyledger.operators.messages import POSITION, decode
 from skyledger.operators.replies import is_success
@@ -41,7 +39,7 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 def drop_resends(messages: DataFrame, work_dir: str) -> StreamJob:
     """Append each distinct record once, however far apart its copies come. Blank ones go."""
     records = decode(messages)
-    has_any_field = F.greatest(*[F.col(name).isNotNull() for name in LOCATED_RECORD.names])
+    has_any_field = any_of(F.col(name).isNotNull() for name in LOCATED_RECORD.names)
     return keep_table(first_sightings(records.where(has_any_field)), (), work_dir)
 
 
@@ -88,8 +86,7 @@ def _deliveries(messages: DataFrame) -> DataFrame:
 def _within_span_of(events: DataFrame) -> Column:
     """A filter that lets Parquet skip files. Each side has its own span, since one may lag."""
     sides = events.groupBy(_is_fetch()).agg(F.min("fetched_us"), F.max("fetched_us"))
-    spans = [F.col("fetched_us").between(first, last) for _, first, last in sides.collect()]
-    return reduce(or_, spans, F.lit(False))
+    return any_of(F.col("fetched_us").between(first, last) for _, first, last in sides.collect())
 
 
 def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import epoch_seconds
+from skyledger.functions.logic import is_not_true
 from skyledger.functions.measures import is_finite
 from skyledger.operators.messages import POSITION, decode, inspect, value_bytes
 from skyledger.schemas import RECORD
@@ -64,7 +65,7 @@ def route_by_delay(messages: DataFrame, work_dir: str) -> StreamJob:
     records = decode(messages, keep=(*POSITION, "appended_at"))
     delay = epoch_seconds(F.col("appended_at")) - F.col("timestamp")
     route = (
-        F.when(~is_finite(F.col("timestamp")).eqNullSafe(True), "no_clock")
+        F.when(is_not_true(is_finite(F.col("timestamp"))), "no_clock")
         .when(delay < -MAX_SECONDS_EARLY, "future")
         .when(delay > MAX_SECONDS_LATE, "late")
         .otherwise("on_time")

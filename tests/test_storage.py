@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.plans.derived import collapse_repeated_polls, refresh_daily_summary
 from skyledger.sources.files import StoragePath
-from skyledger.sources.stored_tables import KeyedTable
+from skyledger.sources.stored_tables import KeyedTable, read_stored_table
 from skyledger.sources.tables import read_table
 from skyledger.sources.workspace import materialize, shared_root, store_once
 from tests.support import add_rows, assert_rows, message, observation, wall
@@ -30,6 +30,7 @@ def test_a_write_replaces_all_rows_of_its_keys_also_across_folds(spark, tmp_path
         assert table.last_batch_id() == batch_id
     assert_rows(table.read(), [(key, value) for key in expected for value in expected[key]])
     assert_rows(table.read(matching=spark.createDataFrame([(0,)], "key int")), [(0, 10)] * 2)
+    assert_rows(read_stored_table(spark, str(tmp_path)), table.read().collect())
     assert len(json.loads((tmp_path / "_commits" / "11").read_text())["layers"]) == 4
 
 
@@ -68,6 +69,7 @@ def test_a_refresh_rewrites_only_the_dates_that_messages_touch(spark, tmp_path):
         assert_rows(summary, [(1, first, 1, 5.0, 5.0, 5.0), (1, second, 2, 6.0, 8.0, 7.0)])
         (kept,) = before & set(summary.inputFiles())
         assert "obs_date=2025-06-01" in kept
+    assert_rows(read_stored_table(spark, f"{tmp_path}/work/table").drop("basis"), summary.collect())
 
 
 def test_collapsing_polls_accounts_for_every_row(spark, odd_data, tmp_path):
