@@ -5,17 +5,18 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.archive import ArchiveSettings, run_archive
-from skyledger.jobs.ingest import ingest_locations
+from skyledger.jobs.ingest import ingest_locations, log_replies
 from skyledger.jobs.upkeep import export_tables
 from skyledger.plans import catalogue
 from skyledger.schemas import TABLES
 from skyledger.session import build_session
-from skyledger.sources.tables import read_table, stream_table
+from skyledger.sources.tables import read_table, stream_table, table_path
 from skyledger.sources.topics import DEFAULT_TOPIC, open_topic
 from skyledger.sources.weather_service import FetchSettings
 from skyledger.sources.workspace import work_folder
@@ -82,7 +83,11 @@ def _ingest_arguments(parser: argparse.ArgumentParser) -> None:
     add("--locations", help="Parquet table of location_id, latitude and longitude")
     add("--lat", default=env("LAT"), help="poll this one place instead; or set LAT")
     add("--lon", default=env("LON"), help="or set LON")
+    add("--location-id", type=int, default=0, help="the id to publish for that place")
     add("--run-dir", help="folder for replies and rejects; give it again to retry the run")
+    add("--fetch-log", help="table to append the replies to, for the audits")
+    add("--run-at", type=_instant, help="when the run was due, in UTC; by default when it starts")
+    add("--attempt", type=int, default=1, help="which try of that run this is")
     add("--timeout", type=float, default=FetchSettings.timeout_seconds, help="seconds per request")
     add("--tasks", type=int, help="tasks that call the service; by default one per core")
     add("--threads", type=int, default=FetchSettings.threads, help="open requests per task")
@@ -95,11 +100,13 @@ def _ingest(options: argparse.Namespace) -> None:
         options.fail("both --service-url and --broker are required")
     if not options.locations and not (options.lat and options.lon):
         options.fail("give either --locations or both --lat and --lon")
+    run_at = options.run_at or datetime.now(UTC)
     spark = build_session("skyledger-ingest")
     if options.locations:
         locations = spark.read.parquet(options.locations)
     else:
-        locations = spark.createDataFrame([(None, options.lat, options.lon)], TABLES["locations"])
+        place = options.location_id, options.lat, options.lon
+        locations = spark.createDataFrame([place], TABLES["locations"])
     run_dir = work_folder(spark, options.run_dir)
     routed = ingest_locations(
         locations,
@@ -110,6 +117,8 @@ def _ingest(options: argparse.Namespace) -> None:
         FetchSettings(options.timeout, options.tasks, options.threads),
         dict(options.broker_option),
     )
+    if options.fetch_log:
+        log_replies(spark, run_dir, options.fetch_log, run_at, options.attempt)
     causes = dict(routed.rejected.groupBy("outcome").count().collect())
     _LOG.info("published %d, rejected %s; see %s", routed.accepted.count(), causes or 0, run_dir)
 
@@ -173,13 +182,22 @@ def _side_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _export_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--archive-path", required=True, help="folder of the CSV archive")
     parser.add_argument("--data-dir", required=True, help="folder to put the tables in")
+    parser.add_argument("--archive-path", help="CSV archive to make the three archive tables from")
+    parser.add_argument("--broker", help="broker to make the messages table from")
+    parser.add_argument("--topic", default=DEFAULT_TOPIC, help="topic to read")
 
 
 def _export(options: argparse.Namespace) -> None:
-    """Turn a CSV archive into the tables that plans read."""
-    export_tables(build_session("skyledger-export"), options.archive_path, options.data_dir)
+    """Turn a CSV archive or a topic into the tables that plans read."""
+    if not options.archive_path and not options.broker:
+        options.fail("give --archive-path, --broker or both")
+    spark = build_session("skyledger-export")
+    if options.archive_path:
+        export_tables(spark, options.archive_path, options.data_dir)
+    if options.broker:
+        messages = open_topic(spark, options.broker, options.topic).read()
+        messages.write.parquet(table_path(options.data_dir, "messages"))
 
 
 def _run_arguments(parser: argparse.ArgumentParser) -> None:
@@ -218,6 +236,11 @@ def _add_stream_arguments(parser: argparse.ArgumentParser, time_limit: float) ->
     _add_pairs(parser, "--source-option", "an option of Spark's source, such as minPartitions")
 
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     def pair(text: str) -> tuple[str, str]:
         name, value = text.split("=", 1)

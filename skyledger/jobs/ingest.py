@@ -5,8 +5,9 @@ are reused, so the service is not called twice and the same messages are publish
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import require_columns
@@ -17,6 +18,8 @@ from skyledger.sources.topics import Topic, open_topic
 from skyledger.sources.weather_service import FetchSettings, build_requests, fetch
 from skyledger.sources.workspace import store_once
 
+_REPLIES = "replies"
+
 
 @dataclass(frozen=True)
 class RoutedReplies:
@@ -55,7 +58,21 @@ def fetch_replies(
         raise ValueError("a folder for the run is required")
     require_columns(locations, *TABLES["locations"].names)
     replies = fetch(build_requests(locations, service_url), fetching or FetchSettings())
-    return store_once(replies, f"{run_dir}/replies")
+    return store_once(replies, f"{run_dir}/{_REPLIES}")
+
+
+def log_replies(
+    spark: SparkSession, run_dir: str, log_path: str, run_at: datetime, attempt: int = 1
+) -> None:
+    """Append a run's replies to the fetch log, the ``responses`` table that audits read.
+
+    The id is derived from the reply, so logging a run twice only adds copies, which count once.
+    """
+    replies = spark.read.parquet(f"{run_dir}/{_REPLIES}")
+    logged = replies.withColumns({"run_at": F.lit(run_at), "attempt": F.lit(attempt)}).withColumn(
+        "response_id", F.xxhash64("location_id", "run_at", "attempt", "fetched_at")
+    )
+    logged.select(TABLES["responses"].names).write.mode("append").parquet(log_path)
 
 
 def ingest_replies(replies: DataFrame, topic: Topic, run_dir: str) -> RoutedReplies:

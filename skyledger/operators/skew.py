@@ -41,13 +41,13 @@ def spread_join(
 ) -> DataFrame:
     """A join in which each busy key of the facts gets as many lanes as its rows call for.
 
-    A first pass finds the busy keys with a sketch of fixed size. Only their rows of ``other`` are
-    copied, once for each lane. ``fan_out`` is roughly how many partners a fact has.
+    A first pass counts the keys. Only the busiest have their rows of ``other`` copied, once for
+    each lane; the rest join as usual. ``fan_out`` is roughly how many partners a fact has.
     """
     code = F.xxhash64(*key)
-    sketch = facts.select(code.alias("code")).selectExpr(f"approx_top_k(code, {_BUSIEST_KEYS})")
-    busy = {item: count * fan_out // ROWS_PER_LANE for item, count in sketch.first()[0]}
-    busy = {item: min(lanes, _MAX_LANES) for item, lanes in busy.items() if lanes > 1}
+    needed = F.least(F.floor(F.count("*") * fan_out / ROWS_PER_LANE), F.lit(_MAX_LANES))
+    demand = facts.groupBy(code).agg(needed.cast("int").alias("lanes")).where("lanes > 1")
+    busy = dict(demand.orderBy(F.desc("lanes")).take(_BUSIEST_KEYS))
     if not busy:
         return facts.join(other, key, how)
     lanes_of = F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values())))

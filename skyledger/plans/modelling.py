@@ -14,6 +14,8 @@ from skyledger.plans import inputs
 from skyledger.sources.tables import read_table
 from skyledger.sources.workspace import materialize, work_folder
 
+# Default wall-clock times: where a fitted trend is zero, and where a forecast's training ends.
+TREND_ORIGIN = "2025-06-01T00:00"
 HOLD_OUT_FROM = "2025-07-01T00:00"
 
 
@@ -23,9 +25,7 @@ def location_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_offsets(inputs.readings(spark, data_dir), locations)
 
 
-def daily_cycle_fit(
-    spark: SparkSession, data_dir: str, origin: str = "2025-06-01T00:00"
-) -> DataFrame:
+def daily_cycle_fit(spark: SparkSession, data_dir: str, origin: str = TREND_ORIGIN) -> DataFrame:
     """Fit a trend from ``origin`` and a daily temperature cycle for every location."""
     origin_minute = minute_number(datetime.fromisoformat(origin))
     return fit_daily_cycles(inputs.readings(spark, data_dir), origin_minute)

@@ -6,6 +6,10 @@ from skyledger.analytics import audits, estimates, fetch_log, quality
 from skyledger.plans import inputs
 from skyledger.sources.tables import read_table
 
+# The days on which runs count as due, unless others are given.
+FIRST_DAY = "2025-05-15"
+LAST_DAY = "2025-07-14"
+
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare an archive folder with its commit log to find stray, missing and altered files."""
@@ -54,7 +58,7 @@ def failed_fetch_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_runs(
-    spark: SparkSession, data_dir: str, first_day: str = "2025-05-15", last_day: str = "2025-07-14"
+    spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
 ) -> DataFrame:
     """Check the archive against the twice-daily schedule for every listed location."""
     schedule = quality.Schedule.twice_daily(first_day, last_day)

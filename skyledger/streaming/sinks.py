@@ -1,6 +1,7 @@
 """Outputs for a stream. Each is returned unstarted and without a trigger."""
 
 import json
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ def print_batch(batch: DataFrame, batch_id: int) -> None:
     """Print the first rows of a batch."""
     print(f"Batch {batch_id}")
     batch.show(PREVIEW_ROWS)
+    sys.stdout.flush()
 
 
 def console_sink(rows: DataFrame, show: BatchHandler = print_batch) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from skyledger.sources.csv_archive import read_archive
 from skyledger.sources.topics import open_topic
 from skyledger.sources.weather_service import FetchSettings
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_rows, wall
+from tests.support import START, assert_rows, wall
 from tests.test_ingest import SERVICE, open_made_up_session
 
 
@@ -25,23 +25,31 @@ def run(command: str) -> None:
     cli.main(command.split())
 
 
-def test_one_place_from_the_environment_reaches_the_archive(spark, tmp_path, monkeypatch):
+def test_one_place_from_the_environment_reaches_the_reports(spark, tmp_path, monkeypatch):
     @dataclass(frozen=True)
     class OfflineSettings(FetchSettings):
         open_session: Callable = open_made_up_session
 
-    environment = {"LAT": "good", "LON": "0", "KAFKA_BROKER": f"{tmp_path}/broker", "TOPIC": "mine"}
+    environment = {"LAT": "good", "LON": "0", "KAFKA_BROKER": f"{tmp_path}/broker"}
     for name, value in environment.items():
         monkeypatch.setenv(name, value)
     monkeypatch.setattr(cli, "FetchSettings", OfflineSettings)
-    run(f"ingest --service-url {SERVICE}")
+    tables = f"{tmp_path}/tables"
+    log = f"--fetch-log {tables}/responses.parquet --run-at 2025-06-01T00:00"
+    run(f"ingest --service-url {SERVICE} {log}")
 
     paths = f"--output-path {tmp_path}/csv --checkpoint-path {tmp_path}/checkpoint"
-    run(f"archive --kafka-broker {tmp_path}/broker --topic mine {paths} --time-limit 0.1")
+    run(f"archive --kafka-broker {tmp_path}/broker {paths} --time-limit 0.1")
     assert_rows(read_archive(spark, f"{tmp_path}/csv").drop("timestamp"), [(12.3, 3, 1, wall())])
-    run(f"export --archive-path {tmp_path}/csv --data-dir {tmp_path}/tables")
-    run(f"run read_csv_archive --data-dir {tmp_path}/tables --output {tmp_path}/result")
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 1
+
+    run(f"export --archive-path {tmp_path}/csv --broker {tmp_path}/broker --data-dir {tables}")
+    for plan, column, value in [
+        ("read_csv_archive", "temperature", 12.3),
+        ("publish_loss_audit", "state", "published"),
+        ("fetch_health_hourly", "run_hour", START),
+    ]:
+        run(f"run {plan} --data-dir {tables} --output {tmp_path}/{plan}")
+        assert_rows(spark.read.parquet(f"{tmp_path}/{plan}").select(column), [(value,)])
 
 
 def test_a_followed_job_gets_its_lookups_and_publishes_to_the_same_broker(spark, tmp_path):
@@ -63,6 +71,7 @@ def test_plans_are_listed_and_take_parameters(odd_data, capsys):
     [
         "ingest --broker kafka:9092 --lat 1 --lon 2",
         f"ingest --service-url {SERVICE} --broker kafka:9092 --lat 1",
+        "export --data-dir anywhere",
         "follow sliding_cells --work-dir anywhere",
         "run daily_summary --data-dir anywhere --set colour=red",
     ],
