@@ -70,18 +70,18 @@ def _offset_runs(messages: DataFrame) -> DataFrame:
     """Count runs of consecutive offsets without sorting a partition.
 
     Each block of 64 offsets is folded into one bitmap of the offsets held and one of the offsets
-    that follow a held one. A run starts wherever only the first has its bit set.
+    just before a held one. A run ends wherever only the first has its bit set.
     """
     offset, is_held = F.col("msg_offset"), F.col("step") == 0
-    bit = F.expr("shiftleft(1L, int((msg_offset + step) & 63))")
+    bit = F.expr("shiftleft(1L, int((msg_offset - step) & 63))")
     marks = messages.select(
         *_PARTITION, offset, value_bytes().alias("size"), F.explode(F.lit([0, 1])).alias("step")
     )
     held = F.bit_or(F.when(is_held, bit).otherwise(0))
-    followers = F.bit_or(F.when(~is_held, bit).otherwise(0))
-    blocks = marks.groupBy(*_PARTITION, F.shiftright(offset + F.col("step"), 6)).agg(
+    continued = F.bit_or(F.when(~is_held, bit).otherwise(0))
+    blocks = marks.groupBy(*_PARTITION, F.shiftright(offset - F.col("step"), 6)).agg(
         F.bit_count(held).alias("records"),
-        F.bit_count(held.bitwiseAND(F.bitwise_not(followers))).alias("runs"),
+        F.bit_count(held.bitwiseAND(F.bitwise_not(continued))).alias("runs"),
         F.sum(F.when(is_held, F.col("size"))).alias("value_bytes"),
         F.count_if(is_held & (F.col("size") > 0)).alias("filled"),
         F.min(offset).alias("first_offset"),

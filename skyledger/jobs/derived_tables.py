@@ -74,8 +74,8 @@ def _dated_readings(observations: DataFrame) -> DataFrame:
 
 def _on_dates_of(readings: DataFrame) -> Column:
     """A filter that prunes partitions. The dates are listed up front; the calendar bounds them."""
-    dates = readings.select("obs_date").distinct().collect()
-    return F.col("obs_date").isin([row.obs_date for row in dates])
+    day = F.unix_date("obs_date")
+    return day.isin([number for (number,) in readings.select(day).distinct().collect()])
 
 
 def _changes(new: DataFrame, stored: DataFrame) -> DataFrame:

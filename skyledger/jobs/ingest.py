@@ -43,6 +43,8 @@ def ingest_locations(
     A bad setting fails the run before any request is sent, and a failed publish fails it
     afterwards. A failed fetch is only a reject.
     """
+    if not topic:
+        raise ValueError("a topic is required")
     target = open_topic(locations.sparkSession, broker, topic, broker_options)
     replies = fetch_replies(locations, service_url, run_dir, fetching)
     return ingest_replies(replies, target, run_dir)

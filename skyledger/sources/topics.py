@@ -49,8 +49,8 @@ def open_topic(
     ``options`` go to Spark's source: ``maxOffsetsPerTrigger``, ``minPartitions`` and ``kafka.*``
     for Kafka, ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` for a folder.
     """
-    if not broker or not name:
-        raise ValueError("both a broker and a topic are required")
+    if not broker:
+        raise ValueError("a broker is required")
     on_kafka = re.fullmatch(rf"{_KAFKA_SERVER}(?:,\s*{_KAFKA_SERVER})*", broker)
     return (KafkaTopic if on_kafka else FolderTopic)(spark, broker, name, dict(options or {}))
 

@@ -58,6 +58,8 @@ _BAD_TIMES = [
     "2025-06-01T10:00+99:99",
     "31/02/2025, 10:00",
     'día "1", \\ a\r\nb',
+    "1582-10-10T05:00",
+    "9999-12-31T10:00",
     "1969-12-31T23:45",
     "1970-01-01T00:00",
 ]
