@@ -20,6 +20,7 @@ from skyledger.sources.tables import read_parquet, stream_parquet
 DEFAULT_TOPIC = "weather_data"
 ACKNOWLEDGEMENT_SECONDS = 10
 
+_KAFKA_FORMAT = "kafka"
 _KAFKA_SERVER = r"(?:[A-Z_]+://)?[^/,\s]+:[0-9]+"
 
 
@@ -65,15 +66,14 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return from_kafka(self.spark.read.load(format=_KAFKA_FORMAT, **self.read_options()))
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
-        return from_kafka(reader.options(**self.read_options()).load())
+        return from_kafka(self.spark.readStream.load(format=_KAFKA_FORMAT, **self.read_options()))
 
     def publish(self, messages: DataFrame, publish_id: str | None = None) -> bool:
         values = messages.select(F.col("msg_value").alias("value"))
-        values.write.format("kafka").options(**self.write_options()).save()
+        values.write.save(format=_KAFKA_FORMAT, mode="append", **self.write_options())
         return True
 
     def read_options(self) -> dict[str, str]:

@@ -1,11 +1,15 @@
-"""Topics. Kafka is covered as far as it can be without a broker: its options and columns."""
+"""Topics. Kafka is covered as far as it can be without a broker, through a fake connector."""
 
 import pytest
 
+from skyledger.jobs.archive import ArchiveSettings, run_archive
+from skyledger.jobs.ingest import ingest_replies
 from skyledger.operators.messages import decode
 from skyledger.schemas import MESSAGES
+from skyledger.sources.csv_archive import read_archive
 from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
-from tests.support import START, assert_rows
+from tests.fake_kafka import COLUMNS, FakeKafka
+from tests.support import START, assert_rows, frame, good_body, response
 
 
 @pytest.mark.parametrize(
@@ -41,16 +45,28 @@ def test_kafka_is_read_from_the_start_and_written_with_acknowledgement(spark):
 
 
 def test_the_brokers_timestamp_is_not_taken_for_the_records(spark):
-    columns = (
-        "key binary, value binary, topic string, partition int, offset long, "
-        "timestamp timestamp, timestampType int"
-    )
     record = (None, b'{"timestamp": 1.5}', "weather_data", 2, 70, START, 0)
-    messages = from_kafka(spark.createDataFrame([record], columns))
+    messages = from_kafka(spark.createDataFrame([record], COLUMNS))
     assert messages.schema == MESSAGES
     assert_rows(decode(messages, ["timestamp"], keep=["appended_at"]), [(START, 1.5)])
 
 
+def test_both_jobs_work_through_the_kafka_format(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.topics._KAFKA_FORMAT", FakeKafka.name())
+    spark.dataSource.register(FakeKafka)
+    options = {"kafka.test.folder": str(tmp_path)}
+    topic = open_topic(spark, "kafka:9092", options=options)
+    settings = ArchiveSettings.under(
+        str(tmp_path), "kafka:9092", time_limit=0, console=False, source_options=options
+    )
+    for run in (1, 2):
+        replies = frame(spark, "responses", [response(run, good_body(weathercode=run))])
+        ingest_replies(replies, topic, f"{tmp_path}/run-{run}")
+        run_archive(spark, settings)
+    assert topic.read().count() == 2
+    assert_rows(read_archive(spark, settings.output_path).select("weathercode"), [(1,), (2,)])
+
+
 def test_a_folder_keeps_topics_apart_and_ignores_a_repeated_publish(spark, tmp_path):
     values = spark.createDataFrame([(b"a",), (b"a",), (None,)], "msg_value binary")
     lower, upper = (open_topic(spark, str(tmp_path), name) for name in ("weather", "Weather"))
