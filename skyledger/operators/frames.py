@@ -46,8 +46,12 @@ def with_fields(rows: DataFrame, struct: Column, **steps: Column) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block. What a lost executor held is computed again."""
+    """Keep rows for the length of a block. What a lost executor held is computed again.
+
+    They are computed up front, so that joins are planned on their true size.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

@@ -13,25 +13,30 @@ from skyledger.streaming.sinks import table_sink
 # A silence this long means that one of the twice-daily runs was missed.
 SILENCE_MINUTES = 13 * HOUR
 
+_SILENCE_MICROS = SILENCE_MINUTES * MICROS_PER_MINUTE
+_KEY = ("location_id", "first_at")
+
 
 def reporting_sessions(messages: DataFrame, work_dir: str) -> StreamJob:
     """Keep ``first_at``, ``last_at`` and ``records`` of every session, open ones included.
 
     Spark's session windows show a session only once a watermark has closed it, and drop what
-    comes later. Here the stored sessions are the state, so a late message can still join two.
+    comes later. Here the stored sessions are the state, so a late message can still join two. A
+    batch reads and rewrites only the sessions that are recent enough for it to reach.
     """
+    spark = messages.sparkSession
     arrivals = decode(messages, ("location_id",), keep=("appended_at",)).dropna()
-    table = KeyedTable(
-        messages.sparkSession, f"{work_dir}/table", _stretches(arrivals).schema, ("location_id",)
-    )
+    table = KeyedTable(spark, f"{work_dir}/table", _stretches(arrivals).schema, _KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_stretches(batch)) as new:
-            known = table.read(matching=new.select("location_id").distinct())
-            table.write(join_stretches(new.unionByName(known)), batch_id)
+            earliest = new.select(F.unix_micros(F.min("first_at"))).first()[0] or 0
+            in_reach = F.col("last_at") > F.timestamp_micros(F.lit(earliest - _SILENCE_MICROS))
+            known = table.read(matching=new.select("location_id").distinct(), within=in_reach)
+            table.write(join_stretches(new.unionByName(known)), batch_id, replacing=known)
 
     output = table_sink(arrivals, table, f"{work_dir}/checkpoint", merge)
-    return StreamJob(messages.sparkSession, [output], table.read)
+    return StreamJob(spark, [output], table.read)
 
 
 def join_stretches(stretches: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def join_stretches(stretches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("location_id").orderBy("first_at", "last_at")
     heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.unix_micros("first_at") - F.unix_micros(heard_until)
-    starts = F.when(silence < SILENCE_MINUTES * MICROS_PER_MINUTE, 0).otherwise(1)
+    starts = F.when(silence < _SILENCE_MICROS, 0).otherwise(1)
     return (
         stretches.withColumn("starts", starts)
         .withColumn("session", F.sum("starts").over(in_order))

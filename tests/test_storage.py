@@ -34,6 +34,20 @@ def test_a_write_replaces_all_rows_of_its_keys_also_across_folds(spark, tmp_path
     assert len(json.loads((tmp_path / "_commits" / "11").read_text())["layers"]) == 4
 
 
+def test_a_replaced_row_stays_away_across_folds_until_written_again(spark, tmp_path, monkeypatch):
+    def pairs(*rows):
+        return spark.createDataFrame(rows, PAIR)
+
+    monkeypatch.setattr(KeyedTable, "LAYERS_PER_FOLD", 2)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIR), ("key",))
+    table.write(pairs((1, 1), (2, 2), (3, 3)))
+    table.write(pairs((2, 20)), replacing=pairs((1, 1), (2, 2)))
+    table.write(pairs((4, 4)))
+    assert_rows(table.read(), [(2, 20), (3, 3), (4, 4)])
+    table.write(pairs((1, 10)))
+    assert_rows(table.read(), [(1, 10), (2, 20), (3, 3), (4, 4)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIR), ("key",))
     rows = spark.createDataFrame([(1, 1)], PAIR)

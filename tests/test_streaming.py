@@ -44,8 +44,8 @@ def waves(data_dir, count: int):
 def crash_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
     original = getattr(owner, method)
 
-    def write_then_crash(*arguments):
-        original(*arguments)
+    def write_then_crash(*arguments, **keywords):
+        original(*arguments, **keywords)
         raise RuntimeError("power cut")
 
     patch.setattr(owner, method, write_then_crash)
@@ -105,6 +105,8 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
 
     assert_rows(run(0, 13), [(1, at(), at(), 1), (1, at(hours=13), at(hours=13), 1)])
     assert_rows(run(12), [(1, at(), at(hours=13), 3)])
+    assert_rows(run(25), [(1, at(), at(hours=25), 4)])
+    assert_rows(run(-1), [(1, at(hours=-1), at(hours=25), 5)])
 
 
 def test_late_readings_split_and_join_frost_alerts(spark, tmp_path):
