@@ -25,6 +25,11 @@ from skyledger.streaming.runner import DEFAULT_INTERVAL
 
 _LOG = logging.getLogger(__name__)
 
+# Where a standard deployment keeps its broker, its archive and the archive's checkpoint.
+DEFAULT_BROKER = "kafka:9092"
+DEFAULT_OUTPUT_PATH = "/data/weather_csv"
+DEFAULT_CHECKPOINT_PATH = "/data/checkpoint_weather"
+
 _STREAM_JOBS = {
     job.__name__: job
     for job in (
@@ -126,8 +131,8 @@ def _ingest(options: argparse.Namespace) -> None:
 def _archive_arguments(parser: argparse.ArgumentParser) -> None:
     _add_stream_arguments(parser, time_limit=ArchiveSettings.time_limit)
     add = parser.add_argument
-    add("--output-path", default="/data/weather_csv", help="folder of the CSV archive")
-    add("--checkpoint-path", default="/data/checkpoint_weather", help="folder of its checkpoint")
+    add("--output-path", default=DEFAULT_OUTPUT_PATH, help="folder of the CSV archive")
+    add("--checkpoint-path", default=DEFAULT_CHECKPOINT_PATH, help="folder of its checkpoint")
     add("--with-location", action="store_true", help="add location_id as a sixth column")
     add("--quiet", action="store_true", help="do not print the batches")
 
@@ -155,6 +160,7 @@ def _follow_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--work-dir", required=True, help="folder for output and checkpoint")
     parser.add_argument("--data-dir", help="folder of the other tables, if the job needs any")
     parser.add_argument("--alert-topic", default=alerts.ALERT_TOPIC, help="on the same broker")
+    parser.add_argument("--only", choices=("archive", "mirror"), help="run one output of fan_out")
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -169,9 +175,11 @@ def _follow(options: argparse.Namespace) -> None:
     inputs = {name: _side_input(spark, options.data_dir, name) for name in tables}
     if "alert_topic" in wanted:
         inputs["alert_topic"] = on_broker(options.alert_topic)
+    if "only" in wanted:
+        inputs["only"] = options.only
     job = build(on_broker(options.topic).stream(), work_dir=options.work_dir, **inputs)
     if options.drain:
-        job.drain()
+        job.catch_up(options.time_limit or None)
     else:
         job.follow(options.interval, options.time_limit or None)
 
@@ -228,7 +236,7 @@ def _list(options: argparse.Namespace) -> None:
 
 def _add_stream_arguments(parser: argparse.ArgumentParser, time_limit: float) -> None:
     add = parser.add_argument
-    add("--broker", "--kafka-broker", default="kafka:9092", help="host:port or a folder")
+    add("--broker", "--kafka-broker", default=DEFAULT_BROKER, help="host:port or a folder")
     add("--topic", default=DEFAULT_TOPIC, help="topic to read")
     add("--interval", "--processing-time-interval", default=DEFAULT_INTERVAL, help="per batch")
     add("--time-limit", type=float, default=time_limit, help="seconds to run for; 0 for no limit")

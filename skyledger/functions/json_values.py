@@ -64,9 +64,8 @@ def parse_typed_sole(text: Column, schema: StructType) -> Column:
 
 def if_clean_and_sole(parsed: Column, text: Column, schema: StructType) -> Column:
     """The parsed fields as a struct, or null if they are in doubt or anything follows them."""
-    items = parsed["items"]
-    is_sole = (F.size(items) == 2) & (F.get(items, 1)["seal"] == _seal(text))
-    return F.when(parsed[_STUMBLED].isNull() & is_sole, _if_certain(F.get(items, 0), schema))
+    is_clean = parsed[_STUMBLED].isNull() & _is_sealed(parsed["items"], _seal(text))
+    return F.when(is_clean, _if_certain(F.get(parsed["items"], 1), schema))
 
 
 def leading_object(text: Column) -> Column:
@@ -76,19 +75,15 @@ def leading_object(text: Column) -> Column:
 
 def sole_object(text: Column) -> Column:
     """Members of ``text`` if it is one object and nothing more; else null."""
-
-    def checked(items: Column) -> Column:
-        is_sealed = F.get(items, 1)["seal"] == _seal(text).cast("string")
-        return F.when((F.size(items) == 2) & is_sealed, items[0])
-
-    sealed = _sealed(_tagged(text), _seal(text))
-    return let(F.from_json(sealed, f"array<{_MEMBERS}>", _STRICT), checked)
+    seal = _seal(text).cast("string")
+    parsed = F.from_json(_sealed(_tagged(text), seal), f"array<{_MEMBERS}>", _STRICT)
+    return let(parsed, lambda items: F.when(_is_sealed(items, seal), items[1]))
 
 
 def is_sole_value(text: Column) -> Column:
     """Whether ``text`` is one JSON value of any type and nothing more."""
     items = F.from_json(_sealed(text, _seal(text)), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(F.format_string('{"seal":%s}', _seal(text))))
+    return F.slice(items, 3, 2).eqNullSafe(F.array(F.format_string('{"seal":%s}', _seal(text))))
 
 
 def nested_object(token: Column) -> Column:
@@ -174,12 +169,18 @@ def _seal(text: Column) -> Column:
 
 
 def _sealed(text: Column, seal: Column) -> Column:
-    """``[text, seal]``, which parses as two items only if the text is exactly one value.
+    """``[seal, text, seal]``, which parses as such only if the text is exactly one value.
 
-    ``from_json`` alone ignores whatever follows a value. The seal is a hash of the text, so the
-    text cannot close the array early with a seal of its own.
+    ``from_json`` alone ignores whatever follows a value. The seal holds a hash of the text, so the
+    text cannot close the array early, or open another, with a seal of its own.
     """
-    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    item = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    return F.concat(F.lit("["), item, F.lit(","), text, F.lit(","), item, F.lit("]"))
+
+
+def _is_sealed(items: Column, seal: Column) -> Column:
+    first, last = F.get(items, 0)["seal"], F.get(items, 2)["seal"]
+    return (F.size(items) == 3) & (first == seal) & (last == first)
 
 
 def _tagged(text: Column) -> Column:

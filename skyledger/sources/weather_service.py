@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import MICROS_PER_SECOND, WALL_CLOCK_ZONE
 from skyledger.functions.text import query_string
 
+# What every request asks for, after the coordinates.
+_FIXED_PARAMETERS = {"current_weather": "True", "timezone": WALL_CLOCK_ZONE}
+
+_MOST_DEFAULT_TASKS = 32
+
 _REPLY = "location_id long, status_code int, body string, error_text string, fetched_at long"
 _REPLY_TYPES = {
     "status_code": pa.int32(),
@@ -26,14 +31,9 @@ _REPLY_TYPES = {
 
 def build_requests(locations: DataFrame, service_url: str) -> DataFrame:
     """``location_id`` and ``url``. Coordinates are sent as typed; a null one is left out."""
-    query = query_string(
-        {
-            "latitude": F.col("latitude").cast("string"),
-            "longitude": F.col("longitude").cast("string"),
-            "current_weather": F.lit("True"),
-            "timezone": F.lit(WALL_CLOCK_ZONE),
-        }
-    )
+    coordinates = {name: F.col(name).cast("string") for name in ("latitude", "longitude")}
+    fixed = {name: F.lit(value) for name, value in _FIXED_PARAMETERS.items()}
+    query = query_string(coordinates | fixed)
     prefix = service_url + ("&" if "?" in service_url else "?")
     return locations.select(
         F.col("location_id").cast("long"), F.concat(F.lit(prefix), query).alias("url")
@@ -54,7 +54,7 @@ class FetchSettings:
     """How hard to press the service: at most ``tasks * threads`` requests are open at a time.
 
     ``open_session`` returns anything with ``get(url, timeout=...)`` and ``close()``. ``tasks``
-    defaults to the number of cores.
+    defaults to the number of cores, up to a limit that keeps a large cluster from swamping it.
     """
 
     timeout_seconds: float = 10.0
@@ -64,7 +64,8 @@ class FetchSettings:
     clock: Callable[[], float] = time.time
 
     def __post_init__(self) -> None:
-        if self.timeout_seconds <= 0 or self.threads < 1 or (self.tasks or 1) < 1:
+        limits = (self.timeout_seconds, self.tasks, self.threads)
+        if any(limit is not None and limit <= 0 for limit in limits):
             raise ValueError("the timeout and the numbers of tasks and threads must be positive")
 
 
@@ -73,7 +74,8 @@ def fetch(requests: DataFrame, settings: FetchSettings) -> DataFrame:
 
     Every action on the result calls the service again, so store it before using it.
     """
-    tasks = settings.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = settings.tasks or min(cores, _MOST_DEFAULT_TASKS)
     replies = requests.repartition(tasks).mapInArrow(partial(_fetch_batches, settings), _REPLY)
     return replies.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 

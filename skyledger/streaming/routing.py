@@ -17,11 +17,11 @@ MAX_SECONDS_EARLY = 60
 MAX_SECONDS_LATE = 600
 
 
-def fan_out(messages: DataFrame, work_dir: str) -> StreamJob:
+def fan_out(messages: DataFrame, work_dir: str, only: str | None = None) -> StreamJob:
     """Append every record both to a CSV ``archive`` and to a Parquet ``mirror``.
 
-    Each output is a query with its own offsets and checkpoint, so either can be given its own
-    trigger, fall behind or be restarted without the other.
+    Each output is a query with its own offsets, trigger and checkpoint, so either may fall behind.
+    ``only`` runs one of them without the other, to restart it or to give it another pace.
     """
     spark = messages.sparkSession
     records = decode(messages, RECORD.names)
@@ -32,9 +32,10 @@ def fan_out(messages: DataFrame, work_dir: str) -> StreamJob:
         mirrored = sinks.read_parquet_sink(records, mirror).withColumn("sink", F.lit("mirror"))
         return archived.unionByName(mirrored)
 
+    makers = {"archive": sinks.csv_sink, "mirror": sinks.parquet_sink}
     outputs = [
-        sinks.csv_sink(records, archive, f"{work_dir}/checkpoints/archive"),
-        sinks.parquet_sink(records, mirror, f"{work_dir}/checkpoints/mirror"),
+        makers[name](records, f"{work_dir}/{name}", f"{work_dir}/checkpoints/{name}")
+        for name in ([only] if only else makers)
     ]
     return StreamJob(spark, outputs, read)
 

@@ -32,9 +32,14 @@ class StreamJob:
     outputs: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
+    def catch_up(self, time_limit: float | None = None) -> None:
+        """Process what has arrived since the checkpoint, and stop."""
+        outputs = [output.trigger(availableNow=True) for output in self.outputs]
+        run_streams(self.spark, outputs, time_limit)
+
     def drain(self) -> DataFrame:
-        """Process what has arrived since the checkpoint, stop, and return the stored result."""
-        run_streams(self.spark, [output.trigger(availableNow=True) for output in self.outputs])
+        """Catch up, and return the stored result."""
+        self.catch_up()
         return self.read()
 
     def follow(self, interval: str = DEFAULT_INTERVAL, time_limit: float | None = None) -> None:
@@ -59,9 +64,9 @@ def run_streams(
                 queries.append(output.start())
                 cleanup.callback(queries[-1].stop)
         running = _wait_while(queries, lambda query: time.monotonic() < deadline)
-        finished = {query.runId: _last_batch(query) for query in running}
+        at_deadline = {query: _last_progress(query) for query in running}
         running = _wait_while(
-            running, lambda query: _is_busy(query) and _last_batch(query) == finished[query.runId]
+            running, lambda query: _is_busy(query) and _last_progress(query) == at_deadline[query]
         )
         return [query not in running for query in queries]
 
@@ -76,7 +81,7 @@ def _wait_while(
             return queries
 
 
-def _last_batch(query: StreamingQuery) -> str | None:
+def _last_progress(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress["timestamp"] if progress else None
 

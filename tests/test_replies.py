@@ -23,6 +23,7 @@ OUTCOMES = [
     (200, "", "invalid_json"),
     (200, "<html>", "invalid_json"),
     (200, good_body() + "]", "invalid_json"),
+    (200, '{}],"items":[' + good_body(), "invalid_json"),
     (200, "1,2", "invalid_json"),
     (200, f"[{good_body()}]", "bad_shape"),
     (200, "null", "bad_shape"),

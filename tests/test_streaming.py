@@ -11,7 +11,6 @@ from skyledger.sources.csv_archive import read_archive
 from skyledger.sources.stored_tables import KeyedTable
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.routing import fan_out
-from skyledger.streaming.runner import run_streams
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import add_rows, assert_matches_sql, assert_rows, at, message, wall
 
@@ -77,11 +76,13 @@ def test_job_survives_a_crash_between_its_write_and_its_checkpoint(spark, tmp_pa
 def test_one_output_of_a_fan_out_can_run_ahead_of_the_other(spark, tmp_path):
     data_dir = tmp_path / "data"
     for wave in waves(data_dir, 2):
-        job = fan_out(inputs.weather_topic(spark, str(data_dir)).stream(), f"{tmp_path}/work")
-        run_streams(spark, [job.outputs[wave].trigger(availableNow=True)])
+        messages = inputs.weather_topic(spark, str(data_dir)).stream()
+        job = fan_out(messages, f"{tmp_path}/work", only=("archive", "mirror")[wave])
+        job.follow(interval="1 hour", time_limit=0)
     counts = dict(job.read().groupBy("sink").count().collect())
     assert 0 < counts["archive"] < counts["mirror"]
-    assert_matches_sql(job.drain(), data_dir, statement("stream_fan_out"))
+    both = live.stream_fan_out(spark, str(data_dir), f"{tmp_path}/work")
+    assert_matches_sql(both, data_dir, statement("stream_fan_out"))
 
 
 def test_every_message_is_archived_or_quarantined_with_its_bytes(spark, odd_data, tmp_path):
