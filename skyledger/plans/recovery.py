@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.analytics.substitutes import substitute_readings
 from skyledger.jobs import repairs
 from skyledger.operators.messages import decode
 from skyledger.plans import inputs
@@ -39,3 +40,9 @@ def repair_observation_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose coordinates for the locations that are off the map because of how they were typed."""
     return repairs.repair_coordinates(read_table(spark, data_dir, "locations"))
+
+
+def substitute_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the temperature at each missed run from the nearest locations that did report."""
+    locations = read_table(spark, data_dir, "locations")
+    return substitute_readings(inputs.readings(spark, data_dir), locations)

@@ -31,6 +31,10 @@ def is_plausible(temperature: float | None) -> bool:
     return temperature is not None and -90 <= temperature <= 60
 
 
+def has_clock(row: dict) -> bool:
+    return row["ingest_ts"] is not None and math.isfinite(row["ingest_ts"])
+
+
 def timed_rows(data_dir: Path) -> list[dict]:
     """Archive rows with a location and a real ``time``."""
     archived = table_rows(data_dir, "observations")
@@ -42,9 +46,7 @@ def readings(data_dir: Path) -> dict[tuple[int, datetime], float]:
     versions = grouped(
         ((row["location_id"], row["time"]), (row["ingest_ts"], row["temperature"]))
         for row in timed_rows(data_dir)
-        if is_plausible(row["temperature"])
-        and row["ingest_ts"] is not None
-        and math.isfinite(row["ingest_ts"])
+        if is_plausible(row["temperature"]) and has_clock(row)
     )
     return {key: max(found)[1] for key, found in versions.items()}
 

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -16,6 +17,7 @@ from skyledger.operators.readings import temperature_readings
 from skyledger.plans import inputs, modelling
 from skyledger.sources.tables import read_table
 from tests import brute_force
+from tests.odd_tables import WEATHER_CODES, write_tables
 from tests.support import add_rows, assert_rows, at, frame, observation, rows_of, table_rows
 
 CUTOFF = datetime(2025, 7, 1)
@@ -49,8 +51,7 @@ def test_daily_cycles_are_least_squares_fits(spark, data_dir):
     versions = brute_force.grouped(
         ((row["location_id"], row["time"]), (row["ingest_ts"], row["temperature"]))
         for row in brute_force.timed_rows(data_dir)
-        if brute_force.is_plausible(row["temperature"])
-        and math.isfinite(math.nan if row["ingest_ts"] is None else row["ingest_ts"])
+        if brute_force.is_plausible(row["temperature"]) and brute_force.has_clock(row)
     )
     series = brute_force.grouped(
         (key, (time, max(found)[1]))
@@ -124,8 +125,24 @@ def test_locations_with_two_distinct_climates_form_two_groups(spark, tmp_path):
     assert_rows(found, [(key, key % 2) for key in range(7)])
 
 
-def test_the_temperature_forecast_beats_no_change(spark, sample_data, tmp_path):
-    data_dir, lead = sample_data / "sf0.01", timedelta(hours=12)
+@pytest.fixture(params=["sample", "simulated"])
+def weather_data(request, sample_data, tmp_path_factory) -> Path:
+    """Weather that can be forecast: the samples, and a daily cycle with lasting showers."""
+    if request.param == "sample":
+        return sample_data / "sf0.01"
+    chance, rows, code = random.Random(9), [], 0
+    for key, step in np.ndindex(6, 40 * 8):
+        code = chance.choice([0, 3, 61, 95]) if chance.random() < 0.15 else code
+        value = 3 * key + 6 * math.sin(step * math.pi / 4) + chance.gauss(0, 0.5)
+        row = observation(key, value, code, hours=3 * step)
+        damage = {chance.choice(list(row)): None} if chance.random() < 0.1 else {}
+        rows += [row | damage] * chance.choice([0, 1, 1, 1, 1, 2]) + [row | {"ingest_ts": math.nan}]
+    folder = tmp_path_factory.mktemp("simulated")
+    return write_tables(folder, {"observations": rows, "weather_codes": WEATHER_CODES})
+
+
+def test_the_temperature_forecast_beats_no_change(spark, weather_data, tmp_path):
+    data_dir, lead = weather_data, timedelta(hours=12)
     readings = brute_force.readings(data_dir)
     cases = {
         (key, time.isoformat(timespec="minutes"), value): readings[key, time - lead]
@@ -141,14 +158,13 @@ def test_the_temperature_forecast_beats_no_change(spark, sample_data, tmp_path):
     assert report == pytest.approx({"cases": len(cases), "rmse": error, "baseline_rmse": baseline})
 
 
-def test_the_wet_forecast_beats_the_usual_share(spark, sample_data, tmp_path):
-    data_dir, lead = sample_data / "sf0.01", timedelta(hours=3)
+def test_the_wet_forecast_beats_the_usual_share(spark, weather_data, tmp_path):
+    data_dir, lead = weather_data, timedelta(hours=3)
     is_wet = {row["weathercode"]: row["is_wet"] for row in table_rows(data_dir, "weather_codes")}
     versions = brute_force.grouped(
         ((row["location_id"], row["time"]), (row["ingest_ts"], row["weathercode"]))
         for row in brute_force.timed_rows(data_dir)
-        if row["weathercode"] in is_wet
-        and math.isfinite(math.nan if row["ingest_ts"] is None else row["ingest_ts"])
+        if row["weathercode"] in is_wet and brute_force.has_clock(row)
     )
     cases = [
         (key, time, is_wet[max(found)[1]])

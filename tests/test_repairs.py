@@ -74,3 +74,14 @@ def test_coordinates_are_repaired_only_where_the_meaning_is_plain(spark):
     rows = [dict(location_id=n, latitude=lat, longitude=lon) for n, (lat, lon) in enumerate(typed)]
     found = repair_coordinates(frame(spark, "locations", rows)).select("location_id", "lat", "lon")
     assert_rows(found, [(number, -34.5, 15.0) for number in range(3)])
+
+
+def test_a_missed_run_follows_the_neighbours_weather_at_the_usual_difference(spark, tmp_path):
+    weather = [3.0, 9.0, 4.0, 8.0, 2.0, -12.0, 25.0, 7.0, 1.0]
+    rows = [observation(1, value, hours=5 + 12 * run) for run, value in enumerate(weather)]
+    rows += [observation(2, weather[run] + 2, hours=5 + 12 * run) for run in (0, 1, 2, 3, 4, 7)]
+    add_rows(tmp_path, "observations", rows)
+    places = [dict(location_id=key, latitude=f"0.{key}", longitude="0") for key in (1, 2)]
+    add_rows(tmp_path, "locations", places)
+    found = recovery.substitute_missed_readings(spark, str(tmp_path))
+    assert_rows(found, [(2, wall(hours=65), -10.0, 1), (2, wall(hours=77), 27.0, 1)])
