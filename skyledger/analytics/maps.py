@@ -1,24 +1,18 @@
-"""Weather by area: cell statistics, gridded maps, wind, clusters of locations and rain systems."""
+"""Weather on the map: statistics and wind roses per cell, and daily temperature grids."""
 
 import math
-from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, floor_div, minute_date, minute_text
+from skyledger.functions.clock import minute_date
 from skyledger.functions.geo import EARTH_RADIUS_METRES, distance, point_at
 from skyledger.functions.measures import is_finite
-from skyledger.operators.chains import chained_groups
-from skyledger.operators.codes import join_codes
-from skyledger.operators.components import component_roots, grid_node, grid_step, replace_by_root
 from skyledger.operators.locations import CELL, cells, placed
-from skyledger.operators.readings import daily_temperatures, identified, latest_versions, with_date
+from skyledger.operators.readings import daily_temperatures, latest_versions, with_date
 from skyledger.operators.replies import WIND_COLUMNS, classify
-from skyledger.operators.skew import Measure, with_group_totals
-from skyledger.sources.workspace import materialize
 
 NODES_PER_DEGREE = 4
 MAX_NODE_LATITUDE = 80
@@ -31,11 +25,6 @@ _GAP_TOLERANCE = 1e-6
 COMPASS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 CALM_BELOW = 1.0
 
-CLUSTER_METRES = 5_000
-
-BOX_MINUTES = 3 * HOUR
-BOXES_PER_DEGREE = 4
-
 
 def cell_month_totals(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Temperature statistics at four grains: cell and month, cell, month, and all.
@@ -55,25 +44,22 @@ def cell_month_totals(readings: DataFrame, locations: DataFrame) -> DataFrame:
     count, total = F.sum("count"), F.sum("total")
     lowest, highest = F.min("lowest"), F.max("highest")
     scatter = F.when(lowest < highest, F.abs(F.sum("squares") - total * total / count)).otherwise(0)
-    grain = F.lit(["cell_month", "cell", "month", "all"])[
-        2 * F.grouping("cell_lat") + F.grouping("obs_month")
-    ]
+    grains = F.lit(["cell_month", "cell", "month", "all"])
+    grain = grains[2 * F.grouping("cell_lat") + F.grouping("obs_month")]
+    figures = {
+        "readings": count,
+        "locations": F.count_distinct("location_id"),
+        "mean_temperature": total / count,
+        "min_temperature": lowest,
+        "max_temperature": highest,
+        "stddev_temperature": F.sqrt(F.try_divide(scatter, count - 1)),
+    }
     return (
         monthly.withColumn("obs_month", F.col("month").cast("string").substr(1, len("yyyy-MM")))
         .join(cells(locations), "location_id")
         .groupingSets([[*CELL, "obs_month"], CELL, ["obs_month"], []], *CELL, "obs_month")
-        .agg(
-            grain.alias("grain"),
-            F.struct(
-                count.alias("readings"),
-                F.count_distinct("location_id").alias("locations"),
-                (total / count).alias("mean_temperature"),
-                lowest.alias("min_temperature"),
-                highest.alias("max_temperature"),
-                F.sqrt(F.try_divide(scatter, count - 1)).alias("stddev_temperature"),
-            ).alias("figures"),
-        )
-        .select("grain", *CELL, "obs_month", "figures.*")
+        .agg(grain.alias("grain"), *[figure.alias(name) for name, figure in figures.items()])
+        .select("grain", *CELL, "obs_month", *figures)
     )
 
 
@@ -129,6 +115,7 @@ def fill_gaps(readings: DataFrame, locations: DataFrame) -> DataFrame:
 
 def _fill_one_date(known: pd.DataFrame) -> pd.DataFrame:
     """Set each gap to the mean of its neighbours on the map, over and over, until none moves."""
+    # Cells are numbered row by row on a globe with a margin, so a neighbour is a fixed step away.
     origin = np.array([[90 + GAP_STEPS], [180 + GAP_STEPS]])
     on_globe = np.pad(np.ones((181, 361), bool), GAP_STEPS)
     width = on_globe.shape[1]
@@ -186,51 +173,3 @@ def wind_roses(responses: DataFrame, locations: DataFrame) -> DataFrame:
         )
         .withColumn("share", share)
     )
-
-
-def location_clusters(locations: DataFrame, max_metres: int = CLUSTER_METRES) -> DataFrame:
-    """For each placed location, the smallest id and the size of the chain that it belongs to."""
-    figures = {
-        "cluster_id": Measure(F.col("location_id"), F.min),
-        "cluster_size": Measure(F.lit(1), F.sum),
-    }
-    grouped = chained_groups(placed(locations), max_metres)
-    return with_group_totals(grouped, ["group"], figures, "location_id").drop("group")
-
-
-def rain_systems(
-    observations: DataFrame, locations: DataFrame, weather_codes: DataFrame
-) -> DataFrame:
-    """Connected areas of precipitation, in boxes of three hours by a quarter of a degree.
-
-    Boxes touch across faces, edges and corners. A system is named after its smallest box.
-    """
-    wet = identified(join_codes(observations, weather_codes.where("is_wet")))
-    # The offsets keep every coordinate positive, from the year 1 and with a step to spare.
-    node = grid_node(F.col("block") + 2**23, F.col("cell_lat") + 2**10, F.col("cell_lon") + 2**10)
-    marks = materialize(
-        wet.groupBy("location_id", floor_div(F.col("minute"), BOX_MINUTES).alias("block"))
-        .agg(F.max("severity").alias("severity"))
-        .join(cells(locations, BOXES_PER_DEGREE), "location_id")
-        .withColumn("box", node)
-    )
-
-    boxes = marks.select(F.col("box").alias("b")).distinct()
-    onward = [grid_step(*move) for move in product((-1, 0, 1), repeat=3) if move > (0, 0, 0)]
-    reached = boxes.select(F.col("b").alias("a"), F.explode(F.lit(onward)).alias("step"))
-    touching = reached.withColumn("b", F.col("a") + F.col("step")).join(boxes, "b", "left_semi")
-
-    systems = (
-        replace_by_root(marks.withColumn("root", F.col("box")), component_roots(touching), "root")
-        .groupBy("root")
-        .agg(
-            minute_text(F.min("block") * BOX_MINUTES).alias("first_block"),
-            F.min_by("cell_lat", "box").alias("cell_y"),
-            F.min_by("cell_lon", "box").alias("cell_x"),
-            minute_text(F.max("block") * BOX_MINUTES).alias("last_block"),
-            F.count_distinct("box").alias("boxes"),
-            F.count_distinct("location_id").alias("locations"),
-            F.max("severity").alias("max_severity"),
-        )
-    )
-    return systems.drop("root")

@@ -30,7 +30,8 @@ from skyledger.functions.measures import is_finite
 from skyledger.functions.text import json_escape
 
 _MEMBERS = "map<string,string>"
-_STRICT = {"allowSingleQuotes": "false", "maxNumLen": str(2**31 - 1)}
+_ANY_LENGTH = str(2**31 - 1)
+_STRICT = {"allowSingleQuotes": "false", "maxNumLen": _ANY_LENGTH, "maxStringLen": _ANY_LENGTH}
 _STUMBLED = "_stumbled"
 _TAG = " "
 _EMPTY_TOKENS = ("false", "0", "-0", "0.0", "-0.0", _TAG, "[]", "{}")

@@ -30,7 +30,13 @@ from skyledger.sources.workspace import materialize
 # Each symptom, and the least excess over its median that may count as one unit of surprise.
 _LEAST_SCALES = {"offset": 0.5, "jump": 1.0, "flatness": 0.05, "garbage": 0.1, "clock": 0.1}
 
+# A day's range of temperatures that counts as clearly moving, and one that counts as hardly moving.
+_LIVELY_DEGREES = 4.0
+_STILL_DEGREES = 0.25
+
+# With fewer locations reporting in a cell, the whole network tells how far off the hour is.
 _MIN_WITNESSES = 3
+
 _MAX_CLOCK_SECONDS = 2**32
 
 
@@ -48,7 +54,9 @@ def daily_symptoms(observations: DataFrame, locations: DataFrame) -> DataFrame:
     overall = hours.groupBy("hour").agg(typical.alias("overall"))
 
     usual = F.when(F.col("mean").isNotNull(), F.col("usual"))
-    expected_range, actual_range = F.max(usual) - F.min(usual), F.max("mean") - F.min("mean")
+    should_move = F.tanh((F.max(usual) - F.min(usual)) / _LIVELY_DEGREES)
+    stands_still = F.exp((F.min("mean") - F.max("mean")) / _STILL_DEGREES)
+    offset = F.avg(residual)
     # Two clean rows are added to every day, so that one bad row of two is no sensation.
     padded_records = F.sum("records") + 2
     return (
@@ -58,11 +66,9 @@ def daily_symptoms(observations: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("location_id", minute_date(F.col("hour") * HOUR).alias("obs_date"))
         .agg(
             F.sum("records").alias("records"),
-            F.abs(F.avg(residual)).alias("offset"),
-            F.greatest(F.max(residual) - F.avg(residual), F.avg(residual) - F.min(residual)).alias(
-                "jump"
-            ),
-            (F.tanh(expected_range / 4) * F.exp(-4 * actual_range)).alias("flatness"),
+            F.abs(offset).alias("offset"),
+            F.greatest(F.max(residual) - offset, offset - F.min(residual)).alias("jump"),
+            (should_move * stands_still).alias("flatness"),
             (F.sum("garbage") / padded_records).alias("garbage"),
             (F.sum("clock") / padded_records).alias("clock"),
         )

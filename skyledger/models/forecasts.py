@@ -123,9 +123,8 @@ def train_wet(cases: DataFrame, model_dir: str) -> None:
     A situation is a weather code and one of three states before it, so the code table bounds the
     size of the model. Rare situations lean on coarser ones.
     """
-    counts = cases.groupBy(_SITUATIONS[-1]).agg(
-        F.sum("actual").alias("wet"), F.count("*").alias("cases")
-    ).toPandas()
+    tallies = F.sum("actual").alias("wet"), F.count("*").alias("cases")
+    counts = cases.groupBy(_SITUATIONS[-1]).agg(*tallies).toPandas()
     wet_share = float(counts["wet"].sum() / counts["cases"].sum()) if len(counts) else 0.5
     chances, chance = {}, wet_share
     for situation in _SITUATIONS:

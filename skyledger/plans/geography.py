@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import estimates, maps
+from skyledger.analytics import areas, estimates, maps
 from skyledger.operators.locations import placed
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.plans import inputs
@@ -16,7 +16,7 @@ def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group locations that chain together within five kilometres, where polling is redundant."""
-    return maps.location_clusters(read_table(spark, data_dir, "locations"))
+    return areas.location_clusters(read_table(spark, data_dir, "locations"))
 
 
 def cell_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def wind_roses(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow precipitation systems as connected areas in space and time."""
     names = ("observations", "locations", "weather_codes")
-    return maps.rain_systems(*inputs.tables(spark, data_dir, *names))
+    return areas.rain_systems(*inputs.tables(spark, data_dir, *names))

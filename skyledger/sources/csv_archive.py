@@ -10,6 +10,10 @@ from skyledger.sources.files import StoragePath, as_pattern
 # The folder in which Spark's file sink logs the files of each finished batch.
 _COMMIT_LOG = "_spark_metadata"
 
+# Spark's parser ignores extra fields, but fails the job on a line with more than this many.
+_MOST_FIELDS = 20_000
+_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"?)?[^,]*+'
+
 
 def read_archive(spark: SparkSession, path: str, schema: StructType = RECORD) -> DataFrame:
     """The committed records of an archive folder.
@@ -65,5 +69,8 @@ def committed_lines(files: DataFrame, commits: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed record per line. Absent, empty and unparsable fields are null."""
-    record = F.from_csv("line", LOCATED_RECORD.simpleString())
+    line = F.col("line")
+    without_extras = F.regexp_extract(line, f"^(?:{_FIELD},?){{{len(LOCATED_RECORD)}}}", 0)
+    parsable = F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(without_extras)
+    record = F.from_csv(parsable, LOCATED_RECORD.simpleString())
     return lines.select("file_name", record.alias("record")).select("file_name", "record.*")

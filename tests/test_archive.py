@@ -138,6 +138,13 @@ def test_an_exported_archive_can_be_read_and_audited(spark, tmp_path, settings):
     assert_rows(audit.select("file_name", "status", "batch_id", "copy_of"), expected)
 
 
+def test_any_number_of_extra_fields_is_ignored(spark):
+    text = 'a,"b' * 9_000
+    line = '1.5,,3,1,"' + text.replace('"', '\\"') + '",7' + ",x" * 30_000
+    lines = spark.createDataFrame([("wide.csv", line)], ["file_name", "line"])
+    assert_rows(csv_archive.parse_lines(lines), [("wide.csv", 1.5, None, 3, 1, text, 7)])
+
+
 def test_compaction_writes_a_file_per_date_and_can_be_rerun(spark, odd_data, tmp_path):
     first = rows_of(archiving.compact_archive(spark, str(odd_data), str(tmp_path)))
     assert len(list(tmp_path.rglob("obs_date=*/*.parquet"))) == len(first)

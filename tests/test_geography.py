@@ -8,7 +8,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from skyledger.analytics.maps import location_clusters
+from skyledger.analytics.areas import location_clusters
 from skyledger.operators import chains, components, neighbours
 from skyledger.operators.components import component_roots, grid_step
 from skyledger.operators.locations import placed
