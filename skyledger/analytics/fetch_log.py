@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import MICROS_PER_SECOND, utc_date, utc_hour, utc_minute, wall_minute
+from skyledger.functions.clock import MICROS_PER_SECOND, utc_date, utc_hour, wall_minute
 from skyledger.functions.json_values import json_type, let, member_names
 from skyledger.functions.measures import is_plausible
 from skyledger.operators.frames import with_fields
@@ -94,9 +94,8 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("attempt") > 1).alias("retries"),
         F.count_distinct("location_id").alias("locations"),
     )
-    ranked = with_rank_range(
-        attempts.groupBy(*group, "micros").count(), group, "micros", F.shiftright("micros", 18)
-    )
+    durations = attempts.groupBy(*group, "micros").count()
+    ranked = with_rank_range(durations, group, "micros", _quarter_second(F.col("micros")))
     rank, last_rank = F.expr("(95 * group_size + 99) div 100"), F.col("last_rank")
     slow = ranked.where((last_rank - F.col("count") < rank) & (rank <= last_rank)).select(
         *group, (F.col("micros") / MICROS_PER_SECOND).alias("p95_seconds")
@@ -117,7 +116,7 @@ def outages(responses: DataFrame) -> DataFrame:
     runs = collapse_runs(
         attempts,
         position=F.struct("fetched_at", "response_id"),
-        slab=utc_minute(F.col("fetched_at")),
+        slab=_quarter_second(F.unix_micros("fetched_at")),
         label=F.col("failed"),
         measures={"network_errors": Measure(F.col("network_error"), F.sum)},
         keep=F.col("label") & (F.col("length") >= MIN_OUTAGE_FAILURES),
@@ -139,7 +138,7 @@ def fallbacks(responses: DataFrame) -> DataFrame:
     failures = latest_offer(
         materialize(once_each(classify(responses), *columns)),
         position=F.col("fetched_at"),
-        slab=utc_minute(F.col("fetched_at")),
+        slab=_quarter_second(F.unix_micros("fetched_at")),
         offer=F.when(F.col("accepted"), F.struct("fetched_at", "response_id", "temperature")),
     )
     age = (F.unix_micros("fetched_at") - F.unix_micros("offer.fetched_at")) / MICROS_PER_SECOND
@@ -151,3 +150,8 @@ def fallbacks(responses: DataFrame) -> DataFrame:
         F.when(is_fresh, age).alias("age_seconds"),
         F.when(is_fresh, F.col("offer.temperature")).alias("temperature"),
     )
+
+
+def _quarter_second(micros: Column) -> Column:
+    """Fetches crowd into the first seconds of a run, so only short slabs split them up."""
+    return F.shiftright(micros, 18)

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from skyledger.schemas import LOCATED_RECORD, RECORD
 from skyledger.sources.files import StoragePath, as_pattern
 
+LARGE_FILE_BYTES = 32 << 20
+
 # The folder in which Spark's file sink logs the files of each finished batch.
 _COMMIT_LOG = "_spark_metadata"
 
@@ -59,12 +61,13 @@ def list_commits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def committed_lines(files: DataFrame, commits: DataFrame) -> DataFrame:
-    """``file_name`` and ``line`` for each non-empty line of the files that the log names."""
-    return (
-        files.join(commits.select("file_name"), "file_name", "left_semi")
-        .select("file_name", F.explode(F.split("csv_text", "\n")).alias("line"))
-        .where(F.col("line") != "")
-    )
+    """``file_name`` and ``line`` for each non-empty line of the files that the log names.
+
+    A backlog makes for a few huge files. Their lines, and only theirs, are dealt out for parsing.
+    """
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    lines, large = _lines_of(files, commits.where(~is_large)), commits.where(is_large)
+    return lines if large.isEmpty() else lines.union(_lines_of(files, large).hint("rebalance"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -74,3 +77,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsable = F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(without_extras)
     record = F.from_csv(parsable, LOCATED_RECORD.simpleString())
     return lines.select("file_name", record.alias("record")).select("file_name", "record.*")
+
+
+def _lines_of(files: DataFrame, commits: DataFrame) -> DataFrame:
+    return (
+        files.join(commits.select("file_name"), "file_name", "left_semi")
+        .select("file_name", F.explode(F.split("csv_text", "\n")).alias("line"))
+        .where(F.col("line") != "")
+    )

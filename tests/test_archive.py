@@ -138,6 +138,12 @@ def test_an_exported_archive_can_be_read_and_audited(spark, tmp_path, settings):
     assert_rows(audit.select("file_name", "status", "batch_id", "copy_of"), expected)
 
 
+def test_large_files_are_dealt_out_without_changing_the_records(spark, odd_data, monkeypatch):
+    expected = rows_of(archiving.read_csv_archive(spark, str(odd_data)))
+    monkeypatch.setattr(csv_archive, "LARGE_FILE_BYTES", 50)
+    assert_rows(archiving.read_csv_archive(spark, str(odd_data)), expected)
+
+
 def test_any_number_of_extra_fields_is_ignored(spark):
     text = 'a,"b' * 9_000
     line = '1.5,,3,1,"' + text.replace('"', '\\"') + '",7' + ",x" * 30_000
