@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import MICROS_PER_SECOND, utc_date, utc_hour, wall_minute
+from skyledger.functions.clock import MICROS_PER_SECOND, floor_div, utc_date, utc_hour, wall_minute
 from skyledger.functions.json_values import json_type, let, member_names
 from skyledger.functions.measures import is_plausible
 from skyledger.operators.frames import with_fields
@@ -17,7 +17,7 @@ from skyledger.operators.replies import (
     once_each,
     weather_members,
 )
-from skyledger.operators.sequences import collapse_runs, latest_offer
+from skyledger.operators.sequences import collapse_runs, latest_offer, with_even_slabs
 from skyledger.operators.skew import Measure
 from skyledger.sources.workspace import materialize
 
@@ -95,7 +95,8 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         F.count_distinct("location_id").alias("locations"),
     )
     durations = attempts.groupBy(*group, "micros").count()
-    ranked = with_rank_range(durations, group, "micros", _quarter_second(F.col("micros")))
+    quarter_second = floor_div(F.col("micros"), MICROS_PER_SECOND // 4)
+    ranked = with_rank_range(durations, group, "micros", bucket=quarter_second)
     rank, last_rank = F.expr("(95 * group_size + 99) div 100"), F.col("last_rank")
     slow = ranked.where((last_rank - F.col("count") < rank) & (rank <= last_rank)).select(
         *group, (F.col("micros") / MICROS_PER_SECOND).alias("p95_seconds")
@@ -114,9 +115,9 @@ def outages(responses: DataFrame) -> DataFrame:
         F.col("status_code").isNull().cast("int").alias("network_error"),
     )
     runs = collapse_runs(
-        attempts,
+        with_even_slabs(materialize(attempts), "fetched_at"),
         position=F.struct("fetched_at", "response_id"),
-        slab=_quarter_second(F.unix_micros("fetched_at")),
+        slab=F.col("time_slab"),
         label=F.col("failed"),
         measures={"network_errors": Measure(F.col("network_error"), F.sum)},
         keep=F.col("label") & (F.col("length") >= MIN_OUTAGE_FAILURES),
@@ -135,10 +136,11 @@ def outages(responses: DataFrame) -> DataFrame:
 def fallbacks(responses: DataFrame) -> DataFrame:
     """For each failed fetch, the location's last good reply of the 24 hours before, if any."""
     columns = ("location_id", "fetched_at", "temperature", is_accepted().alias("accepted"))
+    attempts = materialize(once_each(classify(responses), *columns))
     failures = latest_offer(
-        materialize(once_each(classify(responses), *columns)),
+        with_even_slabs(attempts, "fetched_at"),
         position=F.col("fetched_at"),
-        slab=_quarter_second(F.unix_micros("fetched_at")),
+        slab=F.col("time_slab"),
         offer=F.when(F.col("accepted"), F.struct("fetched_at", "response_id", "temperature")),
     )
     age = (F.unix_micros("fetched_at") - F.unix_micros("offer.fetched_at")) / MICROS_PER_SECOND
@@ -150,8 +152,3 @@ def fallbacks(responses: DataFrame) -> DataFrame:
         F.when(is_fresh, age).alias("age_seconds"),
         F.when(is_fresh, F.col("offer.temperature")).alias("temperature"),
     )
-
-
-def _quarter_second(micros: Column) -> Column:
-    """Fetches crowd into the first seconds of a run, so only short slabs split them up."""
-    return F.shiftright(micros, 18)

@@ -76,7 +76,12 @@ def with_group_totals(
 
 def spread_work(rows: DataFrame, *by: str) -> DataFrame:
     """Deal out small rows that each cause much work. Going by bytes, Spark would use few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_tasks(rows), *by)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks the session is set to spread a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -14,6 +14,7 @@ from skyledger.operators.sequences import (
     collapse_runs,
     latest_offer,
     with_adjacent,
+    with_even_slabs,
 )
 from skyledger.operators.skew import Measure, lookup, repeat_rows, with_group_totals
 from skyledger.plans import weather
@@ -78,6 +79,13 @@ def test_offers_are_carried_across_slabs(spark, history, slab_size):
     assert_rows(found.drop("kind"), expected)
 
 
+def test_even_slabs_split_a_burst_and_keep_the_order(spark):
+    rows = spark.range(10_000).selectExpr("timestamp_micros(if(id < 9000, id, id * id * id)) as at")
+    slabs = [row.time_slab for row in with_even_slabs(rows, "at").orderBy("at").collect()]
+    assert slabs == sorted(slabs)
+    assert max(map(slabs.count, set(slabs))) < 600
+
+
 def test_adjacent_readings_are_found_across_slabs(spark):
     minutes = [READING_SLAB_MINUTES + step for step in (-121, -60, 0, 1)]
     columns = ["location_id", "minute", "temperature"]
