@@ -42,7 +42,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         tiled = edges.withColumn("tile", _tile(F.col("a"), bits))
         is_inside = F.col("tile") == _tile(F.col("b"), bits)
         tiles = tiled.where(is_inside).groupBy("tile")
-        passes.append(materialize(tiles.applyInArrow(_roots_in_tile, "node long, root long")))
+        passes.append(materialize(tiles.applyInArrow(local_roots, "node long, root long")))
         if bits >= _WHOLE_GRID_BITS:
             break
         between = replace_by_root(tiled.where(~is_inside), passes[-1], "a", "b")
@@ -74,8 +74,11 @@ def _tile(node: Column, bits: int) -> Column:
     return node.bitwiseAND(~grid_step(2 ** min(bits, _WHOLE_GRID_BITS) - 1, low, low))
 
 
-def _roots_in_tile(edges: pa.Table) -> pa.Table:
-    """Hook each edge's larger end to its smaller and flatten the trees, until no edge is left."""
+def local_roots(edges: pa.Table) -> pa.Table:
+    """What :func:`component_roots` gives, for as many edges as one task can hold.
+
+    It hooks each edge's larger end to its smaller and flattens the trees, until no edge is left.
+    """
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
