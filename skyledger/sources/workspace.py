@@ -60,4 +60,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    in_order = ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(in_order)
