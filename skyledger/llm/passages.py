@@ -9,7 +9,7 @@ whose five-word shingles are at least 80% similar. Earlier means a smaller id; n
    in a million documents makes a million links.
 3. Where enough of the intervals linked to one source overlap, both passages are cut out and
    compared.
-4. A still earlier document can hold all signatures of a window without holding the window. Such
+4. Still earlier documents can hold most signatures of a window without holding the window. Such
    windows are matched by a fingerprint of all their words, so no exact repeat is ever missed.
 
 Near repeats are found with high probability, and whatever is reported has been verified. Repeated
@@ -105,7 +105,7 @@ def _repeats(docs: DataFrame, matching: Matching) -> DataFrame:
     verified = verified.mapInArrow(partial(_verify, matching), f"{_VERIFIED}, is_exact boolean")
     verified = materialize(verified)
 
-    doubts = materialize(_unexplained(links, verified.where("is_exact"), matching.hashes))
+    doubts = materialize(_unexplained(links, verified.where("is_exact"), matching))
     doubts = materialize(_cut_out(texts, doubts))
     exact = _link_to_first_holder(doubts, partial(_fingerprints, matching=matching))
     columns = [*KEY, *_SOURCE, "start", "end"]
@@ -148,30 +148,32 @@ def _fingerprints(excerpts: DataFrame, matching: Matching) -> DataFrame:
 def _link_to_first_holder(texts: DataFrame, sign: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The signed intervals of which an earlier document has the signature, with that source.
 
-    The rows of a busy signature are not brought together. They pass as they are, and their first
-    holder is found by an aggregation.
+    ``source_start`` and ``source_end`` enclose all places where the source has it. The rows of a
+    busy signature are not brought together. They pass as they are, and their first holder is found
+    by an aggregation.
     """
-    holder = F.struct(
-        F.col("doc_id").isNull().alias("is_last"),
-        *[F.col(own).alias(name) for own, name in zip(KEY, _SOURCE)],
-        F.col("start").alias("source_start"),
-        F.col("end").alias("source_end"),
-    )
-    signed = sign(texts).join(busy_keys(texts, sign, "signature"), "signature", "left")
-    is_busy = F.col("probed_rows").isNotNull()
-    same = Window.partitionBy("signature", F.when(is_busy, F.hash(*KEY, "start")))
-    same = same.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
-    first = F.first(holder).over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    holder = [F.col("doc_id").isNull().alias("is_last"), *map(F.col, KEY)]
+    first = F.min(F.struct(*holder, "start"))
+    last = F.min(F.struct(*holder, (-F.col("end")).alias("negated_end")))
+    source = [
+        *[F.col("first")[own].alias(name) for own, name in zip(KEY, _SOURCE)],
+        F.col("first.start").alias("source_start"),
+        (-F.col("last.negated_end")).alias("source_end"),
+    ]
     is_other = ~F.col("source_id").eqNullSafe(F.col("doc_id"))
     is_other |= F.col("source_hash") != F.col("text_hash")
+    own, is_busy = [*KEY, *_INTERVAL, "busy"], F.col("busy").isNotNull()
+
+    busy = busy_keys(texts, sign, "signature").select(F.col("signature").alias("busy"))
+    signed = sign(texts).join(busy, F.col("signature") == F.col("busy"), "left")
+    same = Window.partitionBy("signature", F.when(is_busy, F.hash(*KEY, "start")))
+    linked = signed.withColumns({"first": first.over(same), "last": last.over(same)})
+    linked = materialize(linked.select(*own, *source).where(is_other | is_busy))
 
-    busy = F.when(is_busy, F.col("signature")).alias("busy")
-    linked = signed.withColumn("first", first).select(*KEY, *_INTERVAL, busy, "first.*")
-    linked = materialize(linked.where(is_other | F.col("busy").isNotNull()))
-    passed = linked.where(F.col("busy").isNotNull()).select(*KEY, *_INTERVAL, "busy")
-    firsts = F.broadcast(passed.groupBy("busy").agg(F.min(holder).alias("first")))
-    passed = passed.join(firsts, "busy").select(*passed.columns, "first.*")
-    return linked.where(F.col("busy").isNull()).union(passed.where(is_other))
+    passed = linked.where(is_busy).select(own)
+    holders = passed.groupBy("busy").agg(first.alias("first"), last.alias("last"))
+    passed = passed.join(F.broadcast(holders), "busy").select(*own, *source)
+    return linked.where(~is_busy).union(passed.where(is_other)).drop("busy")
 
 
 def _candidates(links: DataFrame, agreeing: int) -> DataFrame:
@@ -197,13 +199,14 @@ def _candidates(links: DataFrame, agreeing: int) -> DataFrame:
     )
 
 
-def _unexplained(links: DataFrame, exact: DataFrame, hashes: int) -> DataFrame:
-    """The windows whose signatures all have earlier holders, though no exact source was found.
+def _unexplained(links: DataFrame, exact: DataFrame, matching: Matching) -> DataFrame:
+    """The windows without an exact source that keep too few signatures to be found as a source.
 
     Their starts lie from ``start`` and before ``until``, and their words before ``end``.
     """
     own = [*KEY, *_INTERVAL]
-    ends = _interval_ends(links.select(own), 1).union(_interval_ends(exact.select(own), -hashes))
+    ends = _interval_ends(links.select(own), 1)
+    ends = ends.union(_interval_ends(exact.select(own), -matching.hashes))
     changes = ends.groupBy(*KEY, "at").agg(
         F.sum("step").alias("step"),
         F.min(F.when(F.col("at") == F.col("until"), F.col("end"))).alias("closing"),
@@ -219,7 +222,7 @@ def _unexplained(links: DataFrame, exact: DataFrame, hashes: int) -> DataFrame:
             F.lead(F.coalesce("closing", "end")).over(sweep).alias("end"),
             F.sum("step").over(sweep).alias("depth"),
         )
-        .where(F.col("depth") >= hashes)
+        .where(F.col("depth") > matching.hashes - matching.agreeing)
         .drop("depth")
     )
 
