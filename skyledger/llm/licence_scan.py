@@ -23,8 +23,8 @@ from skyledger.sources.workspace import materialize
 LEAST_DICE_PERCENT = 80
 MAX_TEMPLATE_CHARACTERS = 16_000_000
 
-# What lies between paragraphs (a line without a word), between lines and between sentences.
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s")
+# What ends a paragraph (a line without a word), a line, a sentence, and a sentence within a line.
+_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s", r"\n|[.!?]\s")
 
 
 def scan_licences(
