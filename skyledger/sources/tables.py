@@ -3,14 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import TABLES
-from skyledger.sources.files import StoragePath, as_pattern
-
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 512 << 10
+from skyledger.sources.files import as_pattern
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,25 +27,11 @@ def read_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One Parquet file or folder as a batch."""
-    return _spread(spark.read.schema(schema).options(**(options or {})).parquet(path), path)
+    return spark.read.schema(schema).options(**(options or {})).parquet(path)
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One Parquet file or folder as a stream."""
-    reader = spark.readStream.schema(schema).options(**(options or {}))
-    return _spread(reader.parquet(as_pattern(path)), path)
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a lone file that is too small to be split, yet would keep a few cores parsing.
-
-    Folders and large files are left as they are, so a table of any real size is never shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = StoragePath(spark, path).file_size() or 0
-    if _WORTH_SPREADING_BYTES <= size <= _SMALLEST_SPLIT_BYTES * (cores // 2):
-        return rows.repartition(cores, F.col("_metadata.row_index"))
-    return rows
+    return spark.readStream.schema(schema).options(**(options or {})).parquet(as_pattern(path))
