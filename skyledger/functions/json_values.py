@@ -31,7 +31,8 @@ from skyledger.functions.text import json_escape
 
 _MEMBERS = "map<string,string>"
 _ANY_LENGTH = str(2**31 - 1)
-_STRICT = {"allowSingleQuotes": "false", "maxNumLen": _ANY_LENGTH, "maxStringLen": _ANY_LENGTH}
+_LENIENT = {"maxNumLen": _ANY_LENGTH, "maxStringLen": _ANY_LENGTH}
+_STRICT = {**_LENIENT, "allowSingleQuotes": "false"}
 _STUMBLED = "_stumbled"
 _TAG = " "
 _EMPTY_TOKENS = ("false", "0", "-0", "0.0", "-0.0", _TAG, "[]", "{}")
@@ -47,8 +48,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def parse_typed(text: Column, schema: StructType) -> Column:
     """The typed parse of the object that ``text`` begins with, for :func:`if_clean`."""
-    flagged = StructType([*schema, StructField(_STUMBLED, StringType())])
-    return F.from_json(text, flagged, {**_STRICT, "columnNameOfCorruptRecord": _STUMBLED})
+    return _parse_flagged(_without_odd_infinities(text), schema, _STRICT)
+
+
+def parse_leniently(text: Column, schema: StructType) -> Column:
+    """The typed parse by Spark's own lax rules, for :func:`if_well_formed`."""
+    return _parse_flagged(text, schema, _LENIENT)
+
+
+def if_well_formed(parsed: Column, text: Column) -> Column:
+    """The leniently parsed fields as a struct, or null if the object has a syntax error."""
+    is_readable = parsed[_STUMBLED].isNull() | F.from_json(text, _MEMBERS, _LENIENT).isNotNull()
+    return F.when(is_readable, parsed.dropFields(_STUMBLED))
 
 
 def if_clean(parsed: Column, schema: StructType) -> Column:
@@ -83,7 +94,8 @@ def sole_object(text: Column) -> Column:
 
 def is_sole_value(text: Column) -> Column:
     """Whether ``text`` is one JSON value of any type and nothing more."""
-    items = F.from_json(_sealed(text, _seal(text)), "array<string>", _STRICT)
+    sealed = _sealed(_without_odd_infinities(text), _seal(text))
+    items = F.from_json(sealed, "array<string>", _STRICT)
     return F.slice(items, 3, 2).eqNullSafe(F.array(F.format_string('{"seal":%s}', _seal(text))))
 
 
@@ -151,6 +163,20 @@ def as_type(token: Column, kind: DataType) -> Column:
     return other.try_cast(kind.simpleString())
 
 
+def _parse_flagged(text: Column, schema: StructType, options: dict[str, str]) -> Column:
+    flagged = StructType([*schema, StructField(_STUMBLED, StringType())])
+    return F.from_json(text, flagged, {**options, "columnNameOfCorruptRecord": _STUMBLED})
+
+
+def _without_odd_infinities(text: Column) -> Column:
+    """Spark's parser also takes ``INF``, ``+INF``, ``-INF`` and ``+Infinity`` for numbers.
+
+    Writing one of their letters by its code changes no string, and is an error anywhere else.
+    """
+    respelled = _replaced(text, "INF", "I" + json_escape("N") + "F")
+    return _replaced(respelled, "+Inf", "+" + json_escape("I") + "nf")
+
+
 def _if_certain(value: Column, schema: StructType) -> Column:
     fields = [value[name].alias(name) for name in schema.names]
     return F.when(_is_certain(value, schema), F.struct(*fields))
@@ -186,7 +212,7 @@ def _is_sealed(items: Column, seal: Column) -> Column:
 
 def _tagged(text: Column) -> Column:
     # A quote written by its code must get a space too, or removing the spaces would eat a real one.
-    coded_quote = json_escape('"')
+    text, coded_quote = _without_odd_infinities(text), json_escape('"')
     respelled = _replaced(_replaced(text, "\\" * 2, json_escape("\\")), coded_quote, '\\"')
     return _replaced(F.when(text.contains(coded_quote), respelled).otherwise(text), '"', '"' + _TAG)
 

@@ -43,6 +43,21 @@ def decode(
     return with_fields(messages, record, _parsed=parsed).select(*keep, *fields)
 
 
+def decode_leniently(
+    messages: DataFrame, fields: Sequence[str] = LOCATED_RECORD.names, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`decode`, but saving what Spark's own JSON reader can of a sloppy message.
+
+    Invalid bytes become U+FFFD, and single quotes are allowed. NaN and the infinities may be in
+    quotes or spelled ``+INF`` and ``-INF``. A mistyped number does not undo an earlier duplicate.
+    """
+    schema = StructType([LOCATED_RECORD[name] for name in fields])
+    text = F.make_valid_utf8(F.col("msg_value").cast("string"))
+    record = json_values.if_well_formed(F.col("_parsed"), text)
+    decoded = with_fields(messages, record, _parsed=json_values.parse_leniently(text, schema))
+    return decoded.select(*keep, *fields)
+
+
 def decode_observations(messages: DataFrame) -> DataFrame:
     """Messages under the column names of the ``observations`` table."""
     return decode(messages).withColumnRenamed("timestamp", "ingest_ts")

@@ -1,3 +1,3 @@
--- uses: decode_messages
+-- uses: strict_records
 SELECT * REPLACE (nullif(regexp_replace(raw_time, '^[\x00- ]+|[\x00- ]+$', '', 'g'), '') AS raw_time)
-FROM decode_messages
+FROM strict_records

@@ -1,9 +1,13 @@
--- uses: message_members
+-- uses: message_members, strict_records
+-- DuckDB reads neither single quotes nor invalid UTF-8, and only the last of duplicate keys is seen
+-- here. Messages that are sloppy in those ways are tested case by case.
+WITH special AS (
+    SELECT topic, msg_partition, msg_offset,
+           [try_cast(regexp_extract(members[name], '^"(NaN|[-+]?Infinity|[-+]INF)"$', 1) AS DOUBLE)
+            FOR name IN ['timestamp', 'temperature']] AS quoted
+    FROM message_members
+)
 SELECT topic, msg_partition, msg_offset, appended_at,
-       try_cast(members['timestamp'] AS DOUBLE) AS timestamp,
-       try_cast(members['temperature'] AS DOUBLE) AS temperature,
-       try_cast(regexp_extract(members['weathercode'], '^-?[0-9]+$') AS INT) AS weathercode,
-       try_cast(regexp_extract(members['is_day'], '^-?[0-9]+$') AS INT) AS is_day,
-       json_extract_string(members['raw_time'], '$') AS raw_time,
-       try_cast(regexp_extract(members['location_id'], '^-?[0-9]+$') AS BIGINT) AS location_id
-FROM message_members
+       coalesce(timestamp, quoted[1]) AS timestamp, coalesce(temperature, quoted[2]) AS temperature,
+       weathercode, is_day, raw_time, location_id
+FROM strict_records JOIN special USING (topic, msg_partition, msg_offset)

@@ -6,6 +6,7 @@ import random
 _SPELLINGS = [
     *["0", "-0", "3", "3.0", "-1.5", "1e2", "2147483647", "2147483648", "9223372036854775808"],
     *["NaN", "-Infinity", "true", "false", "null", '""', '" "', '"3"', '"NaN"', '"null"', '"{}"'],
+    *["+INF", "Infinity", '"+INF -INF +Infinity"'],
     *["[]", "{ }", '[1, "a\\" b"]', '{"b": " é", "a": [null]}', '"a\\\\"', '"\\u0022 x\\\\u0022 "'],
 ]
 

@@ -3,10 +3,12 @@
 import json
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.operators.messages import decode, encode, inspect
+from skyledger.operators.messages import decode, decode_leniently, encode, inspect
+from skyledger.plans.archiving import decode_messages
 from skyledger.schemas import LOCATED_RECORD, RECORD
 from skyledger.sources.tables import read_table
 from tests import json_model
@@ -133,3 +135,32 @@ def test_filters_add_no_parsing_and_there_is_no_shuffle_or_python(spark, odd_dat
     assert plan.count("from_json(StructField") == 1
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<msg_value:binary>" in plan
+
+
+def test_a_large_lone_file_is_decoded_without_a_shuffle(spark, sample_data):
+    assert (sample_data / "sf0.1" / "messages.parquet").stat().st_size > 512 << 10
+    assert "Exchange" not in physical_plan(decode_messages(spark, f"{sample_data}/sf0.1"))
+
+
+@pytest.mark.parametrize("token", ["+INF", "-INF", "INF", "+Infinity"])
+def test_an_odd_infinity_spoils_a_message_unless_it_is_in_a_string(spark, token):
+    layouts = ['"temperature":%s', '"other":[%s]', '"raw_time":"a %s"', '"raw_time":"\\%s"']
+    messages = messages_of(spark, [f'{{"is_day":1,{layout % token}}}' for layout in layouts])
+    found = decode(messages, ["is_day", "raw_time", "temperature"], ["msg_offset"]).drop("temperature")
+    assert_rows(found, [(0, None, None), (1, None, None), (2, 1, f"a {token}"), (3, None, None)])
+
+
+def test_lenient_decoding_saves_sloppy_messages_but_not_broken_ones(spark):
+    infinity, replaced = float("inf"), "\N{REPLACEMENT CHARACTER}"
+    cases = dict(DECODED) | {
+        '{"temperature":NaN,"timestamp":"NaN"}': (NAN, NAN, None, None, None),
+        '{"timestamp":+INF,"temperature":"-INF"}': (infinity, -infinity, None, None, None),
+        '{"timestamp":"+Infinity","temperature":+Infinity}': (infinity, infinity, None, None, None),
+        '{"is_day":0,"is_day":1,"weathercode":1,"weathercode":"x"}': (None, None, 1, 1, None),
+        '{"is_day":0,"is_day":null,"timestamp":{"a":[1]},"weathercode":2}': (None, None, 2, None, None),
+        b'{"is_day":0,"raw_time":"\xff"}': (None, None, None, 0, replaced),
+        "{'is_day':0}": (None, None, None, 0, None),
+        "{'is_day':'x','raw_time':'t'}": (None, None, None, None, "t"),
+    }
+    decoded = decode_leniently(messages_of(spark, cases), RECORD.names, ["msg_offset"])
+    assert_rows(decoded, [(offset, *row) for offset, row in enumerate(cases.values())])

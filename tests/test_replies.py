@@ -42,6 +42,16 @@ OUTCOMES = [
         for other in ['"0"', '"{}"', '" "', "true", "[0]", "NaN"]
     ],
     (200, good_body().replace("is_day", "daylight"), "missing_field"),
+    *[
+        (200, body.replace("TOKEN", token), outcome)
+        for token in ["+INF", "-INF", "INF", "+Infinity"]
+        for body, outcome in [
+            (good_body().replace("12.3", "TOKEN"), "invalid_json"),
+            (good_body().replace("25.0", "TOKEN"), "invalid_json"),
+            ("TOKEN", "invalid_json"),
+            (good_body(time="TOKEN"), "ok"),
+        ]
+    ],
 ]
 
 
