@@ -9,127 +9,138 @@ errors plus the squared offsets. With the levels eliminated, each cell is a line
 where ``excess`` is the same sum over temperatures. Conjugate gradients solve it without forming
 the matrix, which would pair all locations of a cell. Each diagonal entry exceeds the rest of its
 row by one, so no offset is ever wrong by more than the largest residual.
+
+A cell's locations are dealt into *blocks* of bounded size. In each step every block solves its own
+part of the system in a task, as if the others stood still, and the cell then moves along these
+guesses together. The fewer blocks a cell has, the fewer steps it needs.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import cached
 from skyledger.operators.locations import cells
+from skyledger.operators.skew import spread_work
 from skyledger.sources.workspace import materialize
 
 TOLERANCE_DEGREES = 0.005
 READINGS_FOR_ONE_TASK = 2_000_000
 
 _MAX_STEPS = 1_000
-_RESULT = "location_id long, readings long, offset_degrees double"
+_BLOCK = ["cell", "block"]
+_MOMENT = ["cell", "minute"]
 
 
 def estimate_offsets(
     readings: DataFrame, locations: DataFrame, readings_for_one_task: int = READINGS_FOR_ONE_TASK
 ) -> DataFrame:
-    """``offset_degrees`` for each location that ever reported together with another of its cell.
-
-    Cells are counted first. A small one is solved inside one task. For the others every step of
-    the solver is a Spark job, so a cell may be of any size.
-    """
+    """``offset_degrees`` for each location that ever reported together with another of its cell."""
     cell = (F.col("cell_lat") * 1000 + F.col("cell_lon")).alias("cell")
     located = readings.join(cells(locations), "location_id")
     located = materialize(located.select(cell, "location_id", "minute", "temperature"))
 
-    # The globe has 65,341 cells, which bounds this list and every per-cell table below.
-    sizes = located.groupBy("cell").count().where(F.col("count") > readings_for_one_task)
-    large = [row.cell for row in sizes.collect()]
-    is_large = F.col("cell").isin(large)
-    offsets = located.where(~is_large).groupBy("cell").applyInArrow(_solve_in_task, _RESULT)
-    if large:
-        offsets = offsets.unionByName(_solve_across_tasks(located.where(is_large)))
-    return offsets
-
-
-def _solve_in_task(cell: pa.Table) -> pa.Table:
-    _, moment, crowd = np.unique(cell["minute"].to_numpy(), return_inverse=True, return_counts=True)
-    shared = crowd[moment] > 1
-    moment, temperatures = moment[shared], cell["temperature"].to_numpy()[shared]
-    ids, place, counts = np.unique(
-        cell["location_id"].to_numpy()[shared], return_inverse=True, return_counts=True
+    with cached(spread_work(_shared_readings(located, readings_for_one_task), *_BLOCK)) as shared:
+        totals = F.count("*").alias("readings"), F.sum("excess").alias("residual")
+        state = materialize(shared.groupBy(*_BLOCK, "location_id").agg(*totals))
+        state = state.withColumns(dict.fromkeys(["offset_degrees", "direction", "image"], F.lit(0.0)))
+        for _ in range(_MAX_STEPS):
+            if state.where(F.abs("residual") > TOLERANCE_DEGREES).isEmpty():
+                return state.select("location_id", "readings", "offset_degrees")
+            state = _advance(_with_pull(_with_guesses(state, shared), shared))
+    raise RuntimeError(f"the offsets did not settle within {_MAX_STEPS} steps")
+
+
+def _shared_readings(located: DataFrame, readings_for_one_task: int) -> DataFrame:
+    """The readings that have company, with its size as ``crowd``, their ``excess`` and ``block``."""
+    crowds = located.groupBy(_MOMENT).agg(
+        F.count("*").alias("crowd"), F.avg("temperature").alias("level")
+    )
+    # The globe has 65,341 cells, which bounds every per-cell table here.
+    blocks = located.groupBy("cell").agg(F.ceil(F.count("*") / readings_for_one_task).alias("blocks"))
+    return (
+        located.join(crowds.where("crowd > 1"), _MOMENT)
+        .join(F.broadcast(blocks), "cell")
+        .withColumn("block", F.pmod(F.xxhash64("location_id"), "blocks"))
+        .withColumn("excess", F.col("temperature") - F.col("level"))
+        .drop("temperature", "level")
     )
 
-    def excess(values: np.ndarray) -> np.ndarray:
-        means = np.bincount(moment, values, len(crowd)) / crowd
-        return np.bincount(place, values - means[moment])
 
-    diagonal = 1 + np.bincount(place, 1 - 1 / crowd[moment])
-    offsets, residual = np.zeros(len(ids)), excess(temperatures)
-    direction = residual / diagonal
-    while np.abs(residual).max(initial=0) > TOLERANCE_DEGREES:
-        image = direction + excess(direction[place])
+def _with_guesses(state: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add each block's own ``guess`` at the residual's cause, and its ``effect`` within the block."""
+    reports = shared.select(*_BLOCK, "location_id", "minute", "crowd")
+    paired = state.groupBy(_BLOCK).cogroup(reports.groupBy(_BLOCK))
+    schema = f"{state.schema.toNullable().toDDL()}, guess double, effect double"
+    return materialize(paired.applyInArrow(_guess_in_block, schema))
+
+
+def _guess_in_block(state: pa.Table, reports: pa.Table) -> pa.Table:
+    state = state.sort_by("location_id")
+    place = state["location_id"].to_numpy().searchsorted(reports["location_id"].to_numpy())
+    _, moment = np.unique(reports["minute"].to_numpy(), return_inverse=True)
+    share = 1 / reports["crowd"].to_numpy()
+
+    def effect(offsets: np.ndarray) -> np.ndarray:
+        levels = np.bincount(moment, offsets[place] * share)
+        return offsets + np.bincount(place, offsets[place] - levels[moment])
+
+    guess = _solve(effect, 1 + np.bincount(place, 1 - share), state["residual"].to_numpy())
+    return state.append_column("guess", [guess]).append_column("effect", [effect(guess)])
+
+
+def _solve(
+    effect: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, residual: np.ndarray
+) -> np.ndarray:
+    solution, direction = np.zeros(len(residual)), residual / diagonal
+    for _ in range(_MAX_STEPS):
+        if np.abs(residual).max() < TOLERANCE_DEGREES / 1_000:
+            break
+        image = effect(direction)
         curvature = direction @ image
         step = residual @ direction / curvature
-        offsets, residual = offsets + step * direction, residual - step * image
+        solution, residual = solution + step * direction, residual - step * image
         direction = residual / diagonal - (residual / diagonal) @ image / curvature * direction
-    return pa.table({"location_id": ids, "readings": counts, "offset_degrees": offsets})
+    return solution
 
 
-def _solve_across_tasks(located: DataFrame) -> DataFrame:
-    """The same iteration on a table with a row per location, and step lengths per cell."""
-    moment = ["cell", "minute"]
-    crowds = located.groupBy(moment).agg(
-        F.count("*").alias("crowd"), F.avg("temperature").alias("level")
-    )
-    state = materialize(
-        located.join(crowds.where("crowd > 1"), moment)
-        .groupBy("cell", "location_id")
-        .agg(
-            F.count("*").alias("readings"),
-            (1 + F.sum(1 - 1 / F.col("crowd"))).alias("diagonal"),
-            F.sum(F.col("temperature") - F.col("level")).alias("residual"),
-        )
-    )
-    at_rest = dict.fromkeys(["offset_degrees", "direction", "image"], F.lit(0.0))
-    state = _advance(state.withColumns(at_rest))
-    for _ in range(_MAX_STEPS):
-        if state.where(F.abs("residual") > TOLERANCE_DEGREES).isEmpty():
-            return state.select("location_id", "readings", "offset_degrees")
-        state = _advance(materialize(_with_image(state, located)))
-    raise RuntimeError(f"the offsets did not settle within {_MAX_STEPS} steps")
+def _with_pull(state: DataFrame, shared: DataFrame) -> DataFrame:
+    """Complete ``effect`` by how the guesses of a cell's other blocks move its levels."""
+    coupled = shared.where("blocks > 1").select(*_BLOCK, "location_id", "minute", "crowd")
+    guessed = coupled.join(state.select("location_id", "guess"), "location_id")
+    parts = guessed.groupBy(*_MOMENT, "block").agg(F.sum(F.col("guess") / F.col("crowd")).alias("own"))
+    levels = parts.join(parts.groupBy(_MOMENT).agg(F.sum("own").alias("level")), _MOMENT)
+    pulls = coupled.join(levels, [*_MOMENT, "block"]).groupBy("location_id")
+    pulls = pulls.agg(F.sum(F.col("level") - F.col("own")).alias("pull"))
+    pulled = state.join(pulls, "location_id", "left")
+    return materialize(pulled.withColumn("effect", F.col("effect") - F.zeroifnull("pull")).drop("pull"))
 
 
 def _advance(state: DataFrame) -> DataFrame:
-    """Go along ``direction`` to each cell's least error, and turn to the next direction.
+    """Turn the guesses into a direction conjugate to the last, and go to its least error.
 
     A cell's offsets add up to zero. Keeping every direction so saves about half of the steps.
     """
-    residual, direction = F.col("residual"), F.col("direction")
-    image, diagonal = F.col("image"), F.col("diagonal")
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     curvature = F.nullif(F.sum(direction * image), F.lit(0.0))
-    step = F.zeroifnull(F.sum(residual * direction) / curvature)
-    overlap = F.sum(residual * image / diagonal) - step * F.sum(image * image / diagonal)
-    lengths = state.groupBy("cell").agg(
-        step.alias("step"),
-        F.zeroifnull(overlap / curvature).alias("turn"),
-        (F.avg(residual / diagonal) - step * F.avg(image / diagonal)).alias("drift"),
+    turns = state.groupBy("cell").agg(
+        F.zeroifnull(F.sum(F.col("guess") * image) / curvature).alias("turn"),
+        F.avg("guess").alias("drift"),
+    )
+    turned = state.join(F.broadcast(turns), "cell").withColumns(
+        {
+            "direction": F.col("guess") - F.col("drift") - F.col("turn") * direction,
+            "image": F.col("effect") - F.col("drift") - F.col("turn") * image,
+        }
     )
-    remaining = residual - F.col("step") * image
-    advanced = {
-        "offset_degrees": F.col("offset_degrees") + F.col("step") * direction,
-        "residual": remaining,
-        "direction": remaining / diagonal - F.col("drift") - F.col("turn") * direction,
-    }
-    moved = state.join(F.broadcast(lengths), "cell").withColumns(advanced)
-    return moved.drop("image", "step", "turn", "drift")
-
-
-def _with_image(state: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``image``: the system's matrix applied to ``direction``."""
-    moment = ["cell", "minute"]
-    levels = (
-        reports.join(state.select("location_id", "direction"), "location_id")
-        .groupBy(moment)
-        .agg(F.count("*").alias("crowd"), F.avg("direction").alias("level"))
-        .where("crowd > 1")
+    step = F.zeroifnull(F.sum(residual * direction) / curvature).alias("step")
+    moved = turned.join(F.broadcast(turned.groupBy("cell").agg(step)), "cell").withColumns(
+        {
+            "offset_degrees": F.col("offset_degrees") + F.col("step") * direction,
+            "residual": residual - F.col("step") * image,
+        }
     )
-    met = reports.join(levels, moment).groupBy("location_id").agg(F.sum("level").alias("met"))
-    image = (1 + F.col("readings")) * F.col("direction") - F.col("met")
-    return state.join(met, "location_id").withColumn("image", image).drop("met")
+    return moved.drop("guess", "effect", "turn", "drift", "step")
