@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.frames import cached
 from skyledger.operators.messages import decode_observations
 from skyledger.operators.readings import READING_KEY, temperature_readings, with_date
-from skyledger.sources.stored_tables import KeyedTable, PartitionedTable
+from skyledger.sources.stored_tables import KeyedTable, PartitionedTable, dates_in
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.sinks import table_sink
 
@@ -32,7 +32,8 @@ def merge_readings(messages: DataFrame, table: KeyedTable, checkpoint: str) -> S
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_dated_readings(batch)) as new:
-            stored = table.read(matching=new.select(*READING_KEY), within=_on_dates_of(new))
+            dates = dates_in(new, "obs_date")
+            stored = table.read(matching=new.select(*READING_KEY), only=dates.__contains__)
             table.write(_changes(new, stored), batch_id)
 
     output = table_sink(decode_observations(messages), table, checkpoint, merge)
@@ -52,30 +53,40 @@ def load_daily_summary(observations: DataFrame, path: str) -> PartitionedTable:
     return table
 
 
-def refresh_daily_summary(table: PartitionedTable, messages: DataFrame) -> DataFrame:
-    """Fold messages into the summary, rewriting only the dates that they touch; return it."""
-    with cached(with_date(temperature_readings(decode_observations(messages)))) as new:
-        touched = table.read().where(_on_dates_of(new))
-        readings = (
-            touched.select("location_id", "obs_date", F.inline("basis"))
-            .unionByName(new)
-            .repartition("location_id", "obs_date")
-            .groupBy("obs_date", *READING_KEY)
-            .agg(F.max(F.struct("ingest_ts", "temperature")).alias("latest"))
-            .select("obs_date", *READING_KEY, "latest.*")
-        )
-        table.replace_partitions(_summarise(readings))
-    return table.read().drop("basis")
+def refresh_daily_summary(table: PartitionedTable, messages: DataFrame, checkpoint: str) -> StreamJob:
+    """Fold a stream of messages into the summary, rewriting only the dates that they change.
 
+    Folding in the same messages again changes nothing, so a repeated batch writes nothing.
+    """
 
-def _dated_readings(observations: DataFrame) -> DataFrame:
-    return with_date(temperature_readings(observations, "weathercode", "is_day"))
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        with cached(with_date(temperature_readings(batch))) as new:
+            stored = table.read(only=dates_in(new, "obs_date").__contains__)
+            with cached(_refreshed(stored, new)) as days:
+                if changed := dates_in(days.where("changed"), "obs_date"):
+                    is_changed = F.col("obs_date").cast("string").isin(changed)
+                    table.replace_partitions(days.where(is_changed))
+
+    output = decode_observations(messages).writeStream.foreachBatch(fold)
+    outputs = [output.option("checkpointLocation", checkpoint)]
+    return StreamJob(messages.sparkSession, outputs, lambda: table.read().drop("basis"))
+
+
+def _refreshed(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The summary of stored days and new readings, and whether any of the latter ``changed`` it."""
+    readings = (
+        stored.select("location_id", "obs_date", F.inline("basis"), F.lit(True).alias("is_stored"))
+        .unionByName(new.withColumn("is_stored", F.lit(False)))
+        .repartition("location_id", "obs_date")
+        .groupBy("obs_date", *READING_KEY)
+        .agg(F.max(F.struct("ingest_ts", "temperature", "is_stored")).alias("latest"))
+        .select("obs_date", *READING_KEY, "latest.*")
+    )
+    return _summarise(readings, F.bool_or(~F.col("is_stored")).alias("changed"))
 
 
-def _on_dates_of(readings: DataFrame) -> Column:
-    """A filter that prunes partitions. The dates are listed up front; the calendar bounds them."""
-    day = F.unix_date("obs_date")
-    return day.isin([number for (number,) in readings.select(day).distinct().collect()])
+def _dated_readings(observations: DataFrame) -> DataFrame:
+    return with_date(temperature_readings(observations, "weathercode", "is_day"))
 
 
 def _changes(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -88,11 +99,12 @@ def _changes(new: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(readings: DataFrame) -> DataFrame:
+def _summarise(readings: DataFrame, *others: Column) -> DataFrame:
     return readings.groupBy("location_id", "obs_date").agg(
         F.count("*").alias("readings"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
         F.avg("temperature").alias("mean_temperature"),
         F.collect_list(F.struct("minute", "ingest_ts", "temperature")).alias("basis"),
+        *others,
     )

@@ -1,15 +1,23 @@
 """Plans that keep tables of readings, in which a revision replaces what it revises."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import minute_text
-from skyledger.jobs import derived_tables
+from skyledger.jobs import derived_tables, history
+from skyledger.operators.messages import decode
 from skyledger.operators.readings import poll_histories, unusable_rows
+from skyledger.operators.replies import classify, is_accepted
 from skyledger.plans import inputs
+from skyledger.sources.csv_archive import committed_lines, parse_lines
 from skyledger.sources.tables import read_table
 from skyledger.sources.workspace import store, work_folder
 
+# The day from which retention is counted back, unless another is given.
+EXPIRE_AS_OF = "2025-07-15"
+
 
 def collapse_repeated_polls(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -34,6 +42,31 @@ def refresh_daily_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Summarise the archive by day, then fold in the topic's new, late and revised readings."""
-    path = f"{work_folder(spark, work_dir)}/table"
-    table = derived_tables.load_daily_summary(read_table(spark, data_dir, "observations"), path)
-    return derived_tables.refresh_daily_summary(table, inputs.weather_topic(spark, data_dir).read())
+    root, observations = work_folder(spark, work_dir), read_table(spark, data_dir, "observations")
+    table = derived_tables.load_daily_summary(observations, f"{root}/table")
+    messages = inputs.weather_topic(spark, data_dir).stream()
+    return derived_tables.refresh_daily_summary(table, messages, f"{root}/checkpoint").drain()
+
+
+def consolidate_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store one history of readings from the CSV folder, the archive, the topic and the log."""
+    folder = inputs.tables(spark, data_dir, "archive_files", "archive_commits")
+    sources = {
+        "csv": parse_lines(committed_lines(*folder)),
+        "archive": read_table(spark, data_dir, "observations"),
+        "topic": decode(inputs.weather_topic(spark, data_dir).read()),
+        "log": classify(read_table(spark, data_dir, "responses")).where(is_accepted()),
+    }
+    return store(history.consolidate(sources), f"{work_folder(spark, work_dir)}/history")
+
+
+def expire_old_observations(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: str = EXPIRE_AS_OF
+) -> DataFrame:
+    """In a stored copy of the archive, fold rows older than thirty days into daily summaries."""
+    observations = read_table(spark, data_dir, "observations")
+    archive = history.TieredArchive(observations, work_folder(spark, work_dir))
+    archive.expire(date.fromisoformat(as_of))
+    return archive.describe()

@@ -1,12 +1,13 @@
 """Small bookkeeping on whatever file system Spark is set up for. Data never passes through here."""
 
 import uuid
+from collections.abc import Container
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class StoragePath:
-    """A path on HDFS, an object store or a local disk. Nothing here deletes or overwrites."""
+    """A path on HDFS, an object store or a local disk. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -23,17 +24,24 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes, or None if this is not a file."""
-        if not self._fs.isFile(self._path):
-            return None
-        return self._fs.getFileStatus(self._path).getLen()
+    def total_size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def is_on_local_disk(self) -> bool:
+        return self._qualified().startswith("file:")
 
     def names(self) -> list[str]:
         """What the folder holds; empty if there is no such folder."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        jvm, statuses = self._spark._jvm, self._fs.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        if not paths:
+            return []
+        # Fetched as one text, "{a,b}", since asking for thousands of names singly takes seconds.
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
     def last_number(self) -> int:
         """The greatest number that names an entry of this folder, such as 7 or 9.compact; or -1."""
@@ -71,6 +79,9 @@ class StoragePath:
         draft._move_to(target)
         return True
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._fs.setTimes(self._path, epoch_millis, -1)
+
     def _move_to(self, target: "StoragePath") -> None:
         if target.exists():
             raise FileExistsError(f"{target} was written by another job in the meantime")
@@ -81,6 +92,20 @@ class StoragePath:
         return self._fs.makeQualified(self._path).toString()
 
 
+class OwnFolder(StoragePath):
+    """A folder under a new random name. Only in such a folder is anything ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def delete(self, unwanted: Container[str]) -> None:
+        """Delete those of the folder's entries whose name is unwanted."""
+        for name in self.names():
+            if name in unwanted:
+                self._fs.delete((self / name)._path, True)
+
+
 def as_pattern(path: str) -> str:
     """A pattern that matches just this path.
 

@@ -8,12 +8,26 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.plans.derived import collapse_repeated_polls, refresh_daily_summary
+from skyledger.jobs.history import TieredArchive
+from skyledger.plans.derived import (
+    collapse_repeated_polls,
+    expire_old_observations,
+    refresh_daily_summary,
+)
+from skyledger.plans.sql import statement
 from skyledger.sources.files import StoragePath
-from skyledger.sources.stored_tables import KeyedTable, read_stored_table
+from skyledger.sources.stored_tables import KeyedTable, PartitionedTable, read_stored_table
 from skyledger.sources.tables import read_table
 from skyledger.sources.workspace import materialize, shared_root, store_once
-from tests.support import add_rows, assert_rows, message, observation, wall
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    message,
+    observation,
+    wall,
+)
 
 PAIR = "key int, value int"
 
@@ -85,6 +99,45 @@ def test_a_refresh_rewrites_only_the_dates_that_messages_touch(spark, tmp_path):
         assert "obs_date=2025-06-01" in kept
     assert_rows(read_stored_table(spark, f"{tmp_path}/work/table").drop("basis"), summary.collect())
 
+    written = set(tmp_path.glob("work/table/*/*"))
+    add_rows(tmp_path, "messages", [message(1, revision), message(2, revision | {"timestamp": 1})])
+    refresh_daily_summary(*arguments)
+    assert set(tmp_path.glob("work/table/*/*")) == written
+
+
+def test_a_table_needs_only_its_newest_manifest(spark, tmp_path):
+    def table():
+        return KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIR), ("key",))
+
+    for key in range(3):
+        table().write(spark.createDataFrame([(key, key)], PAIR))
+    for version in "01":
+        (tmp_path / "_commits" / version).unlink()
+    assert table().exists()
+    table().write(spark.createDataFrame([(3, 3)], PAIR))
+    assert_rows(read_stored_table(spark, str(tmp_path)), [(key, key) for key in range(4)])
+
+
+def test_expiry_frees_old_dates_and_leaves_the_rest_as_it_is(spark, tmp_path):
+    rows = [observation(1, 5.0, days=13), observation(1, 7.0, days=14), {}]
+    archive = TieredArchive(frame(spark, "observations", rows), str(tmp_path))
+    before = set(tmp_path.rglob("*.parquet"))
+    for _ in range(2):
+        archive.expire(date(2025, 7, 15))
+        assert [path.parent.name for path in before if not path.exists()] == ["obs_date=2025-06-14"]
+        assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    expected = [("summary", 5.0), ("raw", 7.0), ("raw", None)]
+    assert_rows(archive.describe().select("tier", "mean_temperature"), expected)
+
+
+def test_an_interrupted_expiry_is_made_good_by_the_next_run(spark, odd_data, tmp_path):
+    arguments = spark, str(odd_data), str(tmp_path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(PartitionedTable, "drop_partitions", None)
+        expire_old_observations(*arguments)
+    expected = statement("expire_old_observations")
+    assert_matches_sql(expire_old_observations(*arguments), odd_data, expected)
+
 
 def test_collapsing_polls_accounts_for_every_row(spark, odd_data, tmp_path):
     used = collapse_repeated_polls(spark, str(odd_data), str(tmp_path)).agg(F.sum("records"))
