@@ -14,7 +14,8 @@ from skyledger.operators.frames import cached
 from skyledger.operators.locations import CELL, cells
 from skyledger.operators.messages import decode
 from skyledger.operators.readings import identified, timed
-from skyledger.sources.stored_tables import KeyedTable
+from skyledger.sources.stored_tables import KeyedTable, dates_in
+from skyledger.sources.workspace import materialize
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.sinks import table_sink
 
@@ -71,10 +72,11 @@ def sliding_cells(messages: DataFrame, locations: DataFrame, work_dir: str) -> S
 
     The location list may be too large to broadcast, and one location may flood the topic. So a
     batch is summed up per location before the join, and its sums are added to the stored ones.
+    Those are kept by date, and a batch reads only the dates that it adds to.
     """
     decoded = decode(messages, ("location_id", "raw_time", "temperature"))
     records = identified(decoded.where(is_plausible(F.col("temperature"))))
-    key, cell_of = (*CELL, "window_start"), cells(locations)
+    key, cell_of = (*CELL, "window_start"), materialize(cells(locations))
     sums = [F.sum("records").alias("records"), F.sum("total").alias("total")]
     figures = [*sums, F.min("lowest").alias("lowest")]
 
@@ -87,16 +89,18 @@ def sliding_cells(messages: DataFrame, locations: DataFrame, work_dir: str) -> S
             .agg(*figures)
             .join(cell_of, "location_id")
             .withColumn("window_start", F.window("step.start", _WINDOW_LENGTH, _WINDOW_STEP).start)
-            .groupBy(*key)
+            .groupBy(*key, utc_date(F.col("window_start")).alias("window_date"))
             .agg(*figures)
         )
 
-    table = KeyedTable(messages.sparkSession, f"{work_dir}/table", per_window(records).schema, key)
+    schema = per_window(records).schema
+    table = KeyedTable(messages.sparkSession, f"{work_dir}/table", schema, key, "window_date")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(per_window(batch)) as new:
-            both = new.unionByName(table.read(matching=new.select(*key)))
-            table.write(both.groupBy(*key).agg(*figures), batch_id)
+            dates = dates_in(new, "window_date")
+            both = new.unionByName(table.read(matching=new.select(*key), only=dates.__contains__))
+            table.write(both.groupBy(*key, "window_date").agg(*figures), batch_id)
 
     def read() -> DataFrame:
         mean = (F.col("total") / F.col("records")).alias("mean_temperature")

@@ -125,3 +125,30 @@ def test_late_readings_split_and_join_frost_alerts(spark, tmp_path):
     assert_rows(run({3: 2.0, 6: 8.0}), [(one, three, 2, 0.0), (five, six, 1, -4.0)])
     assert_rows(run({7: 9.0}), [(one, three, 2, 0.0), (five, six, 1, -4.0)])
     assert_rows(run({3: 1.0}), [(one, six, 4, -4.0)])
+
+
+@pytest.mark.parametrize("name", ["stream_frost_alerts", "stream_sliding_cells", "upsert_readings"])
+def test_a_new_message_does_not_open_the_files_of_earlier_dates(spark, tmp_path, name):
+    def publish(days):
+        records = [
+            {"location_id": key, "timestamp": 1, "raw_time": wall(days=day, hours=12), "temperature": t}
+            for day in days
+            for key, t in [(1, -1.0), (2, 5.0 if day % 2 else -1.0)]
+        ]
+        add_rows(tmp_path, "messages", [message(99 * days[0] + n, r) for n, r in enumerate(records)])
+
+    add_rows(tmp_path, "locations", [dict(location_id=1, latitude="0", longitude="0")])
+    add_rows(tmp_path, "observations", [])
+    plan, arguments = catalogue()[name], (spark, str(tmp_path), f"{tmp_path}/work")
+    publish(range(20))
+    plan(*arguments)
+    # The old files are deliberately corrupted for the test, so that reading one fails.
+    old = {path: path.read_bytes() for path in tmp_path.glob("work/**/*=2025-06-*/*.parquet")}
+    assert len(old) >= 20
+    for path in old:
+        path.write_text("unreadable")
+    publish([21])
+    plan(*arguments)
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert_matches_sql(plan(*arguments), tmp_path, statement(name))
