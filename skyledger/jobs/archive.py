@@ -2,19 +2,23 @@
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.jobs.ingest import ingest_replies
-from skyledger.operators.messages import decode
-from skyledger.schemas import LOCATED_RECORD, RECORD
-from skyledger.sources.csv_archive import read_archive
-from skyledger.sources.topics import DEFAULT_TOPIC, open_topic
-from skyledger.streaming.runner import DEFAULT_INTERVAL, run_streams
+from skyledger.operators.messages import POSITION, decode, decode_leniently
+from skyledger.operators.skew import lookup
+from skyledger.schemas import LOCATED_RECORD, MESSAGES, RECORD
+from skyledger.sources.csv_archive import last_batch_id, list_commits, read_archive
+from skyledger.sources.topics import DEFAULT_TOPIC, Topic, open_topic
+from skyledger.streaming.runner import DEFAULT_INTERVAL, is_idle, run_streams, running
 from skyledger.streaming.sinks import console_sink, csv_sink
 
 
@@ -22,8 +26,9 @@ from skyledger.streaming.sinks import console_sink, csv_sink
 class ArchiveSettings:
     """What to archive, where to, and for how long.
 
-    A run writes a batch every ``interval`` for ``time_limit`` seconds, or for good if that is
-    None. With ``drain`` it does not pause between batches, and ends early once it has caught up.
+    A run writes a bounded batch every ``interval`` for ``time_limit`` seconds, or for good if that
+    is None. With ``drain`` it ends early once it has caught up. It saves what it can of a sloppy
+    message, unless it is ``strict``. The location and the place in the topic are optional columns.
     """
 
     broker: str
@@ -34,7 +39,9 @@ class ArchiveSettings:
     time_limit: float | None = 60.0
     drain: bool = False
     console: bool = True
+    strict: bool = False
     with_location: bool = False
+    with_position: bool = False
     source_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -51,7 +58,11 @@ class ArchiveSettings:
 
     @property
     def schema(self) -> StructType:
-        return LOCATED_RECORD if self.with_location else RECORD
+        record = LOCATED_RECORD if self.with_location else RECORD
+        return StructType([*record, *(MESSAGES[name] for name in POSITION if self.with_position)])
+
+    def open_topic(self, spark: SparkSession) -> Topic:
+        return open_topic(spark, self.broker, self.topic, self.source_options)
 
 
 def run_archive(spark: SparkSession, settings: ArchiveSettings) -> bool:
@@ -60,36 +71,84 @@ def run_archive(spark: SparkSession, settings: ArchiveSettings) -> bool:
     The first run starts at the earliest offset and later ones at the checkpoint, so each message
     becomes exactly one line. No stream is left running, whether the job returns or raises.
     """
-    topic = open_topic(spark, settings.broker, settings.topic, settings.source_options)
-    records = decode(topic.stream(), settings.schema.names)
-    archive = csv_sink(records, settings.output_path, settings.checkpoint_path)
-    outputs = [archive.trigger(processingTime=settings.interval)]
-    if settings.console:
-        outputs.append(console_sink(records))
-    if settings.drain:
-        outputs = [output.trigger(availableNow=True) for output in outputs]
-    return run_streams(spark, outputs, settings.time_limit)[0]
+    topic = settings.open_topic(spark)
 
+    def is_drained(query: StreamingQuery) -> bool:
+        progress = query.lastProgress
+        return is_idle(query) or (progress is not None and topic.is_exhausted_by(progress))
 
-def catch_up(spark: SparkSession, settings: ArchiveSettings) -> DataFrame:
-    """Repeat time-limited runs until the topic is drained, and return the archive."""
-    drained = False
+    outputs = _outputs(topic, settings)
+    done = run_streams(spark, outputs, settings.time_limit, lambda q: settings.drain and is_drained(q))
+    return done[0]
+
+
+@contextmanager
+def archiving(spark: SparkSession, settings: ArchiveSettings) -> Iterator[Callable[[], None]]:
+    """Keep the job running beside a block of other work, and stop it once it has caught up.
+
+    The block gets a function that waits until all that has been published is archived.
+    """
+    with running(spark, _outputs(settings.open_topic(spark), settings)) as queries:
+
+        def wait_until_caught_up() -> None:
+            for query in queries:
+                query.processAllAvailable()
+
+        yield wait_until_caught_up
+        wait_until_caught_up()
+
+
+def run_until_drained(spark: SparkSession, settings: ArchiveSettings) -> list[int]:
+    """Repeat time-limited runs until the topic is drained; return the last batch id after each."""
+    drained, last_batches = False, []
     while not drained:
         drained = run_archive(spark, replace(settings, drain=True))
+        last_batches.append(last_batch_id(spark, settings.output_path))
+    return last_batches
+
+
+def catch_up(spark: SparkSession, settings: ArchiveSettings) -> DataFrame:
+    """Drain the topic, and return the archive."""
+    run_until_drained(spark, settings)
     return read_archive(spark, settings.output_path, settings.schema)
 
 
+def trace(spark: SparkSession, settings: ArchiveSettings, last_batches: Sequence[int]) -> DataFrame:
+    """The archive with the ``run_number`` and ``batch_number``, both from 1, that wrote each row.
+
+    ``last_batches`` holds the archive's last batch id after each run.
+    """
+    batch = F.col("batch_id")
+    earlier_runs = F.size(F.filter(F.lit(list(last_batches)), lambda last: last < batch))
+    writers = list_commits(spark, settings.output_path).select(
+        "file_name", (earlier_runs + 1).alias("run_number"), (batch + 1).alias("batch_number")
+    )
+    records = read_archive(spark, settings.output_path, settings.schema)
+    records = records.select("*", "_metadata.file_name")
+    return lookup(records, writers, "file_name", F.col("timestamp")).drop("file_name")
+
+
 def replay_fetch_log(responses: DataFrame, settings: ArchiveSettings, run_dir: str) -> DataFrame:
     """Rebuild an archive from logged replies, by way of an unused topic, and return it.
 
     Raises unless every reply ends up either archived or rejected.
     """
     spark = responses.sparkSession
-    topic = open_topic(spark, settings.broker, settings.topic, settings.source_options)
-    rejected = ingest_replies(responses, topic, run_dir).rejected
+    rejected = ingest_replies(responses, settings.open_topic(spark), run_dir).rejected
     archived = catch_up(spark, settings)
     accounted = archived.select().union(rejected.select()).count()
     logged = responses.select("response_id").distinct().count()
     if accounted != logged:
         raise RuntimeError(f"{logged} replies were logged but {accounted} archived or rejected")
     return archived
+
+
+def _outputs(topic: Topic, settings: ArchiveSettings) -> list[DataStreamWriter]:
+    """The archive, on its timed trigger, and the console, which prints as soon as it can."""
+    position = POSITION if settings.with_position else ()
+    fields = [name for name in settings.schema.names if name not in position]
+    decoded = (decode if settings.strict else decode_leniently)(topic.stream(), fields, position)
+    records = decoded.select(settings.schema.names)
+    archive = csv_sink(records, settings.output_path, settings.checkpoint_path)
+    console = [console_sink(records)] if settings.console else []
+    return [archive.trigger(processingTime=settings.interval), *console]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import upkeep
 from skyledger.jobs.archive import ArchiveSettings, catch_up, replay_fetch_log
-from skyledger.operators.messages import decode
+from skyledger.operators.messages import decode_leniently
 from skyledger.plans import inputs
 from skyledger.sources.csv_archive import committed_lines, parse_lines
 from skyledger.sources.stored_tables import KeyedTable
@@ -22,13 +22,13 @@ _TOPICS_AT_A_TIME = 4
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the retained messages of all topics, each beside its position for tracing."""
     position = ("topic", "msg_partition", "msg_offset", "appended_at")
-    return decode(read_table(spark, data_dir, "messages"), keep=position)
+    return decode_leniently(read_table(spark, data_dir, "messages"), keep=position)
 
 
 def archive_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the archive job until it has caught up with the topic, and return the archive."""
     root = work_folder(spark, work_dir)
-    return catch_up(spark, ArchiveSettings.under(root, inputs.broker(data_dir)))
+    return catch_up(spark, ArchiveSettings.under(root, inputs.broker(data_dir), strict=True))
 
 
 def archive_topics_bounded(
@@ -40,7 +40,8 @@ def archive_topics_bounded(
     topics = sorted(row.topic for row in found) or [DEFAULT_TOPIC]
 
     def archive(topic: str) -> DataFrame:
-        records = catch_up(spark, ArchiveSettings.under(root, inputs.broker(data_dir), topic))
+        settings = ArchiveSettings.under(root, inputs.broker(data_dir), topic, strict=True)
+        records = catch_up(spark, settings)
         return records.select(F.lit(topic).alias("topic"), "*")
 
     with ThreadPoolExecutor(_TOPICS_AT_A_TIME) as pool:
@@ -50,7 +51,9 @@ def archive_topics_bounded(
 def ingest_to_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take logged replies through both jobs into a CSV archive that keeps the location."""
     root = work_folder(spark, work_dir)
-    settings = ArchiveSettings.under(root, f"{root}/broker", with_location=True, console=False)
+    settings = ArchiveSettings.under(
+        root, f"{root}/broker", with_location=True, console=False, strict=True
+    )
     return replay_fetch_log(read_table(spark, data_dir, "responses"), settings, f"{root}/ingest")
 
 

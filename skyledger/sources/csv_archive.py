@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import LOCATED_RECORD, RECORD
+from skyledger.schemas import LOCATED_RECORD, RECORD, TABLES
 from skyledger.sources.files import StoragePath, as_pattern
 
 LARGE_FILE_BYTES = 32 << 20
@@ -16,6 +16,9 @@ _COMMIT_LOG = "_spark_metadata"
 _MOST_FIELDS = 20_000
 _FIELD = r'(?:"(?:[^"\\]++|\\.)*+"?)?[^,]*+'
 
+# A whole record whose quoted raw_time may hold line feeds, as the sink writes it; or else any line.
+_LINE = r'(?s)(?:[^,"\n]*+,){4}"(?:[^"\\]++|\\.)*+"(?:,-?[0-9]*+)*+(?=\n)|[^\n]++'
+
 
 def read_archive(spark: SparkSession, path: str, schema: StructType = RECORD) -> DataFrame:
     """The committed records of an archive folder.
@@ -46,11 +49,14 @@ def list_commits(spark: SparkSession, path: str) -> DataFrame:
 
     Spark folds old log entries together, after which ``batch_id`` is the batch that did so.
     """
+    if last_batch_id(spark, path) < 0:
+        return spark.createDataFrame([], TABLES["archive_commits"])
     # DataFrame readers skip everything inside a commit log, hence the lower-level read.
-    logs = spark.sparkContext.wholeTextFiles(f"{path}/{_COMMIT_LOG}/[0-9]*")
-    lines = logs.toDF("log string, text string").select(
-        F.regexp_extract("log", r"/([0-9]+)[^/]*$", 1).cast("long").alias("batch_id"),
-        F.explode(F.split("text", "\n")).alias("line"),
+    text = spark.sparkContext._jsc.textFile(f"{path}/{_COMMIT_LOG}/[0-9]*").rdd()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    lines = DataFrame(spark._jsparkSession.createDataset(text, strings).toDF(), spark).select(
+        F.regexp_extract(F.input_file_name(), r"/([0-9]+)[^/]*$", 1).cast("long").alias("batch_id"),
+        F.col("value").alias("line"),
     )
     return (
         lines.where(F.col("line").startswith("{"))
@@ -63,7 +69,8 @@ def list_commits(spark: SparkSession, path: str) -> DataFrame:
 def committed_lines(files: DataFrame, commits: DataFrame) -> DataFrame:
     """``file_name`` and ``line`` for each non-empty line of the files that the log names.
 
-    A backlog makes for a few huge files. Their lines, and only theirs, are dealt out for parsing.
+    A line feed inside a quoted ``raw_time`` does not end a line. A backlog makes for a few huge
+    files. Their lines, and only theirs, are dealt out for parsing.
     """
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
     lines, large = _lines_of(files, commits.where(~is_large)), commits.where(is_large)
@@ -80,8 +87,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _lines_of(files: DataFrame, commits: DataFrame) -> DataFrame:
-    return (
-        files.join(commits.select("file_name"), "file_name", "left_semi")
-        .select("file_name", F.explode(F.split("csv_text", "\n")).alias("line"))
-        .where(F.col("line") != "")
-    )
+    lines = F.explode(F.regexp_extract_all("csv_text", F.lit(_LINE), 0)).alias("line")
+    committed = files.join(commits.select("file_name"), "file_name", "left_semi")
+    return committed.select("file_name", lines)

@@ -4,7 +4,9 @@ Both kinds hand out rows of :data:`skyledger.schemas.MESSAGES` and take a ``msg_
 """
 
 import hashlib
+import json
 import re
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,7 +14,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from skyledger.operators.ranks import with_rank_range
 from skyledger.schemas import MESSAGES
 from skyledger.sources.files import StoragePath
 from skyledger.sources.tables import read_parquet, stream_parquet
@@ -20,16 +24,30 @@ from skyledger.sources.tables import read_parquet, stream_parquet
 DEFAULT_TOPIC = "weather_data"
 ACKNOWLEDGEMENT_SECONDS = 10
 
+# What a batch takes for each core of the cluster: a few seconds' work. The rest waits its turn.
+BATCH_MESSAGES_PER_CORE = 500_000
+BATCH_BYTES_PER_CORE = 8 << 20
+
 _KAFKA_FORMAT = "kafka"
 _KAFKA_SERVER = r"(?:[A-Z_]+://)?[^/,\s]+:[0-9]+"
 
 
 class Topic(Protocol):
+    @property
+    def address(self) -> str:
+        """The broker and the name, which together tell this topic from any other."""
+
     def read(self) -> DataFrame:
         """Every retained message, as a batch."""
 
     def stream(self) -> DataFrame:
-        """Every retained message and then each new one. A checkpoint overrides the start."""
+        """Every retained message and then each new one, in bounded batches.
+
+        A checkpoint overrides the start.
+        """
+
+    def is_exhausted_by(self, progress: StreamingQueryProgress) -> bool:
+        """Whether it is certain that a batch of this topic's stream took all that was waiting."""
 
     def publish(self, messages: DataFrame, publish_id: str | None = None) -> bool:
         """Append keyless messages, and raise if any is not acknowledged.
@@ -65,11 +83,19 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def address(self) -> str:
+        return f"{self.servers}/{self.name}"
+
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format=_KAFKA_FORMAT, **self.read_options()))
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format=_KAFKA_FORMAT, **self.read_options()))
+        return from_kafka(self.spark.readStream.load(format=_KAFKA_FORMAT, **self.stream_options()))
+
+    def is_exhausted_by(self, progress: StreamingQueryProgress) -> bool:
+        (source,) = json.loads(progress.json)["sources"]
+        return source["endOffset"] == source["latestOffset"]
 
     def publish(self, messages: DataFrame, publish_id: str | None = None) -> bool:
         values = messages.select(F.col("msg_value").alias("value"))
@@ -84,12 +110,22 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self) -> dict[str, str]:
+        """Even a topic of one partition is read by all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        pace = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * BATCH_MESSAGES_PER_CORE}
+        return {name: str(value) for name, value in pace.items()} | self.read_options()
+
     def write_options(self) -> dict[str, str]:
+        """The deadline covers retries, and leaves room for one."""
+        deadline = ACKNOWLEDGEMENT_SECONDS * 1000
         return {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.name,
             "kafka.acks": "all",
-            "kafka.request.timeout.ms": str(ACKNOWLEDGEMENT_SECONDS * 1000),
+            "kafka.delivery.timeout.ms": str(deadline),
+            "kafka.request.timeout.ms": str(deadline // 2),
+            "kafka.max.block.ms": str(deadline),
             **{key: value for key, value in self.options.items() if key.startswith("kafka.")},
         }
 
@@ -111,7 +147,8 @@ class FolderTopic:
     """Parquet files of broker records: an extract of a real broker, or a substitute for one.
 
     Each publish becomes a partition of its own and appears whole or not at all. Repeating a
-    ``publish_id`` adds nothing.
+    ``publish_id`` adds nothing. A batch is made of whole files, so an extract that is one huge file
+    should first go through :func:`write_segments`.
     """
 
     spark: SparkSession
@@ -119,11 +156,26 @@ class FolderTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def address(self) -> str:
+        return f"{self.path}/{self.name}"
+
     def read(self) -> DataFrame:
         return self._own(read_parquet(self.spark, self.path, MESSAGES, self._read_options()))
 
     def stream(self) -> DataFrame:
-        return self._own(stream_parquet(self.spark, self.path, MESSAGES, self._read_options()))
+        return self._own(stream_parquet(self.spark, self.path, MESSAGES, self.stream_options()))
+
+    def is_exhausted_by(self, progress: StreamingQueryProgress) -> bool:
+        # A batch that is repeated after a restart has not looked for new files.
+        has_looked = "latestOffset" in progress["durationMs"]
+        room = int(self.stream_options().get("maxBytesPerTrigger", -1))
+        return has_looked and StoragePath(self.spark, self.path).total_size() <= room
+
+    def stream_options(self) -> dict[str, str]:
+        room = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        pace = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": str(room)}
+        return pace | self._read_options()
 
     def publish(self, messages: DataFrame, publish_id: str | None = None) -> bool:
         label = f"{self.name}/{publish_id or uuid.uuid4()}"
@@ -143,3 +195,24 @@ class FolderTopic:
 
     def _own(self, records: DataFrame) -> DataFrame:
         return records.where(F.col("topic") == self.name)
+
+
+def write_segments(messages: DataFrame, path: str, segment_size: int) -> None:
+    """Write an extract as a new folder of files that hold ``segment_size`` messages at most.
+
+    A stream takes files by age. They are dated in the order of their offsets, so that it delivers
+    each partition in order.
+    """
+    position = F.struct("msg_offset", "msg_partition", "topic")
+    placed = messages.withColumns({"position": position, "count": F.lit(1)})
+    ranked = with_rank_range(placed, [], "position", F.shiftright("msg_offset", 10))
+    numbered = ranked.withColumn("segment", F.floor((F.col("last_rank") - 1) / segment_size))
+    ordered = numbered.repartition("segment").sortWithinPartitions("segment", "last_rank")
+    ordered.select("segment", *MESSAGES.names).write.partitionBy("segment").parquet(path)
+
+    folder, now = StoragePath(messages.sparkSession, path), int(time.time())
+    count = sum(name.startswith("segment=") for name in folder.names())
+    for number in range(count):
+        segment = folder / f"segment={number}"
+        for name in segment.names():
+            (segment / name).set_modified((now - count + number) * 1000)

@@ -48,27 +48,50 @@ class StreamJob:
         run_streams(self.spark, outputs, time_limit)
 
 
+@contextmanager
+def running(spark: SparkSession, outputs: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
+    """Run each output as a query of its own for the length of a block, and then stop them all."""
+    with ExitStack() as cleanup:
+        queries = []
+        with _state_defaults(spark):
+            for output in outputs:
+                queries.append(output.start())
+                cleanup.callback(queries[-1].stop)
+        yield queries
+
+
 def run_streams(
-    spark: SparkSession, outputs: Sequence[DataStreamWriter], time_limit: float | None = None
+    spark: SparkSession,
+    outputs: Sequence[DataStreamWriter],
+    time_limit: float | None = None,
+    is_done: Callable[[StreamingQuery], bool] = lambda query: False,
 ) -> list[bool]:
-    """Run each output as a query of its own; return for each whether it came to its end.
+    """Run outputs until each has ended or has once been done; return for each whether it has.
 
     The first failure stops the others and is raised. When the time limit passes, a batch that is
     under way may finish: were it cut short, one longer than the limit would never get done.
     """
     deadline = float("inf") if time_limit is None else time.monotonic() + time_limit
-    with ExitStack() as cleanup:
-        queries = []
-        with _state_defaults(spark):
-            for output in outputs:
-                queries.append(output.start())
-                cleanup.callback(queries[-1].stop)
-        running = _wait_while(queries, lambda query: time.monotonic() < deadline)
-        at_deadline = {query: _last_progress(query) for query in running}
-        running = _wait_while(
-            running, lambda query: _is_busy(query) and _last_progress(query) == at_deadline[query]
+    with running(spark, outputs) as queries:
+        done = set()
+
+        def goes_on(query: StreamingQuery) -> bool:
+            if query not in done and is_done(query):
+                done.add(query)
+            return query not in done and time.monotonic() < deadline
+
+        active = _wait_while(queries, goes_on)
+        at_deadline = {query: _last_progress(query) for query in active}
+        active = _wait_while(
+            active, lambda query: _is_busy(query) and _last_progress(query) == at_deadline[query]
         )
-        return [query not in running for query in queries]
+        return [query not in active or query in done or is_done(query) for query in queries]
+
+
+def is_idle(query: StreamingQuery) -> bool:
+    """Whether the query's latest look at its source found nothing new."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
 
 
 def _wait_while(
@@ -77,7 +100,7 @@ def _wait_while(
     """Wait as long as the condition holds for some running query; return those still running."""
     while True:
         queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
-        if not any(map(condition, queries)):
+        if not any([condition(query) for query in queries]):
             return queries
 
 

@@ -9,12 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.jobs import upkeep
-from skyledger.jobs.archive import ArchiveSettings, catch_up, replay_fetch_log, run_archive
+from skyledger.jobs.archive import (
+    ArchiveSettings,
+    catch_up,
+    replay_fetch_log,
+    run_archive,
+    run_until_drained,
+    trace,
+)
+from skyledger.jobs.archive import archiving as archiving_alongside
 from skyledger.plans import archiving, monitoring
 from skyledger.sources import csv_archive
 from skyledger.sources.csv_archive import last_batch_id, read_archive
 from skyledger.sources.tables import read_table
-from skyledger.sources.topics import open_topic
+from skyledger.sources.topics import open_topic, write_segments
 from skyledger.streaming.runner import run_streams
 from skyledger.streaming.sinks import CheckpointMismatch, console_sink, csv_sink
 from tests.support import add_rows, assert_rows, frame, good_body, message, response, rows_of
@@ -103,6 +111,36 @@ def test_a_batch_longer_than_the_time_limit_still_gets_done(spark, tmp_path, set
     assert catch_up(spark, hurried).count() == 3
 
 
+def test_a_limited_run_leaves_a_backlog_that_later_runs_finish_in_order(
+    spark, tmp_path, settings, monkeypatch
+):
+    monkeypatch.setattr("skyledger.sources.topics.BATCH_BYTES_PER_CORE", 1)
+    backlog = [message(700 * (n // 2), {"is_day": n}, partition=n % 2) for n in range(10)]
+    write_segments(frame(spark, "messages", backlog[::-1]), settings.broker, 3)
+    settings = replace(settings, with_position=True, interval="100 milliseconds")
+
+    assert not run_archive(spark, replace(settings, drain=True, time_limit=0, interval="365 days"))
+    assert read_archive(spark, settings.output_path).count() == 3
+    traced = trace(spark, settings, [0, *run_until_drained(spark, settings)])
+    expected = [(n, 700 * (n // 2), 1 + (n > 2), 1 + n // 3) for n in range(10)]
+    assert_rows(traced.select("is_day", "msg_offset", "run_number", "batch_number"), expected)
+
+
+def test_a_drained_run_does_not_wait_for_the_next_trigger(spark, tmp_path, settings):
+    publish(tmp_path, RECORD)
+    assert run_archive(spark, replace(settings, drain=True, interval="365 days", time_limit=None))
+
+
+def test_the_job_follows_a_topic_that_does_not_exist_yet(spark, settings):
+    values = spark.createDataFrame([(b"{'is_day': 1}",)], "msg_value binary")
+    with archiving_alongside(spark, replace(settings, interval="50 milliseconds")) as wait:
+        settings.open_topic(spark).publish(values)
+        wait()
+        assert_rows(read_archive(spark, settings.output_path).select("is_day"), [(1,)])
+        settings.open_topic(spark).publish(values)
+    assert read_archive(spark, settings.output_path).count() == 2 and not spark.streams.active
+
+
 def test_a_failing_output_stops_the_other_and_is_raised(spark, tmp_path, settings):
     def fail(batch, batch_id):
         raise RuntimeError("the screen is gone")
@@ -138,6 +176,16 @@ def test_an_exported_archive_can_be_read_and_audited(spark, tmp_path, settings):
     assert_rows(audit.select("file_name", "status", "batch_id", "copy_of"), expected)
 
 
+def test_a_record_with_a_line_break_stays_one_through_export_and_compaction(spark, tmp_path, settings):
+    texts = ["a\nb", '",\n1,2,3,4,"x"\n,', "plain"]
+    publish(tmp_path, *[RECORD | {"raw_time": text, "location_id": 7} for text in texts])
+    catch_up(spark, replace(settings, with_location=True))
+    upkeep.export_tables(spark, settings.output_path, f"{tmp_path}/tables")
+    records = archiving.read_csv_archive(spark, f"{tmp_path}/tables")
+    assert_rows(records.select("raw_time", "location_id"), [(text, 7) for text in texts])
+    assert_rows(archiving.compact_archive(spark, f"{tmp_path}/tables").select("records"), [(3,)])
+
+
 def test_large_files_are_dealt_out_without_changing_the_records(spark, odd_data, monkeypatch):
     expected = rows_of(archiving.read_csv_archive(spark, str(odd_data)))
     monkeypatch.setattr(csv_archive, "LARGE_FILE_BYTES", 50)

@@ -39,11 +39,22 @@ def test_kafka_is_read_from_the_start_and_written_with_acknowledgement(spark):
         "kafka.bootstrap.servers": "kafka:9092",
         "topic": "weather_data",
         "kafka.acks": "all",
-        "kafka.request.timeout.ms": "10000",
+        "kafka.delivery.timeout.ms": "10000",
+        "kafka.request.timeout.ms": "5000",
+        "kafka.max.block.ms": "10000",
         "kafka.security.protocol": "SSL",
     }
 
 
+def test_batches_are_bounded_unless_the_caller_sets_the_pace(spark):
+    cores = spark.sparkContext.defaultParallelism
+    kafka = open_topic(spark, "kafka:9092").stream_options()
+    assert int(kafka["minPartitions"]) == cores and int(kafka["maxOffsetsPerTrigger"]) > 0
+    assert int(open_topic(spark, "/broker").stream_options()["maxBytesPerTrigger"]) > 0
+    paced = open_topic(spark, "/broker", options={"maxFilesPerTrigger": "1"})
+    assert "maxBytesPerTrigger" not in paced.stream_options()
+
+
 def test_the_brokers_timestamp_is_not_taken_for_the_records(spark):
     record = (None, b'{"timestamp": 1.5}', "weather_data", 2, 70, START, 0)
     messages = from_kafka(spark.createDataFrame([record], COLUMNS))
@@ -51,7 +62,7 @@ def test_the_brokers_timestamp_is_not_taken_for_the_records(spark):
     assert_rows(decode(messages, ["timestamp"], keep=["appended_at"]), [(START, 1.5)])
 
 
-def test_both_jobs_work_through_the_kafka_format(spark, tmp_path, monkeypatch):
+def test_both_jobs_work_through_kafka_and_a_repeated_run_adds_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("skyledger.sources.topics._KAFKA_FORMAT", FakeKafka.name())
     spark.dataSource.register(FakeKafka)
     options = {"kafka.test.folder": str(tmp_path)}
@@ -59,7 +70,7 @@ def test_both_jobs_work_through_the_kafka_format(spark, tmp_path, monkeypatch):
     settings = ArchiveSettings.under(
         str(tmp_path), "kafka:9092", time_limit=0, console=False, source_options=options
     )
-    for run in (1, 2):
+    for run in (1, 2, 1):
         replies = frame(spark, "responses", [response(run, good_body(weathercode=run))])
         ingest_replies(replies, topic, f"{tmp_path}/run-{run}")
         run_archive(spark, settings)
