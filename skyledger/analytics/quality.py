@@ -11,8 +11,6 @@ from skyledger.functions.logic import any_of
 from skyledger.functions.measures import exceeds, is_plausible
 from skyledger.operators.codes import join_codes
 from skyledger.operators.frames import with_fields
-from skyledger.operators.locations import placed
-from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.readings import with_minute
 from skyledger.operators.sequences import collapse_runs, reading_slab, with_adjacent
 from skyledger.operators.skew import spread_join
@@ -149,14 +147,13 @@ def spikes(readings: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_disagreements(readings: DataFrame, locations: DataFrame) -> DataFrame:
+def neighbour_disagreements(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Readings over 8 degrees from the median of what nearby locations reported for that minute.
 
     Readings travel to their neighbours as one map per week, not row by row. A map has at most an
     entry per minute, and a location receives at most eight. Where many locations share a point,
     they all have the same few neighbours, whose maps are then served from several tasks.
     """
-    neighbours = nearest_neighbours(placed(locations), NEIGHBOURS, NEIGHBOUR_METRES)
     weeks = readings.groupBy("location_id", floor_div(F.col("minute"), 7 * DAY).alias("week")).agg(
         F.map_from_entries(F.collect_list(F.struct("minute", "temperature"))).alias("series")
     )

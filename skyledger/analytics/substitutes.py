@@ -1,54 +1,59 @@
 """Stand-in temperatures for the scheduled runs that a location missed, from its neighbours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, WALL_CLOCK_OFFSET_MINUTES, minute_text
-from skyledger.operators.locations import placed
-from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.readings import READING_KEY
 from skyledger.operators.sequences import with_adjacent
-from skyledger.operators.skew import spread_join
 from skyledger.sources.workspace import materialize
 
 # Runs are due at 08:00 and 20:00 UTC.
 RUN_PERIOD = 12 * HOUR
 FIRST_RUN_MINUTE = 8 * HOUR + WALL_CLOCK_OFFSET_MINUTES
 
+# A location that is silent for longer than this is taken to have been off the schedule.
 MAX_GAP_MINUTES = 7 * DAY
 DONORS = 3
-DONOR_METRES = 50_000
-MIN_SHARED_RUNS = 5
 
-_TYPICAL_RUNS = 500
 
+def substitute_readings(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """One row for every run in a gap of up to a week, with a ``temperature`` or else a ``reason``.
 
-def substitute_readings(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """An estimate for each run in a gap of up to a week, with the number of ``donors`` behind it.
-
-    Each of the three nearest locations that did report offers its temperature, shifted by how much
-    the two usually differ. Unlike a line across the gap, that follows the weather in between.
+    Each of the location's ``neighbours`` that did report offers its temperature, shifted by how
+    much the two differ at the runs that both served; ``donors`` counts the offers. Unlike a line
+    across the gap, that follows the weather in between. The reasons for having no estimate are
+    ``no_neighbour`` (the location is not on the map, or alone on it), ``no_shared_run`` and
+    ``neighbours_silent``.
     """
     is_due = F.pmod(F.col("minute") - FIRST_RUN_MINUTE, F.lit(RUN_PERIOD)) == 0
     served = materialize(readings.where(is_due).select(*READING_KEY, "temperature"))
-    runs = served.unionByName(_missed_between(served), allowMissingColumns=True)
-
-    donors = nearest_neighbours(placed(locations), DONORS, DONOR_METRES)
+    missed = materialize(_missed_between(served))
     offered = served.withColumnsRenamed({"location_id": "neighbour_id", "temperature": "offered"})
-    offers = spread_join(
-        donors, offered, ["neighbour_id"], F.col("location_id"), fan_out=_TYPICAL_RUNS
-    )
 
-    # A location and its donor have two runs a day, however often either is polled.
-    pair = Window.partitionBy("location_id", "neighbour_id")
-    difference = F.col("temperature") - F.col("offered")
-    shift = F.when(F.count(difference).over(pair) >= MIN_SHARED_RUNS, F.avg(difference).over(pair))
+    # A much-used donor is joined by its minutes too, so it is spread over as many tasks.
+    shifts = (
+        neighbours.join(missed, "location_id", "left_semi")
+        .join(served, "location_id")
+        .join(offered, ["neighbour_id", "minute"], "left")
+        .groupBy("location_id", "neighbour_id")
+        .agg(F.avg(F.col("temperature") - F.col("offered")).alias("shift"))
+    )
+    estimate = F.col("offered") + F.col("shift")
+    reason = (
+        F.when(F.count("neighbour_id") == 0, "no_neighbour")
+        .when(F.count("shift") == 0, "no_shared_run")
+        .when(F.count(estimate) == 0, "neighbours_silent")
+    )
     return (
-        runs.join(offers, list(READING_KEY))
-        .withColumn("estimate", F.col("offered") + shift)
-        .where(F.col("temperature").isNull() & F.col("estimate").isNotNull())
+        missed.join(shifts, "location_id", "left")
+        .join(offered, ["neighbour_id", "minute"], "left")
         .groupBy("location_id", minute_text(F.col("minute")).alias("raw_time"))
-        .agg(F.avg("estimate").alias("temperature"), F.count("*").alias("donors"))
+        .agg(
+            F.avg(estimate).alias("temperature"),
+            F.count(estimate).alias("donors"),
+            reason.alias("reason"),
+        )
     )
 
 

@@ -1,9 +1,10 @@
 """The ingest job: ask the weather service about every location and publish what it reports.
 
 A run keeps its tables in its own folder. Giving that folder again retries the run: finished steps
-are reused, so the service is not called twice and the same messages are published.
+are not repeated, so neither is the service called twice nor a finished publish sent again.
 """
 
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,6 +15,7 @@ from skyledger.operators.frames import require_columns
 from skyledger.operators.messages import encode
 from skyledger.operators.replies import classify, is_accepted, settle_runs
 from skyledger.schemas import LOCATED_RECORD, RECORD, TABLES
+from skyledger.sources.files import StoragePath
 from skyledger.sources.topics import Topic, open_topic
 from skyledger.sources.weather_service import FetchSettings, build_requests, fetch
 from skyledger.sources.workspace import store_once
@@ -80,7 +82,7 @@ def log_replies(
 def ingest_replies(replies: DataFrame, topic: Topic, run_dir: str) -> RoutedReplies:
     """Publish one message per good reply, fetched just now or logged earlier."""
     routed = route_replies(replies, run_dir)
-    publish_records(routed.accepted, topic, run_dir)
+    _publish_once(routed.accepted, topic, run_dir)
     return routed
 
 
@@ -111,7 +113,7 @@ def ingest_runs(responses: DataFrame, topic: Topic, run_dir: str) -> DataFrame:
     Returns the runs, which are stored in a folder per ``state`` with the outcome that caused it.
     """
     runs = store_once(settle_runs(classify(responses)), f"{run_dir}/runs", "state")
-    publish_records(runs.where(F.col("state") == "published"), topic, run_dir)
+    _publish_once(runs.where(F.col("state") == "published"), topic, run_dir)
     return runs
 
 
@@ -123,3 +125,12 @@ def republish(observations: DataFrame, topic: Topic, publish_id: str | None = No
 def publish_records(records: DataFrame, topic: Topic, publish_id: str | None = None) -> None:
     """Publish each record with its ``location_id``, which older consumers simply ignore."""
     topic.publish(encode(records.select(LOCATED_RECORD.names)), publish_id)
+
+
+def _publish_once(records: DataFrame, topic: Topic, run_dir: str) -> None:
+    """Kafka cannot tell a repeat, so the run's folder keeps a receipt for each topic."""
+    folder = StoragePath(records.sparkSession, run_dir)
+    receipt = f"published-{hashlib.sha256(topic.address.encode()).hexdigest()[:16]}"
+    if not (folder / receipt).exists():
+        publish_records(records, topic, run_dir)
+        folder.add_text(receipt, topic.address)

@@ -19,7 +19,7 @@ from skyledger.operators.messages import POSITION, decode
 from skyledger.operators.readings import with_minute
 from skyledger.operators.replies import classify, is_accepted
 from skyledger.operators.skew import spread_join
-from skyledger.schemas import RECORD
+from skyledger.schemas import LOCATED_RECORD, RECORD
 from skyledger.sources.topics import Topic
 from skyledger.sources.workspace import materialize
 
@@ -35,14 +35,20 @@ _EPOCH_SECONDS = r"^\d{10}\z"
 _DEGREES = r"\d+(?:\.\d+)?"
 
 
-def republish_lost(responses: DataFrame, messages: DataFrame, topic: Topic) -> None:
-    """Publish the accepted replies that are missing from ``messages``.
+def republish_lost(responses: DataFrame, topic: Topic) -> DataFrame:
+    """Publish the accepted replies of which the topic has no copy, and return their records.
 
-    Replies from before the oldest retained message are left alone: theirs may only have expired.
+    A run is logged after it has published, so no logged reply is still on its way. Replies from
+    before the oldest retained message are left alone: theirs may only have expired.
     """
+    messages = topic.read()
     audited = audit_publishes(responses, messages, keep=("fetched_at", *RECORD.names))
     is_retained = F.col("fetched_at") >= messages.select(F.min("appended_at")).scalar()
-    publish_records(audited.where((F.col("state") == "missing") & is_retained), topic)
+    lost = audited.where((F.col("copies") == 0) & is_retained).select(LOCATED_RECORD.names)
+    lost = materialize(lost)
+    if not lost.isEmpty():
+        publish_records(lost, topic)
+    return lost
 
 
 def locate_messages(messages: DataFrame, responses: DataFrame) -> DataFrame:

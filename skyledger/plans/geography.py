@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import areas, estimates, maps
-from skyledger.operators.locations import placed
-from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.plans import inputs
 from skyledger.sources.tables import read_table
 
 
-def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_locations(
+    spark: SparkSession, data_dir: str, neighbour_table: str | None = None
+) -> DataFrame:
     """Find each location's three nearest others, as substitutes for when its feed fails."""
-    return nearest_neighbours(placed(read_table(spark, data_dir, "locations")), 3)
+    return inputs.neighbours(spark, data_dir, neighbour_table, 3)
 
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

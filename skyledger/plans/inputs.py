@@ -1,10 +1,18 @@
 """The inputs that several plans draw from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.operators.locations import placed
+from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.readings import condition_readings, temperature_readings
+from skyledger.sources.files import StoragePath
 from skyledger.sources.tables import read_table, table_path
 from skyledger.sources.topics import Topic, open_topic
+from skyledger.sources.workspace import store_once
+
+# As many as any plan asks for.
+_STORED_NEIGHBOURS = 8
 
 
 def broker(data_dir: str) -> str:
@@ -24,5 +32,22 @@ def conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return condition_readings(*tables(spark, data_dir, "observations", "weather_codes"))
 
 
+def neighbours(
+    spark: SparkSession, data_dir: str, stored: str | None, count: int, max_metres: int | None = None
+) -> DataFrame:
+    """Each location's nearest others.
+
+    ``stored`` names a table that plans can share. The first to find it missing does the search for
+    all. Name a new one when the locations change.
+    """
+    places = placed(read_table(spark, data_dir, "locations"))
+    if not stored:
+        return nearest_neighbours(places, count, max_metres)
+    if not (StoragePath(spark, stored) / "_SUCCESS").exists():
+        store_once(nearest_neighbours(places, _STORED_NEIGHBOURS), stored)
+    near = spark.read.parquet(stored).where(F.col("ranking") <= count)
+    return near if max_metres is None else near.where(F.col("distance_m") <= max_metres)
+
+
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

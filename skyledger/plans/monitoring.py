@@ -82,7 +82,10 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spikes(inputs.readings(spark, data_dir))
 
 
-def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_check(
+    spark: SparkSession, data_dir: str, neighbour_table: str | None = None
+) -> DataFrame:
     """Flag readings that disagree with nearby locations at the same moment."""
-    locations = read_table(spark, data_dir, "locations")
-    return quality.neighbour_disagreements(inputs.readings(spark, data_dir), locations)
+    reach = quality.NEIGHBOURS, quality.NEIGHBOUR_METRES
+    neighbours = inputs.neighbours(spark, data_dir, neighbour_table, *reach)
+    return quality.neighbour_disagreements(inputs.readings(spark, data_dir), neighbours)

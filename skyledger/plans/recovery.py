@@ -1,29 +1,37 @@
 """Plans that win back lost or misspelled data. None of them changes its input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.analytics.substitutes import substitute_readings
+from skyledger.analytics.substitutes import DONORS, substitute_readings
 from skyledger.jobs import repairs
-from skyledger.operators.messages import decode
 from skyledger.plans import inputs
 from skyledger.sources.files import StoragePath
 from skyledger.sources.tables import read_table
-from skyledger.sources.topics import open_topic
+from skyledger.sources.topics import DEFAULT_TOPIC, open_topic
 from skyledger.sources.workspace import work_folder
 
 
 def republish_lost_replies(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    broker: str | None = None,
+    topic: str = DEFAULT_TOPIC,
 ) -> DataFrame:
-    """Publish the accepted replies that never reached the topic, once however often it is run."""
-    broker = f"{work_folder(spark, work_dir)}/broker"
-    supplement, delivered = open_topic(spark, broker), inputs.weather_topic(spark, data_dir).read()
-    if StoragePath(spark, broker).exists():
-        # Earlier repairs count as deliveries, but not as a sign of how far the topic has got.
-        repaired = supplement.read().drop("appended_at")
-        delivered = delivered.unionByName(repaired, allowMissingColumns=True)
-    repairs.republish_lost(read_table(spark, data_dir, "responses"), delivered, supplement)
-    return decode(supplement.read())
+    """Publish the accepted replies that never reached the topic, and list what that added.
+
+    Without a ``broker`` this is a rehearsal: the topic is a copy of the ``messages`` extract in
+    ``work_dir``, and replies from after the extract was taken are left out.
+    """
+    responses = read_table(spark, data_dir, "responses")
+    if not broker:
+        broker = f"{work_folder(spark, work_dir)}/broker"
+        extract = open_topic(spark, inputs.broker(data_dir), topic).read()
+        StoragePath(spark, broker).add_table("extract", extract)
+        taken_at = extract.select(F.unix_micros(F.max("appended_at"))).first()[0]
+        responses = responses.where(F.unix_micros("fetched_at") <= F.lit(taken_at))
+    return repairs.republish_lost(responses, open_topic(spark, broker, topic))
 
 
 def locate_old_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +50,9 @@ def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_coordinates(read_table(spark, data_dir, "locations"))
 
 
-def substitute_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the temperature at each missed run from the nearest locations that did report."""
-    locations = read_table(spark, data_dir, "locations")
-    return substitute_readings(inputs.readings(spark, data_dir), locations)
+def substitute_missed_readings(
+    spark: SparkSession, data_dir: str, neighbour_table: str | None = None
+) -> DataFrame:
+    """Estimate the temperature at each missed run from the nearest locations, or say why not."""
+    donors = inputs.neighbours(spark, data_dir, neighbour_table, DONORS)
+    return substitute_readings(inputs.readings(spark, data_dir), donors)

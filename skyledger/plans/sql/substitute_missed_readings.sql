@@ -11,14 +11,16 @@ WITH served AS (
     SELECT near.location_id, near.neighbour_id, avg(own.temperature - donor.temperature) AS shift
     FROM ranked_neighbours near
     JOIN served own ON own.location_id = near.location_id
-    JOIN served donor ON donor.location_id = near.neighbour_id AND donor.wall = own.wall
-    WHERE near.ranking <= 3 AND near.distance_m <= 50000
+    LEFT JOIN served donor ON donor.location_id = near.neighbour_id AND donor.wall = own.wall
+    WHERE near.ranking <= 3
     GROUP BY ALL
-    HAVING count(*) >= 5
 )
-SELECT missed.location_id, donor.raw_time, avg(donor.temperature + shift) AS temperature,
-       count(*) AS donors
+SELECT missed.location_id, strftime(due, '%Y-%m-%dT%H:%M') AS raw_time,
+       avg(donor.temperature + shift) AS temperature, count(donor.temperature + shift) AS donors,
+       CASE WHEN count(neighbour_id) = 0 THEN 'no_neighbour'
+            WHEN count(shift) = 0 THEN 'no_shared_run'
+            WHEN donors = 0 THEN 'neighbours_silent' END AS reason
 FROM missed
-JOIN shifts ON shifts.location_id = missed.location_id
-JOIN served donor ON donor.location_id = shifts.neighbour_id AND donor.wall = missed.due
-GROUP BY missed.location_id, donor.raw_time
+LEFT JOIN shifts ON shifts.location_id = missed.location_id
+LEFT JOIN served donor ON donor.location_id = shifts.neighbour_id AND donor.wall = missed.due
+GROUP BY missed.location_id, due

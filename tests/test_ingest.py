@@ -115,6 +115,8 @@ def test_a_missing_setting_or_column_fails_before_fetching(spark, tmp_path, miss
 
 def test_a_failed_publish_fails_the_job(spark, tmp_path):
     class DeadTopic:
+        address = "nowhere"
+
         def publish(self, messages, publish_id):
             raise TimeoutError("no acknowledgement")
 

@@ -1,7 +1,7 @@
 """Repairs, on rows that were misspelled or left out on purpose."""
 
 from skyledger.jobs.repairs import repair_coordinates, repair_times
-from skyledger.plans import recovery
+from skyledger.plans import monitoring, recovery
 from tests.support import (
     add_rows,
     assert_rows,
@@ -20,9 +20,16 @@ def test_only_replies_within_the_topics_span_are_republished_and_only_once(spark
     add_rows(tmp_path, "responses", replies)
     delivered = message(1, {"timestamp": at(hours=2).timestamp()}, at(hours=4))
     add_rows(tmp_path, "messages", [message(0, "", at(hours=1)), delivered])
-    for _ in range(2):
-        found = recovery.republish_lost_replies(spark, str(tmp_path), f"{tmp_path}/work")
-        assert_rows(found, [(at(hours=3).timestamp(), 12.3, 3, 1, wall(), 1)])
+    for hours in ([3], []):
+        rehearsed = recovery.republish_lost_replies(spark, str(tmp_path), f"{tmp_path}/work")
+        assert_rows(rehearsed, [(at(hours=h).timestamp(), 12.3, 3, 1, wall(), 1) for h in hours])
+
+    broker = f"{tmp_path}/messages.parquet"
+    for hours in ([3, 9], []):
+        added = recovery.republish_lost_replies(spark, str(tmp_path), broker=broker)
+        assert_rows(added.select("timestamp"), [(at(hours=h).timestamp(),) for h in hours])
+    audit = monitoring.publish_loss_audit(spark, str(tmp_path)).select("response_id", "state")
+    assert_rows(audit, [(0, "missing"), *[(hour, "published") for hour in (2, 3, 9)]])
 
 
 def test_a_message_is_located_only_if_one_location_fits(spark, tmp_path):
@@ -84,4 +91,22 @@ def test_a_missed_run_follows_the_neighbours_weather_at_the_usual_difference(spa
     places = [dict(location_id=key, latitude=f"0.{key}", longitude="0") for key in (1, 2)]
     add_rows(tmp_path, "locations", places)
     found = recovery.substitute_missed_readings(spark, str(tmp_path))
-    assert_rows(found, [(2, wall(hours=65), -10.0, 1), (2, wall(hours=77), 27.0, 1)])
+    assert_rows(found, [(2, wall(hours=65), -10.0, 1, None), (2, wall(hours=77), 27.0, 1, None)])
+
+
+def test_every_missed_run_has_an_estimate_or_a_reason(spark, tmp_path):
+    served = {1: (0, 2, 4), 2: (0, 1), 3: (0, 2), 4: (20, 22)}
+    rows = [observation(key, float(key), hours=5 + 12 * n) for key in served for n in served[key]]
+    add_rows(tmp_path, "observations", rows)
+    latitudes = {1: "0", 2: "80", 3: "north", 4: "-80"}
+    places = [dict(location_id=key, latitude=lat, longitude="0") for key, lat in latitudes.items()]
+    add_rows(tmp_path, "locations", places)
+    assert_rows(
+        recovery.substitute_missed_readings(spark, str(tmp_path)),
+        [
+            (1, wall(hours=17), 1.0, 1, None),
+            (1, wall(hours=41), None, 0, "neighbours_silent"),
+            (3, wall(hours=17), None, 0, "no_neighbour"),
+            (4, wall(hours=257), None, 0, "no_shared_run"),
+        ],
+    )
