@@ -6,6 +6,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from skyledger.sources.files import StoragePath
+from skyledger.sources.workspace import work_folder
+
+
+def unused_model_folder(spark: SparkSession, given: str | None) -> str:
+    """A folder to train into. One that holds a model is refused before any work is done."""
+    folder = work_folder(spark, given)
+    if (StoragePath(spark, folder) / "model.json").exists():
+        raise FileExistsError(f"{folder} already holds a model; train into a new folder")
+    return folder
 
 
 def save_document(spark: SparkSession, folder: str, name: str, content: dict[str, Any]) -> None:

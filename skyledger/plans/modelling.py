@@ -1,4 +1,4 @@
-"""Plans that fit models to the archive. Saved models and their reports go to ``work_dir``."""
+"""Plans that fit models to the archive. Saved models and their reports go to a new ``work_dir``."""
 
 from datetime import datetime
 
@@ -8,11 +8,12 @@ from skyledger.functions.clock import minute_number
 from skyledger.models import faulty_feeds, forecasts
 from skyledger.models.climate_groups import assign_groups, climate_features, train_groups
 from skyledger.models.daily_cycle import fit_daily_cycles
+from skyledger.models.documents import unused_model_folder
 from skyledger.models.offsets import estimate_offsets
 from skyledger.models.patterns import leading_patterns
 from skyledger.plans import inputs
 from skyledger.sources.tables import read_table
-from skyledger.sources.workspace import materialize, work_folder
+from skyledger.sources.workspace import materialize
 
 # Default wall-clock times: where a fitted trend is zero, and where a forecast's training ends.
 TREND_ORIGIN = "2025-06-01T00:00"
@@ -35,7 +36,7 @@ def forecast_temperature(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = HOLD_OUT_FROM
 ) -> DataFrame:
     """Learn to forecast temperatures twelve hours ahead, and do so for the days held out."""
-    readings, model_dir = inputs.readings(spark, data_dir), work_folder(spark, work_dir)
+    model_dir, readings = unused_model_folder(spark, work_dir), inputs.readings(spark, data_dir)
     return forecasts.backtest_temperature(readings, datetime.fromisoformat(cutoff), model_dir)
 
 
@@ -43,14 +44,14 @@ def forecast_wet_weather(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = HOLD_OUT_FROM
 ) -> DataFrame:
     """Learn the chance of precipitation three hours ahead, and give it for the days held out."""
-    conditions, model_dir = inputs.conditions(spark, data_dir), work_folder(spark, work_dir)
+    model_dir, conditions = unused_model_folder(spark, work_dir), inputs.conditions(spark, data_dir)
     return forecasts.backtest_wet(conditions, datetime.fromisoformat(cutoff), model_dir)
 
 
 def climate_groups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cluster the locations into five groups of similar climate."""
+    model_dir = unused_model_folder(spark, work_dir)
     features = materialize(climate_features(inputs.readings(spark, data_dir)))
-    model_dir = work_folder(spark, work_dir)
     train_groups(features, model_dir)
     return assign_groups(features, model_dir)
 
@@ -64,8 +65,8 @@ def detect_faulty_feeds(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Learn how feeds normally behave, and rank location-days by how faulty their data looks."""
+    model_dir = unused_model_folder(spark, work_dir)
     tables = inputs.tables(spark, data_dir, "observations", "locations")
     symptoms = materialize(faulty_feeds.daily_symptoms(*tables))
-    model_dir = work_folder(spark, work_dir)
     faulty_feeds.learn_normal(symptoms, model_dir)
     return faulty_feeds.rank_days(symptoms, model_dir)

@@ -28,3 +28,18 @@ def test_odd_tables_give_the_plan_something_to_find(odd_data, name):
 @pytest.mark.parametrize("name", [name for name in PLANS if name != "console_preview"])
 def test_empty_tables_give_no_rows(spark, empty_data, name):
     assert PLANS[name](spark, str(empty_data)).collect() == []
+
+
+def test_plans_share_a_stored_table_of_neighbours(spark, odd_data, tmp_path):
+    for name in ("nearest_locations", "neighbour_check", "substitute_missed_readings"):
+        result = PLANS[name](spark, str(odd_data), neighbour_table=f"{tmp_path}/neighbours")
+        assert_matches_sql(result, odd_data, statement(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["forecast_temperature", "forecast_wet_weather", "climate_groups", "detect_faulty_feeds"]
+)
+def test_a_folder_that_holds_a_model_is_refused_before_any_table_is_read(spark, tmp_path, name):
+    (tmp_path / "model.json").write_text("{}")
+    with pytest.raises(FileExistsError, match="already holds a model"):
+        PLANS[name](spark, f"{tmp_path}/no-tables", str(tmp_path))
