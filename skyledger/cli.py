@@ -1,6 +1,7 @@
 """The command line. Each command is one run; scheduling and retrying are left to the caller."""
 
 import argparse
+import hashlib
 import inspect
 import logging
 import os
@@ -15,10 +16,11 @@ from skyledger.jobs.ingest import ingest_locations, log_replies
 from skyledger.jobs.upkeep import export_tables
 from skyledger.plans import catalogue
 from skyledger.schemas import TABLES
-from skyledger.session import build_session
+from skyledger.session import build_session, is_local
+from skyledger.sources.files import StoragePath
 from skyledger.sources.tables import read_table, stream_table, table_path
 from skyledger.sources.topics import DEFAULT_TOPIC, open_topic
-from skyledger.sources.weather_service import FetchSettings
+from skyledger.sources.weather_service import DEFAULT_SERVICE_URL, FetchSettings
 from skyledger.sources.workspace import work_folder
 from skyledger.streaming import alerts, delivery, routing, sessions, summaries
 from skyledger.streaming.runner import DEFAULT_INTERVAL
@@ -82,13 +84,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _ingest_arguments(parser: argparse.ArgumentParser) -> None:
     add, env = parser.add_argument, os.environ.get
-    add("--service-url", default=env("WEATHER_SERVICE_URL"), help="or set WEATHER_SERVICE_URL")
+    service_url = env("WEATHER_SERVICE_URL", DEFAULT_SERVICE_URL)
+    add("--service-url", default=service_url, help="or set WEATHER_SERVICE_URL")
     add("--broker", default=env("KAFKA_BROKER"), help="host:port or a folder; or set KAFKA_BROKER")
     add("--topic", default=env("TOPIC", DEFAULT_TOPIC), help="or set TOPIC")
     add("--locations", help="Parquet table of location_id, latitude and longitude")
     add("--lat", default=env("LAT"), help="poll this one place instead; or set LAT")
     add("--lon", default=env("LON"), help="or set LON")
-    add("--location-id", type=int, default=0, help="the id to publish for that place")
+    add("--location-id", type=int, help="that place's id; by default derived from its coordinates")
     add("--run-dir", help="folder for replies and rejects; give it again to retry the run")
     add("--fetch-log", help="table to append the replies to, for the audits")
     add("--run-at", type=_instant, help="when the run was due, in UTC; by default when it starts")
@@ -101,8 +104,8 @@ def _ingest_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Fetch the current weather for every location and publish it."""
-    if not options.service_url or not options.broker:
-        options.fail("both --service-url and --broker are required")
+    if not options.broker:
+        options.fail("give --broker or set KAFKA_BROKER")
     if not options.locations and not (options.lat and options.lon):
         options.fail("give either --locations or both --lat and --lon")
     run_at = options.run_at or datetime.now(UTC)
@@ -110,7 +113,8 @@ def _ingest(options: argparse.Namespace) -> None:
     if options.locations:
         locations = spark.read.parquet(options.locations)
     else:
-        place = options.location_id, options.lat, options.lon
+        given, coordinates = options.location_id, (options.lat, options.lon)
+        place = _place_id(*coordinates) if given is None else given, *coordinates
         locations = spark.createDataFrame([place], TABLES["locations"])
     run_dir = work_folder(spark, options.run_dir)
     routed = ingest_locations(
@@ -128,12 +132,18 @@ def _ingest(options: argparse.Namespace) -> None:
     _LOG.info("published %d, rejected %s; see %s", routed.accepted.count(), causes or 0, run_dir)
 
 
+def _place_id(latitude: str, longitude: str) -> int:
+    """The same positive number in every run for the same coordinates, as typed."""
+    return int.from_bytes(hashlib.sha256(f"{latitude},{longitude}".encode()).digest()[:8]) >> 1
+
+
 def _archive_arguments(parser: argparse.ArgumentParser) -> None:
     _add_stream_arguments(parser, time_limit=ArchiveSettings.time_limit)
     add = parser.add_argument
     add("--output-path", default=DEFAULT_OUTPUT_PATH, help="folder of the CSV archive")
     add("--checkpoint-path", default=DEFAULT_CHECKPOINT_PATH, help="folder of its checkpoint")
     add("--with-location", action="store_true", help="add location_id as a sixth column")
+    add("--strict", action="store_true", help="archive nulls for what is not standard JSON")
     add("--quiet", action="store_true", help="do not print the batches")
 
 
@@ -148,10 +158,16 @@ def _archive(options: argparse.Namespace) -> None:
         time_limit=options.time_limit or None,
         drain=options.drain,
         console=not options.quiet,
+        strict=options.strict,
         with_location=options.with_location,
         source_options=dict(options.source_option),
     )
-    run_archive(build_session("skyledger-archive"), settings)
+    spark = build_session("skyledger-archive")
+    defaults = {DEFAULT_OUTPUT_PATH, DEFAULT_CHECKPOINT_PATH}
+    for path in defaults & {options.output_path, options.checkpoint_path}:
+        if not is_local(spark) and StoragePath(spark, path).is_on_local_disk():
+            options.fail(f"{path} is on one machine's disk; name a shared path, if need be as file:")
+    run_archive(spark, settings)
 
 
 def _follow_arguments(parser: argparse.ArgumentParser) -> None:

@@ -1,5 +1,7 @@
 """Upkeep of the archive: exporting it, compacting its small files and filling its gaps."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from skyledger.operators.skew import repeat_rows
 from skyledger.schemas import LOCATED_RECORD, TABLES
 from skyledger.sources import csv_archive
 from skyledger.sources.stored_tables import KeyedTable, PartitionedTable
-from skyledger.sources.tables import table_path
+from skyledger.sources.tables import read_table, table_path
 from skyledger.sources.workspace import materialize
 
+_LOG = logging.getLogger(__name__)
+
 # What the CSV writer strips from both ends of a text: all characters up to the space.
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
@@ -28,6 +32,9 @@ def export_tables(spark: SparkSession, archive_path: str, data_dir: str) -> None
     }
     for name, rows in tables.items():
         rows.select(TABLES[name].names).write.parquet(table_path(data_dir, name))
+    exported = read_table(spark, data_dir, "observations")
+    if exported.dropna(subset="location_id").isEmpty() and not exported.isEmpty():
+        _LOG.warning("no record has a location, so reports will be empty; see --with-location")
 
 
 def compact(files: DataFrame, commits: DataFrame, path: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import MICROS_PER_SECOND, WALL_CLOCK_ZONE
 from skyledger.functions.text import query_string
 
+# The public service that is asked unless another is named.
+DEFAULT_SERVICE_URL = "https://api.open-meteo.com/v1/forecast"
+
 # What every request asks for, after the coordinates.
 _FIXED_PARAMETERS = {"current_weather": "True", "timezone": WALL_CLOCK_ZONE}
 

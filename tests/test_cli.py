@@ -1,7 +1,9 @@
 """The command line, on the tests' own session."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ from tests.test_ingest import SERVICE, open_made_up_session
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
+    @dataclass(frozen=True)
+    class OfflineSettings(FetchSettings):
+        open_session: Callable = open_made_up_session
+
+    monkeypatch.setattr(cli, "FetchSettings", OfflineSettings)
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     for name in ("WEATHER_SERVICE_URL", "KAFKA_BROKER", "TOPIC", "LAT", "LON"):
         monkeypatch.delenv(name, raising=False)
@@ -25,15 +32,10 @@ def run(command: str) -> None:
     cli.main(command.split())
 
 
-def test_one_place_from_the_environment_reaches_the_reports(spark, tmp_path, monkeypatch):
-    @dataclass(frozen=True)
-    class OfflineSettings(FetchSettings):
-        open_session: Callable = open_made_up_session
-
+def test_one_place_from_the_environment_reaches_the_reports(spark, tmp_path, monkeypatch, caplog):
     environment = {"LAT": "good", "LON": "0", "KAFKA_BROKER": f"{tmp_path}/broker"}
     for name, value in environment.items():
         monkeypatch.setenv(name, value)
-    monkeypatch.setattr(cli, "FetchSettings", OfflineSettings)
     tables = f"{tmp_path}/tables"
     log = f"--fetch-log {tables}/responses.parquet --run-at 2025-06-01T00:00"
     run(f"ingest --service-url {SERVICE} {log}")
@@ -43,6 +45,7 @@ def test_one_place_from_the_environment_reaches_the_reports(spark, tmp_path, mon
     assert_rows(read_archive(spark, f"{tmp_path}/csv").drop("timestamp"), [(12.3, 3, 1, wall())])
 
     run(f"export --archive-path {tmp_path}/csv --broker {tmp_path}/broker --data-dir {tables}")
+    assert "no record has a location" in caplog.text
     for plan, column, value in [
         ("read_csv_archive", "temperature", 12.3),
         ("publish_loss_audit", "state", "published"),
@@ -52,6 +55,26 @@ def test_one_place_from_the_environment_reaches_the_reports(spark, tmp_path, mon
         assert_rows(spark.read.parquet(f"{tmp_path}/{plan}").select(column), [(value,)])
 
 
+def test_the_walk_through_of_the_readme_gives_a_report(spark, tmp_path, monkeypatch):
+    for longitude in ("1", "2"):
+        given = dict(LAT="good", LON=longitude, KAFKA_BROKER=f"{tmp_path}/broker", TOPIC="weather_data")
+        for name, value in given.items():
+            monkeypatch.setenv(name, value)
+        run("ingest")
+
+    readme = (Path(__file__).parents[1] / "README.md").read_text().replace("\\\n", "")
+    readme = readme.replace("/shared", str(tmp_path)).replace("kafka:9092", f"{tmp_path}/broker")
+    for start, ending in [("archive", " --drain"), ("export", ""), ("run daily_summary", "")]:
+        run(re.search(f"python -m skyledger ({start} .*)", readme)[1] + ending)
+    assert spark.read.parquet(f"{tmp_path}/out/daily").select("location_id").distinct().count() == 2
+
+
+def test_a_cluster_refuses_default_paths_on_a_local_disk(monkeypatch):
+    monkeypatch.setattr(cli, "is_local", lambda spark: False)
+    with pytest.raises(SystemExit):
+        run("archive")
+
+
 def test_a_followed_job_gets_its_lookups_and_publishes_to_the_same_broker(spark, tmp_path):
     broker = write_tables(tmp_path, odd_tables()) / "messages.parquet"
     places = f"--broker {broker} --data-dir {tmp_path} --work-dir {tmp_path}/work"
@@ -69,7 +92,7 @@ def test_plans_are_listed_and_take_parameters(odd_data, capsys):
 @pytest.mark.parametrize(
     "command",
     [
-        "ingest --broker kafka:9092 --lat 1 --lon 2",
+        "ingest --lat 1 --lon 2",
         f"ingest --service-url {SERVICE} --broker kafka:9092 --lat 1",
         "export --data-dir anywhere",
         "follow sliding_cells --work-dir anywhere",
