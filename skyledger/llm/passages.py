@@ -155,25 +155,30 @@ def _link_to_first_holder(texts: DataFrame, sign: Callable[[DataFrame], DataFram
     holder = [F.col("doc_id").isNull().alias("is_last"), *map(F.col, KEY)]
     first = F.min(F.struct(*holder, "start"))
     last = F.min(F.struct(*holder, (-F.col("end")).alias("negated_end")))
-    source = [
+    source = F.struct(
         *[F.col("first")[own].alias(name) for own, name in zip(KEY, _SOURCE)],
         F.col("first.start").alias("source_start"),
         (-F.col("last.negated_end")).alias("source_end"),
-    ]
-    is_other = ~F.col("source_id").eqNullSafe(F.col("doc_id"))
-    is_other |= F.col("source_hash") != F.col("text_hash")
-    own, is_busy = [*KEY, *_INTERVAL, "busy"], F.col("busy").isNotNull()
+    )
+    is_other = ~F.col("source.source_id").eqNullSafe(F.col("doc_id"))
+    is_other |= F.col("source.source_hash") != F.col("text_hash")
+    is_busy = F.col("busy").isNotNull()
 
     busy = busy_keys(texts, sign, "signature").select(F.col("signature").alias("busy"))
     signed = sign(texts).join(busy, F.col("signature") == F.col("busy"), "left")
     same = Window.partitionBy("signature", F.when(is_busy, F.hash(*KEY, "start")))
-    linked = signed.withColumns({"first": first.over(same), "last": last.over(same)})
-    linked = materialize(linked.select(*own, *source).where(is_other | is_busy))
-
-    passed = linked.where(is_busy).select(own)
-    holders = passed.groupBy("busy").agg(first.alias("first"), last.alias("last"))
-    passed = passed.join(F.broadcast(holders), "busy").select(*own, *source)
-    return linked.where(~is_busy).union(passed.where(is_other)).drop("busy")
+    linked = materialize(
+        signed.withColumns({"first": first.over(same), "last": last.over(same)})
+        .select(*KEY, *_INTERVAL, "busy", source.alias("source"))
+        .where(is_other | is_busy)
+    )
+    holders = linked.where(is_busy).groupBy("busy").agg(first.alias("first"), last.alias("last"))
+    return (
+        linked.join(F.broadcast(holders.select("busy", source.alias("holder"))), "busy", "left")
+        .withColumn("source", F.coalesce("holder", "source"))
+        .where(is_other)
+        .select(*KEY, *_INTERVAL, "source.*")
+    )
 
 
 def _candidates(links: DataFrame, agreeing: int) -> DataFrame:
