@@ -25,7 +25,8 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 WINDOWS_PER_BROADCAST = 1_000_000
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but letters and digits. Java matches a list of characters much faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _OPENING_WORDS = 4
 _POSITIONS_PER_CHUNK = 512
