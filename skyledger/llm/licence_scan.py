@@ -23,6 +23,9 @@ from skyledger.sources.workspace import materialize
 LEAST_DICE_PERCENT = 80
 MAX_TEMPLATE_CHARACTERS = 16_000_000
 
+# Words that nearly every English text has, and that therefore tell nothing.
+_FUNCTION_WORDS = ["a", "and", "by", "for", "in", "is", "of", "the", "this", "to", "with"]
+
 # What ends a paragraph (a line without a word), a line, a sentence, and a sentence within a line.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s", r"\n|[.!?]\s")
 
@@ -75,24 +78,26 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]], percen
     """Each template's bigrams, the ``fewest`` and ``most`` of a match, and its telltale words.
 
     A match shares at least ``fewest`` bigrams, so it has one of any ``size - fewest + 1``. Those
-    with the longest words are chosen, long words being rare, and each gives its longer word.
+    with the rarest words are chosen, going by length, and each gives its rarer word.
     """
     rows = [{"licence": licence, "text": text} for licence, text in templates]
     given = parameter_rows(spark, rows, "licence string, text string")
     sets = given.select("licence", let(_words(F.col("text")), _bigrams).alias("template"))
 
-    def longer_word(bigram: Column) -> Column:
-        words = F.split(bigram, " ")
-        return F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w.alias("word"))))
+    def rarity(word: Column) -> Column:
+        return F.struct(~word.isin(_FUNCTION_WORDS), F.length(word), word.alias("word"))
+
+    def rarer_word(bigram: Column) -> Column:
+        return F.array_max(F.transform(F.split(bigram, " "), rarity))
 
     size = F.size("template")
     fewest = F.ceil(size * percent / (200 - percent)).cast("int")
-    longest_first = F.sort_array(F.transform("template", longer_word), asc=False)["word"]
+    rarest_first = F.sort_array(F.transform("template", rarer_word), asc=False)["word"]
     return sets.where(size > 0).withColumns(
         {
             "fewest": fewest,
             "most": F.floor(size * (200 - percent) / percent),
-            "telltales": F.array_distinct(F.slice(longest_first, 1, size - fewest + 1)),
+            "telltales": F.array_distinct(F.slice(rarest_first, 1, size - fewest + 1)),
         }
     )
 
