@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROS_PER_SECOND, floor_div, utc_date, utc_hour, wall_minute
-from skyledger.functions.json_values import json_type, let, member_names
+from skyledger.functions.json_values import json_type, member_names
+from skyledger.functions.logic import let
 from skyledger.functions.measures import is_plausible
 from skyledger.operators.frames import with_fields
 from skyledger.operators.ranks import with_rank_range

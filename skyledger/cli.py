@@ -166,7 +166,7 @@ def _archive(options: argparse.Namespace) -> None:
     defaults = {DEFAULT_OUTPUT_PATH, DEFAULT_CHECKPOINT_PATH}
     for path in defaults & {options.output_path, options.checkpoint_path}:
         if not is_local(spark) and StoragePath(spark, path).is_on_local_disk():
-            options.fail(f"{path} is on one machine's disk; name a shared path, if need be as file:")
+            options.fail(f"{path} is on one machine's disk; name a path that executors share")
     run_archive(spark, settings)
 
 

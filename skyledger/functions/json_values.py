@@ -11,8 +11,6 @@ leaves the others standing. So there are two ways in:
   a space. The map's values are *tokens*, read with :func:`json_type` and :func:`as_type`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from skyledger.functions.logic import all_of, is_not_true
+from skyledger.functions.logic import all_of, is_not_true, let
 from skyledger.functions.measures import is_finite
 from skyledger.functions.text import json_escape
 
@@ -38,14 +36,6 @@ _TAG = " "
 _EMPTY_TOKENS = ("false", "0", "-0", "0.0", "-0.0", _TAG, "[]", "{}")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value evaluated once however often it is mentioned.
-
-    Spark generates no code for what is inside, so this suits rows that are rare.
-    """
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_typed(text: Column, schema: StructType) -> Column:
     """The typed parse of the object that ``text`` begins with, for :func:`if_clean`."""
     return _parse_flagged(_without_odd_infinities(text), schema, _STRICT)

@@ -1,6 +1,6 @@
 """Conditions over many columns, and over nulls."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -19,3 +19,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def is_not_true(condition: Column) -> Column:
     """Whether a condition is false or null. Plain negation would leave a null as it is."""
     return ~condition.eqNullSafe(True)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value evaluated once however often it is mentioned.
+
+    Spark generates no code for what is inside, so this suits rows that are rare or large.
+    """
+    return F.transform(F.array(value), use)[0]

@@ -78,7 +78,7 @@ def run_archive(spark: SparkSession, settings: ArchiveSettings) -> bool:
         return is_idle(query) or (progress is not None and topic.is_exhausted_by(progress))
 
     outputs = _outputs(topic, settings)
-    done = run_streams(spark, outputs, settings.time_limit, lambda q: settings.drain and is_drained(q))
+    done = run_streams(spark, outputs, settings.time_limit, is_drained if settings.drain else None)
     return done[0]
 
 

@@ -53,7 +53,9 @@ def load_daily_summary(observations: DataFrame, path: str) -> PartitionedTable:
     return table
 
 
-def refresh_daily_summary(table: PartitionedTable, messages: DataFrame, checkpoint: str) -> StreamJob:
+def refresh_daily_summary(
+    table: PartitionedTable, messages: DataFrame, checkpoint: str
+) -> StreamJob:
     """Fold a stream of messages into the summary, rewriting only the dates that they change.
 
     Folding in the same messages again changes nothing, so a repeated batch writes nothing.

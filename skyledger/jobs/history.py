@@ -81,7 +81,9 @@ class TieredArchive:
             "summary": self.summary.read(only=lambda day: day not in still_raw),
         }
         key, figures = self.summary.schema.names[:2], self.summary.schema.names[2:]
-        labelled = [rows.select(*key, F.lit(n).alias("tier"), *figures) for n, rows in tiers.items()]
+        labelled = [
+            rows.select(*key, F.lit(tier).alias("tier"), *figures) for tier, rows in tiers.items()
+        ]
         return reduce(DataFrame.union, labelled)
 
 

@@ -46,7 +46,8 @@ def estimate_offsets(
     with cached(spread_work(_shared_readings(located, readings_for_one_task), *_BLOCK)) as shared:
         totals = F.count("*").alias("readings"), F.sum("excess").alias("residual")
         state = materialize(shared.groupBy(*_BLOCK, "location_id").agg(*totals))
-        state = state.withColumns(dict.fromkeys(["offset_degrees", "direction", "image"], F.lit(0.0)))
+        at_rest = dict.fromkeys(["offset_degrees", "direction", "image"], F.lit(0.0))
+        state = state.withColumns(at_rest)
         for _ in range(_MAX_STEPS):
             if state.where(F.abs("residual") > TOLERANCE_DEGREES).isEmpty():
                 return state.select("location_id", "readings", "offset_degrees")
@@ -55,12 +56,13 @@ def estimate_offsets(
 
 
 def _shared_readings(located: DataFrame, readings_for_one_task: int) -> DataFrame:
-    """The readings that have company, with its size as ``crowd``, their ``excess`` and ``block``."""
+    """The readings that have company, with their ``crowd``, ``excess`` and ``block``."""
     crowds = located.groupBy(_MOMENT).agg(
         F.count("*").alias("crowd"), F.avg("temperature").alias("level")
     )
     # The globe has 65,341 cells, which bounds every per-cell table here.
-    blocks = located.groupBy("cell").agg(F.ceil(F.count("*") / readings_for_one_task).alias("blocks"))
+    needed = F.ceil(F.count("*") / readings_for_one_task)
+    blocks = located.groupBy("cell").agg(needed.alias("blocks"))
     return (
         located.join(crowds.where("crowd > 1"), _MOMENT)
         .join(F.broadcast(blocks), "cell")
@@ -71,7 +73,7 @@ def _shared_readings(located: DataFrame, readings_for_one_task: int) -> DataFram
 
 
 def _with_guesses(state: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add each block's own ``guess`` at the residual's cause, and its ``effect`` within the block."""
+    """Add each block's own ``guess`` at the residual's cause, and its ``effect`` in the block."""
     reports = shared.select(*_BLOCK, "location_id", "minute", "crowd")
     paired = state.groupBy(_BLOCK).cogroup(reports.groupBy(_BLOCK))
     schema = f"{state.schema.toNullable().toDDL()}, guess double, effect double"
@@ -111,12 +113,14 @@ def _with_pull(state: DataFrame, shared: DataFrame) -> DataFrame:
     """Complete ``effect`` by how the guesses of a cell's other blocks move its levels."""
     coupled = shared.where("blocks > 1").select(*_BLOCK, "location_id", "minute", "crowd")
     guessed = coupled.join(state.select("location_id", "guess"), "location_id")
-    parts = guessed.groupBy(*_MOMENT, "block").agg(F.sum(F.col("guess") / F.col("crowd")).alias("own"))
+    own = F.sum(F.col("guess") / F.col("crowd")).alias("own")
+    parts = guessed.groupBy(*_MOMENT, "block").agg(own)
     levels = parts.join(parts.groupBy(_MOMENT).agg(F.sum("own").alias("level")), _MOMENT)
     pulls = coupled.join(levels, [*_MOMENT, "block"]).groupBy("location_id")
     pulls = pulls.agg(F.sum(F.col("level") - F.col("own")).alias("pull"))
     pulled = state.join(pulls, "location_id", "left")
-    return materialize(pulled.withColumn("effect", F.col("effect") - F.zeroifnull("pull")).drop("pull"))
+    effect = F.col("effect") - F.zeroifnull("pull")
+    return materialize(pulled.withColumn("effect", effect).drop("pull"))
 
 
 def _advance(state: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions import json_values
-from skyledger.functions.logic import all_of, any_of
+from skyledger.functions.logic import all_of, any_of, let
 from skyledger.functions.measures import is_finite
 from skyledger.functions.text import json_text
 from skyledger.operators.frames import built_once, with_fields
@@ -96,7 +96,7 @@ def _text() -> Column:
 def _record_steps(*fields: str) -> tuple[Column, Column]:
     """The typed parse, and the record: what that gave if it is clean, else a closer look."""
     schema = StructType([LOCATED_RECORD[name] for name in fields])
-    closer_look = json_values.let(
+    closer_look = let(
         json_values.leading_object(_text()), lambda found: json_values.read_fields(found, schema)
     )
     record = F.coalesce(json_values.if_clean(F.col("_parsed"), schema), closer_look)
@@ -120,7 +120,7 @@ def _fault() -> Column:
     # A full record needs no second look, if its time is text that no other JSON value turns into.
     is_full = all_of(F.col(name).isNotNull() for name in RECORD.names)
     is_sound = is_full & F.col("raw_time").rlike("^[0-9]{4}-")
-    return F.when(~is_sound, json_values.let(json_values.leading_object(_text()), first_fault))
+    return F.when(~is_sound, let(json_values.leading_object(_text()), first_fault))
 
 
 def _is_mistyped(members: Column, field: StructField) -> Column:

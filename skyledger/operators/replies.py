@@ -6,8 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from skyledger.functions import json_values
 from skyledger.functions.clock import epoch_seconds
-from skyledger.functions.json_values import let
-from skyledger.functions.logic import all_of
+from skyledger.functions.logic import all_of, let
 from skyledger.operators.frames import built_once, with_fields
 from skyledger.schemas import CURRENT_WEATHER, RECORD, WIND
 

@@ -33,7 +33,11 @@ def conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbours(
-    spark: SparkSession, data_dir: str, stored: str | None, count: int, max_metres: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    stored: str | None,
+    count: int,
+    max_metres: int | None = None,
 ) -> DataFrame:
     """Each location's nearest others.
 

@@ -49,7 +49,9 @@ class StreamJob:
 
 
 @contextmanager
-def running(spark: SparkSession, outputs: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
+def running(
+    spark: SparkSession, outputs: Sequence[DataStreamWriter]
+) -> Iterator[list[StreamingQuery]]:
     """Run each output as a query of its own for the length of a block, and then stop them all."""
     with ExitStack() as cleanup:
         queries = []
@@ -64,7 +66,7 @@ def run_streams(
     spark: SparkSession,
     outputs: Sequence[DataStreamWriter],
     time_limit: float | None = None,
-    is_done: Callable[[StreamingQuery], bool] = lambda query: False,
+    is_done: Callable[[StreamingQuery], bool] | None = None,
 ) -> list[bool]:
     """Run outputs until each has ended or has once been done; return for each whether it has.
 
@@ -75,17 +77,17 @@ def run_streams(
     with running(spark, outputs) as queries:
         done = set()
 
-        def goes_on(query: StreamingQuery) -> bool:
-            if query not in done and is_done(query):
+        def is_undone(query: StreamingQuery) -> bool:
+            if is_done and query not in done and is_done(query):
                 done.add(query)
-            return query not in done and time.monotonic() < deadline
+            return query not in done
 
-        active = _wait_while(queries, goes_on)
+        active = _wait_while(queries, lambda q: is_undone(q) and time.monotonic() < deadline)
         at_deadline = {query: _last_progress(query) for query in active}
         active = _wait_while(
             active, lambda query: _is_busy(query) and _last_progress(query) == at_deadline[query]
         )
-        return [query not in active or query in done or is_done(query) for query in queries]
+        return [query not in active or not is_undone(query) for query in queries]
 
 
 def is_idle(query: StreamingQuery) -> bool:

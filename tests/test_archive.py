@@ -176,7 +176,7 @@ def test_an_exported_archive_can_be_read_and_audited(spark, tmp_path, settings):
     assert_rows(audit.select("file_name", "status", "batch_id", "copy_of"), expected)
 
 
-def test_a_record_with_a_line_break_stays_one_through_export_and_compaction(spark, tmp_path, settings):
+def test_a_line_break_in_a_record_survives_export_and_compaction(spark, tmp_path, settings):
     texts = ["a\nb", '",\n1,2,3,4,"x"\n,', "plain"]
     publish(tmp_path, *[RECORD | {"raw_time": text, "location_id": 7} for text in texts])
     catch_up(spark, replace(settings, with_location=True))

@@ -56,14 +56,15 @@ def test_one_place_from_the_environment_reaches_the_reports(spark, tmp_path, mon
 
 
 def test_the_walk_through_of_the_readme_gives_a_report(spark, tmp_path, monkeypatch):
+    broker = f"{tmp_path}/broker"
     for longitude in ("1", "2"):
-        given = dict(LAT="good", LON=longitude, KAFKA_BROKER=f"{tmp_path}/broker", TOPIC="weather_data")
+        given = dict(LAT="good", LON=longitude, KAFKA_BROKER=broker, TOPIC="weather_data")
         for name, value in given.items():
             monkeypatch.setenv(name, value)
         run("ingest")
 
     readme = (Path(__file__).parents[1] / "README.md").read_text().replace("\\\n", "")
-    readme = readme.replace("/shared", str(tmp_path)).replace("kafka:9092", f"{tmp_path}/broker")
+    readme = readme.replace("/shared", str(tmp_path)).replace("kafka:9092", broker)
     for start, ending in [("archive", " --drain"), ("export", ""), ("run daily_summary", "")]:
         run(re.search(f"python -m skyledger ({start} .*)", readme)[1] + ending)
     assert spark.read.parquet(f"{tmp_path}/out/daily").select("location_id").distinct().count() == 2

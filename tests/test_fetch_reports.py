@@ -8,7 +8,8 @@ from tests.support import assert_rows, at, frame, good_body, response, wall
 
 
 def test_wind_sectors_calm_and_a_revised_poll(spark):
-    winds = [(10, 0), (20, 22.4), (30, 337.5), (40, 360), (8, 22.5), (1, 337.4), (0.9, 90), (5, 361)]
+    northerly = [(10, 0), (20, 22.4), (30, 337.5), (40, 360)]
+    winds = [*northerly, (8, 22.5), (1, 337.4), (0.9, 90), (5, 361)]
     bodies = [
         good_body(time=wall(hours=hour), windspeed=speed, winddirection=direction)
         for hour, (speed, direction) in enumerate(winds)

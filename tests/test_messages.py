@@ -146,7 +146,7 @@ def test_a_large_lone_file_is_decoded_without_a_shuffle(spark, sample_data):
 def test_an_odd_infinity_spoils_a_message_unless_it_is_in_a_string(spark, token):
     layouts = ['"temperature":%s', '"other":[%s]', '"raw_time":"a %s"', '"raw_time":"\\%s"']
     messages = messages_of(spark, [f'{{"is_day":1,{layout % token}}}' for layout in layouts])
-    found = decode(messages, ["is_day", "raw_time", "temperature"], ["msg_offset"]).drop("temperature")
+    found = decode(messages, keep=["msg_offset"]).select("msg_offset", "is_day", "raw_time")
     assert_rows(found, [(0, None, None), (1, None, None), (2, 1, f"a {token}"), (3, None, None)])
 
 
@@ -157,7 +157,7 @@ def test_lenient_decoding_saves_sloppy_messages_but_not_broken_ones(spark):
         '{"timestamp":+INF,"temperature":"-INF"}': (infinity, -infinity, None, None, None),
         '{"timestamp":"+Infinity","temperature":+Infinity}': (infinity, infinity, None, None, None),
         '{"is_day":0,"is_day":1,"weathercode":1,"weathercode":"x"}': (None, None, 1, 1, None),
-        '{"is_day":0,"is_day":null,"timestamp":{"a":[1]},"weathercode":2}': (None, None, 2, None, None),
+        '{"is_day":0,"is_day":null,"timestamp":[{}],"weathercode":2}': (None, None, 2, None, None),
         b'{"is_day":0,"raw_time":"\xff"}': (None, None, None, 0, replaced),
         "{'is_day':0}": (None, None, None, 0, None),
         "{'is_day':'x','raw_time':'t'}": (None, None, None, None, "t"),

@@ -37,7 +37,8 @@ def test_plans_share_a_stored_table_of_neighbours(spark, odd_data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["forecast_temperature", "forecast_wet_weather", "climate_groups", "detect_faulty_feeds"]
+    "name",
+    ["forecast_temperature", "forecast_wet_weather", "climate_groups", "detect_faulty_feeds"],
 )
 def test_a_folder_that_holds_a_model_is_refused_before_any_table_is_read(spark, tmp_path, name):
     (tmp_path / "model.json").write_text("{}")

@@ -131,11 +131,11 @@ def test_late_readings_split_and_join_frost_alerts(spark, tmp_path):
 def test_a_new_message_does_not_open_the_files_of_earlier_dates(spark, tmp_path, name):
     def publish(days):
         records = [
-            {"location_id": key, "timestamp": 1, "raw_time": wall(days=day, hours=12), "temperature": t}
+            dict(location_id=key, timestamp=1, raw_time=wall(days=day, hours=12), temperature=t)
             for day in days
             for key, t in [(1, -1.0), (2, 5.0 if day % 2 else -1.0)]
         ]
-        add_rows(tmp_path, "messages", [message(99 * days[0] + n, r) for n, r in enumerate(records)])
+        add_rows(tmp_path, "messages", [message(*sent) for sent in enumerate(records, 2 * days[0])])
 
     add_rows(tmp_path, "locations", [dict(location_id=1, latitude="0", longitude="0")])
     add_rows(tmp_path, "observations", [])
