@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import whole_text
-from skyledger.llm.words import mix, small_batches, sorted_sets, split_words, word_runs
+from skyledger.llm.words import (
+    hash_ranges,
+    lowered,
+    mix,
+    small_batches,
+    sorted_sets,
+    split_words,
+    word_runs,
+)
 from skyledger.operators.frames import require_columns
 
 MAX_TRAINING_DOCS = 10_000
@@ -30,6 +38,7 @@ _LEARNING_RATE = 1.0
 _L1_PENALTY = 0.1
 _L2_PENALTY = 1e-3
 _SUMMARY_VALUE = 0.2
+_STEM_BYTES = 5
 
 
 class OrdinalModel(NamedTuple):
@@ -119,10 +128,16 @@ def grade_documents(
 def _features(texts: pa.Array) -> _Features:
     """The root of each token's frequency, and three tokens that sum up length and variety.
 
-    Tokens are words in lower case and runs of punctuation.
+    Tokens are words in lower case and runs of punctuation. A long word also counts under its stem,
+    its first few bytes, so that what is learnt about one form carries over to the others.
     """
-    tokens = split_words(texts, fold_case=True, punctuation_apart=True).hashes
-    keys, counts = np.unique(tokens.rows << FEATURE_BITS | _bucket(tokens.values), return_counts=True)
+    words = split_words(texts, fold_case=True, punctuation_apart=True)
+    tokens, is_long = words.hashes, words.ends - words.starts > _STEM_BYTES
+    starts = words.starts[is_long]
+    stems = hash_ranges(lowered(words.data), starts, starts + _STEM_BYTES)
+    owners = np.concatenate([tokens.rows, tokens.rows[is_long]])
+    keys = owners << FEATURE_BITS | _bucket(np.concatenate([tokens.values, stems]))
+    keys, counts = np.unique(keys, return_counts=True)
     rows, sizes = keys >> FEATURE_BITS, np.maximum(tokens.sizes, 1)
     phrases = word_runs(tokens, 4, keep_short=True)
     summaries = [
@@ -130,11 +145,11 @@ def _features(texts: pa.Array) -> _Features:
         100 + 10 * sorted_sets(tokens).sizes // sizes,
         200 + 10 * sorted_sets(phrases).sizes // np.maximum(phrases.sizes, 1),
     ]
-    summary_tokens = mix(np.concatenate(summaries).astype(np.uint64) + np.uint64(1))
+    summary = mix(np.concatenate(summaries).astype(np.uint64) + np.uint64(1))
     return _Features(
         np.concatenate([rows, np.tile(np.arange(len(texts)), len(summaries))]),
-        np.concatenate([keys % 2**FEATURE_BITS, _bucket(summary_tokens)]),
-        np.concatenate([np.sqrt(counts / sizes[rows]), np.full(len(summary_tokens), _SUMMARY_VALUE)]),
+        np.concatenate([keys % 2**FEATURE_BITS, _bucket(summary)]),
+        np.pad(np.sqrt(counts / sizes[rows]), (0, len(summary)), constant_values=_SUMMARY_VALUE),
     )
 
 
@@ -167,8 +182,9 @@ def _maximise_likelihood(features: _Features, levels: np.ndarray) -> tuple[np.nd
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds, count = np.log(at_most / (1 - at_most)), len(at_most)
     gaps = np.concatenate([thresholds[:1], np.log(np.diff(thresholds))])
-    used, buckets = np.unique(features.buckets, return_inverse=True)
-    features = features._replace(buckets=buckets)
+    is_used = np.bincount(features.buckets) > 0
+    used = np.flatnonzero(is_used)
+    features = features._replace(buckets=(np.cumsum(is_used) - 1)[features.buckets])
     parameters = np.concatenate([gaps, np.zeros(len(used))])
     gaps, weights = parameters[:count], parameters[count:]
     rates = _LEARNING_RATE * np.concatenate([np.full(count, 0.1), np.ones(len(used))])

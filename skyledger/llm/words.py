@@ -81,7 +81,7 @@ def split_words(texts: pa.Array, fold_case: bool, punctuation_apart: bool = Fals
     starts = np.flatnonzero(in_word & ~joined[:-1])
     ends = np.flatnonzero(in_word & ~joined[1:]) + 1
 
-    folded = data + in_range(data, "A", "Z") * np.uint8(32) if fold_case else data
+    folded = lowered(data) if fold_case else data
     hashes = Ragged(hash_ranges(folded, starts, ends), np.searchsorted(starts, text_bounds))
     return Words(data, text_bounds, starts, ends, hashes)
 
@@ -143,6 +143,10 @@ def count_per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    return data + in_range(data, "A", "Z") * np.uint8(ord("a") - ord("A"))
+
+
 def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Which bytes lie from one ASCII character to another."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)

@@ -28,7 +28,7 @@ def statistics_of(text: str) -> tuple:
         sum(map(len, words)),
         len(re.findall("[#*$%&|<>]", text)),
         len(lines) - len(set(lines)),
-        len({i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(8)}),
+        len({i + step for i, seen in enumerate(windows) if counts[seen] > 1 for step in range(8)}),
         len(lines),
         len(re.findall("[A-Z]", text)),
         sum(a == b for a, b in itertools.pairwise(words)),
@@ -37,8 +37,9 @@ def statistics_of(text: str) -> tuple:
 
 def test_statistics_are_those_of_plain_python(spark):
     chance = random.Random(1)
-    pieces = ["a", "A", "a b c d ", "😀é", "<#>", " ", " ", "\n", "\n", "\r", "\x0b", "\x1c", "\0", "z" * 9]
-    texts = ODD_TEXTS + ["".join(chance.choices(pieces, k=chance.randrange(30))) * (1 + n % 3) for n in range(2_000)]
+    pieces = [*"aA  \n\n\r\x0b\x1c\0", "a b c d ", "😀é", "<#>", "z" * 9]
+    texts = ["".join(chance.choices(pieces, k=n % 31)) * (1 + n % 3) for n in range(2_000)]
+    texts += ODD_TEXTS
     texts += [prose("long", 200_000) + "\n" + prose("long", 9)]
     found = text_statistics(documents(spark, texts).select("doc_id", "text"))
     assert_rows(found, [(number, *statistics_of(text or "")) for number, text in enumerate(texts)])
@@ -56,7 +57,8 @@ def fitted(spark, groups: list[np.ndarray], support: float) -> list:
 
 def test_the_estimate_rests_on_the_subset_of_least_determinant(spark):
     chance = np.random.default_rng(1)
-    groups = [np.vstack([chance.normal(0, 20, (9, 2)), chance.normal(300, 90, (3, 2))]) for _ in range(5)]
+    outliers = chance.normal(300, 90, (5, 3, 2))
+    groups = [np.vstack([chance.normal(0, 20, (9, 2)), far]) for far in outliers]
     for points, model in zip(groups, fitted(spark, groups, 0.75)):
         subsets = map(np.array, itertools.combinations(points, 9))
         best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
@@ -82,8 +84,9 @@ def test_what_is_unusual_depends_on_the_language_and_source(spark):
     rows += [(62, prose(62, 200).upper(), "en", None), (63, marked(63), "alone", None)]
     rows += [(64, prose(64, 19), "en", None), (65, prose(65, 20), "en", None), (66, None)]
     rows += [(67 + n, f"{prose(0, 15)} {prose(1, 69 + n)} {prose(0, 15)}", f"{n}") for n in (0, 1)]
-    rejected = judge_quality(documents(spark, rows)).where("not kept").select("doc_id", "base_failed")
-    assert_rows(rejected, [(60, False), (61, False), (62, False), (64, True), (66, True), (67, True)])
+    rejected = judge_quality(documents(spark, rows)).where("not kept")
+    expected = [(60, False), (61, False), (62, False), (64, True), (66, True), (67, True)]
+    assert_rows(rejected.select("doc_id", "base_failed"), expected)
 
 
 def test_the_rules_agree_with_the_labels_of_the_sample(spark, sample_data):
@@ -95,17 +98,18 @@ def test_the_rules_agree_with_the_labels_of_the_sample(spark, sample_data):
 
 
 def test_grades_are_predicted_for_held_out_documents(spark, sample_data, tmp_path):
-    docs, labels = (plans.corpus_table(spark, f"{sample_data}/sf0.1", n) for n in ("documents", "labels"))
+    docs = plans.corpus_table(spark, f"{sample_data}/sf0.1")
+    labels = plans.corpus_table(spark, f"{sample_data}/sf0.1", "labels")
     ratings = plans.graded_labels(labels)
     fit_grades(docs, ratings.where("doc_id % 3 > 0"), 2_500).save(spark, f"{tmp_path}/model")
     model = OrdinalModel.load(spark, f"{tmp_path}/model")
     assert model.grades.tolist() == [0, 1, 2] and model.thresholds[0] < model.thresholds[1]
 
-    held_out = grade_documents(docs, model, plans.GOOD).join(ratings.where("doc_id % 3 = 0"), "doc_id")
-    by_grade = held_out.groupBy("grade").agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade"))
+    graded = grade_documents(docs, model, plans.GOOD)
+    held_out = graded.join(ratings.where("doc_id % 3 = 0"), "doc_id").groupBy("grade")
+    by_grade = held_out.agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade"))
     grades, kept, expected = zip(*sorted(by_grade.collect()))
-    # About a tenth of the documents labelled toxic have no word that others lack.
-    assert kept[0] < 0.15 and kept[1] < 0.05 and kept[2] > 0.98
+    assert kept[0] < 0.1 and kept[1] < 0.05 and kept[2] > 0.98
     assert np.allclose(expected, grades, atol=0.4)
 
 
@@ -120,4 +124,5 @@ def test_grading_with_unusable_tied_or_too_few_ratings(spark):
     assert_rows(grades([(0, None), (None, 1), (9, 1)])[1], [(None, None, False)] * 3)
     assert_rows(grades([(0, 5), (0, 4), (1, 4)])[1], [(4.0, 1.0, True)] * 3)
     assert len(grades([(0, 5), (1, 1)], max_training_docs=1)[0].grades) == 1
-    assert [row.kept for row in grades([(0, 5), (1, 1), (2, 1)])[1].collect()] == [True, False, False]
+    _, graded = grades([(0, 5), (1, 1), (2, 1)])
+    assert [row.kept for row in graded.collect()] == [True, False, False]
