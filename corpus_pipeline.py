@@ -1,11 +1,13 @@
 """From raw documents to balanced training shards, in five stages.
 
-Each stage is a function of ``(spark, docs, data_dir)``. Its result is written as Parquet and read
+Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 back for the next, so that a lost executor costs part of one stage at most. All stages but the last
 return the documents that they keep, with the columns as they came. Nulls, empty and long texts,
 repeated rows and empty tables are treated as each stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import drop_contaminated
@@ -13,7 +15,9 @@ from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.mixing import damped_weights, mix_sources
 from skyledger.llm.plans import corpus_table, shard_index
 from skyledger.llm.quality_rules import drop_low_quality
-from skyledger.sources.workspace import materialize, work_folder
+from skyledger.session import build_session
+from skyledger.sources.files import StoragePath
+from skyledger.sources.workspace import store_once, work_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +40,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, damped_weights(docs))
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def shard(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Cut that order into sixteen shards of equal bytes, and list each document's place."""
-    return shard_index(docs, work_folder(spark))
+    return shard_index(docs, work_folder(spark, out_dir))
 
 
 STAGES = [
@@ -50,9 +56,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
-    docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder.
+
+    ``work_dir`` gets a table for each stage and a folder ``shards-<attempt>``. Given again, it lets
+    a run that failed go on after its last finished stage.
+    """
+    root, docs = StoragePath(spark, work_folder(spark, work_dir)), corpus_table(spark, sf_dir)
+    attempt = 1 + sum(name.startswith("shards-") for name in root.names())
+    for name, stage in STAGES:
+        if not (root / name / "_SUCCESS").exists():
+            options = {"out_dir": f"{root}/shards-{attempt}"} if stage is shard else {}
+            store_once(stage(spark, docs, sf_dir, **options), f"{root}/{name}")
+        docs = spark.read.parquet(f"{root}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="folder for the result of each stage and the shards")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.work_dir)

@@ -10,6 +10,7 @@ A document's size is the UTF-8 bytes of its text plus one, so a null text has si
 rows and equal texts are documents like any other.
 """
 
+import json
 import re
 from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
@@ -26,8 +27,11 @@ from skyledger.llm.expressions import parameter_rows
 from skyledger.llm.flows import Arc, cheapest_paths
 from skyledger.llm.placement import broadcast_if_small
 from skyledger.operators.frames import require_columns
+from skyledger.sources.files import StoragePath
 from skyledger.sources.workspace import materialize, store
 
+MANIFEST = "_resharding.json"
+
 _ROWS_PER_PAGE = 4_096
 _COST_BETWEEN_SITES = 10
 
@@ -41,7 +45,7 @@ class Transfer(NamedTuple):
 
 
 class Resharding(NamedTuple):
-    """The documents with ``shard`` and ``slot``, the plan, and the files that serve on as shards."""
+    """The documents with ``shard`` and ``slot``, the plan, and the old files that serve on."""
 
     docs: DataFrame
     transfers: list[Transfer]
@@ -61,14 +65,18 @@ def document_size() -> Column:
 
 
 def reshard(
-    docs: DataFrame, shares: Sequence[float], out_dir: str, sites: Mapping[int, Hashable] | None = None
+    docs: DataFrame,
+    shares: Sequence[float],
+    out_dir: str,
+    sites: Mapping[int, Hashable] | None = None,
 ) -> Resharding:
     """Divide the bytes of a corpus among ``len(shares)`` shards, in proportion to the shares.
 
     ``docs`` should be a plain read of Parquet files; anything else is stored first. A shard misses
     its capacity by at most half a document for each end of a block. Its slots count from 0 without
     gaps: first the rows that stayed, then the blocks that came, all in their old order. Changed
-    shards are written to ``out_dir/shard=<n>``, which must be new. Old files are left alone.
+    shards are written to ``out_dir/shard=<n>``, which must be new. Old files are left alone, and a
+    manifest, written last, names those that serve on as shards.
     """
     require_columns(docs, "text")
     if not shares or min(shares) < 0 or not max(shares):
@@ -76,7 +84,9 @@ def reshard(
     docs = docs if _is_plain_read(docs) else materialize(docs)
     place = docs.metadataColumn("_metadata")
     sizes = docs.select(
-        place["file_path"].alias("path"), place["row_index"].alias("row"), document_size().alias("size")
+        place["file_path"].alias("path"),
+        place["row_index"].alias("row"),
+        document_size().alias("size"),
     )
     sizes = materialize(sizes.withColumn("page", F.floor(F.col("row") / _ROWS_PER_PAGE)))
     old = sorted(sizes.groupBy("path").agg(F.sum("size")).collect())
@@ -87,8 +97,11 @@ def reshard(
     per_shard, per_file = Counter(b.shard for b in blocks), Counter(b.path for b in blocks)
     untouched = {b.shard: b.path for b in blocks if per_shard[b.shard] == per_file[b.path] == 1}
     rewritten = _read_blocks(docs, [b for b in blocks if b.shard not in untouched])
+    rewritten = store(rewritten, out_dir, "shard")
+    manifest = {"untouched": untouched, "old_shards": paths, "transfers": transfers}
+    StoragePath(docs.sparkSession, out_dir).add_text(MANIFEST, json.dumps(manifest))
     as_they_were = _read_blocks(docs, [b for b in blocks if b.shard in untouched])
-    return Resharding(store(rewritten, out_dir, "shard").union(as_they_were), transfers, untouched)
+    return Resharding(rewritten.union(as_they_were), transfers, untouched)
 
 
 def plan_transfers(

@@ -21,7 +21,8 @@ def test_each_stage_takes_effect_and_the_shards_keep_the_mixed_order(spark, tmp_
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     benchmark(spark, [item]).write.parquet(f"{tmp_path}/benchmark.parquet")
 
-    placed = corpus_pipeline.run(spark, str(tmp_path)).orderBy("shard", "slot").collect()
+    arguments = spark, str(tmp_path), f"{tmp_path}/work"
+    placed = corpus_pipeline.run(*arguments).orderBy("shard", "slot").collect()
     assert max(row.doc_id for row in placed) < 1_000
     assert {row.shard for row in placed} == set(range(16))
     seen = Counter()
@@ -29,3 +30,7 @@ def test_each_stage_takes_effect_and_the_shards_keep_the_mixed_order(spark, tmp_
         seen[sources[row.doc_id]] += 1
         assert abs(seen["hot"] - 0.6 * seen.total()) < 1
     assert seen["a"] == seen["b"] == 40
+
+    written = set(tmp_path.rglob("*"))
+    assert set(corpus_pipeline.run(*arguments).collect()) == set(placed)
+    assert set(tmp_path.rglob("*")) == written

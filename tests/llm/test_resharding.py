@@ -1,6 +1,7 @@
 """Resharding: the flow against all possible plans, and the files by reading them back."""
 
 import itertools
+import json
 import random
 import zlib
 from collections import Counter
@@ -11,7 +12,7 @@ import pytest
 
 from skyledger.llm import plans
 from skyledger.llm.flows import Arc, cheapest_paths
-from skyledger.llm.resharding import Transfer, plan_transfers, reshard
+from skyledger.llm.resharding import MANIFEST, Transfer, plan_transfers, reshard
 from tests.support import assert_rows, table_rows
 
 
@@ -48,12 +49,16 @@ def test_only_changed_shards_are_written_and_rows_keep_their_order(spark, tmp_pa
     old = tmp_path / "old shards"
     old.mkdir()
     for shard, ids in enumerate([range(10), range(10, 36), range(36, 40)]):
-        pq.write_table(pa.table({"doc_id": ids, "text": ["é" * 4 + "x"] * len(ids)}), old / f"{shard}.parquet")
+        table = pa.table({"doc_id": ids, "text": ["ééééx"] * len(ids)})
+        pq.write_table(table, old / f"{shard}.parquet")
     result = reshard(spark.read.parquet(str(old)), [1] * 4, f"{tmp_path}/new")
 
-    assert [t for t in result.transfers if t.old != t.new] == [Transfer(1, 2, 60), Transfer(1, 3, 100)]
+    moves = [transfer for transfer in result.transfers if transfer.old != transfer.new]
+    assert moves == [Transfer(1, 2, 60), Transfer(1, 3, 100)]
+    manifest = json.loads((tmp_path / "new" / MANIFEST).read_text())
+    assert manifest["untouched"] == {"0": result.untouched[0]}
     assert list(result.untouched) == [0] and len(list(old.iterdir())) == 3
-    assert sorted(path.name for path in tmp_path.glob("new/shard*")) == [f"shard={k}" for k in (1, 2, 3)]
+    assert {path.name for path in tmp_path.glob("new/shard*")} == {"shard=1", "shard=2", "shard=3"}
     order = [*range(20), *range(36, 40), *range(20, 36)]
     expected = [(key, *divmod(place, 10)) for place, key in enumerate(order)]
     assert_rows(result.docs.select("doc_id", "shard", "slot"), expected)
