@@ -48,10 +48,12 @@ def apply_findings(
 
     ``use`` gets the joined rows and the finding as a struct, which is null where there is none.
     """
-    name = private_name()
+    key, name = key or key_columns(), private_name()
+    # With the key in columns of its own, a text that is not needed later is not shuffled.
+    own = {f"{name}_{part}": value for part, value in key.items()}
+    same = [F.col(column).eqNullSafe(F.col(name)[part]) for column, part in zip(own, key)]
     packed = broadcast_if_small(findings).select(F.struct("*").alias(name))
-    same = [value.eqNullSafe(F.col(name)[part]) for part, value in (key or key_columns()).items()]
-    return use(docs.join(packed, same, how), F.col(name)).drop(name)
+    return use(docs.withColumns(own).join(packed, same, how), F.col(name)).drop(name, *own)
 
 
 def with_findings(

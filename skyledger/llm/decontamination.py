@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import let
 from skyledger.llm.corpus import KEY, keyed_texts, whole_text, with_findings, without
-from skyledger.llm.expressions import between_spans, let
+from skyledger.llm.expressions import between_spans
 from skyledger.operators.frames import require_columns
 from skyledger.sources.workspace import materialize
 
@@ -47,14 +48,15 @@ def find_contamination(
 
     def columns(found: Column) -> dict[str, Column]:
         return {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
             "hit_spans": F.coalesce(found["hit_spans"], F.array()),
             "item_ids": F.coalesce(found["item_ids"], F.array()),
             "contaminated": F.coalesce(found["contaminated"], F.lit(False)),
         }
 
-    return with_findings(docs, _findings(docs, benchmark, window_words, percent), columns)
+    findings = _findings(docs, benchmark, window_words, percent)
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    return with_findings(counted, findings, columns)
 
 
 def drop_contaminated(

@@ -7,6 +7,7 @@ ICDE 2008. This is the work of one task on one bounded tile of the join in :mod:
 import heapq
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,14 @@ from skyledger.llm.words import Ragged, is_among, mix
 _ALWAYS_SHORT = 8
 
 
+class _List(NamedTuple):
+    """The same records twice: the heap is quicker with a list, and probing with an array."""
+
+    records: list[int]
+    array: np.ndarray
+    weight: int
+
+
 class InvertedIndex:
     """For each token that two or more sets have, the ascending numbers of those sets.
 
@@ -36,8 +45,8 @@ class InvertedIndex:
         found = zip(lengths[shared[distinct]].tolist(), firsts[shared[distinct]], weights.tolist())
         for length, first, weight in sorted(found):
             members = records[first : first + length]
-            entry = members.tolist(), members, weight
-            for record in entry[0]:
+            entry = _List(members.tolist(), members, weight)
+            for record in entry.records:
                 self._lists_of[record].append(entry)
 
     def search(
@@ -49,10 +58,13 @@ class InvertedIndex:
         make up the rest on the short lists, which are merged; the long ones are only probed.
         """
         short, long, unprobed = list(self._lists_of[query]), [], 0
-        while short and len(short[-1][0]) > _ALWAYS_SHORT and unprobed + short[-1][2] < required:
+        while short and len(short[-1].records) > _ALWAYS_SHORT:
+            if unprobed + short[-1].weight >= required:
+                break
             long.append(short.pop())
-            unprobed += long[-1][2]
-        merged = merge_skip([e[0] for e in short], [e[2] for e in short], among, required - unprobed)
+            unprobed += long[-1].weight
+        lists, weights = [entry.records for entry in short], [entry.weight for entry in short]
+        merged = merge_skip(lists, weights, among, required - unprobed)
         candidates = [candidate for candidate in merged if is_wanted(candidate[0])]
         records, overlaps = np.array(candidates, np.int64).reshape(-1, 2).T
 

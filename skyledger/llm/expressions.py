@@ -6,10 +6,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Used directly in a lambda, it would be evaluated per element."""
-    return F.transform(F.array(value), body)[0]
+from skyledger.functions.logic import let
 
 
 def prefix_sums(numbers: Column) -> Column:
@@ -26,8 +23,10 @@ def prefix_sums(numbers: Column) -> Column:
     return let(numbers, sum_up)
 
 
-def between_spans(spans: Column, length: Column, take: Callable[[Column, Column], Column]) -> Column:
-    """``take(first, count)``, counted from 1, for each stretch that ordered disjoint spans leave."""
+def between_spans(
+    spans: Column, length: Column, take: Callable[[Column, Column], Column]
+) -> Column:
+    """``take(first, count)``, from 1, for each stretch that ordered disjoint spans leave."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(length))
     return F.zip_with(starts, ends, lambda start, end: take(start + 1, end - start))

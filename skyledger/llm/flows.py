@@ -30,7 +30,7 @@ def cheapest_paths(
 
 
 class _Residual:
-    """What can still be sent where. Arc ``2 * k`` is the k-th given one, and the next its reverse."""
+    """What can still be sent where. Arc ``2 * k`` is the k-th given one; the next reverses it."""
 
     def __init__(self, arcs: Sequence[Arc]):
         self.heads, self.room, self.lengths = [], [], []

@@ -31,7 +31,9 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
     """The ``root`` of each ``node`` that has a neighbour of lower rank."""
-    ranks = {end: F.xxhash64(F.lit(round_number), end) if round_number else F.col(end) for end in "ab"}
-    lower, higher = (F.when(ranks["a"] < ranks["b"], F.col(x)).otherwise(F.col(y)) for x, y in ("ab", "ba"))
+    a, b = F.col("a"), F.col("b")
+    ranks = [F.xxhash64(F.lit(round_number), end) if round_number else end for end in (a, b)]
+    rises = ranks[0] < ranks[1]
+    lower, higher = F.when(rises, a).otherwise(b), F.when(rises, b).otherwise(a)
     pointing = edges.where("a != b").groupBy(higher.alias("node"))
-    return pointing.agg(F.min_by(lower, F.least(*ranks.values())).alias("root"))
+    return pointing.agg(F.min_by(lower, F.least(*ranks)).alias("root"))

@@ -1,6 +1,6 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-A document's set is its distinct runs of five words, with A-Z lowered; a shorter text has one shingle
+A document's set is its distinct runs of five words, with A-Z lowered; a shorter text has one run
 of all its words. A text without words, or a null one, has an empty set and is linked with nothing.
 
 1. Documents whose shingles are too much their own to reach the overlap are set aside.
@@ -47,6 +47,8 @@ CHUNK_LOAD = 150_000
 _NODE_LOAD = 150
 # A document's hash-ordered prefix is lengthened by one shingle in this many.
 _MARGIN = 10
+# The pool of a block's nodes that have no core, or one too small to fill a chunk.
+_MIXED = -1
 
 
 def jaccard_components(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCENT) -> DataFrame:
@@ -60,13 +62,14 @@ def jaccard_components(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCENT)
     def describe(rows: DataFrame, found: Column) -> DataFrame:
         return rows.select(
             "doc_id",
-            _set_size(F.col("text")).alias("n_shingles"),
+            "n_shingles",
             F.coalesce(found["component_id"], "doc_id").alias("component_id"),
             F.coalesce(found["n_links"], F.lit(0)).alias("n_links"),
         )
 
     classes = _classes(docs, percent, core_similarity=Fraction(100 + percent, 200))
-    return apply_findings(keyed_texts(docs), classes, describe, key={"digest": _digest()})
+    sized = keyed_texts(docs).withColumn("n_shingles", _set_size(F.col("text")))
+    return apply_findings(sized, classes, describe, key={"digest": _digest()})
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCENT) -> DataFrame:
@@ -139,7 +142,8 @@ def _possibly_linked(texts: DataFrame, percent: int) -> DataFrame:
     lonely = (
         _postings(texts.select("doc_id", "text"), prefix_length)
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.max("owner").alias("doc_id"), F.max(size).alias("size"))
+        .agg(F.count("*"), F.max("owner"), F.max(size))
+        .toDF("shingle", "holders", "doc_id", "size")
         .where("holders = 1")
         .groupBy("doc_id", "size")
         .count()
@@ -175,6 +179,7 @@ def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
 
     rare_first = Window.partitionBy("node").orderBy("is_busy", "holders", "block")
     passed = F.sum("count").over(rare_first) - F.col("count")
+    is_shared = F.col("holders") > 1
     in_prefix = F.col("passed") * 100 <= F.col("size") * (100 - percent)
     return (
         lists.groupBy(lists.columns)
@@ -182,7 +187,7 @@ def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
         .withColumn("passed", passed)
         .groupBy("node", "size")
         .agg(
-            F.collect_set(F.when(in_prefix & (F.col("holders") > 1), F.col("block"))).alias("blocks"),
+            F.collect_set(F.when(is_shared & in_prefix, F.col("block"))).alias("blocks"),
             F.sum(F.col("count") / F.col("holders") / F.col("size")).alias("oddity"),
         )
         .where(F.size("blocks") > 0)
@@ -202,7 +207,8 @@ def _cores(members: DataFrame, nodes: DataFrame, similarity: Fraction) -> DataFr
     def keep_close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, ["text", "centre_text"]):
             own, central = _shingle_sets(batch["text"]), _shingle_sets(batch["centre_text"])
-            shared = np.array([is_among(own.row(i), central.row(i)).sum() for i in range(len(batch))])
+            pairs = [(own.row(row), central.row(row)) for row in range(len(batch))]
+            shared = np.array([is_among(*pair).sum() for pair in pairs])
             union = own.sizes + central.sizes - shared
             is_close = shared * similarity.denominator >= union * similarity.numerator
             yield batch.select(["node", "core"]).filter(is_close)
@@ -219,9 +225,10 @@ def _tile_members(members: DataFrame, cores: DataFrame) -> DataFrame:
     its core, so a tile leaves out the pairs for which these overlap.
     """
     placed = members.join(cores, "node", "left").withColumn("block", F.explode("blocks"))
-    placed = placed.withColumn("kind", F.coalesce("core", F.lit(-1)))
+    placed = placed.withColumn("kind", F.coalesce("core", F.lit(_MIXED)))
     kinds = placed.groupBy("block", "kind").agg(_load())
-    kinds = kinds.withColumn("pool", F.when(F.col("load") > CHUNK_LOAD, F.col("kind")).otherwise(-1))
+    pool = F.when(F.col("load") > CHUNK_LOAD, F.col("kind")).otherwise(_MIXED)
+    kinds = kinds.withColumn("pool", pool)
     lanes = F.ceil(F.sum("load").over(Window.partitionBy("block", "pool")) / CHUNK_LOAD).cast("int")
     kinds = kinds.withColumn("lanes", lanes)
     pools = F.collect_set(F.struct("pool", "lanes")).over(Window.partitionBy("block"))
@@ -236,7 +243,7 @@ def _tile_members(members: DataFrame, cores: DataFrame) -> DataFrame:
     return (
         placed.join(broadcast_if_small(kinds), ["block", "kind"])
         .withColumn("other", F.explode("pools"))
-        .where((F.col("pool") == -1) | (F.col("pool") != F.col("other.pool")))
+        .where((F.col("pool") == _MIXED) | (F.col("pool") != F.col("other.pool")))
         .withColumn("other_lane", F.explode(F.sequence(F.lit(0), F.col("other.lanes") - 1)))
         .select(
             F.to_json(F.struct("block", F.least(own, other), F.greatest(own, other))).alias("tile"),

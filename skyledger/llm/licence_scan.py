@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import let
 from skyledger.llm.corpus import KEY, keyed_texts, with_findings
-from skyledger.llm.expressions import let, parameter_rows
+from skyledger.llm.expressions import parameter_rows
 from skyledger.llm.licence_templates import TEMPLATES
 from skyledger.sources.workspace import materialize
 
@@ -74,7 +75,9 @@ def scan_licences(
     )
 
 
-def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]], percent: int) -> DataFrame:
+def _templates(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], percent: int
+) -> DataFrame:
     """Each template's bigrams, the ``fewest`` and ``most`` of a match, and its telltale words.
 
     A match shares at least ``fewest`` bigrams, so it has one of any ``size - fewest + 1``. Those

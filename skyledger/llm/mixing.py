@@ -117,6 +117,7 @@ def _schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) ->
 
     block, share = F.col("block"), F.col("share")
     slot = _quotient(block, share) * period + F.col("slot")
+    position = slot * block_size + F.col("rank") % block_size
     return (
         _shuffled(rows, seed)
         .join(F.broadcast(lanes.drop("source")), "lane", "left")
@@ -127,7 +128,7 @@ def _schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) ->
             "block",
             _quotient(block * period, share).alias("release"),
             _quotient((block + 1) * period + share - 1, share).alias("deadline"),
-            F.when(slot < end, slot * block_size + F.col("rank") % block_size).alias("mix_position"),
+            F.when(slot < end, position).alias("mix_position"),
         )
     )
 

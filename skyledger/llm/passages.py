@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import let
 from skyledger.llm.compact_windows import compact_windows, runs_of, similar_windows
 from skyledger.llm.corpus import KEY, KEY_SCHEMA, apply_findings, keyed_texts, with_findings
-from skyledger.llm.expressions import between_spans, let
+from skyledger.llm.expressions import between_spans
 from skyledger.llm.placement import busy_keys
 from skyledger.llm.words import (
     SHINGLE_WORDS,

@@ -1,4 +1,4 @@
-"""Deciding where rows go: checked broadcasts, busy keys and running totals. No result depends on it."""
+"""Where rows go: checked broadcasts, busy keys and running totals. No result depends on it."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from skyledger.operators.skew import shuffle_tasks
 from skyledger.sources.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 
 _PROBED_SHARE = 0.02
 _LEAST_PROBED_ROWS = 8
-_BUSIEST_KEYS = 200_000
+_BUSY_KEYS_PER_TASK = 20
+_MOST_BUSY_KEYS = 1_000_000
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -27,12 +29,16 @@ def busy_keys(
     """The keys of ``rows_of(docs)`` that would overload a task, as a table marked for broadcast.
 
     They are spotted on a random fiftieth of the documents, from which ``probed_rows`` and the
-    other figures come. A key that is missed is merely not spread out.
+    other figures come. A key must hold a fixed share of the rows of all frequent keys, which bounds
+    the table. One that is missed is merely not spread out.
     """
+    rows = F.col("probed_rows")
     counts = rows_of(docs.sample(_PROBED_SHARE, seed=0)).groupBy(key)
     counts = counts.agg(F.count("*").alias("probed_rows"), *figures)
-    busy = counts.where(F.col("probed_rows") >= _LEAST_PROBED_ROWS)
-    return F.broadcast(materialize(busy.orderBy(F.desc("probed_rows")).limit(_BUSIEST_KEYS)))
+    frequent = materialize(counts.where(rows >= _LEAST_PROBED_ROWS))
+    total = frequent.select(F.sum(rows)).first()[0] or 0
+    most_keys = min(_BUSY_KEYS_PER_TASK * shuffle_tasks(docs), _MOST_BUSY_KEYS)
+    return F.broadcast(frequent.where(rows * most_keys >= total))
 
 
 def with_running_totals(

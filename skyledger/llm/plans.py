@@ -31,7 +31,8 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are benchmark text, and from which items."""
-    found = find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    benchmark = corpus_table(spark, data_dir, "benchmark")
+    found = find_contamination(corpus_table(spark, data_dir), benchmark)
     return found.select(
         "doc_id",
         "n_words",
@@ -69,7 +70,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares."""
-    return scan_licences(corpus_table(spark, data_dir)).select("doc_id", "licence", "dice", "licences")
+    scanned = scan_licences(corpus_table(spark, data_dir))
+    return scanned.select("doc_id", "licence", "dice", "licences")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

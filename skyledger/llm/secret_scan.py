@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import let
 from skyledger.llm.corpus import whole_text
-from skyledger.llm.expressions import let, prefix_sums
+from skyledger.llm.expressions import prefix_sums
 from skyledger.operators.frames import require_columns
 
 
@@ -121,15 +122,18 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
             ),
         )
 
+    def same(first: Column, second: Column) -> Column:
+        return (first == second).cast("int")
+
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
     def slide(before: Column, step: Column) -> Column:
         counts, enters, leaves = before["counts"], step["enters"], step["leaves"]
-        staying = counts[enters] - (enters == leaves).cast("int")
+        staying = counts[enters] - same(enters, leaves)
         total = before["total"] - growth[counts[leaves] - 1] + growth[staying]
         return state(
-            F.transform(counts, lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int")),
+            F.transform(counts, lambda n, code: n + same(code, enters) - same(code, leaves)),
             total,
             F.least(before["least"], F.when(step["is_full"], total)),
         )

@@ -1,4 +1,4 @@
-"""What two corpus plans return, stated a second time in plain DuckDB SQL with no thought for scale."""
+"""What two corpus plans return, stated again in plain DuckDB SQL with no thought for scale."""
 
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
@@ -51,7 +51,9 @@ WITH RECURSIVE worded AS (
     FROM worded
     WHERE len(words) > 0
 ), sizes AS MATERIALIZED (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other
     FROM shingles a

@@ -20,7 +20,8 @@ _SYLLABLES = "ka lo mi re tu san vel dor pi é ñu ba ge shi or an".split()
 
 def prose(seed: object, count: int) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(count))
+    words = [chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(count)]
+    return " ".join(map("".join, words))
 
 
 def edited(text: str, seed: object, edits: int) -> str:

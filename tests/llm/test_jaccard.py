@@ -26,8 +26,9 @@ def compare_all_pairs(rows: list[tuple], percent: int) -> list[tuple]:
                 n_links.update((i, j))
                 if groups[i] != groups[j]:
                     groups = [groups[j] if group == groups[i] else group for group in groups]
-    ids = [[key for (key, _), g in zip(rows, groups) if g == group and key is not None] for group in groups]
-    return [(key, len(sets[i]), min(ids[i], default=None), n_links[i]) for i, (key, _) in enumerate(rows)]
+    named = [(group, key) for group, (key, _) in zip(groups, rows) if key is not None]
+    first = dict(sorted(named, reverse=True))
+    return [(row[0], len(sets[i]), first.get(groups[i]), n_links[i]) for i, row in enumerate(rows)]
 
 
 def tangled_rows() -> list[tuple]:
@@ -50,7 +51,8 @@ def tangled_rows() -> list[tuple]:
 def test_components_and_links_are_those_of_all_pairs(spark, monkeypatch, percent, chunk_load):
     monkeypatch.setattr(jaccard, "CHUNK_LOAD", chunk_load)
     rows = tangled_rows()
-    assert_rows(jaccard_components(documents(spark, rows), percent), compare_all_pairs(rows, percent))
+    found = jaccard_components(documents(spark, rows), percent)
+    assert_rows(found, compare_all_pairs(rows, percent))
 
 
 def test_one_row_with_the_smallest_id_stays_of_each_group(spark, monkeypatch):

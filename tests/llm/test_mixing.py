@@ -57,7 +57,8 @@ def test_large_sources_are_held_back_and_tiny_ones_pooled(spark, monkeypatch):
     docs = from_sources(spark, {"hot": 900, "a": 100, "b": 100, "c": 100, "x": 4, "y": 4, None: 4})
     whole = {"hot": 300, "a": 100, "b": 100, "c": 100, "x": 4, "y": 4, None: 4}
     assert damped_weights(docs) == whole
-    assert Counter(row.source for row in mix_sources(docs, whole).collect()) - Counter(hot=9) <= Counter(whole)
+    mixed = Counter(row.source for row in mix_sources(docs, whole).collect())
+    assert all(0 <= mixed[source] - whole[source] <= 2 for source in whole)
     monkeypatch.setattr(mixing, "MAX_PERIOD", 62)
     assert damped_weights(docs) == {"hot": 30, "a": 10, "b": 10, "c": 10, OTHERS: 1}
 

@@ -1,4 +1,4 @@
-"""What every operator and pipeline stage promises about empty tables, odd rows and other columns."""
+"""What every operator and pipeline stage promises for empty tables, odd rows and other columns."""
 
 import re
 from pathlib import Path

@@ -13,7 +13,8 @@ from tests.support import assert_rows, table_rows
 
 def test_every_long_subsequence_is_in_one_window_with_its_min_hash():
     sizes, length = np.array([0, 3, 4, 60, 25, 5]), 4
-    hashes = Ragged(np.random.default_rng(1).integers(0, 9, sizes.sum(), np.uint64), bounds_of(sizes))
+    values = np.random.default_rng(1).integers(0, 9, sizes.sum(), np.uint64)
+    hashes = Ragged(values, bounds_of(sizes))
     covered = [
         (first, end)
         for left, centre, right in zip(*compact_windows(hashes, length))
@@ -63,7 +64,7 @@ def test_near_repeats_and_a_passage_that_most_documents_have(spark):
 def test_an_exact_repeat_is_found_though_earlier_fragments_hold_all_its_signatures(spark):
     words = prose("passage", 52).split()
     fragments = [" ".join(words[first : first + 12]) for first in range(0, 41, 2)]
-    texts = [f"{prose((n, 0), 50)} {part} {prose((n, 1), 50)}" for n, part in enumerate(fragments * 3)]
+    texts = [f"{prose(n, 50)} {part} {prose(~n, 50)}" for n, part in enumerate(fragments * 3)]
     texts += [f"a {' '.join(words)} b", f"c {' '.join(words)} d"]
     cut = cut_repeated_passages(documents(spark, texts)).where("n_cut_words > 0")
     assert_rows(cut.select("text", "source_ids"), [("c  d", [len(texts) - 2])])
@@ -78,7 +79,7 @@ def test_on_the_sample_every_exact_repeat_is_cut_and_only_shared_words_are(spark
         starts = [match.start() for match in re.finditer(rb"\S+", text.encode())]
         spans = [[i for i, at in enumerate(starts) if s.start <= at < s.end] for s in cut[key]]
         own = [hash(tuple(words[i : i + 50])) for i in range(len(words) - 49)]
-        repeated = {i + step for i, window in enumerate(own) if window in windows for step in range(50)}
+        repeated = {i + step for i, seen in enumerate(own) if seen in windows for step in range(50)}
         assert repeated <= {i for span in spans for i in span}
         for span in spans:
             known = [tuple(words[i : i + 5]) in shingles for i in span[:-4]]

@@ -17,7 +17,9 @@ from skyledger.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, scan_secret
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_rows, physical_plan
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def entropy(window: str) -> float:
@@ -32,7 +34,7 @@ def secrets_of(text: str) -> tuple:
     }
 
     def listed() -> str:
-        spans = [(m.start(), f"{kind}:{m.start()}:{m.end()}") for kind in found for m in found[kind]]
+        spans = [(m.start(), f"{k}:{m.start()}:{m.end()}") for k in found for m in found[k]]
         return ",".join(span for _, span in sorted(spans, key=lambda pair: pair[0]))
 
     base = *map(len, found.values()), hashlib.sha256(listed().encode()).hexdigest()
@@ -41,7 +43,7 @@ def secrets_of(text: str) -> tuple:
             match
             for match in re.finditer(f"[{re.escape(alphabet)}]{{{size},}}", text)
             if not any(re.search(pattern, match[0]) for pattern in ALLOW_LIST)
-            if any(entropy(match[0][i : i + size]) > bits - 1e-9 for i in range(len(match[0]) - size + 1))
+            if max(map(entropy, re.findall(f"(?=(.{{{size}}}))", match[0]))) > bits - 1e-9
         ]
     return *base, listed()
 
@@ -49,7 +51,7 @@ def secrets_of(text: str) -> tuple:
 def test_spans_are_those_of_plain_patterns_and_recounted_windows(spark, tmp_path):
     chance = random.Random(1)
     alphabets = ["0123456789abcdef", "ABCDEFGH234567", string.ascii_letters + "0123456789+/", "ab1"]
-    fixed = ["AKIA", "Token", "api_key", "PASSWD", "ſecret", "=", ' : "', "'", " ", "😀", "\n", "example"]
+    fixed = ["AKIA", "Token", "api_key", "PASSWD", "ſecret", ' : "', "example", *"=' 😀\n"]
 
     def piece() -> str:
         junk = "".join(chance.choices(chance.choice(alphabets), k=chance.randint(9, 45)))
@@ -64,13 +66,14 @@ def test_spans_are_those_of_plain_patterns_and_recounted_windows(spark, tmp_path
 
 def test_a_random_stretch_is_found_in_padding_unless_the_string_is_allowed(spark):
     padded = "z" * 200 + "Zq8+Lm3/Xv7Rt1Kp9Wd4Hs6B" + "z" * 200
-    texts = [padded, f"{padded}EXAMPLE", "123e4567-e89b-12d3-a456-426614174000", "token=example12345"]
+    uuid = "123e4567-e89b-12d3-a456-426614174000"
+    texts = [padded, f"{padded}EXAMPLE", uuid, "token=example12345"]
     found = scan_secrets(documents(spark, texts)).select("doc_id", "secrets.kind")
     assert_rows(found, enumerate([["entropy_base64"], [], [], ["assign"]]))
 
 
 def test_a_text_with_very_many_secrets(spark):
-    (spans,) = scan_secrets(documents(spark, ["é 0000000000000000" * 50_000])).select("secrets").first()
+    spans = scan_secrets(documents(spark, ["é 0000000000000000" * 50_000])).first().secrets
     assert [span.end for span in spans] == list(range(18, 900_001, 18))
 
 
@@ -84,7 +87,7 @@ def licences_of(text: str, percent: int) -> tuple:
     matches = []
     for own in map(bigrams, {text}.union(*(re.split(gap, text) for gap in breaks))):
         fits = [(len(own & theirs), len(own) + len(theirs), licence) for licence, theirs in known]
-        fits = [(-2 * n / sizes, licence) for n, sizes, licence in fits if 200 * n >= percent * sizes]
+        fits = [(-2 * n / both, licence) for n, both, licence in fits if 200 * n >= percent * both]
         matches += sorted(fits)[:1]
     if not matches:
         return None, None, []
@@ -96,8 +99,10 @@ def test_pruning_loses_no_match_with_any_template(spark, percent):
     chance = random.Random(2)
     texts = list(ODD_TEXTS)
     for number, (_, template) in enumerate(chance.sample(TEMPLATES, 60) + [*TEMPLATES[-12:]] * 5):
-        notice = f"{edited(template, number, chance.randint(0, 2))} {prose(number, chance.randint(0, 3))}"
-        texts.append(chance.choice(["\n", "\n\n", ". ", " "]).join([prose(0, 9), notice, prose(1, 4)]))
+        notice = edited(template, number, chance.randint(0, 2))
+        notice += " " + prose(number, chance.randint(0, 3))
+        gap = chance.choice(["\n", "\n\n", ". ", " "])
+        texts.append(gap.join([prose(0, 9), notice, prose(1, 4)]))
     found = scan_licences(documents(spark, texts), percent=percent)
     expected = [(number, *licences_of(text or "", percent)) for number, text in enumerate(texts)]
     assert sum(row[1] is not None for row in expected) > 40
@@ -107,7 +112,7 @@ def test_pruning_loses_no_match_with_any_template(spark, percent):
 def test_notices_are_recognised_through_comment_marks_and_told_apart(spark):
     grant = max((text for licence, text in TEMPLATES if licence == "MIT"), key=len)
     texts = [
-        "/* Copyright 2025 Somebody\n *\n * " + grant.replace(", ", ",\n * ") + "\n */\nint main();",
+        "/* Copyright Somebody\n *\n * " + grant.replace(", ", ",\n * ") + "\n */\nint main();",
         "Some prose.\nLICENCED UNDER CC BY-NC 4.0\nAll rights reserved. More prose follows here.",
         "She was licensed under the old rules to drive a bus.",
     ]
