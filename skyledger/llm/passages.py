@@ -42,6 +42,7 @@ from skyledger.llm.words import (
     split_words,
     word_runs,
 )
+from skyledger.operators.skew import shuffle_tasks
 from skyledger.sources.workspace import materialize
 
 _SOURCE = ["source_id", "source_hash"]
@@ -83,7 +84,7 @@ def cut_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> D
             return F.array_join(pieces, "")
 
         def count_words(data: Column) -> Column:
-            cut = F.transform(spans, lambda s: _excerpt(data, s["start"] + 1, s["end"] - s["start"]))
+            cut = F.transform(spans, lambda span: _text_of(data, span))
             return F.regexp_count(F.array_join(cut, " "), F.lit(r"[^\x20\x09-\x0D]+"))
 
         data = F.col("text").cast("binary")
@@ -192,7 +193,7 @@ def _candidates(links: DataFrame, agreeing: int) -> DataFrame:
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = F.max("end").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _interval_ends(links, 1)
+        _interval_ends(links, F.lit(1))
         .withColumns({"depth": F.sum("step").over(so_far), "opens": F.col("at") >= reach})
         .withColumn("stretch", F.count_if("opens").over(so_far))
         .groupBy(*KEY, *_SOURCE, "stretch")
@@ -202,6 +203,7 @@ def _candidates(links: DataFrame, agreeing: int) -> DataFrame:
             *[F.max(name).alias(name) for name in ("end", "source_end")],
         )
         .where(F.col("depth") >= agreeing)
+        .drop("stretch", "depth")
     )
 
 
@@ -210,9 +212,9 @@ def _unexplained(links: DataFrame, exact: DataFrame, matching: Matching) -> Data
 
     Their starts lie from ``start`` and before ``until``, and their words before ``end``.
     """
-    own = [*KEY, *_INTERVAL]
-    ends = _interval_ends(links.select(own), 1)
-    ends = ends.union(_interval_ends(exact.select(own), -matching.hashes))
+    weighted = links.select(*KEY, *_INTERVAL, F.lit(1).alias("weight"))
+    weighted = weighted.union(exact.select(*KEY, *_INTERVAL, F.lit(-matching.hashes)))
+    ends = _interval_ends(weighted, F.col("weight"))
     changes = ends.groupBy(*KEY, "at").agg(
         F.sum("step").alias("step"),
         F.min(F.when(F.col("at") == F.col("until"), F.col("end"))).alias("closing"),
@@ -233,32 +235,31 @@ def _unexplained(links: DataFrame, exact: DataFrame, matching: Matching) -> Data
     )
 
 
-def _interval_ends(intervals: DataFrame, weight: int) -> DataFrame:
+def _interval_ends(intervals: DataFrame, weight: Column) -> DataFrame:
+    """Both ends of each interval, with the ``step`` ``at`` it, and a document's ends together."""
     ends = [("start", weight), ("until", -weight)]
-    steps = [F.struct(F.col(name).alias("at"), F.lit(step).alias("step")) for name, step in ends]
-    return intervals.select("*", F.inline(F.array(steps)))
+    steps = [F.struct(F.col(name).alias("at"), step.alias("step")) for name, step in ends]
+    return intervals.repartition(*KEY).select("*", F.inline(F.array(steps)))
 
 
 def _with_excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate with its ``text`` and ``source_text``, both cut out in one pass."""
-    candidate = F.struct(*KEY, *_SOURCE, "start").alias("candidate")
-    own = candidates.select(*KEY, "start", "end", candidate, F.lit(True).alias("is_own"))
-    theirs = candidates.select(*_SOURCE, "source_start", "source_end", candidate, F.lit(False))
-    excerpts = _cut_out(texts, own.union(theirs)).repartition("candidate").groupBy("candidate")
-    paired = excerpts.agg(
-        F.max(F.when(F.col("is_own"), F.col("text"))).alias("text"),
-        F.max(F.when(~F.col("is_own"), F.col("text"))).alias("source_text"),
-    )
-    return paired.select("candidate.*", "text", "source_text")
+    """Each candidate with its ``text`` and ``source_text``.
+
+    Those that want the same excerpt of a source are dealt over lanes, and it is cut once for each.
+    """
+    dealt = candidates.withColumn("lane", F.pmod(F.hash(*KEY), F.lit(shuffle_tasks(texts))))
+    wanted = [*_SOURCE, "source_start", "source_end", "lane"]
+    spans = materialize(dealt.select(wanted).distinct().toDF(*KEY, "start", "end", "lane"))
+    return _cut_out(texts, dealt).join(_cut_out(texts, spans).toDF(*wanted, "source_text"), wanted)
 
 
 def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to spans of documents the ``text`` from their ``start`` to their ``end``."""
 
     def cut(rows: DataFrame, span: Column) -> DataFrame:
-        data = F.col("text").cast("binary")
-        excerpt = _excerpt(data, span["start"] + 1, span["end"] - span["start"])
-        return rows.select(*[span[name].alias(name) for name in spans.columns], excerpt.alias("text"))
+        excerpt = _text_of(F.col("text").cast("binary"), span)
+        fields = [span[name].alias(name) for name in spans.columns]
+        return rows.select(*fields, excerpt.alias("text"))
 
     return apply_findings(texts, spans, cut, "inner", {name: F.col(name) for name in KEY})
 
@@ -321,5 +322,9 @@ def _signed(
     return pa.record_batch(columns, [*KEY, "signature", *_INTERVAL])
 
 
+def _text_of(data: Column, span: Column) -> Column:
+    return _excerpt(data, span["start"] + 1, span["end"] - span["start"])
+
+
 def _excerpt(data: Column, first: Column, count: Column) -> Column:
     return F.substring(data, first, count).cast("string")
