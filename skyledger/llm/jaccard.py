@@ -6,16 +6,13 @@ of all its words. A text without words, or a null one, has an empty set and is l
 1. Documents whose shingles are too much their own to reach the overlap are set aside.
 2. Equal texts become one *node*.
 3. Each node joins the *blocks* of its rarest shingles. Two linked nodes always share a block.
-4. A block is searched by DivideSkip. A crowded one is cut into chunks, and searched in *tiles* of
-   one or two chunks, so that no task holds more than a fixed number of shingles.
-5. A tile reports how many links each node has and one edge per node, never the pairs.
-
-In a crowded block, the nodes close to its most central one form a *core*. Jaccard distance is a
-metric, so they are all linked with each other and need not be compared.
+4. Nodes of one size that differ only in shingles which no other has, like pages filled in from one
+   template, are *twins*. They have the same links, so one of them stands for all.
+5. Each block is searched by DivideSkip, in :mod:`.jaccard_tiles`, and its links are contracted into
+   components.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -23,32 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import apply_findings, keyed_texts, whole_text
-from skyledger.llm.divide_skip import InvertedIndex
 from skyledger.llm.graphs import with_components
+from skyledger.llm.jaccard_tiles import search_blocks
 from skyledger.llm.placement import broadcast_if_small, busy_keys
-from skyledger.llm.words import (
-    SHINGLE_WORDS,
-    Ragged,
-    is_among,
-    positions_in,
-    small_batches,
-    sorted_sets,
-    split_words,
-    word_runs,
-)
-from skyledger.operators.components import local_roots
-from skyledger.operators.skew import spread_work
+from skyledger.llm.words import positions_in, shingle_sets, small_batches
 from skyledger.sources.workspace import materialize
 
 LEAST_SIMILARITY_PERCENT = 80
-CHUNK_LOAD = 150_000
 
-# What a node adds to a chunk's load besides its shingles. It bounds the pairs of short texts.
-_NODE_LOAD = 150
 # A document's hash-ordered prefix is lengthened by one shingle in this many.
 _MARGIN = 10
-# The pool of a block's nodes that have no core, or one too small to fill a chunk.
-_MIXED = -1
+_TWINS = ["size", "n_shared", "shared_hash"]
 
 
 def jaccard_components(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCENT) -> DataFrame:
@@ -67,7 +49,7 @@ def jaccard_components(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCENT)
             F.coalesce(found["n_links"], F.lit(0)).alias("n_links"),
         )
 
-    classes = _classes(docs, percent, core_similarity=Fraction(100 + percent, 200))
+    classes = _classes(docs, percent, counted=True)
     sized = keyed_texts(docs).withColumn("n_shingles", _set_size(F.col("text")))
     return apply_findings(sized, classes, describe, key={"digest": _digest()})
 
@@ -80,37 +62,41 @@ def drop_near_duplicates(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCEN
         firsts = rows.where(is_first).dropDuplicates(["doc_id", "text"])
         return rows.where(found.isNull()).union(firsts)
 
-    # Links are not counted here, so a core can take in all that is linked with its centre.
-    classes = _classes(docs, percent, core_similarity=Fraction(percent, 100))
+    classes = _classes(docs, percent, counted=False)
     return apply_findings(docs, classes.drop("n_links"), keep_first, key={"digest": _digest()})
 
 
-def _classes(docs: DataFrame, percent: int, core_similarity: Fraction) -> DataFrame:
+def _classes(docs: DataFrame, percent: int, counted: bool) -> DataFrame:
     """A stored row for the ``digest`` of each text that has a link."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    texts = _possibly_linked(keyed_texts(docs).drop("text_hash"), percent).groupBy("text")
-    texts = texts.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    distinct = _possibly_linked(keyed_texts(docs).drop("text_hash"), percent).groupBy("text")
+    distinct = distinct.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     nodes = materialize(
-        texts.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()})
+        distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()})
+    )
+    texts = nodes.select("node", "text")
+    members = materialize(_block_members(texts, percent).join(nodes.drop("text"), "node"))
+    twins = members.groupBy(_TWINS).agg(
+        *[F.min(name).alias(name) for name in ("node", "blocks", "oddity")],
+        F.sum("copies").alias("copies"),
     )
-    members = materialize(_block_members(nodes, percent))
-    cores = materialize(_cores(members, nodes, core_similarity))
-
-    tiles = _tile_members(members, cores).join(nodes.select("node", "copies", "text"), "node")
-    tiles = spread_work(tiles, "tile").groupBy("tile")
-    schema = "node long, root long, n_links long"
-    found = materialize(tiles.applyInArrow(lambda tile: _search_tile(tile, percent), schema))
-
-    sized = cores.join(nodes.select("node", "copies"), "node")
-    in_core = sized.join(sized.groupBy("core").agg(F.sum("copies").alias("all")), "core")
-    links = found.union(in_core.select("node", "core", F.col("all") - F.col("copies")))
-    edges = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = (
-        with_components(nodes.drop("text"), materialize(edges))
-        .join(totals, "node", "left")
-        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
+    twins = materialize(twins)
+
+    links = search_blocks(twins, texts, percent, counted)
+    outward = links.groupBy("node").agg(F.sum("n_links").alias("outward"))
+    standing = twins.select(*_TWINS, "node", F.col("copies").alias("all_twins"))
+    standing = with_components(standing, links.select("node", "root").toDF("a", "b"))
+    standing = materialize(standing.join(outward, "node", "left").drop("node"))
+
+    twins_link = F.col("n_shared") * (100 + percent) >= 2 * F.col("size") * percent
+    inward = F.when(twins_link, F.col("all_twins") - F.col("copies")).otherwise(0)
+    to_others = inward + F.coalesce("outward", F.lit(0))
+    linked = members.join(broadcast_if_small(standing), _TWINS).select(
+        "digest",
+        "first_id",
+        F.when(to_others > 0, F.col("component")).otherwise(F.col("node")).alias("component"),
+        (to_others + F.col("copies") - 1).alias("n_links"),
     )
     linked = materialize(linked.where("n_links > 0"))
 
@@ -156,14 +142,13 @@ def _possibly_linked(texts: DataFrame, percent: int) -> DataFrame:
     return worded.join(hopeful, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
 
 
-def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
-    """Each ``node`` that can have a link: its ``size``, its ``blocks`` and its ``oddity``.
+def _block_members(texts: DataFrame, percent: int) -> DataFrame:
+    """Each ``node``'s ``size`` and ``blocks``, and the number and hash of its shared shingles.
 
     A shingle's block is named after the first node that has it. With shingles ordered from rare to
     frequent, linked sets share one before either has passed more than it can spare. Busy shingles
     come last. ``oddity`` is low for a node whose shingles are all common.
     """
-    texts = nodes.select("node", "text")
     busy = busy_keys(texts, _postings, "shingle", F.min("owner").alias("block"))
     postings = _postings(texts).join(busy, "shingle", "left")
     # A busy shingle needs no count, so each of its rows can go to a task of its own.
@@ -172,6 +157,7 @@ def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
     lists = postings.select(
         F.col("owner").alias("node"),
         "size",
+        "shingle",
         is_busy.alias("is_busy"),
         F.coalesce("probed_rows", F.count("*").over(same)).alias("holders"),
         F.coalesce("block", F.min("owner").over(same)).alias("block"),
@@ -180,114 +166,19 @@ def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
     rare_first = Window.partitionBy("node").orderBy("is_busy", "holders", "block")
     passed = F.sum("count").over(rare_first) - F.col("count")
     is_shared = F.col("holders") > 1
+    shared_hash = F.bit_xor(F.when(is_shared, F.col("shingle")))
     in_prefix = F.col("passed") * 100 <= F.col("size") * (100 - percent)
     return (
-        lists.groupBy(lists.columns)
-        .count()
+        lists.groupBy(lists.drop("shingle").columns)
+        .agg(F.count("*").alias("count"), shared_hash.alias("xor"))
         .withColumn("passed", passed)
         .groupBy("node", "size")
         .agg(
             F.collect_set(F.when(is_shared & in_prefix, F.col("block"))).alias("blocks"),
+            F.sum(F.when(is_shared, F.col("count")).otherwise(0)).alias("n_shared"),
+            F.coalesce(F.bit_xor("xor"), F.col("node")).alias("shared_hash"),
             F.sum(F.col("count") / F.col("holders") / F.col("size")).alias("oddity"),
         )
-        .where(F.size("blocks") > 0)
-    )
-
-
-def _cores(members: DataFrame, nodes: DataFrame, similarity: Fraction) -> DataFrame:
-    """For each ``node`` that is so similar to the centre of a crowded block, one such ``core``."""
-    placed = members.withColumn("block", F.explode("blocks"))
-    centre = F.min(F.struct("oddity", "node")).alias("centre")
-    crowded = placed.groupBy("block").agg(centre, _load()).where(F.col("load") > CHUNK_LOAD)
-    trials = placed.join(broadcast_if_small(materialize(crowded)), "block").groupBy("node")
-    trials = materialize(trials.agg(F.min("centre")["node"].alias("core")))
-    centres = nodes.select(F.col("node").alias("core"), F.col("text").alias("centre_text"))
-    centres = centres.join(broadcast_if_small(trials), "core", "left_semi")
-
-    def keep_close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, ["text", "centre_text"]):
-            own, central = _shingle_sets(batch["text"]), _shingle_sets(batch["centre_text"])
-            pairs = [(own.row(row), central.row(row)) for row in range(len(batch))]
-            shared = np.array([is_among(*pair).sum() for pair in pairs])
-            union = own.sizes + central.sizes - shared
-            is_close = shared * similarity.denominator >= union * similarity.numerator
-            yield batch.select(["node", "core"]).filter(is_close)
-
-    paired = nodes.select("node", "text").join(broadcast_if_small(trials), "node")
-    paired = paired.join(broadcast_if_small(materialize(centres)), "core")
-    return paired.mapInArrow(keep_close, "node long, core long")
-
-
-def _tile_members(members: DataFrame, cores: DataFrame) -> DataFrame:
-    """Which ``node`` is on which ``side`` of which ``tile``. Chunks of one core make no tile.
-
-    A pair belongs to the first block that it shares. ``met_in`` holds a node's earlier blocks and
-    its core, so a tile leaves out the pairs for which these overlap.
-    """
-    placed = members.join(cores, "node", "left").withColumn("block", F.explode("blocks"))
-    placed = placed.withColumn("kind", F.coalesce("core", F.lit(_MIXED)))
-    kinds = placed.groupBy("block", "kind").agg(_load())
-    pool = F.when(F.col("load") > CHUNK_LOAD, F.col("kind")).otherwise(_MIXED)
-    kinds = kinds.withColumn("pool", pool)
-    lanes = F.ceil(F.sum("load").over(Window.partitionBy("block", "pool")) / CHUNK_LOAD).cast("int")
-    kinds = kinds.withColumn("lanes", lanes)
-    pools = F.collect_set(F.struct("pool", "lanes")).over(Window.partitionBy("block"))
-    kinds = materialize(kinds.select("block", "kind", "pool", "lanes", pools.alias("pools")))
-
-    def chunk(pool: Column, lane: Column) -> Column:
-        return F.struct(pool.alias("pool"), lane.alias("lane"))
-
-    own = chunk(F.col("pool"), F.pmod(F.hash("node"), "lanes"))
-    other = chunk(F.col("other.pool"), F.col("other_lane"))
-    earlier = F.filter("blocks", lambda block: block < F.col("block"))
-    return (
-        placed.join(broadcast_if_small(kinds), ["block", "kind"])
-        .withColumn("other", F.explode("pools"))
-        .where((F.col("pool") == _MIXED) | (F.col("pool") != F.col("other.pool")))
-        .withColumn("other_lane", F.explode(F.sequence(F.lit(0), F.col("other.lanes") - 1)))
-        .select(
-            F.to_json(F.struct("block", F.least(own, other), F.greatest(own, other))).alias("tile"),
-            F.when(own < other, 1).when(own > other, 2).otherwise(0).alias("side"),
-            "node",
-            "size",
-            F.array_compact(F.array_append(earlier, F.bitwise_not("core"))).alias("met_in"),
-        )
-    )
-
-
-def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Each linked ``node`` of a tile, the ``root`` of its component there, and its ``n_links``.
-
-    Side 0 is searched against itself, and sides 1 and 2 against each other. A node looks only for
-    partners that are no smaller, which raises the overlap that it requires.
-    """
-    tile = tile.sort_by([("side", "ascending"), ("size", "ascending")])
-    index = InvertedIndex(_shingle_sets(tile["text"].combine_chunks()))
-    sides, sizes, nodes, copies = (tile[n].to_numpy() for n in ("side", "size", "node", "copies"))
-    met_in, split = list(map(set, tile["met_in"].to_pylist())), np.searchsorted(sides, 2)
-
-    pairs = [np.zeros((2, 0), np.int64)]
-    for query, (side, size) in enumerate(zip(sides.tolist(), sizes.tolist())):
-        first, end = [(query + 1, len(tile)), (split, len(tile)), (0, split)][side]
-        low, high = sizes[first:end].searchsorted([size + (side == 2), size * 100 // percent + 1])
-        if low < high:
-            required = -(-2 * size * percent // (100 + percent))
-            is_new = met_in[query].isdisjoint
-            among = range(first + low, first + high)
-            others, shared = index.search(query, among, required, lambda r: is_new(met_in[r]))
-            others = others[100 * shared >= percent * (size + sizes[others] - shared)]
-            pairs.append(np.stack([np.full(len(others), query), others]))
-
-    a, b = np.concatenate(pairs, axis=1)
-    n_links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-    moved = local_roots(pa.table({"a": nodes[a], "b": nodes[b]})).to_pydict()
-    roots, linked = dict(zip(moved["node"], moved["root"])), nodes[n_links > 0]
-    return pa.table(
-        {
-            "node": linked,
-            "root": pa.array([roots.get(node, node) for node in linked.tolist()], pa.int64()),
-            "n_links": n_links[n_links > 0].astype(np.int64),
-        }
     )
 
 
@@ -299,7 +190,7 @@ def _postings(texts: DataFrame, length: Callable[[np.ndarray], np.ndarray] = np.
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = _shingle_sets(batch["text"])
+            sets = shingle_sets(batch["text"])
             counts = length(sets.sizes)
             rows = np.repeat(np.arange(len(batch)), counts)
             shingles = sets.values[sets.bounds[rows] + positions_in(counts)].view(np.int64)
@@ -309,23 +200,14 @@ def _postings(texts: DataFrame, length: Callable[[np.ndarray], np.ndarray] = np.
     return texts.mapInArrow(emit, "owner long, size long, shingle long")
 
 
-def _shingle_sets(texts: pa.Array) -> Ragged:
-    words = split_words(texts, fold_case=True).hashes
-    return sorted_sets(word_runs(words, SHINGLE_WORDS, keep_short=True))
-
-
 def _set_size(text: Column) -> Column:
     @F.arrow_udf("long")
     def set_size(texts: pa.Array) -> pa.Array:
         slices = small_batches([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([_shingle_sets(part["text"]).sizes for part in slices]))
+        return pa.array(np.concatenate([shingle_sets(part["text"]).sizes for part in slices]))
 
     return set_size(text)
 
 
 def _digest() -> Column:
     return F.unhex(F.md5(whole_text()))
-
-
-def _load() -> Column:
-    return F.sum(F.col("size") + _NODE_LOAD).alias("load")

@@ -131,6 +131,12 @@ def sorted_sets(lists: Ragged) -> Ragged:
     return Ragged(values[kept], np.searchsorted(kept, bounds))
 
 
+def shingle_sets(texts: pa.Array) -> Ragged:
+    """Each text's distinct runs of five words, with A-Z lowered; a shorter text has one run."""
+    words = split_words(texts, fold_case=True).hashes
+    return sorted_sets(word_runs(words, SHINGLE_WORDS, keep_short=True))
+
+
 def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """Which values are in a sorted array, by binary search."""
     if not len(ascending):

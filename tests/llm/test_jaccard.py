@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skyledger.llm import graphs, jaccard, plans
+from skyledger.llm import graphs, jaccard_tiles, plans
 from skyledger.llm.divide_skip import InvertedIndex
 from skyledger.llm.jaccard import drop_near_duplicates, jaccard_components
 from skyledger.llm.statements import NEAR_DUPLICATES_SQL
@@ -32,13 +32,18 @@ def compare_all_pairs(rows: list[tuple], percent: int) -> list[tuple]:
 
 
 def tangled_rows() -> list[tuple]:
-    """A crowd of near copies at all distances, chains, boilerplate, copies and odd rows."""
+    """A crowd of near copies at all distances, chains, boilerplate, forms and odd rows."""
     chance = random.Random(1)
     crowd, chain, footer = prose("crowd", 120), prose("chain", 400).split(), prose("footer", 60)
     texts = ODD_TEXTS + ["one two three four", "one two three four five", "One  two three four"]
     texts += [edited(crowd, n, chance.choice([0, 1, 1, 1, 2, 3, 5])) for n in range(450)]
     texts += [" ".join(chain[first : first + 60]) for first in range(0, 340, 5)]
     texts += [f"{prose(n, chance.randint(3, 40))} {footer}" for n in range(80)]
+    for blanks, with_blank_form in [(5, False), (12, False), (12, True)]:
+        form = prose(("form", blanks, with_blank_form), 70)
+        for _ in range(20):
+            texts.append(form + "".join(f" {len(texts)}-{blank}" for blank in range(blanks)))
+        texts += [texts[-1]] + [form] * with_blank_form
     for size in range(5, 60):
         words = prose(("edge", size), size).split()
         texts += [" ".join(words), " ".join(words[: size - (size - 4) // 5 - size % 2])]
@@ -49,14 +54,14 @@ def tangled_rows() -> list[tuple]:
 
 @pytest.mark.parametrize(("percent", "chunk_load"), [(80, 150_000), (80, 9_000), (45, 9_000)])
 def test_components_and_links_are_those_of_all_pairs(spark, monkeypatch, percent, chunk_load):
-    monkeypatch.setattr(jaccard, "CHUNK_LOAD", chunk_load)
+    monkeypatch.setattr(jaccard_tiles, "CHUNK_LOAD", chunk_load)
     rows = tangled_rows()
     found = jaccard_components(documents(spark, rows), percent)
     assert_rows(found, compare_all_pairs(rows, percent))
 
 
 def test_one_row_with_the_smallest_id_stays_of_each_group(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "CHUNK_LOAD", 9_000)
+    monkeypatch.setattr(jaccard_tiles, "CHUNK_LOAD", 9_000)
     rows = tangled_rows()
     expected = [(key,) for key, _, first, _ in compare_all_pairs(rows, 80) if key == first]
     twice = [(7, prose("twice", 20))] * 2
