@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.session import is_local
+from skyledger.session import is_local, with_defaults
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -55,7 +55,7 @@ def running(
     """Run each output as a query of its own for the length of a block, and then stop them all."""
     with ExitStack() as cleanup:
         queries = []
-        with _state_defaults(spark):
+        with with_defaults(spark, _state_defaults(spark)):
             for output in outputs:
                 queries.append(output.start())
                 cleanup.callback(queries[-1].stop)
@@ -116,17 +116,7 @@ def _is_busy(query: StreamingQuery) -> bool:
     return status["isTriggerActive"] or status["message"].startswith("Initializing")
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset. A query copies its settings when it starts."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """A query copies its settings when it starts, so these are needed only until then."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return _STATE_DEFAULTS | ({"spark.sql.shuffle.partitions": cores} if is_local(spark) else {})
