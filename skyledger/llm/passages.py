@@ -30,7 +30,7 @@ from skyledger.functions.logic import let
 from skyledger.llm.compact_windows import compact_windows, runs_of, similar_windows
 from skyledger.llm.corpus import KEY, KEY_SCHEMA, apply_findings, keyed_texts, with_findings
 from skyledger.llm.expressions import between_spans
-from skyledger.llm.placement import busy_keys
+from skyledger.llm.placement import STEP_SETTINGS, busy_keys
 from skyledger.llm.words import (
     SHINGLE_WORDS,
     Ragged,
@@ -43,6 +43,7 @@ from skyledger.llm.words import (
     word_runs,
 )
 from skyledger.operators.skew import shuffle_tasks
+from skyledger.session import with_defaults
 from skyledger.sources.workspace import materialize
 
 _SOURCE = ["source_id", "source_hash"]
@@ -96,7 +97,9 @@ def cut_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> D
             "shares_passage": found.isNotNull(),
         }
 
-    return with_findings(docs, materialize(_per_document(_repeats(docs, matching))), columns)
+    with with_defaults(docs.sparkSession, STEP_SETTINGS):
+        findings = materialize(_per_document(_repeats(docs, matching)))
+    return with_findings(docs, findings, columns)
 
 
 def _repeats(docs: DataFrame, matching: Matching) -> DataFrame:

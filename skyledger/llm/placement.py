@@ -11,6 +11,13 @@ from skyledger.sources.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+# For a chain of stored steps: hand texts to Python in small batches, and let Spark drop the shuffle
+# files of each step once its table is written.
+STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _PROBED_SHARE = 0.02
 _LEAST_PROBED_ROWS = 8
 _BUSY_KEYS_PER_TASK = 20
