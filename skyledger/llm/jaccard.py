@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import apply_findings, keyed_texts, whole_text
 from skyledger.llm.graphs import with_components
 from skyledger.llm.jaccard_tiles import search_blocks
-from skyledger.llm.placement import broadcast_if_small, busy_keys
+from skyledger.llm.placement import STEP_SETTINGS, broadcast_if_small, busy_keys
 from skyledger.llm.words import positions_in, shingle_sets, small_batches
+from skyledger.session import with_defaults
 from skyledger.sources.workspace import materialize
 
 LEAST_SIMILARITY_PERCENT = 80
@@ -49,7 +50,8 @@ def jaccard_components(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCENT)
             F.coalesce(found["n_links"], F.lit(0)).alias("n_links"),
         )
 
-    classes = _classes(docs, percent, counted=True)
+    with with_defaults(docs.sparkSession, STEP_SETTINGS):
+        classes = _classes(docs, percent, counted=True)
     sized = keyed_texts(docs).withColumn("n_shingles", _set_size(F.col("text")))
     return apply_findings(sized, classes, describe, key={"digest": _digest()})
 
@@ -62,7 +64,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = LEAST_SIMILARITY_PERCEN
         firsts = rows.where(is_first).dropDuplicates(["doc_id", "text"])
         return rows.where(found.isNull()).union(firsts)
 
-    classes = _classes(docs, percent, counted=False)
+    with with_defaults(docs.sparkSession, STEP_SETTINGS):
+        classes = _classes(docs, percent, counted=False)
     return apply_findings(docs, classes.drop("n_links"), keep_first, key={"digest": _digest()})
 
 
