@@ -12,27 +12,27 @@ EDGES_FOR_ONE_TASK = 500_000
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a ``component`` that is equal for the ``node``s which edges from ``a`` to ``b`` connect.
 
-    In a round, each node takes the name of the lowest among itself and its neighbours. That
-    finishes a star around its smallest node. Later rounds rank the nodes at random, which shrinks
-    any graph by a constant factor. A bounded remainder is finished in one step.
+    In a step, each node takes the name of the lowest among itself and its neighbours. That
+    finishes a star around its smallest node. Later steps rank the nodes at random, which shrinks
+    any graph by a constant factor. A bounded remainder is finished in one task.
     """
-    labelled, round_number = nodes.withColumn("component", F.col("node")), 0
-    while round_number == 0 or edges.count() > EDGES_FOR_ONE_TASK:
-        labelled = materialize(labelled) if round_number else labelled
-        lowest = materialize(_lowest_neighbours(edges, round_number))
+    labelled, step = nodes.withColumn("component", F.col("node")), 0
+    while step == 0 or edges.count() > EDGES_FOR_ONE_TASK:
+        labelled = materialize(labelled) if step else labelled
+        lowest = materialize(_lowest_neighbours(edges, step))
         labelled = replace_by_root(labelled, lowest, "component")
         renamed = replace_by_root(edges, lowest, "a", "b").where("a != b")
         ordered = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialize(ordered.distinct())
-        round_number += 1
+        step += 1
     remainder = edges.groupBy().applyInArrow(local_roots, "node long, root long")
     return replace_by_root(labelled, materialize(remainder), "component")
 
 
-def _lowest_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """The ``root`` of each ``node`` that has a neighbour of lower rank."""
     a, b = F.col("a"), F.col("b")
-    ranks = [F.xxhash64(F.lit(round_number), end) if round_number else end for end in (a, b)]
+    ranks = [F.xxhash64(F.lit(step), end) if step else end for end in (a, b)]
     rises = ranks[0] < ranks[1]
     lower, higher = F.when(rises, a).otherwise(b), F.when(rises, b).otherwise(a)
     pointing = edges.where("a != b").groupBy(higher.alias("node"))

@@ -9,37 +9,39 @@ With whole weights the schedule repeats after their sum. So one period is worked
 weights alone, and each document finds its slot by arithmetic and a lookup.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import let
 from skyledger.llm.expressions import parameter_rows
 from skyledger.llm.placement import with_running_totals
 from skyledger.operators.frames import require_columns
 from skyledger.operators.skew import shuffle_tasks
 from skyledger.sources.workspace import materialize
 
-MAX_PERIOD = 100_000
+MAX_PERIOD = 10_000
 
 # The weight under this key is shared by all sources that are not named, and by a null source.
 OTHERS = None
 
 Weights = Mapping[str | None, int]
 
+_MOST_NAMED = 1_000
+_NO_LANE = -1
+
 
 def schedule_sources(
     docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0
 ) -> DataFrame:
-    """Add each document's ``block``, its ``release`` and ``deadline``, and its ``mix_position``.
+    """Add ``weight``, ``block``, its ``release`` and ``deadline``, and ``mix_position``.
 
     Weights are whole numbers, such as percentages, and a block is ``block_size`` documents.
     Positions run from 0 without gaps. The mix ends where a source first fails to fill its block;
     documents beyond that have a null position, and those of a source without weight have null in
-    all four columns. Repeated rows are separate documents. Equal deadlines go to the source that
+    all five columns. Repeated rows are separate documents. Equal deadlines go to the source that
     sorts first.
     """
     scheduled = _schedule(docs, weights, block_size, seed)
@@ -57,9 +59,9 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: in
 def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
     """Weights that use sources up to the median size whole, and hold back the larger ones.
 
-    A source ``k`` times the median gets ``k ** exponent`` times its weight. Sources too small for
-    a slot of their own in a period share the weight of :data:`OTHERS`, so at most
-    :data:`MAX_PERIOD` names come back.
+    A source ``k`` times the median gets ``k ** exponent`` times its weight. Sources with less
+    than a thousandth of the mix share the weight of :data:`OTHERS`, so at most a thousand names
+    come back.
     """
     require_columns(docs, "source")
     counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
@@ -67,25 +69,39 @@ def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, i
     if median is None:
         return {}
     quota = F.least("count", F.ceil(median * F.pow(F.col("count") / median, exponent)))
-    periods = math.ceil(counts.select(F.sum(quota)).first()[0] / MAX_PERIOD)
-    named = counts.groupBy(F.when(quota >= periods, F.col("source")))
-    return dict(named.agg(F.floor(F.sum(quota) / periods)).collect())
-
-
-def earliest_deadline_slots(shares: Sequence[int]) -> list[list[int]]:
-    """For each positive share, the slots that its blocks get in one period."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    unreleased, released = [(0, lane) for lane in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, lane = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[lane]) + 1) * period // shares[lane])
-            heapq.heappush(released, (deadline, lane))
-        _, lane = heapq.heappop(released)
-        slots[lane].append(slot)
-        heapq.heappush(unreleased, (len(slots[lane]) * period // shares[lane], lane))
-    return slots
+    total = counts.select(F.sum(quota)).first()[0]
+    named = counts.groupBy(F.when(quota * _MOST_NAMED >= total, F.col("source")))
+    return dict(named.agg(F.floor(F.sum(quota) / math.ceil(total / MAX_PERIOD))).collect())
+
+
+def period_schedule(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
+    """For each ``slot`` of one period: the ``lane`` that gets it, and which ``turn`` of it that is.
+
+    A lane is a position in ``shares``. The state of the fold is how many blocks each has had.
+    """
+    period, lane_shares = sum(shares), F.lit(list(shares)).cast("array<long>")
+
+    def state(served: Column, order: Column) -> Column:
+        return F.struct(served.alias("served"), order.alias("order"))
+
+    def fill_slot(before: Column, _: Column) -> Column:
+        def due(block: Column, share: Column) -> Column:
+            release, deadline = _window(block, share, period)
+            return F.when(release <= F.size(before["order"]), deadline)
+
+        def serve(lane: Column) -> Column:
+            served = F.transform(before["served"], lambda n, k: n + (k == lane).cast("long"))
+            return state(served, F.concat(before["order"], F.array(lane)))
+
+        deadlines = F.zip_with(before["served"], lane_shares, due)
+        return let(let(deadlines, lambda d: F.array_position(d, F.array_min(d)) - 1), serve)
+
+    zero = F.col("id")
+    start = state(F.array_repeat(zero, len(shares)), F.array_repeat(zero, 0))
+    order = F.aggregate(F.array_repeat(zero, period), start, fill_slot)["order"]
+    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("slot", "lane"))
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
+    return slots.withColumn("turn", turn)
 
 
 def _schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) -> DataFrame:
@@ -93,46 +109,50 @@ def _schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) ->
     require_columns(docs, "doc_id", "source")
     if block_size < 1:
         raise ValueError("a block needs at least one document")
-    spark = docs.sparkSession
     names, shares = _lanes(weights)
-    slots, period = earliest_deadline_slots(shares), sum(shares)
-    lanes = [
-        {"source": name, "lane": lane, "share": share, "first_turn": turns - share}
-        for lane, (name, share, turns) in enumerate(zip(names, shares, accumulate(shares)))
-    ]
-    lanes = parameter_rows(spark, lanes, "source string, lane int, share long, first_turn long")
-    turns = parameter_rows(spark, [{"slots": slots}], "slots array<array<long>>")
-    turns = materialize(turns.select(F.posexplode(F.flatten("slots")).alias("turn", "slot")))
-
-    unnamed = names.index(OTHERS) if OTHERS in names else -1
+    lanes = [dict(source=name, lane=lane, share=shares[lane]) for lane, name in enumerate(names)]
+    lanes = parameter_rows(docs.sparkSession, lanes, "source string, lane long, share long")
+    turns = materialize(period_schedule(docs.sparkSession, shares))
+    block, share, period = F.col("block"), F.col("share"), sum(shares)
+
+    def with_slots(ranked: DataFrame) -> DataFrame:
+        return (
+            ranked.join(F.broadcast(lanes.drop("source")), "lane", "left")
+            .withColumn("block", F.when(share > 0, _quotient(F.col("rank"), F.lit(block_size))))
+            .withColumn("turn", block % share)
+            .join(F.broadcast(turns), ["lane", "turn"], "left")
+            .withColumn("slot", _quotient(block, share) * period + F.col("slot"))
+        )
+
+    unnamed = names.index(OTHERS) if OTHERS in names else _NO_LANE
     barred = F.col("source").isin([name for name, weight in weights.items() if not weight])
     rows = (
         docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"))
-        .join(F.broadcast(lanes.select("source", "lane")), "source", "left")
-        .withColumn("lane", F.when(barred, -1).otherwise(F.coalesce("lane", F.lit(unnamed))))
+        .join(F.broadcast(lanes.drop("share")), "source", "left")
+        .withColumn("lane", F.when(barred, _NO_LANE).otherwise(F.coalesce("lane", F.lit(unnamed))))
     )
-    counts = dict(rows.groupBy("lane").count().collect())
-    unfilled = [divmod(counts.get(k, 0) // block_size, share) for k, share in enumerate(shares)]
-    end = min((n * period + own[turn] for own, (n, turn) in zip(slots, unfilled)), default=0)
-
-    block, share = F.col("block"), F.col("share")
-    slot = _quotient(block, share) * period + F.col("slot")
-    position = slot * block_size + F.col("rank") % block_size
-    return (
-        _shuffled(rows, seed)
-        .join(F.broadcast(lanes.drop("source")), "lane", "left")
-        .withColumn("block", F.when(share > 0, _quotient(F.col("rank"), F.lit(block_size))))
-        .join(F.broadcast(turns), F.col("first_turn") + block % share == F.col("turn"), "left")
-        .select(
-            "row",
-            "block",
-            _quotient(block * period, share).alias("release"),
-            _quotient((block + 1) * period + share - 1, share).alias("deadline"),
-            F.when(slot < end, position).alias("mix_position"),
-        )
+    # The mix ends at the first slot that would need one document more than its lane has.
+    counted = rows.select("lane", F.lit(1).alias("one")).union(lanes.select("lane", F.lit(0)))
+    lacking = with_slots(counted.groupBy("lane").agg(F.sum("one").alias("rank")))
+    end = lacking.select(F.min("slot")).first()[0] or 0
+
+    release, deadline = _window(block, share, period)
+    position = F.col("slot") * block_size + F.col("rank") % block_size
+    return with_slots(_shuffled(rows, seed)).select(
+        "row",
+        F.try_divide(share, F.lit(period)).alias("weight"),
+        "block",
+        release.alias("release"),
+        deadline.alias("deadline"),
+        F.when(F.col("slot") < end, position).alias("mix_position"),
     )
 
 
+def _window(block: Column, share: Column, period: int) -> tuple[Column, Column]:
+    """The slot in which a block is released, and the one before which it is due."""
+    return _quotient(block * period, share), _quotient((block + 1) * period + share - 1, share)
+
+
 def _lanes(weights: Weights) -> tuple[list[str | None], list[int]]:
     """The sources that have weight, in order, and their weights in lowest terms."""
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):

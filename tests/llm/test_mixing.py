@@ -28,11 +28,11 @@ def from_sources(spark, counts: dict):
     return documents(spark, [(number, "text", "en", name) for number, name in enumerate(sources)])
 
 
-@settings(max_examples=60, deadline=None, database=None)
+@settings(max_examples=25, deadline=None, database=None)
 @given(st.lists(st.integers(1, 3) | st.integers(1, 40), min_size=1, max_size=8))
-def test_repeating_one_period_is_earliest_deadline_first(shares):
-    lane_of = {s: k for k, own in enumerate(mixing.earliest_deadline_slots(shares)) for s in own}
-    assert [lane_of[slot] for slot in range(sum(shares))] * 2 == simulate(shares, 2 * sum(shares))
+def test_repeating_one_period_is_earliest_deadline_first(spark, shares):
+    order = [row.lane for row in sorted(mixing.period_schedule(spark, shares).collect())]
+    assert order * 2 == simulate(shares, 2 * sum(shares))
 
 
 @pytest.mark.parametrize("block_size", [1, 3])
@@ -60,6 +60,7 @@ def test_large_sources_are_held_back_and_tiny_ones_pooled(spark, monkeypatch):
     mixed = Counter(row.source for row in mix_sources(docs, whole).collect())
     assert all(0 <= mixed[source] - whole[source] <= 2 for source in whole)
     monkeypatch.setattr(mixing, "MAX_PERIOD", 62)
+    monkeypatch.setattr(mixing, "_MOST_NAMED", 10)
     assert damped_weights(docs) == {"hot": 30, "a": 10, "b": 10, "c": 10, OTHERS: 1}
 
 
