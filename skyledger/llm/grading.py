@@ -29,6 +29,7 @@ from skyledger.llm.words import (
     word_runs,
 )
 from skyledger.operators.frames import require_columns
+from skyledger.sources.workspace import materialize
 
 MAX_TRAINING_DOCS = 10_000
 FEATURE_BITS = 18
@@ -78,8 +79,11 @@ def fit_grades(
     require_columns(docs, "doc_id", "text")
     require_columns(ratings, "doc_id", "grade")
     rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("long").alias("grade")).dropna()
-    rated = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_docs)
+    rated = materialize(rated.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Only draws that can be among the lowest go to the one task that picks those.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    hopeful = rated.where(draw * rated.count() < 2 * max_training_docs + 100)
+    sample = hopeful.orderBy(draw, "doc_id").limit(max_training_docs)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     schema = examples.drop("text").schema.toDDL() + ", buckets array<int>, values array<float>"

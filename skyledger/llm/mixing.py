@@ -30,6 +30,7 @@ OTHERS = None
 Weights = Mapping[str | None, int]
 
 _MOST_NAMED = 1_000
+_LEAST_DOCS_PER_FILE = 10_000
 _NO_LANE = -1
 
 
@@ -44,16 +45,26 @@ def schedule_sources(
     all five columns. Repeated rows are separate documents. Equal deadlines go to the source that
     sorts first.
     """
-    scheduled = _schedule(docs, weights, block_size, seed)
+    scheduled, _ = _schedule(docs, weights, block_size, seed)
     added = scheduled.columns[1:]
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return scheduled.select(*kept, *added)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
-    """The documents that :func:`schedule_sources` puts in the mix, unchanged and in its order."""
-    mixed = _schedule(docs, weights, block_size, seed).where(F.col("mix_position").isNotNull())
-    return mixed.orderBy("mix_position").select("row.*")
+    """The documents that :func:`schedule_sources` puts in the mix, unchanged and in its order.
+
+    Partitions are equal ranges of positions, so the same documents always give the same files.
+    """
+    scheduled, length = _schedule(docs, weights, block_size, seed)
+    per_file = max(_LEAST_DOCS_PER_FILE, math.isqrt(length))
+    position = F.col("mix_position")
+    return (
+        scheduled.where(position.isNotNull())
+        .repartitionById(length // per_file + 1, _quotient(position, F.lit(per_file)).cast("int"))
+        .sortWithinPartitions(position)
+        .select("row.*")
+    )
 
 
 def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
@@ -104,8 +115,10 @@ def period_schedule(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     return slots.withColumn("turn", turn)
 
 
-def _schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) -> DataFrame:
-    """Each document as a struct ``row``, followed by the columns of its schedule."""
+def _schedule(
+    docs: DataFrame, weights: Weights, block_size: int, seed: int
+) -> tuple[DataFrame, int]:
+    """Each document as a struct ``row`` with the columns of its schedule, and the mix's length."""
     require_columns(docs, "doc_id", "source")
     if block_size < 1:
         raise ValueError("a block needs at least one document")
@@ -138,7 +151,7 @@ def _schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) ->
 
     release, deadline = _window(block, share, period)
     position = F.col("slot") * block_size + F.col("rank") % block_size
-    return with_slots(_shuffled(rows, seed)).select(
+    scheduled = with_slots(_shuffled(rows, seed)).select(
         "row",
         F.try_divide(share, F.lit(period)).alias("weight"),
         "block",
@@ -146,6 +159,7 @@ def _schedule(docs: DataFrame, weights: Weights, block_size: int, seed: int) ->
         deadline.alias("deadline"),
         F.when(F.col("slot") < end, position).alias("mix_position"),
     )
+    return scheduled, end * block_size
 
 
 def _window(block: Column, share: Column, period: int) -> tuple[Column, Column]:

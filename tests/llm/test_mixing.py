@@ -36,7 +36,8 @@ def test_repeating_one_period_is_earliest_deadline_first(spark, shares):
 
 
 @pytest.mark.parametrize("block_size", [1, 3])
-def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, block_size):
+def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, monkeypatch, block_size):
+    monkeypatch.setattr(mixing, "_LEAST_DOCS_PER_FILE", 30)
     docs = from_sources(spark, {"a": 300, "b": 31, "barred": 5, "c": 40, "d": 10, None: 10})
     weights = {"a": 70, "b": 15, "c": 10, OTHERS: 5, "barred": 0}
     rows = schedule_sources(docs, weights, block_size).collect()
