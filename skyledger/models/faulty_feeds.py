@@ -44,8 +44,10 @@ def daily_symptoms(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """``location_id``, ``obs_date``, ``records`` and the five symptoms."""
     anomaly, residual = F.col("mean") - F.col("usual"), F.col("residual")
     same_hour_of_day = Window.partitionBy("location_id", F.pmod("hour", F.lit(24)))
+    # One shuffle serves the window and the join. By now a location has 24 rows a day at most.
     hours = materialize(
         _hours(observations)
+        .repartition("location_id")
         .withColumn("usual", F.avg("mean").over(same_hour_of_day))
         .join(cells(locations), "location_id", "left")
     )
