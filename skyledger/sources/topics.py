@@ -24,9 +24,9 @@ from skyledger.sources.tables import read_parquet, stream_parquet
 DEFAULT_TOPIC = "weather_data"
 ACKNOWLEDGEMENT_SECONDS = 10
 
-# What a batch takes for each core of the cluster: a few seconds' work. The rest waits its turn.
-BATCH_MESSAGES_PER_CORE = 500_000
-BATCH_BYTES_PER_CORE = 8 << 20
+# What a batch takes for each core of the cluster: about ten seconds' work. The rest waits.
+BATCH_MESSAGES_PER_CORE = 1_000_000
+BATCH_BYTES_PER_CORE = 24 << 20
 
 _KAFKA_FORMAT = "kafka"
 _KAFKA_SERVER = r"(?:[A-Z_]+://)?[^/,\s]+:[0-9]+"

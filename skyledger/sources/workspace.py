@@ -43,11 +43,11 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def store_once(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Like :func:`store`, for a step of a run that may be retried: a finished table is reused."""
-    names = StoragePath(rows.sparkSession, path).names()
-    if "_SUCCESS" not in names:
-        if any(not name.startswith(("_", ".")) for name in names):
-            raise FileExistsError(f"{path} holds files, but not a finished table")
-        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder = StoragePath(rows.sparkSession, parent or ".")
+    is_new = folder.add_table(name, rows, *partition_by)
+    if not is_new and not (folder / name / "_SUCCESS").exists():
+        raise FileExistsError(f"{path} exists, but is not a finished table")
     return _read_back(rows, path)
 
 

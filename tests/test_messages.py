@@ -164,3 +164,24 @@ def test_lenient_decoding_saves_sloppy_messages_but_not_broken_ones(spark):
     }
     decoded = decode_leniently(messages_of(spark, cases), RECORD.names, ["msg_offset"])
     assert_rows(decoded, [(offset, *row) for offset, row in enumerate(cases.values())])
+
+
+def test_lenient_decoding_takes_the_last_duplicate_that_is_not_mistyped(spark):
+    chance = random.Random(3)
+    texts = [
+        json_model.corrupted(chance, json_model.random_object(chance, RECORD.names[:4]))
+        for _ in range(10_000)
+    ]
+    texts = [text for text in texts if "'" not in text and "INF" not in text]
+
+    def last(text: str, name: str, read) -> float | None:
+        if json_model.leading_object(text) is None:
+            return None
+        members, _ = json.JSONDecoder(object_pairs_hook=list).raw_decode(text.lstrip())
+        values = [NAN if value == "NaN" else value for key, value in members if key == name]
+        return [None, *(read(v) for v in values if v is None or read(v) is not None)][-1]
+
+    readers = {"temperature": json_model.as_double, "is_day": json_model.as_integer}
+    expected = [(n, *(last(text, *r) for r in readers.items())) for n, text in enumerate(texts)]
+    decoded = decode_leniently(messages_of(spark, texts), keep=["msg_offset"])
+    assert_rows(decoded.select("msg_offset", *readers), expected)

@@ -68,12 +68,12 @@ def test_both_jobs_work_through_kafka_and_a_repeated_run_adds_nothing(spark, tmp
     options = {"kafka.test.folder": str(tmp_path)}
     topic = open_topic(spark, "kafka:9092", options=options)
     settings = ArchiveSettings.under(
-        str(tmp_path), "kafka:9092", time_limit=0, console=False, source_options=options
+        str(tmp_path), "kafka:9092", drain=True, console=False, source_options=options
     )
     for run in (1, 2, 1):
         replies = frame(spark, "responses", [response(run, good_body(weathercode=run))])
         ingest_replies(replies, topic, f"{tmp_path}/run-{run}")
-        run_archive(spark, settings)
+        assert run_archive(spark, settings)
     assert topic.read().count() == 2
     assert_rows(read_archive(spark, settings.output_path).select("weathercode"), [(1,), (2,)])
 
