@@ -7,6 +7,10 @@ hit is verified on the words themselves.
 
 Items without words match nothing. Items with the same ``item_id`` count as one, and a null id is
 named by the empty string.
+
+A null or empty text has no words and no hits, and a long one is scanned whole. Repeated rows, and
+rows with a null id, each get the result of their text. An empty table gives no rows. Other columns
+pass through, unless an added one has their name.
 """
 
 import math

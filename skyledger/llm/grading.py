@@ -7,6 +7,9 @@ weights over hashed text features, and differ only in their threshold::
 
 The thresholds ascend, so these tail probabilities can never cross. The model is fitted on a bounded
 sample of the rated documents, and scoring is one pass without a shuffle.
+
+Texts are scored whole and row by row, so equal texts get equal scores whatever their ids. An empty
+table gives no rows. Other columns pass through, unless an added one has their name.
 """
 
 from collections.abc import Iterable, Iterator

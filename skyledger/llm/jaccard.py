@@ -10,6 +10,9 @@ of all its words. A text without words, or a null one, has an empty set and is l
    template, are *twins*. They have the same links, so one of them stands for all.
 5. Each block is searched by DivideSkip, in :mod:`.jaccard_tiles`, and its links are contracted into
    components.
+
+Long texts are compared whole. Of linked texts that tie for the smallest id, a digest decides which
+is first. An empty table gives no rows, and other columns of any name play no part.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -7,6 +7,9 @@ deadline, which keeps each source less than one block away from its share at all
 
 With whole weights the schedule repeats after their sum. So one period is worked out from the
 weights alone, and each document finds its slot by arithmetic and a lookup.
+
+A null, empty or long text counts as one document. Rows with equal or null ids are ordered by text.
+An empty table gives no rows. Other columns pass through, unless an added one has their name.
 """
 
 import math

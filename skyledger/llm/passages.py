@@ -15,6 +15,9 @@ whose five-word shingles are at least 80% similar. Earlier means a smaller id; n
 Near repeats are found with high probability, and whatever is reported has been verified. Repeated
 rows are one document, and what a document repeats only of itself is left alone. A null text, like
 any text shorter than a window, has no passages. Positions are offsets into the UTF-8 bytes.
+
+Long texts are searched whole. Of two texts with the same id, their hash decides which is earlier.
+An empty table gives no rows. Other columns pass through, unless an added one has their name.
 """
 
 from collections.abc import Callable, Iterable, Iterator

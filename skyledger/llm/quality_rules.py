@@ -6,6 +6,9 @@ documents. A document too far from that, by Mahalanobis distance, is rejected as
 
 A null language or source is a value like any other. A null or empty text fails the base rules.
 Repeated rows each count. A document that is alone in its group is at distance 0.
+
+Long texts are counted whole, ids play no part, and equal texts of a group get the same verdict. An
+empty table gives no rows, and other columns of any name are not looked at.
 """
 
 from dataclasses import dataclass

@@ -8,6 +8,10 @@ made from one number per file.
 
 A document's size is the UTF-8 bytes of its text plus one, so a null text has size one. Repeated
 rows and equal texts are documents like any other.
+
+A long text is never split, and ids play no part. Equally cheap plans are told apart by shard
+number. An empty table gives no rows. Other columns pass through, unless an added one has their
+name.
 """
 
 import json

@@ -2,6 +2,9 @@
 
 Everything is one column expression, so a scan shuffles nothing and also works on a stream.
 A null or empty text has no secrets.
+
+Each row is scanned whole and by itself, whatever its id and however often it repeats. An empty
+table gives no rows. Other columns pass through, unless an added one has their name.
 """
 
 import math

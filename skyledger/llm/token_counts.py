@@ -3,6 +3,10 @@
 Documents are aggregated by their encoded length. Suffix sums over that histogram give the totals,
 every quantile, and what is left when documents are truncated at any context limit.
 A null or empty text has no tokens, and no special tokens are added or recognised.
+
+Long texts are encoded whole. Repeated rows each count, and documents of equal length share a row of
+the histogram. An empty table gives no rows. Other columns pass through, unless an added one has
+their name.
 """
 
 import base64
