@@ -71,18 +71,18 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: in
 
 
 def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
-    """Weights that use sources up to the median size whole, and hold back the larger ones.
+    """Weights that use sources up to the mean size whole, and hold back the larger ones.
 
-    A source ``k`` times the median gets ``k ** exponent`` times its weight. Sources with less
-    than a thousandth of the mix share the weight of :data:`OTHERS`, so at most a thousand names
-    come back.
+    A source of ``k`` times the mean size counts as ``k ** exponent`` times. Sources with less than
+    a thousandth of the mix share the weight of :data:`OTHERS`, so at most a thousand names come
+    back.
     """
     require_columns(docs, "source")
     counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    median = counts.select(F.median("count")).first()[0]
-    if median is None:
+    mean = counts.select(F.avg("count")).first()[0]
+    if mean is None:
         return {}
-    quota = F.least("count", F.ceil(median * F.pow(F.col("count") / median, exponent)))
+    quota = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
     total = counts.select(F.sum(quota)).first()[0]
     named = counts.groupBy(F.when(quota * _MOST_NAMED >= total, F.col("source")))
     return dict(named.agg(F.floor(F.sum(quota) / math.ceil(total / MAX_PERIOD))).collect())

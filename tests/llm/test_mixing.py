@@ -55,14 +55,14 @@ def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, monkeypatch
 
 
 def test_large_sources_are_held_back_and_tiny_ones_pooled(spark, monkeypatch):
-    docs = from_sources(spark, {"hot": 900, "a": 100, "b": 100, "c": 100, "x": 4, "y": 4, None: 4})
-    whole = {"hot": 300, "a": 100, "b": 100, "c": 100, "x": 4, "y": 4, None: 4}
+    smaller = {"a": 221, "b": 221, "c": 221, "x": 4, "y": 4, None: 4}
+    docs, whole = from_sources(spark, {"hot": 900} | smaller), {"hot": 450} | smaller
     assert damped_weights(docs) == whole
     mixed = Counter(row.source for row in mix_sources(docs, whole).collect())
     assert all(0 <= mixed[source] - whole[source] <= 2 for source in whole)
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 62)
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 113)
     monkeypatch.setattr(mixing, "_MOST_NAMED", 10)
-    assert damped_weights(docs) == {"hot": 30, "a": 10, "b": 10, "c": 10, OTHERS: 1}
+    assert damped_weights(docs) == {"hot": 45, "a": 22, "b": 22, "c": 22, OTHERS: 1}
 
 
 @pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 1, "b": 10**9}])

@@ -1,5 +1,6 @@
 """The pipeline on a corpus in which each stage has something to decide."""
 
+import math
 from collections import Counter
 
 import corpus_pipeline
@@ -25,10 +26,10 @@ def test_each_stage_takes_effect_and_the_shards_keep_the_mixed_order(spark, tmp_
     placed = corpus_pipeline.run(*arguments).orderBy("shard", "slot").collect()
     assert max(row.doc_id for row in placed) < 1_000
     assert {row.shard for row in placed} == set(range(16))
-    seen = Counter()
+    seen, hot_quota = Counter(), math.ceil(math.sqrt(360 * 440 / 3))
     for row in placed:
         seen[sources[row.doc_id]] += 1
-        assert abs(seen["hot"] - 0.6 * seen.total()) < 1
+        assert abs(seen["hot"] - hot_quota / (hot_quota + 80) * seen.total()) < 1
     assert seen["a"] == seen["b"] == 40
 
     written = set(tmp_path.rglob("*"))
