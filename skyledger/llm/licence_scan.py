@@ -7,7 +7,7 @@ the whole text and each of its paragraphs, lines and sentences is compared as a
 
 Two bounds spare nearly all comparisons without losing a match. A passage can reach a coefficient
 ``d`` only if it has between ``d / (2 - d)`` and ``(2 - d) / d`` times the template's bigrams, and
-only if it has one of the template's *telltale* words.
+only if it has one of the template's *telltale* bigrams.
 """
 
 from collections.abc import Sequence
@@ -24,9 +24,6 @@ from skyledger.sources.workspace import materialize
 LEAST_DICE_PERCENT = 80
 MAX_TEMPLATE_CHARACTERS = 16_000_000
 
-# Words that nearly every English text has, and that therefore tell nothing.
-_FUNCTION_WORDS = ["a", "and", "by", "for", "in", "is", "of", "the", "this", "to", "with"]
-
 # What ends a paragraph (a line without a word), a line, a sentence, and a sentence within a line.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s", r"\n|[.!?]\s")
 
@@ -78,45 +75,44 @@ def scan_licences(
 def _templates(
     spark: SparkSession, templates: Sequence[tuple[str, str]], percent: int
 ) -> DataFrame:
-    """Each template's bigrams, the ``fewest`` and ``most`` of a match, and its telltale words.
+    """Each template's bigrams, the ``fewest`` and ``most`` of a match, and its telltale bigrams.
 
-    A match shares at least ``fewest`` bigrams, so it has one of any ``size - fewest + 1``. Those
-    with the rarest words are chosen, going by length, and each gives its rarer word.
+    A match shares at least ``fewest`` bigrams, so it has one of any ``size - fewest + 1``. The
+    longest are chosen, as they are the rarest.
     """
     rows = [{"licence": licence, "text": text} for licence, text in templates]
     given = parameter_rows(spark, rows, "licence string, text string")
     sets = given.select("licence", let(_words(F.col("text")), _bigrams).alias("template"))
 
-    def rarity(word: Column) -> Column:
-        return F.struct(~word.isin(_FUNCTION_WORDS), F.length(word), word.alias("word"))
-
-    def rarer_word(bigram: Column) -> Column:
-        return F.array_max(F.transform(F.split(bigram, " "), rarity))
-
     size = F.size("template")
     fewest = F.ceil(size * percent / (200 - percent)).cast("int")
-    rarest_first = F.sort_array(F.transform("template", rarer_word), asc=False)["word"]
+    by_length = F.transform("template", lambda pair: F.struct(F.length(pair), pair.alias("bigram")))
+    longest_first = F.sort_array(by_length, asc=False)["bigram"]
     return sets.where(size > 0).withColumns(
         {
             "fewest": fewest,
             "most": F.floor(size * (200 - percent) / percent),
-            "telltales": F.array_distinct(F.slice(rarest_first, 1, size - fewest + 1)),
+            "telltales": F.slice(longest_first, 1, size - fewest + 1),
         }
     )
 
 
 def _passages(texts: DataFrame, telltales: list[str]) -> DataFrame:
-    """The bigrams of each ``passage`` that has a telltale word, and its ``number`` in the text."""
+    """The bigrams of each ``passage`` that has a telltale, and its ``number`` in the text."""
+    openers = sorted({bigram.split(" ")[0] for bigram in telltales})
 
     def has_telltale(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(telltales))
+        def starts_one(word: Column, at: Column) -> Column:
+            return word.isin(openers) & _bigram(words, word, at).isin(telltales)
+
+        return F.size(F.filter(words, starts_one)) > 0
 
     def bigrams_if_telling(passage: Column) -> Column:
         return let(_words(passage), lambda words: F.when(has_telltale(words), _bigrams(words)))
 
     pieces = F.concat(F.array("text"), *[F.split("text", gap) for gap in _PASSAGE_BREAKS])
     passages = F.array_compact(F.transform(F.array_distinct(pieces), bigrams_if_telling))
-    telling = texts.where(has_telltale(_words(F.col("text"))))
+    telling = texts.where(let(_words(F.col("text")), has_telltale))
     return telling.select(*KEY, F.posexplode(passages).alias("number", "passage"))
 
 
@@ -126,10 +122,14 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+    pairs = F.transform(words, lambda word, at: _bigram(words, word, at))
     return F.array_distinct(F.array_compact(pairs))
 
 
+def _bigram(words: Column, word: Column, at: Column) -> Column:
+    return F.concat(word, F.lit(" "), F.get(words, at + 1))
+
+
 def _size_class(size: Column) -> Column:
     """Sizes that are within a factor of two, so that a range of sizes can be joined by equality."""
     return F.floor(F.log2(size))
