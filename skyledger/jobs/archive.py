@@ -71,11 +71,14 @@ def run_archive(spark: SparkSession, settings: ArchiveSettings) -> bool:
     The first run starts at the earliest offset and later ones at the checkpoint, so each message
     becomes exactly one line. No stream is left running, whether the job returns or raises.
     """
-    topic = settings.open_topic(spark)
+    topic, judged = settings.open_topic(spark), {}
 
     def is_drained(query: StreamingQuery) -> bool:
         progress = query.lastProgress
-        return is_idle(query) or (progress is not None and topic.is_exhausted_by(progress))
+        if progress is None or judged.get(query) == progress["timestamp"]:
+            return is_idle(query)
+        judged[query] = progress["timestamp"]
+        return topic.is_exhausted_by(progress) or is_idle(query)
 
     outputs = _outputs(topic, settings)
     done = run_streams(spark, outputs, settings.time_limit, is_drained if settings.drain else None)
