@@ -1,8 +1,8 @@
 """Searching the blocks of the Jaccard join, however crowded they are.
 
-A block is cut into chunks and searched in *tiles* of one or two chunks, so that no task holds more
-than a fixed number of shingles. A tile reports how many links each node has and one edge per node,
-never the pairs.
+A block is cut into chunks and searched in *tiles* of one or two chunks, so that a task holds about
+a fixed number of shingles, or a few very long texts. A tile reports how many links each node has
+and one edge per node, never the pairs.
 
 In a crowded block, the nodes close to its most central one form a *core*. Jaccard distance is a
 metric, so they are all linked with each other and need not be compared.
@@ -159,4 +159,5 @@ def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _load() -> Column:
-    return F.sum(F.col("size") + _NODE_LOAD).alias("load")
+    """A very long text cannot be split, so it must not call for more chunks than one."""
+    return F.sum(F.least(F.col("size") + _NODE_LOAD, F.lit(CHUNK_LOAD))).alias("load")

@@ -8,6 +8,9 @@ the whole text and each of its paragraphs, lines and sentences is compared as a
 Two bounds spare nearly all comparisons without losing a match. A passage can reach a coefficient
 ``d`` only if it has between ``d / (2 - d)`` and ``(2 - d) / d`` times the template's bigrams, and
 only if it has one of the template's *telltale* bigrams.
+
+Long texts are scanned whole. Repeated rows, and rows with a null id, each get the result of their
+text. An empty table gives no rows. Other columns pass through, unless an added one has their name.
 """
 
 from collections.abc import Sequence

@@ -69,6 +69,13 @@ def test_one_row_with_the_smallest_id_stays_of_each_group(spark, monkeypatch):
     assert_rows(kept.select("doc_id"), [*expected, (7,)])
 
 
+def test_very_long_texts_are_compared_to_their_last_word(spark):
+    words = [f"w{number}" for number in range(200_004)]
+    rows = list(enumerate(" ".join(words[:size]) for size in (200_004, 160_004, 128_003)))
+    expected = [(0, 200_000, 0, 1), (1, 160_000, 0, 1), (2, 127_999, 2, 0)]
+    assert_rows(jaccard_components(documents(spark, rows)), expected)
+
+
 def test_the_plan_agrees_with_its_sql(spark, sample_data):
     data_dir = sample_data / "sf0.01"
     assert_rows(plans.near_duplicates(spark, str(data_dir)), run_sql(data_dir, NEAR_DUPLICATES_SQL))

@@ -18,9 +18,10 @@ from skyledger.llm.quality_rules import judge_quality
 from skyledger.llm.resharding import reshard
 from skyledger.llm.secret_scan import scan_secrets
 from skyledger.llm.token_counts import length_histogram, with_token_counts
+from skyledger.session import with_defaults
 from skyledger.sources.workspace import materialize, scratch_folder
 from tests.llm.support import ODD_TEXTS, benchmark, documents, prose
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan, rows_of
 
 ITEM = prose("item", 30)
 
@@ -74,6 +75,14 @@ def test_odd_rows_and_clashing_columns_give_a_row_each(odd_docs, name):
     assert name not in BUILT_IN_ONLY or not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("name", ["contamination", "licences", "quality", "shards"])
+def test_findings_too_large_to_broadcast_give_the_same_rows(odd_docs, monkeypatch, name):
+    expected = rows_of(ROW_FOR_ROW[name](odd_docs))
+    monkeypatch.setattr("skyledger.llm.placement.BROADCAST_BYTES", -1)
+    with with_defaults(odd_docs.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(ROW_FOR_ROW[name](odd_docs), expected)
+
+
 @pytest.mark.parametrize("operator", [*ROW_FOR_ROW.values(), length_histogram])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
