@@ -38,22 +38,23 @@ _STILL_DEGREES = 0.25
 _MIN_WITNESSES = 3
 
 _MAX_CLOCK_SECONDS = 2**32
+_OFF_THE_MAP = 999
 
 
 def daily_symptoms(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """``location_id``, ``obs_date``, ``records`` and the five symptoms."""
     anomaly, residual = F.col("mean") - F.col("usual"), F.col("residual")
     same_hour_of_day = Window.partitionBy("location_id", F.pmod("hour", F.lit(24)))
-    # One shuffle serves the window and the join. By now a location has 24 rows a day at most.
     hours = materialize(
         _hours(observations)
-        .repartition("location_id")
         .withColumn("usual", F.avg("mean").over(same_hour_of_day))
         .join(cells(locations), "location_id", "left")
+        .fillna(_OFF_THE_MAP, list(CELL))
     )
     typical = F.when(F.count(anomaly) >= _MIN_WITNESSES, F.percentile_approx(anomaly, 0.5, 100))
-    in_cell = hours.dropna(subset=CELL).groupBy(*CELL, "hour").agg(typical.alias("in_cell"))
+    in_cell = F.when(F.col("cell_lat") != _OFF_THE_MAP, typical).alias("in_cell")
     overall = hours.groupBy("hour").agg(typical.alias("overall"))
+    areas = hours.groupBy(*CELL, "hour").agg(in_cell).join(overall, "hour")
 
     usual = F.when(F.col("mean").isNotNull(), F.col("usual"))
     should_move = F.tanh((F.max(usual) - F.min(usual)) / _LIVELY_DEGREES)
@@ -62,8 +63,7 @@ def daily_symptoms(observations: DataFrame, locations: DataFrame) -> DataFrame:
     # Two clean rows are added to every day, so that one bad row of two is no sensation.
     padded_records = F.sum("records") + 2
     return (
-        hours.join(in_cell, [*CELL, "hour"], "left")
-        .join(overall, "hour")
+        hours.join(areas, [*CELL, "hour"])
         .withColumn("residual", anomaly - F.coalesce("in_cell", "overall", F.lit(0.0)))
         .groupBy("location_id", minute_date(F.col("hour") * HOUR).alias("obs_date"))
         .agg(
