@@ -1,9 +1,9 @@
 """Find passages of a test set in training documents, and remove the passages or the documents.
 
 Texts are normalised to words: runs of digits, letters and non-ASCII characters, with A-Z lowered.
-A *window* is 13 consecutive words of a test item, or the whole of a shorter item. The hashed
-windows are broadcast and the corpus is scanned against them, so only hits are ever shuffled. Each
-hit is verified on the words themselves.
+A *window* is 13 consecutive words of a test item, or the whole of a shorter item. The hashes of
+the windows are broadcast and the corpus is scanned against them, so only hits are ever shuffled.
+Each hit is then verified on the words themselves, which are broadcast only if they measure small.
 
 Items without words match nothing. Items with the same ``item_id`` count as one, and a null id is
 named by the empty string.
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import let
 from skyledger.llm.corpus import KEY, keyed_texts, whole_text, with_findings, without
 from skyledger.llm.expressions import between_spans
+from skyledger.llm.placement import broadcast_if_small
 from skyledger.operators.frames import require_columns
 from skyledger.sources.workspace import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
+# A window is broadcast as two hashes and a length, however long its words and its list of items.
 WINDOWS_PER_BROADCAST = 1_000_000
 
 # All of ASCII but letters and digits. Java matches a list of characters much faster than ranges.
@@ -105,10 +107,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int, percent:
     opening_words = min(_OPENING_WORDS, shortest or 1)
     parts = max(1, math.ceil(count / WINDOWS_PER_BROADCAST))
     part_of_window = F.pmod(F.xxhash64("words"), F.lit(parts))
-    hits = [
-        materialize(_hits(docs, windows.where(part_of_window == part), opening_words))
-        for part in range(parts)
-    ]
+    spelled_out, hits = broadcast_if_small(windows.drop("length")), []
+    for part in range(parts):
+        suspects = _suspects(docs, windows.where(part_of_window == part), opening_words)
+        hits.append(materialize(suspects.join(spelled_out, "words").drop("words")))
 
     gathered = reduce(DataFrame.union, hits).groupBy(*KEY, "n_words")
     gathered = gathered.agg(
@@ -146,8 +148,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _hits(docs: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
-    """Every occurrence of a window, by the word at which it starts.
+def _suspects(docs: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
+    """Every run of ``words`` that has the hash of a window, with its ``start`` and ``length``.
 
     A position is first looked up by its opening words, which rules out nearly all and tells the
     window lengths worth trying. Words travel in overlapping chunks, so that no row of a position
@@ -167,14 +169,14 @@ def _hits(docs: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
         return F.xxhash64(*[F.get(words, at + step) for step in range(opening_words)])
 
     openings = windows.select(opening("words", F.lit(0)).alias("opening"), "length").distinct()
-    hashed = windows.select(F.xxhash64("words").alias("hash"), "words", "item_ids")
+    hashed = windows.select(F.xxhash64("words").alias("hash"))
     start = F.col("number") * _POSITIONS_PER_CHUNK + F.col("at")
     return (
         positions.join(F.broadcast(openings), opening("chunk", F.col("at")) == F.col("opening"))
-        .withColumn("seen", F.slice("chunk", F.col("at") + 1, F.col("length")))
-        .join(F.broadcast(hashed), F.xxhash64("seen") == F.col("hash"))
-        .where(F.col("seen") == F.col("words"))
-        .select(*KEY, "n_words", start.alias("start"), "length", "item_ids")
+        .where(F.col("at") + F.col("length") <= F.size("chunk"))
+        .withColumn("words", F.slice("chunk", F.col("at") + 1, F.col("length")))
+        .join(F.broadcast(hashed), F.xxhash64("words") == F.col("hash"), "left_semi")
+        .select(*KEY, "n_words", start.alias("start"), "length", "words")
     )
 
 

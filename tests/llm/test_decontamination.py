@@ -57,6 +57,15 @@ def test_a_twentieth_of_the_words_makes_a_document_contaminated(spark):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 2
 
 
+def test_a_text_that_ends_in_a_short_item_is_not_hit_for_a_longer_one_that_opens_alike(spark):
+    short = "what is the capital"
+    items = [(1, short), (2, f"{short} of the largest country")]
+    texts = [f"{prose('before', 100)} {short}", short, f"{short} of the"]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    expected = [(number, *search(text, items)) for number, text in enumerate(texts)]
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
+
+
 def test_cutting_removes_the_hit_words_and_nothing_else(spark):
     texts = [" (Ask: What is, LOVE? é) what is love", "what is love", "what is it?", None]
     cut = cut_contamination(documents(spark, texts), benchmark(spark, ["What is love?"]))
