@@ -216,4 +216,5 @@ def _set_size(text: Column) -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(whole_text()))
+    """Half of a SHA-256. Texts with equal MD5 are published, so a crawl may well hold them."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))

@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -76,6 +77,15 @@ def test_very_long_texts_are_compared_to_their_last_word(spark):
     assert_rows(jaccard_components(documents(spark, rows)), expected)
 
 
+def test_different_texts_with_equal_md5_stay_apart(spark):
+    # A published pair of colliding texts.
+    one = "TEXTCOLLBYfGiJUETHQ4hAcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    other = one.replace("4hAc", "4hEc")
+    assert hashlib.md5(one.encode()).digest() == hashlib.md5(other.encode()).digest()
+    found = jaccard_components(documents(spark, [one, one, other]))
+    assert_rows(found, [(0, 1, 0, 1), (1, 1, 0, 1), (2, 1, 2, 0)])
+
+
 def test_the_plan_agrees_with_its_sql(spark, sample_data):
     data_dir = sample_data / "sf0.01"
     assert_rows(plans.near_duplicates(spark, str(data_dir)), run_sql(data_dir, NEAR_DUPLICATES_SQL))
