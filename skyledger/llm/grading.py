@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import whole_text
@@ -35,6 +35,7 @@ from skyledger.operators.frames import require_columns
 from skyledger.sources.workspace import materialize
 
 MAX_TRAINING_DOCS = 10_000
+MAX_TRAINING_FEATURES = 8_000_000
 FEATURE_BITS = 18
 
 _STEPS = 200
@@ -70,14 +71,20 @@ class _Features(NamedTuple):
 
 
 def fit_grades(
-    docs: DataFrame, ratings: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_training_docs: int = MAX_TRAINING_DOCS,
+    max_training_features: int = MAX_TRAINING_FEATURES,
 ) -> OrdinalModel:
     """Fit the model to ``ratings`` of ``doc_id`` and a whole-numbered ``grade``, higher for better.
 
-    At most ``max_training_docs`` rated documents are used, chosen by a hash of their id. Ratings
-    with a null, or without a document, are ignored. An id that is rated twice has its lowest grade,
-    and one that has several texts the last in sort order. A model that has seen a single grade
-    always predicts it, and one that has seen none predicts null.
+    Rated documents are taken whole, in the order of a hash of their id, up to
+    ``max_training_docs`` of them and ``max_training_features`` features in all. A text has about
+    one feature per distinct word and stem, so the second bound holds memory down for long texts.
+
+    Ratings with a null, or without a document, are ignored. An id that is rated twice has its
+    lowest grade, and one that has several texts the last in sort order. A model that has seen a
+    single grade always predicts it, and one that has seen none predicts null.
     """
     require_columns(docs, "doc_id", "text")
     require_columns(ratings, "doc_id", "grade")
@@ -90,7 +97,11 @@ def fit_grades(
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     schema = examples.drop("text").schema.toDDL() + ", buckets array<int>, values array<float>"
-    examples = examples.mapInArrow(_with_features, schema).toArrow().sort_by("doc_id")
+    examples = materialize(examples.mapInArrow(_with_features, schema))
+    so_far = F.sum(F.size("buckets")).over(Window.orderBy(draw, "doc_id"))
+    fitting = examples.select("doc_id", (so_far <= max_training_features).alias("fits"))
+    examples = examples.join(F.broadcast(fitting.where("fits")), "doc_id", "left_semi")
+    examples = examples.toArrow().sort_by("doc_id")
 
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:

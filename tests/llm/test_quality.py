@@ -113,6 +113,14 @@ def test_grades_are_predicted_for_held_out_documents(spark, sample_data, tmp_pat
     assert np.allclose(expected, grades, atol=0.4)
 
 
+def test_long_texts_fill_the_training_sample_sooner(spark):
+    texts = [" ".join(f"{letter}{n}" for n in range(1_000)) for letter in "abcdef"]
+    docs = documents(spark, texts)
+    ratings = docs.select("doc_id", F.col("doc_id").alias("grade"))
+    assert len(fit_grades(docs, ratings).grades) == 6
+    assert len(fit_grades(docs, ratings, max_training_features=3_500).grades) == 3
+
+
 def test_grading_with_unusable_tied_or_too_few_ratings(spark):
     docs = documents(spark, ["good text", "bad text", None])
 
