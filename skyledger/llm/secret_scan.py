@@ -67,6 +67,10 @@ ALLOW_LIST = (
     "^sha(1|256|384|512)-",
     "(?i:abcdefghij|0123456789)",
     "(?i:example|placeholder|changeme|redacted)",
+    # Links and names in code: they have a word, but no digits between letters and no one or two
+    # small letters between capitals. About one base64 key of 24 characters in a thousand is like
+    # that, and one of 32 in ten thousand.
+    "^(?=.*[a-z]{4})(?!.*(?:[A-Za-z][0-9]++[A-Za-z]|[A-Z][a-z]{1,2}[A-Z]))",
 )
 
 # Sums of logarithms are kept as whole numbers of this many parts, so that they cannot drift.
