@@ -3,7 +3,8 @@
 Likeness is the Dice coefficient ``2 * |A & B| / (|A| + |B|)`` of two sets of word bigrams. Words
 are runs of letters and digits, in lower case and with "licence" spelled "license", so comment
 marks, punctuation and line breaks do not matter. As a notice is mostly a small part of a document,
-the whole text and each of its paragraphs, lines and sentences is compared as a *passage*.
+the whole text and each of its paragraphs, lines and sentences is compared as a *passage*. So is a
+paragraph together with the list of clauses that follows it.
 
 Two bounds spare nearly all comparisons without losing a match. A passage can reach a coefficient
 ``d`` only if it has between ``d / (2 - d)`` and ``(2 - d) / d`` times the template's bigrams, and
@@ -27,8 +28,16 @@ from skyledger.sources.workspace import materialize
 LEAST_DICE_PERCENT = 80
 MAX_TEMPLATE_CHARACTERS = 16_000_000
 
-# What ends a paragraph (a line without a word), a line, a sentence, and a sentence within a line.
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s", r"\n|[.!?]\s")
+_WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+_PASSAGE_BREAKS = (
+    # A line without a word, unless the next one has a bullet or number after the same comment mark.
+    r"\n\h*+([^\p{L}\p{N}\s]*+)[^\p{L}\p{N}\n]*+\n(?!\h*+\1\h*+(?:[*-]|\(?\w[.)])\h)",
+    # What ends a paragraph, a line, a sentence, and a sentence within a line.
+    _WORDLESS_LINE,
+    r"\n",
+    rf"{_WORDLESS_LINE}|[.!?]\s",
+    r"\n|[.!?]\s",
+)
 
 
 def scan_licences(
@@ -40,8 +49,10 @@ def scan_licences(
 
     A passage declares the licence of the template most like it, if their coefficient is at least
     ``percent`` hundredths. ``licences`` lists them all, in order; ``licence`` and ``dice`` tell
-    the best match. Ties go to the licence that sorts first. Without a match, as for a null or
-    empty text, the list is empty and the others are null. Templates of one word match nothing.
+    the match that shares most bigrams, so that a grant outweighs the "All rights reserved" above
+    it. Ties go to the higher coefficient, then to the licence that sorts first. Without a match,
+    as for a null or empty text, the list is empty and the others are null. Templates of one word
+    match nothing.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -54,15 +65,17 @@ def scan_licences(
     by_size = F.broadcast(known.drop("telltales").withColumn("size_class", F.explode(classes)))
     size, sizes = F.size("passage"), F.size("passage") + F.size("template")
     shared = F.size(F.array_intersect("passage", "template"))
+    negated = [(-2 * shared / sizes).alias("negated_dice"), (-shared).alias("negated_shared")]
     matches = (
         _passages(keyed_texts(docs), telltales)
         .join(by_size, _size_class(size) == F.col("size_class"))
         .where(size.between(F.col("fewest"), F.col("most")) & (200 * shared >= percent * sizes))
-        .withColumn("match", F.struct((-2 * shared / sizes).alias("negated_dice"), "licence"))
+        .withColumn("match", F.struct(*negated, "licence"))
     )
     best = matches.groupBy(*KEY, "number").agg(F.min("match").alias("match"))
+    weight = F.struct("match.negated_shared", "match.negated_dice", "match.licence")
     findings = best.groupBy(*KEY).agg(
-        F.min("match").alias("best"), F.sort_array(F.collect_set("match.licence")).alias("all")
+        F.min(weight).alias("best"), F.sort_array(F.collect_set("match.licence")).alias("all")
     )
     return with_findings(
         docs,

@@ -83,8 +83,22 @@ _GRANTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The headings of the long licences, whose full texts need not hold a notice.
+_HEADINGS = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 TEMPLATES = (
     *[(key, notice.format(name)) for key in _NAMES for name in _NAMES[key] for notice in _NOTICES],
     *[(key, f"SPDX-License-Identifier: {key}") for key in _NAMES],
+    *_HEADINGS.items(),
     *_GRANTS.items(),
 )

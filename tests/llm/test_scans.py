@@ -6,7 +6,7 @@ import random
 import re
 import string
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -20,6 +20,7 @@ from tests.support import assert_rows, physical_plan
 ASSIGNMENT = (
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
+LINE_ENDS = ["\n", "\r\n"]
 
 
 def entropy(window: str) -> float:
@@ -72,6 +73,17 @@ def test_a_random_stretch_is_found_in_padding_unless_the_string_is_allowed(spark
     assert_rows(found, enumerate([["entropy_base64"], [], [], ["assign"]]))
 
 
+def test_links_and_class_names_are_allowed_but_hardly_any_random_key(spark):
+    names = ["code.test/Weather/quick-maps/pull/1853", "BucketedRandomProjectionLSHModel"]
+    docs = documents(spark, [*names, "quickBrownFoxesJump/" * 50_000])
+    assert all(row.secrets for row in scan_secrets(docs.limit(2), allow_list=()).collect())
+    assert not any(row.secrets for row in scan_secrets(docs).collect())
+
+    chance, alphabet = random.Random(3), string.ascii_letters + string.digits + "+/"
+    keys = ["".join(chance.choices(alphabet, k=24)) for _ in range(50_000)]
+    assert sum(bool(re.search("|".join(ALLOW_LIST), key)) for key in keys) < 50
+
+
 def test_a_text_with_very_many_secrets(spark):
     spans = scan_secrets(documents(spark, ["é 0000000000000000" * 50_000])).first().secrets
     assert [span.end for span in spans] == list(range(18, 900_001, 18))
@@ -83,15 +95,16 @@ def bigrams(text: str) -> set:
 
 def licences_of(text: str, percent: int) -> tuple:
     known = [(licence, bigrams(template)) for licence, template in TEMPLATES]
-    breaks = (r"\n(?:[^\w\n]|_)*\n", "\n", r"[.!?]\s", r"\n|[.!?]\s")
+    blank, no_clause = r"\n(?:[^\w\n]|_)*\n", r"(?! *(?:[*-]|\(?\w[.)]) )"
+    breaks = (blank + no_clause, blank, "\n", rf"{blank}|[.!?]\s", r"\n|[.!?]\s")
     matches = []
     for own in map(bigrams, {text}.union(*(re.split(gap, text) for gap in breaks))):
         fits = [(len(own & theirs), len(own) + len(theirs), licence) for licence, theirs in known]
-        fits = [(-2 * n / both, licence) for n, both, licence in fits if 200 * n >= percent * both]
-        matches += sorted(fits)[:1]
+        fits = [(-2 * n / both, -n, name) for n, both, name in fits if 200 * n >= percent * both]
+        matches += [(shared, dice, name) for dice, shared, name in sorted(fits)[:1]]
     if not matches:
         return None, None, []
-    return min(matches)[1], -min(matches)[0], sorted({licence for _, licence in matches})
+    return min(matches)[2], -min(matches)[1], sorted({name for _, _, name in matches})
 
 
 @pytest.mark.parametrize("percent", [80, 50])
@@ -120,6 +133,25 @@ def test_notices_are_recognised_through_comment_marks_and_told_apart(spark):
     assert_rows(found, enumerate([["MIT"], ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"], []]))
 
 
+def test_a_grant_is_read_with_its_clauses_and_outweighs_the_copyright_line(spark):
+    texts, expected = [], []
+    for licence in ("BSD-2-Clause", "BSD-3-Clause"):
+        grant = max((text for name, text in TEMPLATES if name == licence), key=len)
+        for bullet, mark, feed in product([r"\1.", " *", r"(\1)"], ["", "# ", " * "], LINE_ENDS):
+            clauses = re.sub(r" (\d)\. ", rf"\n\n{bullet} ", grant).replace("holder", "owner")
+            lines = f"Copyright Somebody\nAll rights reserved.\n\n{clauses}\n\n{prose(0, 120)}"
+            expected.append((len(texts), licence, [licence, "LicenseRef-All-Rights-Reserved"]))
+            texts.append(feed.join(mark + line for line in lines.split("\n")))
+    found = scan_licences(documents(spark, texts))
+    assert_rows(found.select("doc_id", "licence", "licences"), expected)
+
+
+def test_a_long_licence_is_known_by_its_heading(spark):
+    heading = "   GNU {}GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n" + prose(0, 900)
+    found = scan_licences(documents(spark, [heading.format(""), heading.format("LESSER ")]))
+    assert_rows(found.select("doc_id", "licences"), enumerate([["GPL-3.0"], ["LGPL-3.0"]]))
+
+
 def test_equal_templates_go_to_the_first_name(spark):
     templates = [("b", "free to use"), ("a", "Free to use!"), ("c", "free"), ("d", None)]
     found = scan_licences(documents(spark, ["free to use", "free"]), templates)
