@@ -24,6 +24,12 @@ def prose(seed: object, count: int) -> str:
     return " ".join(map("".join, words))
 
 
+def babble(seed: object, words: str, count: int, lengths: range) -> list[str]:
+    """Texts of so few different one-letter words that they overlap by accident in every way."""
+    chance = random.Random(str(seed))
+    return [" ".join(chance.choices(words, k=chance.choice(lengths))) for _ in range(count)]
+
+
 def edited(text: str, seed: object, edits: int) -> str:
     """The text with some words replaced by ones that occur nowhere else."""
     words = text.split(" ")

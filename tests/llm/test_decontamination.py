@@ -8,7 +8,7 @@ import pytest
 from skyledger.llm import decontamination, plans
 from skyledger.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from skyledger.llm.statements import BENCHMARK_CONTAMINATION_SQL
-from tests.llm.support import ODD_TEXTS, benchmark, documents, prose, run_sql
+from tests.llm.support import ODD_TEXTS, babble, benchmark, documents, prose, run_sql
 from tests.support import assert_rows
 
 
@@ -66,6 +66,14 @@ def test_a_text_that_ends_in_a_short_item_is_not_hit_for_a_longer_one_that_opens
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
 
 
+def test_accidental_overlaps_are_those_of_a_plain_search(spark):
+    items = list(enumerate(babble("items", "ab", 30, range(6, 20))))
+    texts = babble("short", "abA", 500, range(40)) + babble("long", "ab", 40, range(505, 530))
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    expected = [(number, *search(text, items)) for number, text in enumerate(texts)]
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
+
+
 def test_cutting_removes_the_hit_words_and_nothing_else(spark):
     texts = [" (Ask: What is, LOVE? é) what is love", "what is love", "what is it?", None]
     cut = cut_contamination(documents(spark, texts), benchmark(spark, ["What is love?"]))

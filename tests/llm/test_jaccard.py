@@ -12,7 +12,7 @@ from skyledger.llm.divide_skip import InvertedIndex
 from skyledger.llm.jaccard import drop_near_duplicates, jaccard_components
 from skyledger.llm.statements import NEAR_DUPLICATES_SQL
 from skyledger.llm.words import Ragged, bounds_of
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, run_sql, words_of
+from tests.llm.support import ODD_TEXTS, babble, documents, edited, prose, run_sql, words_of
 from tests.support import assert_rows
 
 
@@ -61,6 +61,12 @@ def test_components_and_links_are_those_of_all_pairs(spark, monkeypatch, percent
     assert_rows(found, compare_all_pairs(rows, percent))
 
 
+def test_accidental_links_are_those_of_all_pairs(spark):
+    texts = babble("dense", "ab", 1_200, range(45)) + babble("sparse", "aabc", 500, range(14))
+    rows = list(enumerate(texts))
+    assert_rows(jaccard_components(documents(spark, rows)), compare_all_pairs(rows, 80))
+
+
 def test_one_row_with_the_smallest_id_stays_of_each_group(spark, monkeypatch):
     monkeypatch.setattr(jaccard_tiles, "CHUNK_LOAD", 9_000)
     rows = tangled_rows()

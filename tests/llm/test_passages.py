@@ -5,9 +5,9 @@ import re
 import numpy as np
 
 from skyledger.llm.compact_windows import compact_windows
-from skyledger.llm.passages import cut_repeated_passages
+from skyledger.llm.passages import Matching, cut_repeated_passages
 from skyledger.llm.words import Ragged, bounds_of
-from tests.llm.support import documents, edited, prose, words_of
+from tests.llm.support import babble, documents, edited, prose, words_of
 from tests.support import assert_rows, table_rows
 
 
@@ -70,6 +70,19 @@ def test_an_exact_repeat_is_found_though_earlier_fragments_hold_all_its_signatur
     assert_rows(cut.select("text", "source_ids"), [("c  d", [len(texts) - 2])])
 
 
+def test_every_accidental_repeat_is_cut_also_from_texts_that_repeat_themselves(spark):
+    texts = babble("plain", "abc", 300, range(60))
+    texts += [" ".join([part] * 9) for part in babble("periodic", "abc", 60, range(1, 6))]
+    cut = cut_repeated_passages(documents(spark, texts), Matching(window_words=9))
+    spans, seen = dict(cut.select("doc_id", "passages").collect()), set()
+    for number, text in enumerate(texts):
+        windows = {at: text[at : at + 17] for at in range(0, len(text) - 16, 2)}
+        for at in (at for at, window in windows.items() if window in seen):
+            assert any(span.start <= at and at + 17 <= span.end for span in spans[number])
+        seen.update(windows.values())
+    assert 100 < sum(map(bool, spans.values())) < len(texts)
+
+
 def test_on_the_sample_every_exact_repeat_is_cut_and_only_shared_words_are(spark, sample_data):
     rows = sorted((r["doc_id"], r["text"]) for r in table_rows(sample_data / "sf0.01", "documents"))
     cut = dict(cut_repeated_passages(documents(spark, rows)).select("doc_id", "passages").collect())
