@@ -5,8 +5,8 @@ blocks. Block ``j``, from 0, of a source with weight ``w`` is released in slot `
 due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest
 deadline, which keeps each source less than one block away from its share at all times.
 
-With whole weights the schedule repeats after their sum. So one period is worked out from the
-weights alone, and each document finds its slot by arithmetic and a lookup.
+The slots of the blocks are worked out from the weights and sizes of the sources alone, and each
+document finds its slot by a lookup. Any number of sources is scheduled, each by its exact weight.
 
 A null, empty or long text counts as one document. Rows with equal or null ids are ordered by text.
 An empty table gives no rows. Other columns pass through, unless an added one has their name.
@@ -15,26 +15,29 @@ An empty table gives no rows. Other columns pass through, unless an added one ha
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import let
+from skyledger.llm.deadlines import earliest_deadline_first
 from skyledger.llm.expressions import parameter_rows
-from skyledger.llm.placement import with_running_totals
+from skyledger.llm.placement import broadcast_if_small, with_running_totals
 from skyledger.operators.frames import require_columns
 from skyledger.operators.skew import shuffle_tasks
 from skyledger.sources.workspace import materialize
 
-MAX_PERIOD = 10_000
-
 # The weight under this key is shared by all sources that are not named, and by a null source.
 OTHERS = None
 
-Weights = Mapping[str | None, int]
+# A mapping, or a table with one row of ``source`` and ``weight`` for each source.
+Weights = Mapping[str | None, int] | DataFrame
 
+# With blocks further apart, the deadlines of a large source would not fit into 64 bits.
+_MOST_SLOTS_APART = 10**9
 _MOST_NAMED = 1_000
+_BLOCKS_AT_ONCE = 10_000
 _LEAST_DOCS_PER_FILE = 10_000
-_NO_LANE = -1
+# A named source's lane is its name after a prefix, so lanes sort by name and the others come last.
+_NO_LANE, _NAMED_LANE, _OTHERS_LANE = "", "0", "1"
 
 
 def schedule_sources(
@@ -85,37 +88,18 @@ def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, i
     quota = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
     total = counts.select(F.sum(quota)).first()[0]
     named = counts.groupBy(F.when(quota * _MOST_NAMED >= total, F.col("source")))
-    return dict(named.agg(F.floor(F.sum(quota) / math.ceil(total / MAX_PERIOD))).collect())
+    return dict(named.agg(F.sum(quota)).collect())
 
 
 def period_schedule(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     """For each ``slot`` of one period: the ``lane`` that gets it, and which ``turn`` of it that is.
 
-    A lane is a position in ``shares``. The state of the fold is how many blocks each has had.
+    A lane is a position in ``shares``. The schedule repeats after their sum.
     """
-    period, lane_shares = sum(shares), F.lit(list(shares)).cast("array<long>")
-
-    def state(served: Column, order: Column) -> Column:
-        return F.struct(served.alias("served"), order.alias("order"))
-
-    def fill_slot(before: Column, _: Column) -> Column:
-        def due(block: Column, share: Column) -> Column:
-            release, deadline = _window(block, share, period)
-            return F.when(release <= F.size(before["order"]), deadline)
-
-        def serve(lane: Column) -> Column:
-            served = F.transform(before["served"], lambda n, k: n + (k == lane).cast("long"))
-            return state(served, F.concat(before["order"], F.array(lane)))
-
-        deadlines = F.zip_with(before["served"], lane_shares, due)
-        return let(let(deadlines, lambda d: F.array_position(d, F.array_min(d)) - 1), serve)
-
-    zero = F.col("id")
-    start = state(F.array_repeat(zero, len(shares)), F.array_repeat(zero, 0))
-    order = F.aggregate(F.array_repeat(zero, period), start, fill_slot)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("slot", "lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    return slots.withColumn("turn", turn)
+    lanes = [dict(lane=lane, share=share, last=share - 1) for lane, share in enumerate(shares)]
+    lanes = parameter_rows(spark, lanes, "lane long, share long, last long")
+    slots = _block_slots(lanes, sum(shares), sum(shares))
+    return slots.select("slot", "lane", F.col("block").alias("turn"))
 
 
 def _schedule(
@@ -125,61 +109,102 @@ def _schedule(
     require_columns(docs, "doc_id", "source")
     if block_size < 1:
         raise ValueError("a block needs at least one document")
-    names, shares = _lanes(weights)
-    lanes = [dict(source=name, lane=lane, share=shares[lane]) for lane, name in enumerate(names)]
-    lanes = parameter_rows(docs.sparkSession, lanes, "source string, lane long, share long")
-    turns = materialize(period_schedule(docs.sparkSession, shares))
-    block, share, period = F.col("block"), F.col("share"), sum(shares)
-
-    def with_slots(ranked: DataFrame) -> DataFrame:
-        return (
-            ranked.join(F.broadcast(lanes.drop("source")), "lane", "left")
-            .withColumn("block", F.when(share > 0, _quotient(F.col("rank"), F.lit(block_size))))
-            .withColumn("turn", block % share)
-            .join(F.broadcast(turns), ["lane", "turn"], "left")
-            .withColumn("slot", _quotient(block, share) * period + F.col("slot"))
-        )
-
-    unnamed = names.index(OTHERS) if OTHERS in names else _NO_LANE
-    barred = F.col("source").isin([name for name, weight in weights.items() if not weight])
+    lanes, period = _lanes(docs.sparkSession, weights)
+    block, share = F.col("block"), F.col("share")
+    shares = lanes.where(share > 0).select("lane", "share")
     rows = (
         docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"))
-        .join(F.broadcast(lanes.drop("share")), "source", "left")
-        .withColumn("lane", F.when(barred, _NO_LANE).otherwise(F.coalesce("lane", F.lit(unnamed))))
+        .join(broadcast_if_small(lanes.drop("share")), "source", "left")
+        .withColumn("lane", F.coalesce("lane", F.lit(_OTHERS_LANE)))
     )
-    # The mix ends at the first slot that would need one document more than its lane has.
-    counted = rows.select("lane", F.lit(1).alias("one")).union(lanes.select("lane", F.lit(0)))
-    lacking = with_slots(counted.groupBy("lane").agg(F.sum("one").alias("rank")))
-    end = lacking.select(F.min("slot")).first()[0] or 0
+    filled = _quotient(F.coalesce("count", F.lit(0)), F.lit(block_size))
+    sized = shares.join(rows.groupBy("lane").count(), "lane", "left").withColumn("filled", filled)
+    slots, end = _mixed_blocks(materialize(sized), period)
 
     release, deadline = _window(block, share, period)
-    position = F.col("slot") * block_size + F.col("rank") % block_size
-    scheduled = with_slots(_shuffled(rows, seed)).select(
-        "row",
-        F.try_divide(share, F.lit(period)).alias("weight"),
-        "block",
-        release.alias("release"),
-        deadline.alias("deadline"),
-        F.when(F.col("slot") < end, position).alias("mix_position"),
+    scheduled = (
+        _shuffled(rows, seed)
+        .join(broadcast_if_small(shares), "lane", "left")
+        .withColumn("block", F.when(share > 0, _quotient(F.col("rank"), F.lit(block_size))))
+        .join(broadcast_if_small(slots), ["lane", "block"], "left")
+        .select(
+            "row",
+            F.try_divide(share, F.lit(period)).alias("weight"),
+            "block",
+            release.alias("release"),
+            deadline.alias("deadline"),
+            (F.col("slot") * block_size + F.col("rank") % block_size).alias("mix_position"),
+        )
     )
     return scheduled, end * block_size
 
 
+def _mixed_blocks(lanes: DataFrame, period: int) -> tuple[DataFrame, int]:
+    """The ``slot`` of each block in the mix and their number, given how many each lane ``filled``.
+
+    The mix ends at the first slot that would need one block more than its lane has filled. That is
+    before any such block is due, so blocks that are released later need no slot.
+    """
+    share, filled = F.col("share"), F.col("filled")
+    _, deadline = _window(filled, share, period)
+    due, count = lanes.select(F.coalesce(F.min(deadline), F.lit(0)), F.count("*")).first()
+    last = F.least(filled, _quotient(_wide(share) * due, F.lit(period)))
+    lanes = lanes.select("lane", share, filled, last.alias("last"))
+    slots = materialize(_block_slots(lanes, period, due + count))
+    end = slots.where(F.col("block") == filled).select(F.min("slot")).first()[0] or 0
+    return slots.where(F.col("slot") < end).select("lane", "block", "slot"), end
+
+
+def _block_slots(lanes: DataFrame, period: int, horizon: int) -> DataFrame:
+    """A row for each ``block`` of each lane up to its ``last``, with the ``slot`` that it gets."""
+    first, last = F.col("first"), F.col("last")
+    release, deadline = _window(F.col("block"), F.col("share"), period)
+    blocks = (
+        lanes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_AT_ONCE))))
+        .repartition(shuffle_tasks(lanes), "lane", first)
+        .withColumn("last", F.least(last, first + _BLOCKS_AT_ONCE - 1))
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumns({"release": release, "deadline": deadline})
+    )
+    return earliest_deadline_first(blocks.drop("first", "last", "share"), horizon)
+
+
 def _window(block: Column, share: Column, period: int) -> tuple[Column, Column]:
     """The slot in which a block is released, and the one before which it is due."""
-    return _quotient(block * period, share), _quotient((block + 1) * period + share - 1, share)
+    elapsed = _wide(block) * period
+    return _quotient(elapsed, share), _quotient(elapsed + period + share - 1, share)
+
+
+def _lanes(spark: SparkSession, weights: Weights) -> tuple[DataFrame, int]:
+    """A stored table of each ``source`` with its ``lane`` and ``share``, and the sum of these."""
+    if isinstance(weights, Mapping):
+        weights = _weight_table(spark, weights)
+    require_columns(weights, "source", "weight")
+    source, weight, share = F.col("source").cast("string"), F.col("weight"), F.col("share")
+    lane = F.coalesce(F.concat(F.lit(_NAMED_LANE), source), F.lit(_OTHERS_LANE))
+    lanes = materialize(
+        weights.select(
+            source.alias("source"),
+            F.when(weight > 0, lane).otherwise(_NO_LANE).alias("lane"),
+            F.when(weight == F.abs(F.floor(weight)), weight.cast("long")).alias("share"),
+        )
+    )
+    usable = F.count_distinct(F.when(share.isNotNull(), F.struct("source")))
+    period, is_usable = lanes.select(F.sum(share), usable == F.count("*")).first()
+    if not is_usable:
+        raise ValueError("each source needs one weight, a whole number that is not negative")
+    return lanes, period or 0
 
 
-def _lanes(weights: Weights) -> tuple[list[str | None], list[int]]:
-    """The sources that have weight, in order, and their weights in lowest terms."""
+def _weight_table(spark: SparkSession, weights: Mapping[str | None, int]) -> DataFrame:
+    """The weights in lowest terms, with a row for each source."""
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("weights must be whole numbers that are not negative")
-    names = sorted((name for name in weights if weights[name]), key=lambda n: (n is OTHERS, n))
-    common = math.gcd(*weights.values())
-    shares = [weights[name] // common for name in names]
-    if sum(shares) > MAX_PERIOD:
-        raise ValueError(f"in lowest terms, the weights may add up to {MAX_PERIOD} at most")
-    return names, shares
+    total, common = sum(weights.values()), math.gcd(*weights.values()) or 1
+    if any(0 < weight * _MOST_SLOTS_APART < total for weight in weights.values()):
+        raise ValueError(f"a weight must be 0, or at least one part in {_MOST_SLOTS_APART:,}")
+    rows = [dict(source=name, weight=weight // common) for name, weight in weights.items()]
+    return parameter_rows(spark, rows, "source string, weight long")
 
 
 def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
@@ -195,5 +220,10 @@ def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
     return ranked.select("row", "lane", (F.col("count") - 1).alias("rank"))
 
 
+def _wide(number: Column) -> Column:
+    """A whole number in a type in which the product of two cannot overflow."""
+    return number.cast("decimal(19, 0)")
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

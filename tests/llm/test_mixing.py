@@ -60,9 +60,17 @@ def test_large_sources_are_held_back_and_tiny_ones_pooled(spark, monkeypatch):
     assert damped_weights(docs) == whole
     mixed = Counter(row.source for row in mix_sources(docs, whole).collect())
     assert all(0 <= mixed[source] - whole[source] <= 2 for source in whole)
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 113)
     monkeypatch.setattr(mixing, "_MOST_NAMED", 10)
-    assert damped_weights(docs) == {"hot": 45, "a": 22, "b": 22, "c": 22, OTHERS: 1}
+    assert damped_weights(docs) == {"hot": 450, "a": 221, "b": 221, "c": 221, OTHERS: 12}
+
+
+def test_sources_up_to_the_mean_size_are_placed_whole_in_a_long_mix(spark):
+    smaller = {"a": 3_001, "b": 2_999, "c": 1_777, "rare": 1}
+    docs = from_sources(spark, smaller | {"vast": 12_000})
+    quotas = smaller | {"vast": math.ceil(math.sqrt(12_000 * 19_778 / 5))}
+    mixed = [row.source for row in mix_sources(docs, damped_weights(docs)).collect()]
+    assert {source: mixed.count(source) for source in smaller} == smaller
+    assert mixed == [list(quotas)[lane] for lane in simulate(list(quotas.values()), len(mixed))]
 
 
 @pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 1, "b": 10**9}])
