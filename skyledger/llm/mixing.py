@@ -33,7 +33,6 @@ Weights = Mapping[str | None, int] | DataFrame
 
 # With blocks further apart, the deadlines of a large source would not fit into 64 bits.
 _MOST_SLOTS_APART = 10**9
-_MOST_NAMED = 1_000
 _BLOCKS_AT_ONCE = 10_000
 _LEAST_DOCS_PER_FILE = 10_000
 # A named source's lane is its name after a prefix, so lanes sort by name and the others come last.
@@ -73,22 +72,17 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: in
     )
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
+def damped_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that use sources up to the mean size whole, and hold back the larger ones.
 
-    A source of ``k`` times the mean size counts as ``k ** exponent`` times. Sources with less than
-    a thousandth of the mix share the weight of :data:`OTHERS`, so at most a thousand names come
-    back.
+    A source of ``k`` times the mean size counts as ``k ** exponent`` times. Every ``source``, the
+    null one too, has a row, whose ``weight`` is its quota of documents.
     """
     require_columns(docs, "source")
     counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    mean = counts.select(F.avg("count")).first()[0]
-    if mean is None:
-        return {}
+    mean = counts.select(F.avg("count")).first()[0] or 1
     quota = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
-    total = counts.select(F.sum(quota)).first()[0]
-    named = counts.groupBy(F.when(quota * _MOST_NAMED >= total, F.col("source")))
-    return dict(named.agg(F.sum(quota)).collect())
+    return counts.select("source", quota.alias("weight"))
 
 
 def period_schedule(spark: SparkSession, shares: Sequence[int]) -> DataFrame:

@@ -54,14 +54,12 @@ def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, monkeypatch
     assert [r.doc_id for r in in_order] == [r.doc_id for r in mixed]
 
 
-def test_large_sources_are_held_back_and_tiny_ones_pooled(spark, monkeypatch):
+def test_large_sources_are_held_back(spark):
     smaller = {"a": 221, "b": 221, "c": 221, "x": 4, "y": 4, None: 4}
     docs, whole = from_sources(spark, {"hot": 900} | smaller), {"hot": 450} | smaller
-    assert damped_weights(docs) == whole
+    assert dict(damped_weights(docs).collect()) == whole
     mixed = Counter(row.source for row in mix_sources(docs, whole).collect())
     assert all(0 <= mixed[source] - whole[source] <= 2 for source in whole)
-    monkeypatch.setattr(mixing, "_MOST_NAMED", 10)
-    assert damped_weights(docs) == {"hot": 450, "a": 221, "b": 221, "c": 221, OTHERS: 12}
 
 
 def test_sources_up_to_the_mean_size_are_placed_whole_in_a_long_mix(spark):
@@ -73,6 +71,29 @@ def test_sources_up_to_the_mean_size_are_placed_whole_in_a_long_mix(spark):
     assert mixed == [list(quotas)[lane] for lane in simulate(list(quotas.values()), len(mixed))]
 
 
+def test_each_of_very_many_rare_sources_is_scheduled_by_its_own_quota(spark):
+    counts = {"hot": 3_000} | {f"mid{n:02}": 9 + n % 3 for n in range(40)}
+    counts |= {f"rare{n:04}": 1 + n % 2 for n in range(1_100)} | {None: 1}
+    docs, mean = from_sources(spark, counts), sum(counts.values()) / len(counts)
+    quotas = {name: min(n, math.ceil(math.sqrt(n * mean))) for name, n in counts.items()}
+    total, done = sum(quotas.values()), dict.fromkeys(quotas, 0)
+    scheduled = schedule_sources(docs, damped_weights(docs)).where("mix_position IS NOT NULL")
+    for slot, row in enumerate(sorted(scheduled.collect(), key=lambda r: r.mix_position)):
+        released = [name for name, quota in quotas.items() if done[name] * total // quota <= slot]
+        source = min(released, key=lambda name: math.ceil((done[name] + 1) * total / quotas[name]))
+        assert (row.mix_position, row.source, row.block) == (slot, source, done[source])
+        assert row.weight == quotas[source] / total and row.release <= slot < row.deadline
+        done[source] += 1
+    assert all(done[name] >= quota for name, quota in quotas.items())
+
+
+@pytest.mark.parametrize("rows", [[("a", 0.5)], [("a", -1.0)], [("a", None)], [(None, 1.0)] * 2])
+def test_an_unusable_table_of_weights_is_refused(spark, rows):
+    weights = spark.createDataFrame(rows, "source string, weight double")
+    with pytest.raises(ValueError):
+        schedule_sources(documents(spark, []), weights)
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 1, "b": 10**9}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
