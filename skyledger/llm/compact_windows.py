@@ -68,6 +68,23 @@ def similar_windows(
     return similar
 
 
+def recurring(tokens: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens stand less than ``length`` after an equal one, and how many such are that near.
+
+    A window of ``length`` tokens has at least as many different ones as it has that do not recur.
+    """
+    rows, places = tokens.rows, np.arange(len(tokens.values))
+    order = np.argsort(tokens.values, kind="stable")
+    before, after = order[:-1], order[1:]
+    recurs = np.zeros(len(order), bool)
+    is_near = (rows[before] == rows[after]) & (after - before < length)
+    recurs[after] = is_near & (tokens.values[before] == tokens.values[after])
+    so_far = bounds_of(recurs)
+    first = np.maximum(places - length + 1, tokens.bounds[rows])
+    end = np.minimum(places + length, tokens.bounds[rows + 1])
+    return recurs, so_far[end] - so_far[first]
+
+
 def runs_of(flags: np.ndarray, reach: int = 1) -> Iterator[tuple[int, int]]:
     """The first and last set position of each stretch whose flags are at most ``reach`` apart."""
     positions = np.flatnonzero(flags)

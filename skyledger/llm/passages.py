@@ -5,12 +5,15 @@ whose five-word shingles are at least 80% similar. Earlier means a smaller id; n
 
 1. For each of a few hash functions, a Cartesian tree groups a text's windows by their min-hash.
    A group is one row: a *signature* and an interval of window starts.
-2. Each group is linked to the first document that has its signature, and to no other. So a passage
-   in a million documents makes a million links.
+2. Each group is linked to the first document that has its signature. So a passage in a million
+   documents makes a million links.
 3. Where enough of the intervals linked to one source overlap, both passages are cut out and
    compared.
 4. Still earlier documents can hold most signatures of a window without holding the window. Such
    windows are matched by a fingerprint of all their words, so no exact repeat is ever missed.
+5. A window that has enough links and still no source is compared with the other holders of pairs of
+   its signatures, more of them in each pass, until one is its source or none is left. Only holders
+   whose shingles rule out a match are skipped.
 
 Near repeats are found with high probability, and whatever is reported has been verified. Repeated
 rows are one document, and what a document repeats only of itself is left alone. A null text, like
@@ -30,10 +33,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import let
-from skyledger.llm.compact_windows import compact_windows, runs_of, similar_windows
+from skyledger.llm.compact_windows import compact_windows, recurring, runs_of, similar_windows
 from skyledger.llm.corpus import KEY, KEY_SCHEMA, apply_findings, keyed_texts, with_findings
 from skyledger.llm.expressions import between_spans
-from skyledger.llm.placement import STEP_SETTINGS, busy_keys
+from skyledger.llm.placement import STEP_SETTINGS, broadcast_if_small, busy_keys
 from skyledger.llm.words import (
     SHINGLE_WORDS,
     Ragged,
@@ -54,6 +57,11 @@ _SOURCE = ["source_id", "source_hash"]
 _INTERVAL = ["start", "until", "end"]
 _SIGNED = f"{KEY_SCHEMA}, signature long, start int, until int, end int"
 _VERIFIED = f"{KEY_SCHEMA}, source_id long, source_hash long, start int, until int, end int"
+_SHINGLE = {"token": "long", "recurs": "boolean", "recurring_nearby": "long"}
+# Each pass over the holders of a shingle tries this many times as many as the one before.
+_WIDENING = 16
+# Intervals are paired within sections of a text, so that a long text costs no more per word.
+_SECTION_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -113,11 +121,199 @@ def _repeats(docs: DataFrame, matching: Matching) -> DataFrame:
     verified = verified.mapInArrow(partial(_verify, matching), f"{_VERIFIED}, is_exact boolean")
     verified = materialize(verified)
 
-    doubts = materialize(_unexplained(links, verified.where("is_exact"), matching))
+    # With so many signatures linked elsewhere, a window keeps too few to be found as a source.
+    most = matching.hashes - matching.agreeing + 1
+    doubts = materialize(_unexplained(links, verified.where("is_exact"), most, matching))
     doubts = materialize(_cut_out(texts, doubts))
     exact = _link_to_first_holder(doubts, partial(_fingerprints, matching=matching))
-    columns = [*KEY, *_SOURCE, "start", "end"]
-    return verified.select(columns).union(exact.select(columns))
+    columns = [*KEY, *_SOURCE, *_INTERVAL]
+    found = verified.select(columns).union(exact.select(columns))
+
+    doubts = materialize(_unexplained(links, found, matching.agreeing, matching))
+    for more in _search_other_holders(texts, links, doubts, matching):
+        found = found.union(more.select(columns))
+    return found.drop("until")
+
+
+def _search_other_holders(
+    texts: DataFrame, links: DataFrame, doubts: DataFrame, matching: Matching
+) -> Iterator[DataFrame]:
+    """Pass by pass, the windows in doubt that nearly occur in any earlier holder of signatures.
+
+    A window stops at the first pass that finds a source, so a crowd of near copies is not compared
+    pair by pair. Holders take their turns in an order drawn from their keys.
+    """
+    holder = F.struct(F.col("doc_id").isNull().alias("is_last"), *KEY)
+    place = F.struct(holder.alias("holder"), "start")
+    spans = materialize(_holding_spans(links, doubts, matching))
+    spans = spans.withColumn("until", F.lit(None)).unionByName(_within(doubts, spans))
+    cut = materialize(_cut_out(texts, materialize(spans)).withColumn("place", place))
+    # Only the spans in doubt have an ``until``. Of the others' equal texts, the first will do.
+    own = _numbered(cut.where("until IS NOT NULL").distinct())
+    held = cut.where("until IS NULL").groupBy("text").agg(F.min("place").alias("place"))
+    held = _numbered(held)
+
+    shingles = materialize(_shingles(held, matching).select("excerpt", *_SHINGLE))
+    places = broadcast_if_small(held.select("excerpt", F.col("place").alias("source")))
+    shingles = shingles.join(places, "excerpt").withColumnRenamed("excerpt", "source_excerpt")
+    windows = materialize(_hopeful_windows(own, shingles, matching))
+    sources = held.select("excerpt", "text", "place.holder.doc_id", "place.holder.text_hash")
+    sources = sources.toDF("source_excerpt", "source_text", *_SOURCE)
+    turn = F.floor(F.pmod(F.xxhash64("source"), F.lit(2**32)) / 2**32 * F.col("holders"))
+    source = F.struct(F.col("source_id").isNull().alias("is_last"), *_SOURCE)
+
+    tried, reach = 0, _WIDENING
+    while not windows.isEmpty():
+        offered = shingles.join(windows.select("token", "holders").distinct(), "token")
+        pairs = (
+            windows.select("excerpt", "holder", "token")
+            .distinct()
+            .join(offered.where(turn.between(tried, reach - 1)), "token")
+            .where(F.col("source.holder") < F.col("holder"))
+            .select("excerpt", "source_excerpt")
+            .distinct()
+        )
+        compared = pairs.join(sources, "source_excerpt").join(own.drop("place"), "excerpt")
+        matches = compared.mapInArrow(partial(_verify, matching), f"{_VERIFIED}, is_exact boolean")
+        matches = matches.groupBy(holder, "start", "until").agg(F.min(source))
+        matches = matches.toDF("matched", "low", "high", "source")
+        covers = F.expr("holder = matched AND low <= start AND start < high")
+        judged = windows.join(matches, covers, "left").groupBy(windows.columns)
+        judged = materialize(judged.agg(F.min("source").alias("source")))
+        yield judged.where("source IS NOT NULL").select("holder.*", "source.*", *_INTERVAL)
+        windows = judged.where(F.col("source").isNull() & (F.col("holders") > reach)).drop("source")
+        tried, reach = reach, reach * _WIDENING
+
+
+def _holding_spans(links: DataFrame, doubts: DataFrame, matching: Matching) -> DataFrame:
+    """The stretches of all documents that have a pair of the signatures in doubt in common."""
+    marks = doubts.select(*KEY, F.col("start").alias("at"), F.col("until").alias("doubt_until"))
+    sweep = Window.partitionBy(*KEY).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    wanted = materialize(
+        links.withColumn("at", F.col("until"))
+        .unionByName(marks, allowMissingColumns=True)
+        .withColumn("doubt_until", F.max("doubt_until").over(sweep))
+        .where(F.col("start") < F.col("doubt_until"))
+        .select("signature", *_SOURCE, "source_start", "source_end")
+        .distinct()
+    )
+    later = links.join(broadcast_if_small(wanted.select("signature")), "signature", "left_semi")
+    firsts = wanted.select(*_SOURCE, "signature", "source_start", "source_end", "source_end")
+    holdings = later.select(*KEY, "signature", *_INTERVAL).union(firsts)
+    pairs = materialize(_signature_pairs(holdings, matching))
+    shared = materialize(pairs.groupBy("pair").count().where("count > 1").select("pair"))
+    ordered = Window.partitionBy(*KEY).orderBy("start")
+    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pairs.join(broadcast_if_small(shared), "pair", "left_semi")
+        .withColumn("opens", F.col("start") > reach)
+        .withColumn("stretch", F.count_if("opens").over(ordered))
+        .groupBy(*KEY, "stretch")
+        .agg(F.min("start").alias("start"), *[F.max(name).alias(name) for name in ("until", "end")])
+        .drop("stretch")
+    )
+
+
+def _signature_pairs(signed: DataFrame, matching: Matching) -> DataFrame:
+    """The intervals that have two signatures at once, with a hash of that ``pair``.
+
+    If one agreeing hash is enough, a signature is paired with itself.
+    """
+    sections = F.sequence(*[F.floor(F.col(name) / _SECTION_BYTES) for name in ("start", "until")])
+    one, other = F.col("one.signature"), F.col("other.signature")
+    return (
+        signed.withColumn("section", F.explode(sections))
+        .repartition(*KEY, "section")
+        .groupBy(*KEY, "section")
+        .agg(F.collect_list(F.struct("signature", *_INTERVAL)).alias("all"))
+        .withColumn("all", F.array_distinct("all"))
+        .withColumn("one", F.explode("all"))
+        .withColumn("other", F.explode("all"))
+        .where(one < other if matching.agreeing > 1 else one == other)
+        .select(*KEY, "section", F.xxhash64(one, other).alias("pair"), *_overlap())
+        .where("start < until")
+        .where(F.floor(F.col("start") / _SECTION_BYTES) == F.col("section"))
+        .drop("section")
+    )
+
+
+def _within(intervals: DataFrame, spans: DataFrame) -> DataFrame:
+    """The parts of intervals that lie in a span of the same document."""
+    key, interval = F.struct(*KEY).alias("key"), F.struct(*_INTERVAL)
+    one, other = intervals.select(key, interval.alias("one")), interval.alias("other")
+    both = one.join(spans.select(key, other), "key")
+    return both.select("key.*", *_overlap()).where("start < until")
+
+
+def _overlap() -> list[Column]:
+    """The interval that the intervals ``one`` and ``other`` have in common."""
+    picks = zip(_INTERVAL, (F.greatest, F.least, F.least))
+    return [pick(f"one.{name}", f"other.{name}").alias(name) for name, pick in picks]
+
+
+def _numbered(excerpts: DataFrame) -> DataFrame:
+    return materialize(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
+
+
+def _shingles(excerpts: DataFrame, matching: Matching) -> DataFrame:
+    """Every ``token`` of each excerpt, with offsets into it as for a window of that one shingle."""
+    fields = {"excerpt": "long"} | _SHINGLE | dict.fromkeys(_INTERVAL, "int")
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = split_words(batch["text"], fold_case=True)
+            tokens = word_runs(words.hashes, SHINGLE_WORDS)
+            rows, starts = tokens.rows, positions_in(tokens.sizes)
+            interval = _in_bytes(words, rows, starts, starts, Matching(SHINGLE_WORDS))
+            shingle = tokens.values.view(np.int64), *recurring(tokens, matching.window_tokens)
+            yield pa.record_batch([batch["excerpt"].take(rows), *shingle, *interval], list(fields))
+
+    schema = ", ".join(map(" ".join, fields.items()))
+    return excerpts.select("excerpt", "text").mapInArrow(split, schema)
+
+
+def _hopeful_windows(own: DataFrame, held: DataFrame, matching: Matching) -> DataFrame:
+    """The windows that could have a source, to judge by the shingles that earlier documents hold.
+
+    A source has a window's first and last shingle. ``token`` is the one with fewer ``holders``.
+    Each new shingle is missing from the intersection and adds to the union, of which the source's
+    window makes up its whole length, less what recurs in it.
+    """
+    length = matching.window_tokens
+    known = held.groupBy("token").agg(
+        F.count("*").alias("holders"),
+        F.min("source.holder").alias("first"),
+        F.max("recurring_nearby").alias("slack"),
+    )
+    ordered = Window.partitionBy("excerpt").orderBy("start")
+
+    def at_end(value: Column) -> Column:
+        return F.lead(value, length - 1).over(ordered)
+
+    is_old, offset = F.col("is_old"), F.col("place.start")
+    is_new = ~is_old & ~F.col("recurs")
+    new = at_end(F.col("new_so_far")) - F.col("new_so_far") + is_new.cast("long")
+    union = new + length - F.least(new, F.greatest("slack", at_end(F.col("slack"))))
+    is_hopeful = is_old & at_end(is_old) & (100 * (length - new) >= matching.percent * union)
+    is_hopeful &= offset + F.col("start") < F.col("doubt_until")
+    rarity = F.struct("holders", "token")
+    return (
+        _shingles(own, matching)
+        .join(known, "token")
+        .join(own.select("excerpt", "place", F.col("until").alias("doubt_until")), "excerpt")
+        .withColumn("is_old", F.col("first") < F.col("place.holder"))
+        .withColumn("new_so_far", F.count_if(is_new).over(ordered))
+        .select(
+            "excerpt",
+            "place.holder",
+            *[(offset + F.col(name)).alias(name) for name in ("start", "until")],
+            (offset + at_end(F.col("end"))).alias("end"),
+            F.least(rarity, at_end(rarity)).alias("rarer"),
+            is_hopeful.alias("is_hopeful"),
+        )
+        .where("is_hopeful")
+        .select("excerpt", "holder", *_INTERVAL, "rarer.*")
+    )
 
 
 def _signed_intervals(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -177,7 +373,7 @@ def _link_to_first_holder(texts: DataFrame, sign: Callable[[DataFrame], DataFram
     same = Window.partitionBy("signature", F.when(is_busy, F.hash(*KEY, "start")))
     linked = materialize(
         signed.withColumns({"first": first.over(same), "last": last.over(same)})
-        .select(*KEY, *_INTERVAL, "busy", source.alias("source"))
+        .select(*KEY, "signature", *_INTERVAL, "busy", source.alias("source"))
         .where(is_other | is_busy)
     )
     holders = linked.where(is_busy).groupBy("busy").agg(first.alias("first"), last.alias("last"))
@@ -185,7 +381,7 @@ def _link_to_first_holder(texts: DataFrame, sign: Callable[[DataFrame], DataFram
         linked.join(F.broadcast(holders.select("busy", source.alias("holder"))), "busy", "left")
         .withColumn("source", F.coalesce("holder", "source"))
         .where(is_other)
-        .select(*KEY, *_INTERVAL, "source.*")
+        .select(*KEY, "signature", *_INTERVAL, "source.*")
     )
 
 
@@ -213,13 +409,13 @@ def _candidates(links: DataFrame, agreeing: int) -> DataFrame:
     )
 
 
-def _unexplained(links: DataFrame, exact: DataFrame, matching: Matching) -> DataFrame:
-    """The windows without an exact source that keep too few signatures to be found as a source.
+def _unexplained(links: DataFrame, found: DataFrame, least: int, matching: Matching) -> DataFrame:
+    """The windows with at least so many linked signatures that lie in no interval found so far.
 
     Their starts lie from ``start`` and before ``until``, and their words before ``end``.
     """
     weighted = links.select(*KEY, *_INTERVAL, F.lit(1).alias("weight"))
-    weighted = weighted.union(exact.select(*KEY, *_INTERVAL, F.lit(-matching.hashes)))
+    weighted = weighted.union(found.select(*KEY, *_INTERVAL, F.lit(-matching.hashes)))
     ends = _interval_ends(weighted, F.col("weight"))
     changes = ends.groupBy(*KEY, "at").agg(
         F.sum("step").alias("step"),
@@ -227,17 +423,20 @@ def _unexplained(links: DataFrame, exact: DataFrame, matching: Matching) -> Data
         F.min("end").alias("end"),
     )
     sweep = Window.partitionBy(*KEY).orderBy("at")
+    depth = F.sum("step").over(sweep)
     return (
-        changes.where("step != 0")
+        changes.withColumn("is_open", depth >= least)
+        .withColumn("was_open", depth - F.col("step") >= least)
+        .where("is_open != was_open")
         .select(
             *KEY,
             F.col("at").alias("start"),
             F.lead("at").over(sweep).alias("until"),
             F.lead(F.coalesce("closing", "end")).over(sweep).alias("end"),
-            F.sum("step").over(sweep).alias("depth"),
+            "is_open",
         )
-        .where(F.col("depth") > matching.hashes - matching.agreeing)
-        .drop("depth")
+        .where("is_open")
+        .drop("is_open")
     )
 
 

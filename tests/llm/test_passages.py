@@ -70,6 +70,30 @@ def test_an_exact_repeat_is_found_though_earlier_fragments_hold_all_its_signatur
     assert_rows(cut.select("text", "source_ids"), [("c  d", [len(texts) - 2])])
 
 
+def test_a_near_repeat_is_found_behind_earlier_drafts_and_behind_earlier_fragments(spark):
+    def changed(words: list[str], places: tuple[int, ...], mark: str) -> str:
+        return " ".join(f"{mark}x{at}" if at in places else word for at, word in enumerate(words))
+
+    earlier, pairs = [], []
+    for n in range(45):
+        words = prose(f"passage{n}", 60).split()
+        if n < 20:
+            parts = [" ".join(words[first : first + 12]) for first in range(0, 49, 2)]
+            earlier += [f"{prose((n, p), 50)} {p} {prose((p, n), 50)}" for p in parts]
+        else:
+            earlier += [changed(words, (15, 44), f"draft{k}") for k in range(1 if n < 40 else 60)]
+        pairs += [(10_000 + n, " ".join(words)), (20_000 + n, changed(words, (30,), "near"))]
+
+    def repeats(rows: list) -> dict:
+        cut = cut_repeated_passages(documents(spark, rows))
+        return {r.doc_id: r for r in cut.where("doc_id >= 20000 AND n_cut_words > 0").collect()}
+
+    alone, hidden = repeats(pairs), repeats(earlier + pairs)
+    assert len(alone) >= 40 and alone.keys() - hidden.keys() == set()
+    assert all(hidden[key].n_cut_words >= row.n_cut_words for key, row in alone.items())
+    assert all(row.source_ids == [key - 10_000] for key, row in hidden.items())
+
+
 def test_every_accidental_repeat_is_cut_also_from_texts_that_repeat_themselves(spark):
     texts = babble("plain", "abc", 300, range(60))
     texts += [" ".join([part] * 9) for part in babble("periodic", "abc", 60, range(1, 6))]
