@@ -54,6 +54,7 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 32, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.6),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 24, 3.5),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
 

@@ -84,6 +84,16 @@ def test_links_and_class_names_are_allowed_but_hardly_any_random_key(spark):
     assert sum(bool(re.search("|".join(ALLOW_LIST), key)) for key in keys) < 50
 
 
+def test_keys_of_small_letters_and_digits_are_found_without_a_keyword(spark):
+    # The keys are made up for the test.
+    chance, alphabet = random.Random(4), string.ascii_lowercase + string.digits
+    keys = ["".join(chance.choices(alphabet, k=size)) for size in (24, 32, 40) for _ in range(500)]
+    rows = scan_secrets(documents(spark, [f"use {key} here" for key in keys])).collect()
+    spans = {row.doc_id: {(span.start, span.end) for span in row.secrets} for row in rows}
+    missed = Counter(len(key) for n, key in enumerate(keys) if (4, 4 + len(key)) not in spans[n])
+    assert missed[24] <= 10 and missed[32] <= 2 and missed[40] <= 1
+
+
 def test_a_text_with_very_many_secrets(spark):
     spans = scan_secrets(documents(spark, ["é 0000000000000000" * 50_000])).first().secrets
     assert [span.end for span in spans] == list(range(18, 900_001, 18))
