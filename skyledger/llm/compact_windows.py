@@ -85,6 +85,60 @@ def recurring(tokens: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
     return recurs, so_far[end] - so_far[first]
 
 
+def hopeful_starts(
+    tokens: Ragged, is_old: np.ndarray, slack: np.ndarray, length: int, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows start that have enough old tokens for a match, and the slack of each.
+
+    Each new token is missing from the intersection and adds to the union, of which the source's
+    window makes up its whole length, less what recurs in it: at most the ``slack`` at either end.
+    """
+    starts = np.flatnonzero(positions_in(tokens.sizes) + length <= tokens.sizes[tokens.rows])
+    starts = starts[is_old[starts] & is_old[starts + length - 1]]
+    new_before = bounds_of(~is_old & ~recurring(tokens, length)[0])
+    new = new_before[starts + length] - new_before[starts]
+    slack = np.maximum(slack[starts], slack[starts + length - 1])
+    is_hopeful = 100 * (length - new) >= percent * (new + length - np.minimum(new, slack))
+    return starts[is_hopeful], slack[is_hopeful]
+
+
+def rarest_tokens(
+    tokens: np.ndarray,
+    holders: np.ndarray,
+    starts: np.ndarray,
+    slack: np.ndarray,
+    length: int,
+    percent: int,
+) -> tuple[np.ndarray, Ragged]:
+    """For each window, the position of its rarer end, and tokens of which every source has one.
+
+    A source that may lack only n of a window's different tokens has one of the n + 1 rarest. Those
+    without ``holders`` are left out. If the rarer end has no more holders, it takes their place.
+    """
+    ends = starts + length - 1
+    is_tie = holders[starts] == holders[ends]
+    is_rarer = np.where(is_tie, tokens[starts] < tokens[ends], holders[starts] < holders[ends])
+    rarer = np.where(is_rarer, starts, ends)
+
+    found, sizes, steps = [tokens[:0]], np.zeros(len(starts), np.int64), np.arange(length)
+    for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        places = starts[some, None] + np.argsort(tokens[starts[some, None] + steps])
+        repeats = np.zeros(places.shape, bool)
+        repeats[:, 1:] = np.diff(tokens[places]) == 0
+        places = np.take_along_axis(places, np.lexsort([holders[places], repeats]), axis=1)
+
+        different = length - repeats.sum(axis=1)
+        both = different + length - slack[some]
+        needed = -np.minimum(-percent * different // 100, -percent * both // (100 + percent))
+        chosen = (steps <= (different - needed)[:, None]) & (holders[places] > 0)
+        by_end = (holders[places] * chosen).sum(axis=1) >= holders[rarer[some]]
+        places[by_end, 0], chosen[by_end] = rarer[some][by_end], steps == 0
+        found.append(tokens[places[chosen]])
+        sizes[some] = chosen.sum(axis=1)
+    return rarer, Ragged(np.concatenate(found), bounds_of(sizes))
+
+
 def runs_of(flags: np.ndarray, reach: int = 1) -> Iterator[tuple[int, int]]:
     """The first and last set position of each stretch whose flags are at most ``reach`` apart."""
     positions = np.flatnonzero(flags)

@@ -4,7 +4,8 @@ import re
 
 import numpy as np
 
-from skyledger.llm.compact_windows import compact_windows
+from skyledger.llm import passages
+from skyledger.llm.compact_windows import compact_windows, rarest_tokens
 from skyledger.llm.passages import Matching, cut_repeated_passages
 from skyledger.llm.words import Ragged, bounds_of
 from tests.llm.support import babble, documents, edited, prose, words_of
@@ -94,6 +95,38 @@ def test_a_near_repeat_is_found_behind_earlier_drafts_and_behind_earlier_fragmen
     assert all(row.source_ids == [key - 10_000] for key, row in hidden.items())
 
 
+def test_every_similar_window_has_one_of_the_rarest_tokens():
+    chance, length, matched = np.random.default_rng(2), 12, 0
+    for _ in range(2_000):
+        window = chance.integers(0, chance.integers(1, 30), length)
+        source = np.where(chance.random(length) < 0.2, chance.integers(0, 30, length), window)
+        own, theirs = set(window), set(source)
+        if {window[0], window[-1]} <= theirs and 100 * len(own & theirs) >= 80 * len(own | theirs):
+            holders = chance.integers(0, 3, 30) + 5 * np.isin(np.arange(30), source)
+            holders[window[[0, -1]]] = chance.choice([1, 1_000])
+            start, slack = np.array([0]), np.array([length - len(theirs)])
+            _, probes = rarest_tokens(window, holders[window], start, slack, length, 80)
+            assert theirs & set(probes.values)
+            matched += 1
+    assert matched > 500
+
+
+def test_texts_that_share_only_common_runs_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verify = spark.sparkContext.accumulator(0), passages._verify
+
+    def counting(matching, batches):
+        for batch in batches:
+            compared.add(len(batch))
+            yield from verify(matching, [batch])
+
+    monkeypatch.setattr(passages, "_verify", counting)
+    # Made up for the test: two stuttered words, and between them one that no other text has.
+    texts = [f"{'ho ' * 27}own{n}{' hum' * 27}" for n in range(400)]
+    cut = cut_repeated_passages(documents(spark, texts), Matching(hashes=16))
+    assert cut.where("n_cut_words > 0").isEmpty()
+    assert compared.value < 40 * len(texts)
+
+
 def test_every_accidental_repeat_is_cut_also_from_texts_that_repeat_themselves(spark):
     texts = babble("plain", "abc", 300, range(60))
     texts += [" ".join([part] * 9) for part in babble("periodic", "abc", 60, range(1, 6))]
