@@ -1,11 +1,13 @@
 """Topics. Kafka is covered as far as it can be without a broker, through a fake connector."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs.archive import ArchiveSettings, run_archive
 from skyledger.jobs.ingest import ingest_replies
 from skyledger.operators.messages import decode
 from skyledger.schemas import MESSAGES
+from skyledger.session import with_defaults
 from skyledger.sources.csv_archive import read_archive
 from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
 from tests.fake_kafka import COLUMNS, FakeKafka
@@ -86,3 +88,12 @@ def test_a_folder_keeps_topics_apart_and_ignores_a_repeated_publish(spark, tmp_p
     assert upper.publish(values, "1")
     assert (lower.read().count(), upper.read().count()) == (6, 3)
     assert lower.read().select("msg_partition", "msg_offset").distinct().count() == 6
+
+
+def test_a_large_file_of_a_publish_is_read_by_several_tasks(spark, tmp_path):
+    value = F.sha2(F.col("id").cast("string"), 512).cast("binary").alias("msg_value")
+    topic = open_topic(spark, str(tmp_path))
+    topic.publish(spark.range(0, 160_000, numPartitions=1).select(value))
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        loads = dict(topic.read().groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(loads) == 160_000 and max(loads) < 60_000
