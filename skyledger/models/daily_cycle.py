@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, floor_div, minute_hour, minute_seconds
+from skyledger.operators.skew import spread_by_size
 
 MAX_SECONDS_FROM_INGEST = 48 * 3600
 MIN_READINGS = 30
@@ -31,8 +32,7 @@ def fit_daily_cycles(readings: DataFrame, origin_minute: int) -> DataFrame:
     pairs = combinations_with_replacement(_VARIABLES, 2)
     staleness = F.abs(F.col("ingest_ts") - minute_seconds(minute))
     moments = (
-        readings.where(staleness <= MAX_SECONDS_FROM_INGEST)
-        .repartition("location_id")
+        spread_by_size(readings.where(staleness <= MAX_SECONDS_FROM_INGEST), "location_id")
         .withColumns(terms)
         .groupBy("location_id")
         .agg(

@@ -17,7 +17,7 @@ from skyledger.operators.sequences import (
     with_even_slabs,
 )
 from skyledger.operators.skew import Measure, lookup, repeat_rows, with_group_totals
-from skyledger.plans import weather
+from skyledger.plans import modelling, weather
 from tests.support import assert_rows, physical_plan
 
 
@@ -136,3 +136,19 @@ def test_daily_lists_are_cut_before_the_shuffle_and_filters_reach_the_scan(spark
     plan = physical_plan(weather.daily_extremes(spark, str(odd_data)))
     assert "row_number(), 10, Partial" in plan
     assert "PushedFilters: [IsNotNull(" in plan and "weathercode" not in plan
+
+
+def assert_tasks_grow_with_the_files(plan, spark, data_dir, monkeypatch):
+    expected = plan(spark, str(data_dir)).collect()
+    size = (data_dir / "observations.parquet").stat().st_size
+    for tasks in (12, 24):
+        monkeypatch.setattr(skew, "FILE_BYTES_PER_TASK", size // tasks, raising=False)
+        found = plan(spark, str(data_dir))
+        assert found.rdd.getNumPartitions() == tasks
+        assert_rows(found, expected)
+    assert expected
+
+
+def test_daily_cycles_are_fitted_in_more_tasks_as_files_grow(spark, sample_data, monkeypatch):
+    plan = modelling.daily_cycle_fit
+    assert_tasks_grow_with_the_files(plan, spark, sample_data / "sf0.01", monkeypatch)
