@@ -17,7 +17,7 @@ from skyledger.operators.sequences import (
     with_even_slabs,
 )
 from skyledger.operators.skew import Measure, lookup, repeat_rows, with_group_totals
-from skyledger.plans import modelling, weather
+from skyledger.plans import modelling, monitoring, weather
 from tests.support import assert_rows, physical_plan
 
 
@@ -152,3 +152,8 @@ def assert_tasks_grow_with_the_files(plan, spark, data_dir, monkeypatch):
 def test_daily_cycles_are_fitted_in_more_tasks_as_files_grow(spark, sample_data, monkeypatch):
     plan = modelling.daily_cycle_fit
     assert_tasks_grow_with_the_files(plan, spark, sample_data / "sf0.01", monkeypatch)
+
+
+def test_runs_are_collapsed_in_more_tasks_as_files_grow(spark, sample_data, monkeypatch):
+    plan = monitoring.stuck_temperatures
+    assert_tasks_grow_with_the_files(plan, spark, sample_data / "sf0.01", monkeypatch)
